@@ -1,0 +1,116 @@
+"""Learned views of the records: who is likely to complete, and which programs resemble each other.
+
+Both models train on distinct feature combinations with weights, which gives the same fit as training on
+every row and makes each iteration far cheaper.
+"""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.operators.conform import stack_by_name
+from rollbook.operators.tally import COPIES, count_records, tally
+from rollbook.plans.apprentices.layout import CANCELLED, COMPLETED
+from rollbook.plans.apprentices.records import outcome
+from rollbook.workspace import materialize
+
+FEATURES = ("occupation", "industry", "state", "program_number")
+
+# The ridge penalty on the summed loss. It holds a rare value's effect near 0 and fades as evidence grows.
+_RIDGE = 5.0
+# MLlib keeps one coefficient per hash bucket in memory, so their number is capped at 32 MB of them.
+_HASH_BITS = range(10, 23)
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ModelQuality:
+    """How the scores of the held-out apprentices compare with their outcomes."""
+
+    apprentices: int
+    area_under_roc: float | None
+    mean_probability: float | None
+    mean_label: float | None
+
+
+def apprentice_profiles(records: DataFrame) -> DataFrame:
+    """One row per apprentice with the features, the ``label`` (1 completed, 0 cancelled) and the ``data_split``.
+
+    Numbers that end in 0 or 5 are held out for testing. Where an apprentice's records disagree on a feature,
+    the least value is taken, a choice that cannot leak the outcome.
+    """
+    profiles = (
+        records.dropna(subset="apprentice_number")
+        .groupBy("apprentice_number")
+        .agg(outcome().alias("label"), *(F.min(F.lower(name)).alias(name) for name in FEATURES))
+    )
+    held_out = F.substring("apprentice_number", -1, 1).isin("0", "5")
+    return profiles.withColumn("data_split", F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train"))
+
+
+def train_completion_model(profiles: DataFrame, model_uri: str) -> None:
+    """Fit a logistic regression on the hashed features of the training apprentices, and save it at a new URI."""
+    examples = materialize(tally(profiles.where("data_split = 'train'"), [*FEATURES, "label"]))
+    combinations, apprentices = examples.agg(F.count("*"), count_records(examples)).first()
+    # One featureless example of each outcome is the prior. It also keeps the fit defined without any labels.
+    prior = profiles.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS label", f"1L AS {COPIES}")
+
+    bits = min(max((8 * combinations).bit_length(), _HASH_BITS[0]), _HASH_BITS[-1])
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << bits)
+    regression = LogisticRegression(
+        weightCol=COPIES, regParam=_RIDGE / (apprentices + 2), standardization=False, maxIter=50, tol=1e-4
+    )
+    PipelineModel([hasher, regression.fit(hasher.transform(stack_by_name([examples, prior])))]).save(model_uri)
+
+
+def score_apprentices(profiles: DataFrame, model_uri: str) -> DataFrame:
+    """Each apprentice's ``completion_probability`` by a saved model. Null and unseen values are fine."""
+    model = PipelineModel.load(model_uri)
+    probability = vector_to_array(F.col("probability"))[1].alias("completion_probability")
+    return model.transform(profiles).select("apprentice_number", "data_split", "label", probability)
+
+
+def held_out_quality(scores: DataFrame) -> ModelQuality:
+    held_out = scores.where("data_split = 'test'")
+    apprentices, probability, label = held_out.agg(F.count("*"), F.avg("completion_probability"), F.avg("label")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="completion_probability")
+    has_both_outcomes = apprentices > 0 and 0 < label < 1
+    return ModelQuality(apprentices, evaluator.evaluate(held_out) if has_both_outcomes else None, probability, label)
+
+
+def predict_completion(records: DataFrame, model_uri: str) -> tuple[DataFrame, ModelQuality]:
+    """Train the model, save it at a new URI, and return every apprentice's score with the held-out quality."""
+    profiles = materialize(apprentice_profiles(records))
+    train_completion_model(profiles, model_uri)
+    scores = score_apprentices(profiles, model_uri)
+    quality = held_out_quality(scores)
+    log.info("Saved the completion model at %s: %s", model_uri, quality)
+    return scores, quality
+
+
+def program_segments(records: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+    """Cluster programs with k-means on their shares of new, completed and cancelled records."""
+    status = F.col("apprentice_status_code")
+    conditions = {
+        "new_share": F.col("new_apprentice") == 1,
+        "completed_share": status == COMPLETED,
+        "cancelled_share": status == CANCELLED,
+    }
+    shares = ((count_records(records, met) / count_records(records)).alias(name) for name, met in conditions.items())
+    programs = materialize(records.dropna(subset="program_number").groupBy("program_number").agg(*shares))
+    if programs.isEmpty():
+        return programs.withColumn("segment", F.lit(0))
+
+    as_point = VectorAssembler(inputCols=list(conditions), outputCol="features")
+    k_means = KMeans(k=segments, seed=seed, weightCol=COPIES, predictionCol="segment", maxIter=100, tol=1e-3)
+    model = k_means.fit(as_point.transform(materialize(tally(programs, list(conditions)))))
+    return model.transform(as_point.transform(programs)).drop("features")
