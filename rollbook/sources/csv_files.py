@@ -36,8 +36,10 @@ def count_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'^"({QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_extract(field, f'^"({QUOTED_TEXT})', 1)
+    after_closing_quote = F.substr(field, F.length(inner) + 3)
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after_closing_quote)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def parse_csv(files: FileSet) -> DataFrame:

@@ -103,7 +103,7 @@ def _fetch_piece(
         with system.open_input_file(f"{root}/{object_key}") as file:
             head = _through_header(file)
             start = max(start, len(head))
-            content = head + b"\r\n" + file.read_at(max(end - start, 0), start)
+            content = head + b"\r\n" + file.read_at(end - start, start) if start < end else head
     return [{"object_key": object_key, "piece_no": piece_no, "file_bytes": content}]
 
 

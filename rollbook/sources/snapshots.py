@@ -68,7 +68,9 @@ def read_snapshot(spark: SparkSession, source: str | FileSet, specs: Sequence[Co
     # The marker lists the headers that all files share, so Spark's own reader can bind them by position.
     headers = storage.read_file(*storage.connect(f"{uri}/{FINISHED_MARKER}")).decode().split("\n")
     schema = StructType([StructField(header, StringType()) for header in headers])
-    return conform(spark.read.csv(uri, schema, multiLine=True, mode="FAILFAST", **_DIALECT), specs)
+    # Left at its default, the last option makes the reader swallow NUL characters in quoted fields.
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"')
+    return conform(reader.csv(uri, schema), specs)
 
 
 def _read_by_header(folder: FileSet, specs: Sequence[ColumnSpec]) -> DataFrame:

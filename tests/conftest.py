@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from rollbook.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +38,16 @@ def configured(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session", params=["exported", "odd"])
+def data_dir(request) -> Path:
+    """A folder of tables: once the exported ones, once the small awkward ones."""
+    if request.param == "odd":
+        return request.getfixturevalue("odd_dir")
+    return request.getfixturevalue("data_root") / "sf0.01"

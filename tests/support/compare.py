@@ -1,21 +1,15 @@
 """Finding the ready-made queries, running their SQL, and comparing results regardless of row order."""
 
-import inspect
 import math
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from rollbook.queries import analysis, dashboard, growth, ingest, records, sales, streams, values
+from rollbook.queries.catalog import all_queries
 from rollbook.queries.expected import expected_sql
 
-QUERIES = {
-    name: function
-    for module in (analysis, dashboard, growth, ingest, records, sales, streams, values)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 def run_sql(statement: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
