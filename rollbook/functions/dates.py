@@ -34,7 +34,8 @@ def parse_spaced_datetime(text: Column) -> Column:
 def _leading_date(text: Column, month_day_year: str) -> Column:
     # Date cells of converted workbooks arrive in ISO form, whatever form the column normally has.
     pattern = rf"(?s)^[ \t]*(?:{month_day_year}|{ISO_DATE})?.*"
-    return F.regexp_replace(text, pattern, "$3$4-$1$5-$2$6").try_cast("date")
+    long_enough = F.octet_length(text) >= len("1/1/2000")
+    return F.when(long_enough, F.regexp_replace(text, pattern, "$3$4-$1$5-$2$6").try_cast("date"))
 
 
 def parse_year_month_day(text: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # Spark's own cast would also accept NaN, Infinity, hexadecimal and a trailing "d" or "f".
 DECIMAL_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
-_INTEGER_LIMIT = 2**31
+# Integers range over plus and minus 2147483647, which is one value less than Spark allows.
+_BELOW_RANGE = -(2**31)
 
 
 def to_double(text: Column) -> Column:
@@ -16,10 +17,10 @@ def to_double(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """A decimal number cut toward zero: ``-2.7`` is -2 and ``1e3`` is 1000. Junk and overflow are null."""
-    number = to_double(text)
     # Nearly all flags and head counts are one digit, which needs no pattern match.
     one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
-    return F.when(one_digit, text.try_cast("int")).when(F.abs(number) < _INTEGER_LIMIT, number.try_cast("int"))
+    whole = F.when(one_digit, F.ascii(text) - ord("0")).otherwise(to_double(text).try_cast("int"))
+    return F.nullif(whole, F.lit(_BELOW_RANGE))
 
 
 def percent_of(part: Column, whole: Column) -> Column:

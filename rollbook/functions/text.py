@@ -22,8 +22,7 @@ def strip_padding(text: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """The text without its padding, or null if that leaves nothing or ``NA``."""
-    stripped = strip_padding(text)
-    return F.when(~stripped.isin(*MISSING_SPELLINGS), stripped)
+    return F.nullif(F.nullif(strip_padding(text), F.lit("")), F.lit(MISSING_MARKER))
 
 
 def to_text(value: Column) -> Column:

@@ -17,8 +17,8 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     Adaptive execution splits a hot key over many tasks only if both inputs come straight from a shuffle
     and nothing relies on how the output is partitioned. An ordinary join to a table that was just grouped
     by the key reuses that partitioning, and the hot key lands in one task. Null-safe keys are hashed as
-    expressions of their own, so this join can always be split. Spark still broadcasts ``entries`` when
-    their measured size allows it.
+    expressions of their own, so this join can be split, unless another lookup on the same keys follows it
+    directly. Spark still broadcasts ``entries`` when their measured size allows it.
     """
     aliases = {key: f"_entry_{key}" for key in keys}
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())

@@ -1,11 +1,15 @@
 """Describing and comparing tables."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import sum_or_zero
 from rollbook.functions.text import to_text
 from rollbook.operators.columns import quoted
+from rollbook.operators.conform import ColumnSpec, converted
 from rollbook.operators.ranking import commonest
 
 PREVIEW_ROWS = 6
@@ -30,29 +34,30 @@ def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     return counted.where(F.col("old_copies") != F.col("new_copies"))
 
 
-def profile_columns(table: DataFrame) -> DataFrame:
+def profile_columns(table: DataFrame, specs: Sequence[ColumnSpec] | None = None) -> DataFrame:
     """One row per column: nulls, exact distinct count, range and commonest value, from a single scan.
 
-    Values are compared in their own type and shown as text.
+    Values are compared in their own type and shown as text. With ``specs``, a table of raw text is profiled
+    as if it had been conformed, but each distinct text is converted only once.
     """
-    types = list(dict.fromkeys(data_type for _, data_type in table.dtypes))
-    slots = [f"_slot_{place}" for place in range(len(types))]
+    specs = specs or [ColumnSpec(name, name, data_type) for name, data_type in table.dtypes]
+    cells = ", ".join(f"{column_no}, CAST({quoted(spec.source)} AS string)" for column_no, spec in enumerate(specs))
+    texts = table.selectExpr(f"stack({len(specs)}, {cells}) AS (column_no, text)").groupBy("column_no", "text").count()
+
+    # A value has one slot per type, of which only its own is filled.
+    by_type = defaultdict(list)
+    for column_no, spec in enumerate(specs):
+        by_type[spec.data_type].append(F.when(F.col("column_no") == column_no, converted(spec, "text")))
+    slots = {f"slot_{place}": F.coalesce(*readings) for place, readings in enumerate(by_type.values())}
+    counts = texts.withColumns(slots).groupBy("column_no", *slots).agg(F.sum("count").alias("count"))
 
     def shown(value: Column) -> Column:
         return F.coalesce(*(to_text(value[slot]) for slot in slots))
 
-    # Each cell becomes a row with one slot per type, of which only its own is filled.
-    cells = ", ".join(
-        ", ".join([str(column_no), *(quoted(name) if own == slot_type else "NULL" for slot_type in types)])
-        for column_no, (name, own) in enumerate(table.dtypes)
-    )
-    stacked = table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (column_no, {', '.join(slots)})")
-    counts = stacked.groupBy("column_no", *slots).count()
-
     filled = F.coalesce(*(F.when(F.col(slot).isNotNull(), True) for slot in slots))
     values = counts.select("column_no", "count", F.when(filled, F.struct(*slots)).alias("value"))
     # A row without a count for each column keeps the columns of an empty table in the profile.
-    every_column = table.sparkSession.range(0, len(table.columns), 1, 1).toDF("column_no")
+    every_column = table.sparkSession.range(0, len(specs), 1, 1).toDF("column_no")
     is_null = F.col("value").isNull()
     figures = (
         values.unionByName(every_column, allowMissingColumns=True)
@@ -67,5 +72,5 @@ def profile_columns(table: DataFrame) -> DataFrame:
             F.coalesce(F.max(F.when(~is_null, F.col("count"))), F.lit(0)).alias("top_count"),
         )
     )
-    column_name = F.get(F.lit(table.columns), F.col("column_no").cast("int"))
+    column_name = F.get(F.lit([spec.name for spec in specs]), F.col("column_no").cast("int"))
     return figures.select(column_name.alias("column_name"), *figures.columns[1:])

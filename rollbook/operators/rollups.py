@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
+from rollbook.workspace import materialize
 
 
 def every_selection(
@@ -40,7 +41,7 @@ def with_parent_share(
     totals: DataFrame, within: Sequence[str], levels: Sequence[str], measure: str, name: str
 ) -> DataFrame:
     """Add to a drill-down each row's share of the row one depth up; null at depth 0."""
-    depth = F.col("depth")
+    totals, depth = materialize(totals), F.col("depth")
     own_path = F.struct(*within, depth, *levels)
     parent_path = F.struct(
         *within,

@@ -20,20 +20,22 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float) -> D
     """
     tracked = math.ceil(_ERROR_TIMES_SIZE / (share / 4))
     most = math.ceil(2 / share)
-    numbered = list(enumerate(map(quoted, columns)))
-    # Sketches merge in two steps, so that no task has to merge one from every input partition.
-    partial = table.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("_group")).agg(
-        *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS sketch_{index}") for index, name in numbered),
-        *(F.expr(f"count({name}) AS filled_{index}") for index, name in numbered),
-    )
     summaries = [
         F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch_{index}, {tracked}), {most})").alias("items"),
-            F.sum(f"filled_{index}").alias("filled_rows"),
-        )
-        for index, name in enumerate(columns)
+            F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {tracked})").alias("sketch"),
+            F.count(quoted(name)).alias("filled"),
+        ).alias(name)
+        for name in columns
     ]
-    merged = partial.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    # Sketches merge in two steps, so that no task has to merge one from every input partition.
+    partial = table.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("_group")).agg(*summaries)
+    merged = (
+        partial.unpivot("_group", None, "column_name", "summary")
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary.sketch, {tracked}), {most}) AS items"),
+            F.sum("summary.filled").alias("filled_rows"),
+        )
+    )
     items = merged.select("column_name", F.inline("items").alias("frequent_value", "estimated_rows"), "filled_rows")
     return items.dropna().where(F.col("estimated_rows") > 0.75 * share * F.col("filled_rows"))

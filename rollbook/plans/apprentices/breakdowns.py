@@ -43,9 +43,10 @@ def industry_drilldown(records: DataFrame) -> DataFrame:
 
 def demographic_mix(records: DataFrame) -> DataFrame:
     """New apprentices by sex, race and age band per year and state, as a share of the state and of the country."""
+    categories = ", ".join(f"'{name}', {name}" for name in DEMOGRAPHICS)
     cells = (
         records.where(F.col("new_apprentice") == 1)
-        .selectExpr("*", f"explode(map({', '.join(f'{name!r}, {name}' for name in DEMOGRAPHICS)})) AS (dimension, category)")
+        .selectExpr("*", f"stack({len(DEMOGRAPHICS)}, {categories}) AS (dimension, category)")
         .groupBy(report_year(), "state", "dimension", "category")
         .agg(count_records(records).alias("new_apprentices"))
     )

@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import in_year
-from rollbook.operators.conform import stack_by_name
+from rollbook.functions.text import MISSING_SPELLINGS, strip_padding
+from rollbook.operators.conform import converted, stack_by_name
 from rollbook.operators.growth import in_period_order
 from rollbook.operators.joins import lookup
 from rollbook.operators.ranking import top_with_ties, with_position
 from rollbook.operators.rollups import every_selection
 from rollbook.operators.tally import count_records, tally
-from rollbook.plans.apprentices.records import report_year
+from rollbook.plans.apprentices.layout import DELIVERED_SPECS
+from rollbook.plans.apprentices.records import report_year, typed_records
 from rollbook.plans.ingest.snapshots import read_published
 from rollbook.sources.files import FileSet
 from rollbook.sources.stored_table import StoredTable
@@ -34,25 +36,46 @@ Choice = str | int
 Choices = Choice | Sequence[Choice]
 
 
-def filter_records(records: DataFrame, state: Choices = ALL, occupation: Choices = ALL, year: Choices = ALL) -> DataFrame:
-    """The records behind a selection. ``All`` switches a filter off and keeps its nulls; otherwise null never matches."""
+def filter_records(
+    records: DataFrame, state: Choices = ALL, occupation: Choices = ALL, year: Choices = ALL
+) -> DataFrame:
+    """The records behind a selection. ``All`` switches a filter off and keeps its nulls, which match no value."""
     for name, choices in _filters(state, occupation, year).items():
         if ALL not in choices:
             records = records.where(reduce(or_, (_matches(name, choice) for choice in choices)))
     return records
 
 
+def filter_delivered(
+    delivered: DataFrame, state: Choices = ALL, occupation: Choices = ALL, year: Choices = ALL
+) -> DataFrame:
+    """The same records from rows that are still text. Only the rows that are kept get typed in full."""
+    for name, choices in _filters(state, occupation, year).items():
+        if ALL in choices:
+            continue
+        if name == "year":
+            matches = F.year(converted(DELIVERED_SPECS["fiscal_year"], "fiscal_year")).isin(*map(int, choices))
+        else:
+            matches = strip_padding(F.col(name)).isin([text for text in choices if text not in MISSING_SPELLINGS])
+        delivered = delivered.where(matches)
+    return typed_records(delivered)
+
+
 def count_by(records: DataFrame, *groups: Column | str) -> DataFrame:
     """``apprentices`` per group. Missing values form groups of their own."""
     return records.groupBy(*groups).agg(count_records(records).alias("apprentices"))
 
 
-def selection_sizes(records: DataFrame, state: Choices = ALL, occupation: Choices = ALL, year: Choices = ALL) -> DataFrame:
+def selection_sizes(
+    records: DataFrame, state: Choices = ALL, occupation: Choices = ALL, year: Choices = ALL
+) -> DataFrame:
     """The number of records in each selection that keeps any."""
     return _count_by_selection(records, _filters(state, occupation, year))
 
 
-def top_occupations(records: DataFrame, state: Choices = ALL, occupation: Choices = ALL, year: Choices = ALL) -> DataFrame:
+def top_occupations(
+    records: DataFrame, state: Choices = ALL, occupation: Choices = ALL, year: Choices = ALL
+) -> DataFrame:
     """The bar chart: the ten most common occupations of each selection, with all ties at the cut."""
     counts = _count_by_selection(records, _filters(state, occupation, year), F.col("occupation"))
     return top_with_ties(counts, SELECTION, "apprentices", TOP_OCCUPATIONS, "occupation_rank")
@@ -105,7 +128,10 @@ def top_occupations_every_selection(records: DataFrame) -> DataFrame:
     """The bar chart for every choice of state and year (null is off), with each bar's ``share`` of its selection."""
     filters = ["state", "year"]
     counts = every_selection(
-        records.withColumn("year", report_year()), filters, [count_records(records).alias("apprentices")], ["occupation"]
+        records.withColumn("year", report_year()),
+        filters,
+        [count_records(records).alias("apprentices")],
+        ["occupation"],
     )
     sizes = counts.groupBy(*filters).agg(F.sum("apprentices").alias("selected"))
     top = lookup(top_with_ties(counts, filters, "apprentices", TOP_OCCUPATIONS, "occupation_rank"), sizes, filters)
@@ -127,7 +153,8 @@ def opening_datasets(records: DataFrame) -> DataFrame:
     is_bar = F.col("dataset") == "top_occupations"
     bars = top_with_ties(views.where(is_bar), ["dataset"], "apprentices", TOP_OCCUPATIONS, "rank")
     values = [
-        views.select(F.lit(f"{name}_choices").alias("dataset"), name).dropna() for name in ("state", "occupation", "year")
+        views.select(F.lit(f"{name}_choices").alias("dataset"), name).dropna()
+        for name in ("state", "occupation", "year")
     ]
     datasets = stack_by_name([bars, views.where(~is_bar), stack_by_name(values).distinct()])
     return datasets.select("dataset", *keys, "apprentices")

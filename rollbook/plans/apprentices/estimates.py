@@ -25,7 +25,9 @@ def distinct_apprentices(records: DataFrame) -> DataFrame:
         .groupBy("state", report_year())
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("apprentice_number", _REGISTER_BITS).alias("sketch"))
     )
-    merged = [F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("apprentices")]
+    merged = [
+        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("apprentices")
+    ]
     return every_selection(cells, ["state", "year"], merged)
 
 

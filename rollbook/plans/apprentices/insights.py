@@ -26,7 +26,8 @@ _MIN_EXPECTED = 5
 _SENTENCES = {
     "leader": "'%s %s leads with %.1f%% of the records.', dimension, subject, 100 * observed",
     "trend": "'The share of %s %s changes by %+.2f points a year.', dimension, subject, 100 * observed",
-    "outlier": "'%s %s has %.0f records in %d, where %.0f were expected.', dimension, subject, observed, year, expected",
+    "outlier": "'%s %s has %.0f records in %d, where %.0f were expected.', "
+    "dimension, subject, observed, year, expected",
     "outcome": "'In %s %s, %.1f%% of exits are completions, against %.1f%% overall.', "
     "dimension, subject, 100 * observed, 100 * expected",
 }
@@ -112,7 +113,9 @@ def _subject_findings(cells: DataFrame, overall: dict[str, Column]) -> DataFrame
         F.try_divide(F.sum(F.when(year.isNotNull(), records)), overall["dated"]).alias("usual_share"),
         F.sum(records * (year - overall["mean_year"])).alias("tilt"),
     )
-    subjects = lookup(subjects, subjects.groupBy("dimension").agg((1 / F.count("*")).alias("even_share")), ["dimension"])
+    subjects = lookup(
+        subjects, subjects.groupBy("dimension").agg((1 / F.count("*")).alias("even_share")), ["dimension"]
+    )
 
     share, even, tilt, rate = F.col("usual_share"), F.col("even_share"), F.col("tilt"), overall["completion_rate"]
     lead = F.greatest(_z_score(records, even, overall["records"]), F.lit(0.0))

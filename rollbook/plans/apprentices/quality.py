@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rollbook.errors import RowCountError
 from rollbook.functions.numbers import sum_or_zero
 from rollbook.functions.text import clean_text, plain_spelling
-from rollbook.operators.joins import with_group_totals
+from rollbook.operators.conform import converted
+from rollbook.operators.joins import lookup, with_group_totals
 from rollbook.operators.ranking import commonest
-from rollbook.plans.apprentices.layout import DELIVERY_COLUMNS, PARSED_COLUMNS, RECORD_COLUMNS
-from rollbook.plans.apprentices.records import is_lost, lost_columns, typed_records
+from rollbook.plans.apprentices.layout import DELIVERED_SPECS, DELIVERY_COLUMNS, PARSED_COLUMNS, RECORD_COLUMNS
+from rollbook.plans.apprentices.records import typed_records, with_parsed_values
 
 
 @dataclass(frozen=True)
@@ -24,11 +25,14 @@ class StrictLoad:
 
 def conversion_losses(delivered: DataFrame) -> DataFrame:
     """Per file and date or integer column: how many values are missing, lost in typing and converted."""
-    texts = {name: clean_text(F.col(name)) for name in PARSED_COLUMNS}
+    texts = delivered.select("source_file", *(clean_text(F.col(name)).alias(name) for name in PARSED_COLUMNS))
+    lost_texts = (F.expr(f"if(typed_{name} IS NULL, {name}, NULL) AS lost_{name}") for name in PARSED_COLUMNS)
     # Lost texts are rare, so grouping by them leaves few rows to turn from columns into rows.
-    counted = delivered.groupBy(
-        "source_file", *(F.when(is_lost(name), text).alias(f"lost_{name}") for name, text in texts.items())
-    ).agg(F.count("*").alias("rows"), *(F.count(text).alias(f"filled_{name}") for name, text in texts.items()))
+    counted = (
+        with_parsed_values(texts)
+        .groupBy("source_file", *lost_texts)
+        .agg(F.count("*").alias("rows"), *(F.count(name).alias(f"filled_{name}") for name in PARSED_COLUMNS))
+    )
     per_column = ", ".join(f"'{name}', lost_{name}, filled_{name}" for name in PARSED_COLUMNS)
     cells = counted.selectExpr(
         "source_file", "rows", f"stack({len(PARSED_COLUMNS)}, {per_column}) AS (column_name, lost_text, filled)"
@@ -47,19 +51,34 @@ def load_strictly(delivered: DataFrame, accepted_uri: str, quarantine_uri: str)
 
     ``lost_columns`` tells why a row was set aside. The job fails unless the two tables add up to the input.
     """
-    checked = delivered.withColumn("lost_columns", lost_columns())
-    sound = typed_records(checked.where("lost_columns = ''"), *RECORD_COLUMNS, *DELIVERY_COLUMNS)
+    checked = with_parsed_values(delivered)
+    typed = (
+        (F.col(f"typed_{name}") if name in PARSED_COLUMNS else converted(spec, name)).alias(name)
+        for name, spec in DELIVERED_SPECS.items()
+    )
+    sound = checked.where("lost_columns = ''").select(*typed, *DELIVERY_COLUMNS)
+    faulty = checked.where("lost_columns != ''").select(*delivered.columns, "lost_columns")
     accepted, accepted_rows = _write(sound, accepted_uri)
-    quarantined, quarantined_rows = _write(checked.where("lost_columns != ''"), quarantine_uri)
+    quarantined, quarantined_rows = _write(faulty, quarantine_uri)
     input_rows = delivered.count()
     if accepted_rows + quarantined_rows != input_rows:
         raise RowCountError(f"Of {input_rows} rows, {accepted_rows} were accepted and {quarantined_rows} quarantined.")
     return StrictLoad(accepted, quarantined)
 
 
-def repeated_records(records: DataFrame) -> DataFrame:
-    """The records that occur more than once, with their copies, files and first and last delivery."""
-    copies = records.groupBy(*RECORD_COLUMNS).agg(
+def repeated_records(delivered: DataFrame) -> DataFrame:
+    """The typed records that occur more than once, with their copies, files and first and last delivery.
+
+    Copies agree on a hash of a few telling columns. Counting those hashes first rules out most records
+    cheaply, and only the rest are typed and compared in full.
+    """
+    telling = (
+        converted(DELIVERED_SPECS[name], name) for name in ("apprentice_number", "program_number", "fiscal_year")
+    )
+    marked = delivered.withColumn("fingerprint", F.xxhash64(*telling))
+    suspects = marked.groupBy("fingerprint").count().where("count > 1").drop("count")
+    candidates = typed_records(lookup(marked, suspects, ["fingerprint"]), *RECORD_COLUMNS, *DELIVERY_COLUMNS)
+    copies = candidates.groupBy(*RECORD_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("file_count"),
         F.min("delivered_at").alias("first_delivered_at"),

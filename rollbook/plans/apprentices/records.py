@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.labels import recode
 from rollbook.functions.text import clean_text
+from rollbook.operators.columns import computed_once
 from rollbook.operators.conform import conform, converted
 from rollbook.operators.tally import conformed_tally, sum_over_records
 from rollbook.plans.apprentices.layout import (
@@ -69,13 +70,16 @@ def filled_values() -> Column:
     return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in RECORD_COLUMNS))
 
 
-@cache
-def is_lost(name: str) -> Column:
-    """Whether a delivered row has text in a date or integer column that typing turns into null."""
-    return converted(DELIVERED_SPECS[name], name).isNull() & clean_text(F.col(name)).isNotNull()
+def with_parsed_values(delivered: DataFrame) -> DataFrame:
+    """Delivered rows with each date and integer also typed, as ``typed_<column>``, and their ``lost_columns``.
+
+    Those are the columns whose text is not missing but types to null, joined by commas; empty if there are none.
+    """
+    parsed = {f"typed_{name}": converted(DELIVERED_SPECS[name], name) for name in PARSED_COLUMNS}
+    return computed_once(delivered.withColumns(parsed)).withColumn("lost_columns", _lost_columns())
 
 
 @cache
-def lost_columns() -> Column:
-    """The columns of a delivered row that lose their value in typing, joined by commas; empty if none does."""
-    return F.concat_ws(",", *(F.when(is_lost(name), name) for name in PARSED_COLUMNS))
+def _lost_columns() -> Column:
+    lost = {name: F.isnull(f"typed_{name}") & clean_text(F.col(name)).isNotNull() for name in PARSED_COLUMNS}
+    return F.concat_ws(",", *(F.when(is_lost, name) for name, is_lost in lost.items()))

@@ -37,7 +37,7 @@ def load_by_year(delivered: DataFrame, table: StoredTable) -> None:
 
 def reload_year(delivered: DataFrame, table: StoredTable, year: int | None) -> None:
     """Replace one year, or the undated rows, by that year's delivered rows. Other years' files are not touched."""
-    in_year = "year IS NULL" if year is None else f"year = {int(year)}"
+    in_year = "year IS NULL" if year is None else f"year <=> {int(year)}"
     table.replace_where(in_year, _typed_deliveries(delivered).withColumn("year", report_year()).where(in_year))
 
 

@@ -40,6 +40,14 @@ class Consolidation:
     audit: DataFrame
     snapshot: Snapshot | None
 
+    def summary(self) -> str:
+        """The published table's shape and first rows."""
+        if self.snapshot is None:
+            return "No extract has a record to load, so nothing was published."
+        shape = f"{self.snapshot.row_count} rows and {len(self.records.columns)} columns"
+        rows = (", ".join(str(value) for value in row) for row in self.records.take(PREVIEW_ROWS))
+        return "\n  ".join([f"Published {shape} as {self.snapshot.uri}:", ", ".join(self.records.columns), *rows])
+
 
 def convert_workbooks(spark: SparkSession, workbook_folder: str | FileSet, store_uri: str) -> DataFrame:
     """Write each workbook of a folder as a CSV extract in the store, replacing an earlier one of its name.
@@ -81,17 +89,10 @@ def consolidate(
     warn_about_defects(audited)
 
     records = read_extracts(extracts).drop("object_key")
-    if not loaded:
-        log.warning("None of the %d extracts has a record to load, so nothing is published.", files)
-        return Consolidation(records.limit(0), audited, None)
-
-    snapshot = publish(records, store_uri, run_time)
-    published = read_published(spark, snapshot.uri)
-    shape = f"{snapshot.row_count} rows and {len(published.columns)} columns"
-    log.info("Published %s from %d of %d extracts as %s.", shape, loaded, files, snapshot.uri)
-    if log.isEnabledFor(logging.INFO):
-        log.info("First rows:\n%s", published.limit(PREVIEW_ROWS).toPandas().to_string(max_colwidth=40))
-    return Consolidation(published, audited, snapshot)
+    snapshot = publish(records, store_uri, run_time) if loaded else None
+    done = Consolidation(read_published(spark, snapshot.uri) if snapshot else records.limit(0), audited, snapshot)
+    log.log(logging.INFO if loaded else logging.WARNING, "%d of %d extracts loaded. %s", loaded, files, done.summary())
+    return done
 
 
 def load_new_extracts(spark: SparkSession, extract_folder: str | FileSet, table: StoredTable) -> None:

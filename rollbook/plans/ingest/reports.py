@@ -90,7 +90,9 @@ def schema_drift(extracts: FileSet, specs: Sequence[ColumnSpec] = EXTRACT_SPECS)
         "object_key", "header", F.posexplode(F.concat("header", lacking)).alias("place", "name")
     )
     times, target = times_in_header(F.col("name")), decode(F.col("name"), targets)
-    finding = F.when(target.isNull(), "extra").when(times == 0, "missing").when(times == 1, "matched").otherwise("doubled")
+    finding = F.when(target.isNull(), "extra").when(times == 0, "missing").when(times == 1, "matched").otherwise(
+        "doubled"
+    )
     return names.select(
         "object_key",
         F.when(times > 0, F.col("place") + 1).alias("column_no"),

@@ -57,7 +57,9 @@ def catalog(store: FileSet) -> DataFrame:
     pieces = parse_csv(files.where(key.endswith(".csv"))).withColumn("stamp", stamp)
 
     # A piece's own figures count at its first header field only; an unreadable file has just a null one.
-    fields = pieces.select("stamp", "piece_no", "error", F.array_size("records").alias("rows"), F.posexplode_outer("header"))
+    fields = pieces.select(
+        "stamp", "piece_no", "error", F.array_size("records").alias("rows"), F.posexplode_outer("header")
+    )
     once = F.coalesce("pos", F.lit(0)) == 0
     shapes = fields.groupBy("stamp").agg(
         F.count_if(once & (F.col("piece_no") == 0)).alias("file_count"),

@@ -49,4 +49,6 @@ def manifest(store: FileSet) -> DataFrame:
     same_target = Window.partitionBy(F.coalesce("output_key", key))
     writers, all_files = F.count("output_key").over(same_target), F.count("*").over(same_target)
     writes = F.col("output_key").isNotNull()
-    return planned.withColumns({"key_clash": F.when(writes, writers > 1), "overwrites": F.when(writes, all_files > writers)})
+    return planned.withColumns(
+        {"key_clash": F.when(writes, writers > 1), "overwrites": F.when(writes, all_files > writers)}
+    )

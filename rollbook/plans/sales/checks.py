@@ -64,7 +64,9 @@ def attribution_gaps(tables: SalesTables) -> DataFrame:
     """Yearly reported sales by the first link that fails on the way to a name and on the way to a country."""
     people = tables.with_places(tables.with_names(tables.sales_people())).withColumn("is_known", F.lit(True))
     sales = yearly_sales_by_person(tables).join(people, "sales_person_id", "left")
-    unattributed = F.when(F.isnull("sales_person_id"), "no_salesperson").when(F.isnull("is_known"), "unknown_salesperson")
+    unattributed = F.when(F.isnull("sales_person_id"), "no_salesperson").when(
+        F.isnull("is_known"), "unknown_salesperson"
+    )
     name_gap = unattributed.when(F.isnull("is_employee"), "not_employee").when(F.isnull("is_person"), "no_person")
     place_gap = unattributed.when(F.isnull("has_territory"), "no_territory").when(F.isnull("has_country"), "no_country")
     return sales.groupBy(

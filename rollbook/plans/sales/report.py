@@ -43,11 +43,8 @@ def sales_report(tables: SalesTables) -> DataFrame:
     huge order in one task. Everything about an order is gathered first, so its lines meet it in one join.
     """
     people = tables.with_places(tables.with_names(tables.sales_people()))
-    orders = (
-        tables.reported_orders(F.sum("line_total").alias("sales_order_total"))
-        .join(people, "sales_person_id", "left")
-        .select("*", order_status(), sales_person_name())
-    )
+    totalled = tables.reported_orders(F.sum("line_total").alias("sales_order_total"))
+    orders = lookup(totalled, people, ["sales_person_id"], "left").select("*", order_status(), sales_person_name())
     products = tables["products"].select("*", *map(product_label, PRODUCT_LABELS))
     lines = lookup(tables["order_lines"], orders, ["sales_order_id"]).join(products, "product_id")
     return tables.with_hierarchy(lines).select(*REPORT_HEADINGS)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.conform import stack_by_name
-from rollbook.operators.joins import lookup
 from rollbook.plans.sales.report import sales_report
 from rollbook.plans.sales.tables import SalesTables
 from rollbook.sources.stored_table import StoredTable
@@ -27,8 +26,11 @@ def merge_report(tables: SalesTables, report: StoredTable) -> int:
         report.replace(sales_report(tables), notes=notes)
     else:
         orders = spill(_changed_orders(tables, report.read(), read_before), "changed-orders")
-        changed = {name: lookup(tables[name], orders, _ORDER, "left_semi") for name in CHANGING_TABLES}
-        report.upsert(sales_report(tables.replacing(**changed)), _ORDER, cleared=orders, notes=notes)
+        changed = tables.replacing(
+            order_lines=spill(tables["order_lines"].join(orders, _ORDER, "left_semi"), "changed-lines"),
+            order_headers=tables["order_headers"].join(orders, _ORDER, "left_semi"),
+        )
+        report.upsert(sales_report(changed), _ORDER, cleared=orders, notes=notes)
     return report.version().number
 
 

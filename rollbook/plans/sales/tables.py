@@ -85,7 +85,9 @@ class SalesTables:
     @cached_property
     def classified_products(self) -> DataFrame:
         """The products that have a subcategory and a category. Only their lines are reported."""
-        subcategories = self["product_subcategories"].join(self["product_categories"], "product_category_id", "left_semi")
+        subcategories = self["product_subcategories"].join(
+            self["product_categories"], "product_category_id", "left_semi"
+        )
         return self["products"].join(subcategories, "product_subcategory_id", "left_semi")
 
     def with_hierarchy(self, rows: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ class SalesTables:
         named = rows.join(self["product_subcategories"], "product_subcategory_id").join(
             self["product_categories"], "product_category_id"
         )
-        return named.withColumnsRenamed({"subcategory_name": "product_subcategory", "category_name": "product_category"})
+        return named.withColumnsRenamed(
+            {"subcategory_name": "product_subcategory", "category_name": "product_category"}
+        )
 
     def reported_orders(self, *aggregates: Column) -> DataFrame:
         """The header of each order that has a reported line, with ``aggregates`` over those lines.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.sketches import frequent_values
-from rollbook.plans.apprentices import breakdowns, estimates, models, outcomes
+from rollbook.plans.apprentices import breakdowns, completion, estimates, outcomes, segments
 from rollbook.queries import inputs
 from rollbook.workspace import scratch_folder
 
@@ -77,10 +77,10 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the completion model, and score every apprentice with it."""
-    scores, _ = models.predict_completion(inputs.typed(spark, data_dir), scratch_folder(spark, "completion-model"))
+    scores, _ = completion.predict_completion(inputs.typed(spark, data_dir), scratch_folder(spark, "completion-model"))
     return scores
 
 
 def program_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The programs in five segments of similar intake and outcomes."""
-    return models.program_segments(inputs.typed(spark, data_dir))
+    return segments.program_segments(inputs.typed(spark, data_dir))

@@ -37,17 +37,17 @@ def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the selected state and year, in any occupation, for drill-through or export."""
-    return dashboard.filter_records(inputs.typed(spark, data_dir), state=STATE, occupation=ALL, year=YEAR)
+    return dashboard.filter_delivered(inputs.delivered(spark, data_dir), state=STATE, occupation=ALL, year=YEAR)
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the selected state and occupation."""
-    return dashboard.filter_records(inputs.typed(spark, data_dir), state=STATE, occupation=OCCUPATION)
+    return dashboard.filter_delivered(inputs.delivered(spark, data_dir), state=STATE, occupation=OCCUPATION)
 
 
 def filter_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose fiscal date lies in the selected year."""
-    return dashboard.filter_records(inputs.typed(spark, data_dir), year=YEAR)
+    return dashboard.filter_delivered(inputs.delivered(spark, data_dir), year=YEAR)
 
 
 def optional_filters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def sum_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals, each beside the region's preceding one."""
+    """Each labelled region's yearly total beside its preceding one."""
     return sum_by_region_year(spark, data_dir).withColumn("previous_total", previous("total_apprentices", ["region"]))
 
 

@@ -70,11 +70,13 @@ def sink_csv_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting snapshot read without a declared schema: its own headers, and inferred types."""
-    return read_with_inferred_types(inputs.snapshot(spark, data_dir).top_level().where(F.col("object_key").endswith(".csv")))
+    return read_with_inferred_types(
+        inputs.snapshot(spark, data_dir).top_level().where(F.col("object_key").endswith(".csv"))
+    )
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table with its headers turned into safe column names."""
+    """The reporting snapshot with inferred types, and with its headers turned into safe column names."""
     return columns.normalize_names(scan_csv(spark, data_dir))
 
 
@@ -84,7 +86,7 @@ def scan_csv_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That text under the record's own column names, before any typing."""
+    """Every extract's text under the record's own column names, before any typing."""
     return conform(scan_csv_drift(spark, data_dir), [ColumnSpec(spec.name, spec.source) for spec in EXTRACT_SPECS])
 
 
@@ -117,7 +119,7 @@ def consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay three runs of the incremental load (the older files, then all, then all again) and account for each file."""
+    """Run the incremental load on the older files, on all, and on all again, and account for each file."""
     extracts = inputs.extracts(spark, data_dir)
     table = StoredTable(spark, scratch_folder(spark, "records"))
     for visible in (extracts.where(F.expr(f"modified_at < TIMESTAMP_NTZ '{FIRST_LOAD_AT}'")), extracts, extracts):
@@ -127,7 +129,9 @@ def incremental_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = records.groupBy("object_key").agg(
         F.count("*").alias("row_count"), stored_total(records).alias("total_apprentices")
     )
-    return table.read(jobs.LOAD_LOG).select("object_key", "run_no", "status").join(loaded, "object_key", "left").fillna(0)
+    return table.read(jobs.LOAD_LOG).select(
+        "object_key", "run_no", "status"
+    ).join(loaded, "object_key", "left").fillna(0)
 
 
 def workbooks_to_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from rollbook.operators.columns import derive
 from rollbook.operators.conform import ColumnSpec, conform
 from rollbook.plans import codes
 from rollbook.plans.apprentices import quality, stored
-from rollbook.plans.apprentices.layout import DELIVERY_COLUMNS, PARSED_COLUMNS, RECORD_COLUMNS, TEXT_COLUMNS
+from rollbook.plans.apprentices.layout import DELIVERED_SPECS, PARSED_COLUMNS, TEXT_COLUMNS
 from rollbook.plans.apprentices.records import filled_values, is_late, report_year, stored_total, with_labels
 from rollbook.plans.ingest.snapshots import publish, read_published
 from rollbook.plans.sales.tables import SalesTables
@@ -78,7 +78,9 @@ def recode_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's year, the year of training that follows from it, and whether it was delivered late."""
     records = inputs.typed(spark, data_dir, "apprentice_number", "start_date", "fiscal_year", "delivered_at")
-    return derive(records, year=report_year(), training_year=F.col("year") - F.year("start_date") + 1, is_late=is_late())
+    return derive(
+        records, year=report_year(), training_year=F.col("year") - F.year("start_date") + 1, is_late=is_late()
+    )
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and commonest value of each record column."""
-    return profile.profile_columns(inputs.typed(spark, data_dir, *RECORD_COLUMNS))
+    return profile.profile_columns(inputs.delivered(spark, data_dir), list(DELIVERED_SPECS.values()))
 
 
 def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,7 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are counted more than once, within a file or across files."""
-    return quality.repeated_records(inputs.typed(spark, data_dir, *RECORD_COLUMNS, *DELIVERY_COLUMNS))
+    return quality.repeated_records(inputs.delivered(spark, data_dir))
 
 
 def occupation_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

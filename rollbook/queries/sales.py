@@ -142,7 +142,9 @@ def concat_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's status code and label."""
-    return SalesTables.in_folder(spark, data_dir)["order_headers"].select("sales_order_id", "status_code", order_status())
+    return SalesTables.in_folder(spark, data_dir)["order_headers"].select(
+        "sales_order_id", "status_code", order_status()
+    )
 
 
 def decode_product_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ WITH spells AS (
     HAVING max(fiscal_year) IS NOT NULL AND ends >= begins
 ),
 months AS (
-    SELECT state, begins, unnest(generate_series(date_trunc('month', begins), ends, INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        state, begins,
+        unnest(generate_series(date_trunc('month', begins), ends, INTERVAL 1 MONTH))::DATE AS month_start
     FROM spells
 )
 SELECT state, month_start, count(*) AS active, count(*) FILTER (month_start <= begins) AS started

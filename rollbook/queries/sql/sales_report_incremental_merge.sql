@@ -2,7 +2,8 @@ WITH marked AS (
     SELECT
         *,
         sales_order_detail_id IN (SELECT sales_order_detail_id FROM order_lines WHERE modified_at < '2024-01-01')
-            AND sales_order_id IN (SELECT sales_order_id FROM order_headers WHERE modified_at < '2024-01-01') AS is_early
+            AND sales_order_id IN (SELECT sales_order_id FROM order_headers WHERE modified_at < '2024-01-01')
+            AS is_early
     FROM reported_lines
 )
 SELECT

@@ -44,7 +44,9 @@ def parse_date_ymd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of the fiscal date, and the calendar year that the reports count it under."""
-    return _readings(inputs.delivered(spark, data_dir), "fiscal_year", lambda day: F.year(dates.parse_month_day_year(day)))
+    return _readings(
+        inputs.delivered(spark, data_dir), "fiscal_year", lambda day: F.year(dates.parse_month_day_year(day))
+    )
 
 
 def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,9 @@ def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_basename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored file's name."""
-    return inputs.store(spark, data_dir).table.select("object_key", paths.file_name(F.col("object_key")).alias("file_name"))
+    return inputs.store(spark, data_dir).table.select(
+        "object_key", paths.file_name(F.col("object_key")).alias("file_name")
+    )
 
 
 def path_stem(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,9 @@ def build_output_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_safe_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's list price as a percentage over its cost; null where the cost is missing or 0."""
     markup = numbers.percent_change(F.col("list_price"), F.col("standard_cost")).alias("markup_percent")
-    return SalesTables.in_folder(spark, data_dir)["products"].select("product_id", "standard_cost", "list_price", markup)
+    return SalesTables.in_folder(spark, data_dir)["products"].select(
+        "product_id", "standard_cost", "list_price", markup
+    )
 
 
 def _readings(table: DataFrame, column: str, convert: Callable[[Column], Column]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import strip_padding
 from rollbook.operators.columns import quoted
 from rollbook.operators.conform import ColumnSpec, conform
-from rollbook.sources.csv_syntax import BYTE_ORDER_MARK, QUOTED_FIELD, QUOTED_TEXT, RECORD
+from rollbook.sources.csv_syntax import QUOTED_FIELD, QUOTED_TEXT, RECORD, split_records
 from rollbook.sources.files import FileSet
 
 
@@ -24,9 +24,16 @@ def is_csv(key: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The values of one record, without their quoting."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{QUOTED_FIELD})?[^,]*)"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+    """The values of one record, without their quoting, by the cheapest of three ways that is exact for it."""
+    led = F.concat(F.lit(","), record)
+    quotes_only_wrap = led.rlike(r'^(?:,(?:"[^"]*"|[^",]*))*+\z')
+    unwrapped = F.regexp_extract_all(led, F.lit(',"?((?<=")[^"]*|[^,]*)'), 1)
+    as_written = F.regexp_extract_all(led, F.lit(f",((?:{QUOTED_FIELD})?[^,]*)"), 1)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(quotes_only_wrap, unwrapped)
+        .otherwise(F.transform(as_written, _unquote))
+    )
 
 
 def count_fields(record: Column) -> Column:
@@ -48,23 +55,18 @@ def parse_csv(files: FileSet) -> DataFrame:
     ``header`` holds the names without padding and ``records`` the data records, still as text. A file that
     is not UTF-8 or has no record is unreadable: ``error`` says why, and the two arrays are null.
     """
-    all_records, header, records, error = _piece_columns()
-    pieces = files.csv_pieces().select("object_key", "piece_no", all_records)
-    return pieces.select("object_key", "piece_no", header, records, error)
+    # The header is matched on its own, so that reports on headers never split the rest of a file.
+    found = {"first": F.regexp_extract("text", RECORD, 0), "found": split_records(F.col("text"))}
+    return files.csv_pieces().withColumns(found).select("object_key", "piece_no", *_piece_columns())
 
 
 @cache
-def _piece_columns() -> tuple[Column, Column, Column, Column]:
-    content, mark = F.col("file_bytes"), BYTE_ORDER_MARK.encode()
-    unmarked = F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
-    text = F.try_validate_utf8(unmarked.cast("string"))
-    found = F.col("all_records")
-    readable = F.size(found) > 0
+def _piece_columns() -> tuple[Column, ...]:
+    found, first = F.col("found"), F.col("first")
     return (
-        F.regexp_extract_all(text, F.lit(RECORD), 0).alias("all_records"),
-        F.transform(split_fields(F.get(found, 0)), strip_padding).alias("header"),
-        F.when(readable, F.slice(found, 2, F.size(found) - 1)).alias("records"),
-        F.when(found.isNull(), "the file is not UTF-8").when(~readable, "the file has no record").alias("error"),
+        F.when(first != "", F.transform(split_fields(first), strip_padding)).alias("header"),
+        F.when(F.size(found) > 0, F.slice(found, 2, F.size(found) - 1)).alias("records"),
+        F.when(first.isNull(), "the file is not UTF-8").when(first == "", "the file has no record").alias("error"),
     )
 
 

@@ -6,6 +6,9 @@ as a backslash always is. A quote that is never closed runs to the end of the fi
 All repetitions are possessive, so matching takes linear time and no stack.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 QUOTED_TEXT = r'(?:[^"]+|"")*+'
@@ -13,3 +16,15 @@ OPENING_QUOTE = r'(?<![^,\n])"'
 QUOTED_FIELD = rf'{OPENING_QUOTE}{QUOTED_TEXT}"?'
 
 RECORD = rf'(?:[^"\r\n]+|{QUOTED_FIELD}|"|\r(?!\n))++'
+
+
+def decode_text(content: Column) -> Column:
+    """A file's bytes as text without a byte-order mark; null unless they are valid UTF-8."""
+    mark = BYTE_ORDER_MARK.encode()
+    unmarked = F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
+    return F.try_validate_utf8(unmarked.cast("string"))
+
+
+def split_records(text: Column) -> Column:
+    """The records of a text, the header included, as they are written."""
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)

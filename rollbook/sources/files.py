@@ -19,13 +19,15 @@ from rollbook.errors import MissingInputError
 from rollbook.functions.numbers import sum_or_zero
 from rollbook.operators.conform import stack_by_name
 from rollbook.sources import storage
-from rollbook.sources.large_csv import cut_into_pieces
+from rollbook.sources.csv_syntax import decode_text
+from rollbook.sources.large_csv import cut_files, cut_texts
 from rollbook.sources.tasks import expand_rows
 from rollbook.workspace import materialize
 
 FILE_SCHEMA = "object_key string, modified_at timestamp_ntz, file_bytes binary"
 
 PIECE_BYTES = 16 << 20
+PACKED_PIECE_BYTES = 1 << 20
 _TASK_BYTES = 64 << 20
 _TASK_FILES = 2_000
 
@@ -37,6 +39,7 @@ class FileSet(ABC):
     table: DataFrame
     store: str
     prefix: str
+    piece_bytes: int
 
     @property
     def spark(self) -> SparkSession:
@@ -76,13 +79,20 @@ class FileSet(ABC):
         """``object_key`` and ``file_bytes`` of each file, spread over the cluster."""
 
     def csv_pieces(self) -> DataFrame:
-        """The files as numbered pieces of CSV, each with its file's header and small enough for one task."""
-        return self.contents().withColumn("piece_no", F.lit(0).cast("bigint"))
+        """The files as pieces of CSV that each suit one task: ``object_key``, ``piece_no`` and ``text``.
+
+        Every piece begins with its file's header. A file that is not UTF-8 is one piece with null text.
+        """
+        return _decoded(self.contents()).withColumn("piece_no", F.lit(0).cast("bigint"))
 
 
 @dataclass(frozen=True)
 class PackedFiles(FileSet):
-    """Files held one per row. A row's size limit already bounds each file, so none needs cutting."""
+    """Files held one per row.
+
+    A large table is read where it lies, without a shuffle: a row's size limit keeps any one file a small part
+    of it. In a table with ``few_partitions``, one folder or file could keep most cores idle, so it is spread first.
+    """
 
     few_partitions: bool
 
@@ -92,9 +102,15 @@ class PackedFiles(FileSet):
 
     def contents(self) -> DataFrame:
         contents = self.table.select("object_key", "file_bytes")
+        return self._spread(contents, "object_key") if self.few_partitions else contents
+
+    def csv_pieces(self) -> DataFrame:
         if self.few_partitions:
-            return contents.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
-        return contents
+            return self._spread(cut_texts(_decoded(self.table), self.piece_bytes), "object_key", "piece_no")
+        return super().csv_pieces()
+
+    def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
 
 
 @dataclass(frozen=True)
@@ -103,7 +119,6 @@ class FolderFiles(FileSet):
 
     read_tasks: int
     largest_bytes: int
-    piece_bytes: int
 
     def listing(self) -> DataFrame:
         return self.table
@@ -117,7 +132,7 @@ class FolderFiles(FileSet):
             return super().csv_pieces()
         is_large = F.col("size_bytes") > self.piece_bytes
         small = replace(self.where(~is_large), largest_bytes=self.piece_bytes)
-        large = cut_into_pieces(self.table.where(is_large), self.store, self.piece_bytes, self.read_tasks)
+        large = cut_files(self.table.where(is_large), self.store, self.piece_bytes, self.read_tasks)
         return small.csv_pieces().unionByName(large)
 
 
@@ -126,12 +141,10 @@ def directly_in(key: Column, prefix: str) -> Column:
     return key.startswith(prefix) & ~F.substr(key, F.lit(len(prefix) + 1)).contains("/")
 
 
-def packed_files(table: DataFrame, name: str = "packed files") -> PackedFiles:
+def packed_files(table: DataFrame, name: str = "packed files", piece_bytes: int = PACKED_PIECE_BYTES) -> PackedFiles:
     """The files in a table with the columns of ``FILE_SCHEMA``."""
-    # Packed files compress well and one folder's rows lie together, so a table with only a few
-    # partitions per core would leave most cores idle. A larger one is read where it is, without a shuffle.
     few_partitions = table.rdd.getNumPartitions() < 4 * table.sparkSession.sparkContext.defaultParallelism
-    return PackedFiles(table, name, "", few_partitions)
+    return PackedFiles(table, name, "", piece_bytes, few_partitions)
 
 
 def list_folder(spark: SparkSession, uri: str, piece_bytes: int = PIECE_BYTES) -> FolderFiles:
@@ -159,7 +172,7 @@ def list_folder(spark: SparkSession, uri: str, piece_bytes: int = PIECE_BYTES) -
         folders = folders.repartition(min(subfolders, cores))
 
     read_tasks = max(cores, math.ceil(total_bytes / _TASK_BYTES + total_files / _TASK_FILES))
-    return FolderFiles(stack_by_name(levels), uri, "", read_tasks, largest_bytes, piece_bytes)
+    return FolderFiles(stack_by_name(levels), uri, "", piece_bytes, read_tasks, largest_bytes)
 
 
 def open_files(spark: SparkSession, source: str | FileSet) -> FileSet:
@@ -169,10 +182,16 @@ def open_files(spark: SparkSession, source: str | FileSet) -> FileSet:
 
 def put_files(files: FileSet, uri: str) -> DataFrame:
     """Copy files to the same keys below ``uri``, now. Returns each one's ``object_key`` and ``size_bytes``."""
-    put = partial(_put, *storage.connect(uri))
+    system, root = storage.connect(uri)
+    system.create_dir(root)
+    put = partial(_put, system, root)
     return materialize(expand_rows(files.contents(), put, "object_key string, size_bytes bigint"))
 
 
+def _decoded(contents: DataFrame) -> DataFrame:
+    return contents.select("object_key", decode_text(F.col("file_bytes")).alias("text"))
+
+
 def _entries(system: fs.FileSystem, root: str, prefix: str) -> list[dict]:
     return [
         {

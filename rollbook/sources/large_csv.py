@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.sources import storage
-from rollbook.sources.csv_syntax import BYTE_ORDER_MARK, OPENING_QUOTE, QUOTED_TEXT, RECORD
+from rollbook.sources.csv_syntax import BYTE_ORDER_MARK, OPENING_QUOTE, QUOTED_TEXT, RECORD, decode_text, split_records
 from rollbook.sources.tasks import expand_rows
 
 _MARK = BYTE_ORDER_MARK.encode()
@@ -26,26 +26,40 @@ _UP_TO_RECORD_END = re.compile(rf'(?:[^"\n]+|{_CLOSED_QUOTES})*+\n'.encode())
 _UP_TO_UNCLOSED_QUOTE = re.compile(rf'(?:[^"]+|{_CLOSED_QUOTES})*+'.encode())
 _LOOK_AHEAD_BYTES = 64 << 10
 
+_PIECE_SCHEMA = "object_key string, piece_no bigint, file_bytes binary"
 _BLOCK_SCHEMA = """
     object_key string, size_bytes bigint, piece_no bigint, is_utf8 boolean,
     border_if_outside bigint, border_if_inside bigint, open_if_outside int, open_if_inside int
 """
 
 
-def cut_into_pieces(listing: DataFrame, store_uri: str, piece_bytes: int, tasks: int) -> DataFrame:
-    """``object_key``, ``piece_no`` and ``file_bytes`` of each piece: the file's header and some whole records.
+def cut_texts(texts: DataFrame, piece_bytes: int) -> DataFrame:
+    """Cut the long ones among whole files that are already loaded, given as ``object_key`` and ``text``."""
+    size = F.octet_length("text")
+    split = texts.withColumn("records", F.when(size > piece_bytes, split_records(F.col("text"))))
+    sized = split.withColumn("step", F.greatest((F.array_size("records") / size * piece_bytes).cast("int"), F.lit(1)))
+    numbered = sized.selectExpr(
+        "*", "explode(sequence(0, greatest((array_size(records) - 2) DIV step, 0))) AS piece_no"
+    )
+    piece = F.concat_ws("\r\n", F.get("records", 0), F.expr("slice(records, piece_no * step + 2, step)"))
+    return numbered.select(
+        "object_key", "piece_no", F.when(F.isnull("records"), F.col("text")).otherwise(piece).alias("text")
+    )
+
 
-    A file with invalid UTF-8 anywhere gives a single piece without content, so that it is skipped whole.
+def cut_files(listing: DataFrame, store_uri: str, piece_bytes: int, tasks: int) -> DataFrame:
+    """``object_key``, ``piece_no`` and ``text`` of each piece: the file's header and some whole records.
+
+    A file with invalid UTF-8 anywhere gives a single piece without text, so that it is skipped whole.
     """
     system, root = storage.connect(store_uri)
-    last_block = F.expr(f"(size_bytes - 1) DIV {piece_bytes}")
-    blocks = listing.select("object_key", "size_bytes", F.explode(F.sequence(F.lit(0), last_block)).alias("piece_no"))
-    scanned = expand_rows(
-        blocks.repartition(tasks, "object_key", "piece_no"), partial(_scan_block, system, root, piece_bytes), _BLOCK_SCHEMA
-    )
-    ranges = _record_ranges(scanned).repartition(tasks, "object_key", "piece_no")
-    piece_schema = "object_key string, piece_no bigint, file_bytes binary"
-    return expand_rows(ranges, partial(_fetch_piece, system, root), piece_schema)
+    piece = ["object_key", "piece_no"]
+    block_numbers = f"explode(sequence(0, (size_bytes - 1) DIV {piece_bytes})) AS piece_no"
+    blocks = listing.selectExpr("object_key", "size_bytes", block_numbers).repartition(tasks, *piece)
+    scanned = expand_rows(blocks, partial(_scan_block, system, root, piece_bytes), _BLOCK_SCHEMA)
+    ranges = _record_ranges(scanned).repartition(tasks, *piece)
+    fetched = expand_rows(ranges, partial(_fetch_piece, system, root), _PIECE_SCHEMA)
+    return fetched.select(*piece, decode_text(F.col("file_bytes")).alias("text"))
 
 
 def _record_ranges(blocks: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Streams over delivered rows and arriving extracts. ``every`` is the interval; without it a stream drains and stops."""
+"""Streams over delivered rows and arriving extracts.
+
+``every`` is the time between batches. Without it, a stream drains what has arrived and stops.
+"""
 
 from collections.abc import Mapping
 
@@ -6,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.conform import converted
 from rollbook.plans.apprentices.dashboard import DASHBOARD_COLUMNS
 from rollbook.plans.apprentices.growth import GROWTH_COLUMNS, regional_totals, with_regional_growth
-from rollbook.plans.apprentices.layout import DELIVERED_SPECS, RECORD_COLUMNS
-from rollbook.plans.apprentices.records import is_late, lost_columns, typed_records
+from rollbook.plans.apprentices.layout import PARSED_COLUMNS, RECORD_COLUMNS
+from rollbook.plans.apprentices.records import is_late, typed_records, with_parsed_values
 from rollbook.plans.ingest.jobs import append_extracts
 from rollbook.plans.ingest.store import file_kind
 from rollbook.sources.files import packed_files
@@ -30,8 +32,12 @@ def consolidate_arrivals(objects: DataFrame, table: StoredTable, every: str | No
 def dashboard_counts(delivered: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep the number of records per state, occupation and fiscal date, from which every dashboard view follows."""
     key = ["state", "occupation", "fiscal_date"]
-    records = typed_records(delivered, *DASHBOARD_COLUMNS, "delivered_at").withColumnRenamed("fiscal_year", "fiscal_date")
-    counts = records.groupBy(*key).agg(F.count("*").alias("apprentices"), F.max("delivered_at").alias("last_delivered_at"))
+    records = typed_records(delivered, *DASHBOARD_COLUMNS, "delivered_at").withColumnRenamed(
+        "fiscal_year", "fiscal_date"
+    )
+    counts = records.groupBy(*key).agg(
+        F.count("*").alias("apprentices"), F.max("delivered_at").alias("last_delivered_at")
+    )
     return keep_current(counts, table, key, every)
 
 
@@ -57,11 +63,8 @@ def distinct_records(delivered: DataFrame, table: StoredTable, every: str | None
 
 def delivery_monitor(delivered: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep each delivery week's number of rows, of late rows, and of rows that lose a value in typing."""
-    rows = delivered.select(
-        "delivered_at",
-        converted(DELIVERED_SPECS["fiscal_year"], "fiscal_year").alias("fiscal_year"),
-        (lost_columns() != "").alias("is_lossy"),
-    )
+    checked = with_parsed_values(delivered.select("delivered_at", *PARSED_COLUMNS))
+    rows = checked.selectExpr("delivered_at", "typed_fiscal_year AS fiscal_year", "lost_columns != '' AS is_lossy")
     weeks = rows.groupBy(F.trunc(F.col("delivered_at").cast("date"), "week").alias("week_start")).agg(
         F.count("*").alias("row_count"),
         F.count_if(is_late()).alias("late_rows"),

@@ -10,7 +10,7 @@ from tests.support.odd_tables import odd_tables, write_tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -51,8 +51,8 @@ def file_rows(files: dict[str, bytes]) -> list[dict]:
     return [{"object_key": key, "modified_at": SOME_TIME, "file_bytes": content} for key, content in files.items()]
 
 
-def packed(spark: SparkSession, files: dict[str, bytes]) -> PackedFiles:
-    return packed_files(table_of(spark, file_rows(files), FILE_SCHEMA))
+def packed(spark: SparkSession, files: dict[str, bytes], **options) -> PackedFiles:
+    return packed_files(table_of(spark, file_rows(files), FILE_SCHEMA), **options)
 
 
 def lay_out(folder: Path, files: dict[str, bytes]) -> str:
@@ -91,6 +91,9 @@ def workbook(rows: str, shared_strings: str = "", from_1904: bool = False) -> by
         )
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
+    def sheet(row_elements: str) -> str:
+        return f'<worksheet xmlns="{_MAIN}"><sheetData>{row_elements}</sheetData></worksheet>'
+
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f"""<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><workbookPr date1904="{int(from_1904)}"/>
@@ -102,8 +105,8 @@ def workbook(rows: str, shared_strings: str = "", from_1904: bool = False) -> by
             ("styles", "styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{text_rows([["Cover"]])}</sheetData></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": sheet(text_rows([["Cover"]])),
+        "xl/worksheets/sheet2.xml": sheet(rows),
         "xl/styles.xml": _STYLES,
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared_strings}</sst>',
     }

@@ -23,7 +23,9 @@ VALUES = {
     "industry": ["Construction", "Care, Clinics"],
     "naics_code": ["238210", "2382", "02", "2", "2382101", "23x", "23\n"],
     "exit_date": ["6/15/2021", "2019-01-31T08", "1/1/1900", "12/31/9999", "2/30/2020", "6/15/21", "open", None, None],
-    "start_date": ["10 01 2019 00:00:00", "1  5 2018 7:3:9", "2020-02-29", "1 1 2020 24:00:00", "10 01 2019", "3/4/2019 0:00"],
+    "start_date": [
+        "10 01 2019 00:00:00", "1  5 2018 7:3:9", "2020-02-29", "1 1 2020 24:00:00", "10 01 2019", "3/4/2019 0:00"
+    ],
     "state": ["MA", "MA", " MA", "ma", "TX", "All", "\xe9"],
     "region": ["1", "1 ", "2", "7", "8", "01", "Region 1 - Boston"],
     "sex": ["F", "M"],
@@ -31,7 +33,9 @@ VALUES = {
     "age": ["16-24", "55+", "0123456789", "Not stated"],
     "apprentice_status_code": ["RE", "RE", "RE", "RE", "CO", "CA", "co", "SU"],
     "new_apprentice": NUMBERS,
-    "fiscal_year": ["9/30/2017", "9/30/2019", "9/30/2020", "03/31/2020 0:00", "2021-09-30", "1/1/0999", "1/1/0000", "TBD"],
+    "fiscal_year": [
+        "9/30/2017", "9/30/2019", "9/30/2020", "03/31/2020 0:00", "2021-09-30", "1/1/0999", "1/1/0000", "TBD"
+    ],
     "total_apprentice_number": NUMBERS,
 }
 SNAPSHOT_DATES = ["2020-09-30", "2020/9/30", "2021.09.30", "20190930", "2019-02-30", "9/30/2020", "2020-09-30 ", ""]
@@ -58,7 +62,9 @@ def _delivered(chance: random.Random) -> list[dict]:
     times = [datetime(2021, 9, 30, 23, 59), datetime(2021, 10, 1), datetime(2022, 1, 1), datetime(2022, 1, 2, 23, 59)]
     deliveries = [(name, time) for name in ("a.csv", "A.csv") for time in times[:2]]
     deliveries += [("b 100%.csv", time) for time in [*times, datetime(2022, 1, 3)]] + [("c.csv", times[2])]
-    rows = [{**_record(chance), **dict(zip(("source_file", "delivered_at"), chance.choice(deliveries)))} for _ in range(500)]
+    rows = [
+        {**_record(chance), **dict(zip(("source_file", "delivered_at"), chance.choice(deliveries)))} for _ in range(500)
+    ]
     resent = [{**row, "source_file": "c.csv", "delivered_at": times[2]} for row in rows[:20]]
     return rows + rows[10:30] + resent + [{"source_file": "blank.csv", "delivered_at": times[0]}] * 2
 
@@ -76,15 +82,22 @@ def _files(chance: random.Random) -> list[dict]:
     usual, snapshot_headers = list(EXTRACT_HEADERS), [spec.source for spec in SNAPSHOT_SPECS]
     drifted = ["", "RACE", " Sex\t", "Region", "Region", "Fiscal Year", "Fiscal.Year", "SalesOrderID", "2nd", ""]
     ragged = [record[: 3 + place] + ["x"] * (place % 3) * 9 for place, record in enumerate(records(usual, 9)[1:])]
-    tabs = "\r\n".join(["Region\tFiscal Year\t Sex \tRace\tRace", "1\t9/30/2020\tF\tR1\tR2\tmore", "", '"2\nb"', " \tNA"])
+    tabs = "\r\n".join(
+        ["Region\tFiscal Year\t Sex \tRace\tRace", "1\t9/30/2020\tF\tR1\tR2\tmore", "", '"2\nb"', " \tNA"]
+    )
     kept = snapshot_records(60)
-    old, new = (f"processed_apprentice_data/union_apprentice_data_{stamp}" for stamp in ("20240304_173005", "20250602_081500"))
+    old, new = (
+        f"processed_apprentice_data/union_apprentice_data_{stamp}" for stamp in ("20240304_173005", "20250602_081500")
+    )
     files = {
         "raw_excel_data/plain.csv": csv_bytes(records(usual, 30), "\n"),
         "raw_excel_data/sub/plain.csv": csv_bytes(records(usual[::-1], 30)).removesuffix(b"\r\n"),
-        "raw_excel_data/_FY 20+21 100%25.CSV": b"\xef\xbb\xbf\n\r\n" + csv_bytes(records(drifted, 9), quoting=1) + b"\n",
+        "raw_excel_data/_FY 20+21 100%25.CSV": b"\xef\xbb\xbf\n\r\n" + csv_bytes(
+            records(drifted, 9), quoting=1
+        ) + b"\n",
         "raw_excel_data/ragged.csv": csv_bytes([usual, *ragged, [""], [" "]]),
-        "raw_excel_data/types.csv": b"b,n,z,d,t,e\nT,-1e3,01,2020-02-29,2020-01-01,NA\nfalse, .5,1,,2020-01-01T23:59:59\n",
+        "raw_excel_data/types.csv": b"b,n,z,d,t,e\nT,-1e3,01,2020-02-29,2020-01-01,NA\n"
+        b"false, .5,1,,2020-01-01T23:59:59\n",
         "raw_excel_data/header only.csv": csv_bytes([usual]),
         "raw_excel_data/nothing.csv": b"",
         "raw_excel_data/blank lines.csv": b"\xef\xbb\xbf\r\n\n",
@@ -126,12 +139,17 @@ def _sales(chance: random.Random) -> dict[str, list[dict]]:
         return [{key: id_, **{name: chance.choice([*values, None]) for name, values in choices.items()}} for id_ in ids]
 
     days = [datetime(2019, 12, 31, 23, 59) + timedelta(days=days, minutes=days) for days in (0, 1, 2, 40, 800, 1200)]
-    changes = [datetime(2023, 12, 31, 23, 59, 59)] * 4 + [datetime(2022, 5, 5), datetime(2024, 1, 1), datetime(2024, 6, 1)]
+    changes = [datetime(2023, 12, 31, 23, 59, 59)] * 4 + [
+        datetime(2022, 5, 5), datetime(2024, 1, 1), datetime(2024, 6, 1)
+    ]
     money = [Decimal(amount) for amount in ("0", "10", "10", "-10", "19.9999", "123456789012.5")]
     names = ["Ann", "Ann", " Bo ", "", "NA", "\u674e"]
     orders = [0] * 60 + list(range(160))
     lines = rows(
-        "sales_order_detail_id", range(big, big + 600), product_id=[1] * 12 + list(range(32)), order_qty=[1, 1, 2, 0, -1],
+        "sales_order_detail_id",
+        range(big, big + 600),
+        product_id=[1] * 12 + list(range(32)),
+        order_qty=[1, 1, 2, 0, -1],
         unit_price=money, unit_price_discount=money[:1], line_total=money, modified_at=changes,
     )
     return {
@@ -157,5 +175,7 @@ def _sales(chance: random.Random) -> dict[str, list[dict]]:
             "territory_id", range(5), territory_name=names, territory_group=["North", "South"],
             country_region_code=["NA", "NA", "US", "us"],
         ),
-        "country_regions": [{"country_region_code": "NA", "country_region_name": "Namibia"}, {"country_region_code": "US"}],
+        "country_regions": [
+            {"country_region_code": "NA", "country_region_name": "Namibia"}, {"country_region_code": "US"}
+        ],
     }

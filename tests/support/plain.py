@@ -89,7 +89,10 @@ def snapshot_records(table: list[list] | None) -> list[dict]:
     readers = {"string": text, "int": integer, "date": snapshot_date}
     header, *records = table or [[]]
     return [
-        {column.name: readers[column.data_type](field(header, record, column.snapshot_header)) for column in RECORD_LAYOUT}
+        {
+            column.name: readers[column.data_type](field(header, record, column.snapshot_header))
+            for column in RECORD_LAYOUT
+        }
         | {"source_file": text(field(header, record, "source_file"))}
         for record in records
     ]
@@ -101,7 +104,9 @@ def sheet_table(content: bytes) -> list[list] | None:
         package = zipfile.ZipFile(io.BytesIO(content))
 
         def elements(part: str, tag: str) -> list:
-            return minidom.parseString(package.read(part)).getElementsByTagName(tag) if part in package.namelist() else []
+            return minidom.parseString(
+                package.read(part)
+            ).getElementsByTagName(tag) if part in package.namelist() else []
 
         first_tab = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
         links = {link.getAttribute("Id"): link for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
@@ -150,7 +155,9 @@ def regional_growth(records: list[dict]) -> list[tuple]:
     for region, by_year in totals.items():
         before = None
         for year in sorted(by_year, key=lambda year: year or 10_000):
-            report.append((region, year, by_year[year], before, (by_year[year] - before) / before * 100 if before else None))
+            report.append(
+                (region, year, by_year[year], before, (by_year[year] - before) / before * 100 if before else None)
+            )
             before = by_year[year]
     return report
 

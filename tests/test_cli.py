@@ -37,7 +37,9 @@ def test_commands_print_their_result(folder, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["sales-report {tables} --merge-into {folder}/kept", "query sales_order_detail {tables}"])
+@pytest.mark.parametrize(
+    "command", ["sales-report {tables} --merge-into {folder}/kept", "query sales_order_detail {tables}"]
+)
 def test_a_result_can_be_saved(spark, odd_dir, tmp_path, command):
     assert main([*command.format(tables=odd_dir, folder=tmp_path).split(), "--save-to", f"{tmp_path}/out"]) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), "sales_order_detail", odd_dir)

@@ -1,6 +1,7 @@
 """Listing and reading files. The damaged and oddly named files here are made up."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PythonException
@@ -42,7 +43,8 @@ def test_any_text_reads_as_in_pythons_csv_module_whole_or_in_pieces(spark, tmp_p
     texts = ["".join(chance.choices(tokens, k=chance.randrange(41))) for _ in range(500)]
     files = {f"{place}.csv": text.encode("utf-8-sig" if place % 3 else "utf-8") for place, text in enumerate(texts)}
     expected = {key: plain.csv_table(content) for key, content in files.items()}
-    assert tables_read(packed(spark, files)) == expected
+    assert tables_read(replace(packed(spark, files), few_partitions=False)) == expected
+    assert tables_read(packed(spark, files, piece_bytes=piece_bytes)) == expected
     assert tables_read(list_folder(spark, lay_out(tmp_path, files), piece_bytes)) == expected
 
 
@@ -65,17 +67,19 @@ def test_listing_includes_empty_hidden_and_nested_files(spark, odd_folder):
 
 def test_one_large_file_is_spread_over_tasks(spark, tmp_path):
     content = b"n,note\n" + b"".join(b'%d,"two\nlines"\n' % number for number in range(5000))
-    pieces = list_folder(spark, lay_out(tmp_path, {"big.csv": content}), piece_bytes=4096).csv_pieces()
-    tasks, largest = pieces.select(F.spark_partition_id().alias("task"), "file_bytes").agg(
-        F.count_distinct("task"), F.max(F.octet_length("file_bytes"))
-    ).first()
-    assert tasks > 1 and largest < 4096 + 40
+    files = {"big.csv": content}
+    for source in (list_folder(spark, lay_out(tmp_path, files), 4096), packed(spark, files, piece_bytes=4096)):
+        pieces = source.csv_pieces().select(F.spark_partition_id().alias("task"), "text")
+        tasks, largest = pieces.agg(F.count_distinct("task"), F.max(F.octet_length("text"))).first()
+        assert tasks > 1 and largest < 4096 * 1.1
 
 
 def test_a_large_file_with_a_late_invalid_byte_is_skipped_whole(spark, tmp_path):
     folder = list_folder(spark, lay_out(tmp_path, {"big.csv": b"Region\n" + b"1\n" * 500 + b"\xff\n"}), piece_bytes=64)
     assert jobs.read_extracts(folder).isEmpty()
-    assert_same_rows(reports.audit(folder).select("status", "row_count", "error"), [("failed", 0, "the file is not UTF-8")])
+    assert_same_rows(
+        reports.audit(folder).select("status", "row_count", "error"), [("failed", 0, "the file is not UTF-8")]
+    )
 
 
 def test_very_long_fields_and_records_need_no_stack(spark):
@@ -85,7 +89,9 @@ def test_very_long_fields_and_records_need_no_stack(spark):
 
 
 def test_types_are_inferred_over_all_files(spark):
-    files = {"a.csv": b"flag,n,code,at\nT,1,7,2020-01-01\n", "b.csv": b"at,code,n,flag\n2020-01-01 10:00:00,07,2.5,false\n"}
+    files = {
+        "a.csv": b"flag,n,code,at\nT,1,7,2020-01-01\n", "b.csv": b"at,code,n,flag\n2020-01-01 10:00:00,07,2.5,false\n"
+    }
     table = read_with_inferred_types(packed(spark, files))
     assert dict(table.dtypes) == {"flag": "boolean", "n": "double", "code": "string", "at": "timestamp_ntz"}
     assert_same_rows(table.select("code", "flag", "n", F.hour("at")), [("7", True, 1.0, 0), ("07", False, 2.5, 10)])

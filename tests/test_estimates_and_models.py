@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from rollbook.plans.apprentices import models
+from rollbook.plans.apprentices.completion import predict_completion
 from rollbook.plans.apprentices.insights import find_insights
 from rollbook.plans.apprentices.records import typed_records
+from rollbook.plans.apprentices.segments import program_segments
 from rollbook.queries import inputs
 from tests.support.builders import delivered
 from tests.support.compare import QUERIES, assert_same_rows
@@ -73,14 +73,16 @@ def test_transfer_groups_match_repeated_merging(run, records):
     first_program = {}
     for record in records:
         if record.program_number and any(character in "0123456789" for character in record.apprentice_number or ""):
-            merged = groups[record.program_number] | groups[first_program.setdefault(record.apprentice_number, record.program_number)]
+            merged = groups[record.program_number] | groups[
+                first_program.setdefault(record.apprentice_number, record.program_number)
+            ]
             groups.update(dict.fromkeys(merged, merged))
     assert_same_rows(run("program_transfer_groups"), [(name, min(group), len(group)) for name, group in groups.items()])
 
 
 def test_completion_model_ranks_held_out_apprentices(spark, data_root, tmp_path):
     records = inputs.typed(spark, str(data_root / "sf0.01"))
-    scores, quality = models.predict_completion(records, str(tmp_path / "model"))
+    scores, quality = predict_completion(records, str(tmp_path / "model"))
     scores = scores.toPandas()
     assert len(scores) == records.select("apprentice_number").dropna().distinct().count()
     assert scores.completion_probability.between(0, 1).all()
@@ -96,9 +98,12 @@ def test_completion_model_ranks_held_out_apprentices(spark, data_root, tmp_path)
 def test_held_out_labels_do_not_move_a_score(spark, tmp_path):
     def scores(held_out_status, name):
         statuses = {"A1": "CO", "A2": "CO", "A3": "CA", "A4": "RE", "A5": held_out_status, "A10": held_out_status}
-        rows = ({"apprentice_number": number, "apprentice_status_code": status, "state": "MA"} for number, status in statuses.items())
+        rows = (
+            {"apprentice_number": number, "apprentice_status_code": status, "state": "MA"}
+            for number, status in statuses.items()
+        )
         records = typed_records(delivered(spark, *rows, {"apprentice_number": "new", "occupation": "unseen"}, {}))
-        return models.predict_completion(records, str(tmp_path / name))[0].drop("label").collect()
+        return predict_completion(records, str(tmp_path / name))[0].drop("label").collect()
 
     first = scores("CO", "first")
     assert Counter(row.data_split for row in first) == {"train": 3, "test": 2, "unlabelled": 2}
@@ -123,7 +128,9 @@ def test_segments_are_compact_and_settled(spark, data_root):
 
 def test_fewer_points_than_segments_share_segments(spark):
     rows = ({"program_number": name, "new_apprentice": new} for name, new in [("a", "1"), ("b", "1"), ("c", None)])
-    segment = {row.program_number: row.segment for row in models.program_segments(typed_records(delivered(spark, *rows))).collect()}
+    segment = {
+        row.program_number: row.segment for row in program_segments(typed_records(delivered(spark, *rows))).collect()
+    }
     assert segment["a"] == segment["b"] != segment["c"]
 
 

@@ -138,7 +138,9 @@ def test_header_spellings(run, store):
     tables = [*store.readable.values(), *filter(None, store.snapshot_files(r"\d{8}_\d{6}").values())]
     files = Counter(name for header, *_ in tables for name in set(header))
     spellings = Counter(map(plain.snake_case, files))
-    expected = [(name, plain.snake_case(name), count, spellings[plain.snake_case(name)]) for name, count in files.items()]
+    expected = [
+        (name, plain.snake_case(name), count, spellings[plain.snake_case(name)]) for name, count in files.items()
+    ]
     assert_same_rows(run("normalize_header_names"), expected)
 
 
@@ -169,7 +171,12 @@ def test_streamed_load_holds_the_consolidated_records(run, store):
     for record in store.records:
         groups[record["source_file"], plain.year_of(record)].append(record)
     expected = [
-        (*group, len(records), sum(row[name] is not None for row in records for name in RECORD_COLUMNS), total_of(records))
+        (
+            *group,
+            len(records),
+            sum(row[name] is not None for row in records for name in RECORD_COLUMNS),
+            total_of(records),
+        )
         for group, records in groups.items()
     ]
     assert_same_rows(run("stream_consolidate_extracts"), expected)
@@ -198,7 +205,9 @@ def test_conversion_reports_and_writes_each_workbook(run, store):
         else:
             reported.append((key, "failed" if sheet is None else "empty", *skipped))
     assert_same_rows(run("convert_workbooks"), reported)
-    assert_same_rows(run("sink_csv_per_source").select("object_key", "row_count", "column_count", "problem_records"), written)
+    assert_same_rows(
+        run("sink_csv_per_source").select("object_key", "row_count", "column_count", "problem_records"), written
+    )
 
 
 def test_whole_flow_gives_the_growth_of_the_workbooks_rows(run, store):
@@ -256,7 +265,9 @@ def test_snapshot_catalog(run, store):
     expected = []
     for stamp in stamps:
         tables, records = list(store.snapshot_files(stamp).values()), store.snapshot(stamp)
-        shape = (len(tables), tables.count(None), len(records), len({name for table in tables if table for name in table[0]}))
+        shape = (
+            len(tables), tables.count(None), len(records), len({name for table in tables if table for name in table[0]})
+        )
         latest = max(filter(None, (record["fiscal_year"] for record in records)), default=None)
         expected.append((stamp, datetime.strptime(stamp, "%Y%m%d_%H%M%S"), *shape, latest, stamp == max(stamps)))
     assert_same_rows(run("snapshot_catalog"), expected)

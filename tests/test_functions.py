@@ -89,7 +89,9 @@ def test_snake_case_is_stable(spark):
 def test_stamps_ignore_the_sessions_time_zone(spark, configured):
     configured({"spark.sql.session.timeZone": "America/New_York"})
     in_daylight_saving_gap = datetime(2024, 3, 10, 2, 30, 5)
-    assert apply(spark, dates.format_stamp, [in_daylight_saving_gap, None], "timestamp_ntz") == ["20240310_023005", None]
+    assert apply(
+        spark, dates.format_stamp, [in_daylight_saving_gap, None], "timestamp_ntz"
+    ) == ["20240310_023005", None]
 
 
 def test_whole_numbers_become_plain_digits(spark):
@@ -107,7 +109,9 @@ def test_a_missing_name_part_counts_as_empty(spark):
 
 
 def test_change_from_nothing_is_null(spark):
-    assert apply(spark, lambda before: numbers.percent_change(F.lit(15), before), [10, 0, None], "int") == [50, None, None]
+    assert apply(
+        spark, lambda before: numbers.percent_change(F.lit(15), before), [10, 0, None], "int"
+    ) == [50, None, None]
 
 
 def test_year_range_includes_both_ends(spark):

@@ -30,7 +30,9 @@ def test_conform_matches_headers_exactly(spark):
         ColumnSpec("born", "race", "date"),
     ]
     conformed = conform(table, specs, keep=["rest"])
-    assert conformed.dtypes == [("count", "int"), ("race", "string"), ("sex", "string"), ("born", "date"), ("rest", "string")]
+    assert conformed.dtypes == [
+        ("count", "int"), ("race", "string"), ("sex", "string"), ("born", "date"), ("rest", "string")
+    ]
     assert_same_rows(conformed, [(2, "a", None, None, "x")])
 
 
@@ -68,7 +70,9 @@ def test_a_tally_aggregates_like_the_rows_it_stands_for(spark):
 
 
 def test_top_keeps_ties_at_the_cut(spark):
-    counts = spark.createDataFrame([("g", n) for n in (20, 20, 18, 17, 16, 15, 14, 13, 12, 11, 11, 10)], "g string, n int")
+    counts = spark.createDataFrame(
+        [("g", n) for n in (20, 20, 18, 17, 16, 15, 14, 13, 12, 11, 11, 10)], "g string, n int"
+    )
     ranks = sorted(row.place for row in top_with_ties(counts, ["g"], "n", 10, "place").collect())
     assert ranks == [1, 1, 3, 4, 5, 6, 7, 8, 9, 10, 10]
 
@@ -77,7 +81,9 @@ def test_top_keeps_ties_at_the_cut(spark):
 def test_positions_and_ranks_match_a_sort(spark, configured, settings):
     configured(settings)
     chance = random.Random(3)
-    rows = [(id_, chance.choice([None, "a", "a", "a", "b"]), chance.choice([5] * 20 + [*range(40)])) for id_ in range(600)]
+    rows = [
+        (id_, chance.choice([None, "a", "a", "a", "b"]), chance.choice([5] * 20 + [*range(40)])) for id_ in range(600)
+    ]
     table = spark.createDataFrame(rows, "id int, g string, n int")
 
     def ahead(row, key):
@@ -85,7 +91,9 @@ def test_positions_and_ranks_match_a_sort(spark, configured, settings):
 
     numbered = with_position(table, ["g"], [F.desc("n"), F.asc("id")], "place")
     assert_same_rows(numbered, [(*row, ahead(row, lambda other: (-other[2], other[0]))) for row in rows])
-    assert_same_rows(with_rank(table, ["g"], "n", "place"), [(*row, ahead(row, lambda other: -other[2])) for row in rows])
+    assert_same_rows(
+        with_rank(table, ["g"], "n", "place"), [(*row, ahead(row, lambda other: -other[2])) for row in rows]
+    )
 
 
 def test_group_totals_treat_null_as_a_group(spark):
@@ -106,20 +114,27 @@ def test_known_ids_are_broadcast_only_when_few(spark, capsys, broadcast_limit, j
 
 def test_periods_break_on_change_only(spark):
     days = [date(year, 9, 30) for year in (2015, 2016, 2019, 2020, 2021)]
-    seen = spark.createDataFrame([("k", *pair) for pair in zip(days, [None, None, "a", "a", None])], "k string, d date, v string")
+    seen = spark.createDataFrame(
+        [("k", *pair) for pair in zip(days, [None, None, "a", "a", None])], "k string, d date, v string"
+    )
     expected = [("k", 1, None, days[0], days[2]), ("k", 2, "a", days[2], days[4]), ("k", 3, None, days[4], None)]
     assert_same_rows(validity_periods(seen, "k", "d", ["v"]), expected)
 
 
 def test_profile_orders_each_type_its_own_way_and_covers_empty_tables(spark):
     table = spark.createDataFrame([(10, "10", None), (9, "9", None), (-1, None, None)], "n int, s string, d date")
-    expected = [("n", 3, 0, 3, "-1", "10", "-1", 1), ("s", 3, 1, 2, "10", "9", "10", 1), ("d", 3, 3, 0, None, None, None, 0)]
+    expected = [
+        ("n", 3, 0, 3, "-1", "10", "-1", 1), ("s", 3, 1, 2, "10", "9", "10", 1), ("d", 3, 3, 0, None, None, None, 0)
+    ]
     assert_same_rows(profile_columns(table), expected)
     assert_same_rows(profile_columns(table.limit(0)), [(name, 0, 0, 0, None, None, None, 0) for name in "nsd"])
 
 
 def test_comparison_counts_copies_and_equates_nulls(spark):
-    old, new = (spark.createDataFrame([(v,) for v in values], "v string") for values in ([None, "a", "a", "b"], [None, "a", "c"]))
+    old, new = (
+        spark.createDataFrame([(v,) for v in values], "v string")
+        for values in ([None, "a", "a", "b"], [None, "a", "c"])
+    )
     assert_same_rows(compare_tables(old, new), [("a", 2, 1), ("b", 1, 0), ("c", 0, 1)])
 
 
@@ -146,3 +161,10 @@ def test_frequent_values_stay_within_bounds_when_the_sketch_overflows(spark):
     for value, row in found.items():
         assert row.filled_rows == filled and true[value] >= share / 2 * filled
         assert abs(row.estimated_rows - true[value]) <= share / 4 * filled
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+def test_frequent_values_survive_empty_partitions_and_columns(spark, configured, rows):
+    configured(MANY_SLICES)
+    table = spark.range(0, rows, 1, 4).selectExpr("id", "string(NULL) AS blank")
+    assert_same_rows(frequent_values(table, ["id", "blank"], 0.1), [("id", "0", 1, 1)] * rows)

@@ -9,6 +9,7 @@ from rollbook.plans.apprentices import dashboard, growth
 from rollbook.plans.apprentices.records import typed_records, with_labels
 from rollbook.plans.sales.report import REPORT_HEADINGS, sales_report
 from rollbook.plans.sales.tables import SCHEMAS, SalesTables
+from rollbook.queries import inputs
 from tests.support.builders import delivered, table_of
 from tests.support.compare import QUERIES, assert_matches_sql, assert_same_rows
 
@@ -34,13 +35,20 @@ def test_growth_skips_gaps_and_puts_the_unknown_year_last(spark):
 
 
 def test_labelling_twice_changes_nothing(spark):
-    labelled = with_labels(records(spark, {"region": "8", "apprentice_status_code": "CO"}, {"apprentice_status_code": "re"}))
-    assert_same_rows(labelled.select("region", "apprentice_status_code"), [("National Programs", "Completed"), (None, "re")])
+    labelled = with_labels(
+        records(spark, {"region": "8", "apprentice_status_code": "CO"}, {"apprentice_status_code": "re"})
+    )
+    assert_same_rows(
+        labelled.select("region", "apprentice_status_code"), [("National Programs", "Completed"), (None, "re")]
+    )
     assert_same_rows(with_labels(labelled), labelled)
 
 
 def test_the_trend_counts_rows_by_date_and_the_detail_by_year(spark):
-    rows = records(spark, *({"state": "MA", "fiscal_year": day, "total_apprentice_number": "5"} for day in ("3/31/2020", "9/30/2020")))
+    rows = records(
+        spark,
+        *({"state": "MA", "fiscal_year": day, "total_apprentice_number": "5"} for day in ("3/31/2020", "9/30/2020")),
+    )
     trend = dashboard.apprentices_by_year(rows).drop(*dashboard.SELECTION)
     assert_same_rows(trend, [(date(2020, 3, 31), 1, 1), (date(2020, 9, 30), 1, 2)])
     assert_same_rows(dashboard.apprentices_detail(rows, year=2020), [("All", "All", "2020", 2020, "MA", 2, 1)])
@@ -51,21 +59,38 @@ def test_a_missing_state_counts_under_all_only_and_adds_no_choice(spark):
     assert dashboard.filter_records(rows) is rows
     sizes = dashboard.selection_sizes(rows, state=["All", "MA", "TX"])
     assert_same_rows(sizes.select("sel_state", "apprentices"), [("All", 3), ("MA", 1)])
-    choices = [("state", 1, "All"), ("state", 2, "All"), ("state", 3, "MA"), ("occupation", 1, "All"), ("year", 1, "All")]
+    choices = [
+        ("state", 1, "All"), ("state", 2, "All"), ("state", 3, "MA"), ("occupation", 1, "All"), ("year", 1, "All")
+    ]
     assert_same_rows(dashboard.filter_choices(rows), choices)
 
 
+@pytest.mark.parametrize(
+    "selection", [{"state": "NA"}, {"state": ["ma", "TX"], "year": [999, "2020"]}, {"occupation": "\n"}]
+)
+def test_filtering_before_typing_keeps_the_same_records(spark, odd_dir, selection):
+    rows = inputs.delivered(spark, str(odd_dir))
+    expected = dashboard.filter_records(typed_records(rows), **selection)
+    assert_same_rows(dashboard.filter_delivered(rows, **selection), expected)
+
+
 @pytest.fixture
 def catalog_tables(spark):
     """Five made-up orders, registered as catalog tables."""
     lines = [(1, 1, 10), (1, 1, 20), (1, 2, 5), (2, 1, 1), (3, 1, 2), (4, 1, None)]
     tables = {
         "order_lines": [
-            {"sales_order_detail_id": id_, "sales_order_id": order, "product_id": product, "line_total": total and Decimal(total)}
+            {
+                "sales_order_detail_id": id_,
+                "sales_order_id": order,
+                "product_id": product,
+                "line_total": total and Decimal(total),
+            }
             for id_, (order, product, total) in enumerate(lines)
         ],
         "order_headers": [
-            {"sales_order_id": order, "sales_person_id": person} for order, person in enumerate([1, None, 2, 3, 1], start=1)
+            {"sales_order_id": order, "sales_person_id": person}
+            for order, person in enumerate([1, None, 2, 3, 1], start=1)
         ],
         "products": [{"product_id": 1, "product_subcategory_id": 1, "line_code": "R "}, {"product_id": 2}],
         "product_subcategories": [{"product_subcategory_id": 1, "product_category_id": 1}],

@@ -37,17 +37,27 @@ def test_any_text_survives_publishing(spark, tmp_path):
 
 
 def test_consolidation_publishes_under_a_utc_stamp_and_reports(spark, tmp_path, caplog):
-    files = {"_a.CSV": b"Fiscal Year,Extra,Region\n9/30/2020,x, 1 \n1/2/2021\n", "sub/bad.csv": b"\xff", "notes.txt": b"a\n1\n"}
+    files = {
+        "_a.CSV": b"Fiscal Year,Extra,Region\n9/30/2020,x, 1 \n1/2/2021\n",
+        "sub/bad.csv": b"\xff",
+        "notes.txt": b"a\n1\n",
+    }
     with caplog.at_level(logging.INFO, "rollbook"):
         done = consolidate(spark, lay_out(tmp_path / "in", files), str(tmp_path / "store"), RUN_TIME)
 
     assert done.snapshot.key == "processed_apprentice_data/union_apprentice_data_20250701_090503"
     expected = [(date(2020, 9, 30), "1", "_a.CSV"), (date(2021, 1, 2), None, "_a.CSV")]
     assert_same_rows(done.records.select("fiscal_year", "region", "source_file"), expected)
-    assert_same_rows(done.audit.select("status", "missing_columns", "problem_records"), [("loaded", 14, 1), ("failed", None, None)])
+    assert_same_rows(
+        done.audit.select("status", "missing_columns", "problem_records"), [("loaded", 14, 1), ("failed", None, None)]
+    )
     for reported in ("sub/bad.csv", "missing_columns=14", "problem_records=1", "2 rows and 17 columns", "2020-09-30"):
         assert reported in caplog.text
-    lines = {line for part in (tmp_path / "store" / done.snapshot.key).glob("*.csv") for line in part.read_text().splitlines()}
+    lines = {
+        line
+        for part in (tmp_path / "store" / done.snapshot.key).glob("*.csv")
+        for line in part.read_text().splitlines()
+    }
     assert ",,,,,,,,1,,,,,,2020-09-30,,_a.CSV" in lines
     assert any(line.startswith("Apprentice Number,Program Number,") for line in lines)
 
@@ -66,7 +76,9 @@ def test_nothing_is_published_if_no_extract_loads(spark, tmp_path):
     assert done.records.isEmpty() and done.records.columns == [*RECORD_COLUMNS, "source_file"]
 
 
-@pytest.mark.parametrize("files", [{}, {"the_key/notes.txt": b"a"}, {"the_key/a.csv": b"Region\n1\n", "the_key/b.csv": b"\xff"}])
+@pytest.mark.parametrize(
+    "files", [{}, {"the_key/notes.txt": b"a"}, {"the_key/a.csv": b"Region\n1\n", "the_key/b.csv": b"\xff"}]
+)
 def test_a_missing_or_unreadable_snapshot_is_an_error_that_names_it(spark, tmp_path, files):
     with pytest.raises(Exception, match="the_key"):
         growth_from_snapshot(spark, f"{lay_out(tmp_path, files)}/the_key").collect()
@@ -80,7 +92,9 @@ def test_a_failed_write_raises_and_leaves_nothing_readable(spark, tmp_path):
         read_published(spark, f"{tmp_path}/{snapshot_key(RUN_TIME)}")
 
 
-@pytest.mark.parametrize("stop_at, snapshots", [("workbooks/_versions", 1), (FINISHED_MARKER, 1), ("extracts/_versions", 2)])
+@pytest.mark.parametrize(
+    "stop_at, snapshots", [("workbooks/_versions", 1), (FINISHED_MARKER, 1), ("extracts/_versions", 2)]
+)
 def test_a_stopped_refresh_resumes_with_the_same_result(spark, tmp_path, stop_at, snapshots):
     header = ["Region", "Fiscal Year", "Total_apprentice_num"]
     books = {
@@ -93,7 +107,9 @@ def test_a_stopped_refresh_resumes_with_the_same_result(spark, tmp_path, stop_at
         refresh_growth(*run)
     resumed, repeated = refresh_growth(*run), refresh_growth(*run)
 
-    assert_same_rows(resumed.growth, [("Region 1 - Boston", 2019, 4, None, None), ("Region 1 - Boston", 2020, 6, 4, 50.0)])
+    assert_same_rows(
+        resumed.growth, [("Region 1 - Boston", 2019, 4, None, None), ("Region 1 - Boston", 2020, 6, 4, 50.0)]
+    )
     assert_same_rows(resumed.workbooks.where("error IS NOT NULL").select("object_key"), [("c.xlsx",)])
     assert repeated.snapshot_uri == resumed.snapshot_uri
     assert catalog(list_folder(spark, str(tmp_path / "store"))).count() == snapshots

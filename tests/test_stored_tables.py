@@ -70,14 +70,17 @@ def test_reloading_a_year_touches_no_other_and_can_empty_it(spark, table, tmp_pa
     for _ in range(2):
         stored.reload_year(corrected, table, 2020)
     assert_same_rows(table.read().groupBy("year").count(), [(2019, 1), (2020, 2), (None, 1)])
-    assert {path.parent.name for path in tmp_path.rglob("*.parquet") if first_load.get(path) != path.stat().st_mtime_ns} == {"year=2020"}
+    assert {
+        path.parent.name for path in tmp_path.rglob("*.parquet") if first_load.get(path) != path.stat().st_mtime_ns
+    } == {"year=2020"}
 
     stored.reload_year(corrected, table, None)
     assert_same_rows(table.read().groupBy("year").count(), [(2019, 1), (2020, 2)])
 
 
 @pytest.mark.parametrize(
-    "merge, query", [(stored.merge_deliveries, "replace_redelivered_files"), (stored.upsert_current, "upsert_current_apprentices")]
+    "merge, query",
+    [(stored.merge_deliveries, "replace_redelivered_files"), (stored.upsert_current, "upsert_current_apprentices")],
 )
 def test_runs_can_be_reordered_stopped_and_repeated(spark, odd_dir, table, merge, query):
     rows = inputs.delivered(spark, str(odd_dir))

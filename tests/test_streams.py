@@ -34,7 +34,9 @@ def replay(spark, tmp_path, configured):
                 os.utime(path, (0, 1_700_000_000 - part * 100_000_000))
 
         def drain():
-            streams = [stream_table(spark, str(tmp_path / name), ALL_SCHEMAS[name], files_per_batch=1) for name in names]
+            streams = [
+                stream_table(spark, str(tmp_path / name), ALL_SCHEMAS[name], files_per_batch=1) for name in names
+            ]
             start(*streams, table).awaitTermination()
 
         arrive(0)

@@ -86,4 +86,6 @@ def test_no_workbooks_give_no_output_and_no_error(spark, tmp_path):
 def test_a_failed_write_fails_the_job(spark, tmp_path):
     books = lay_out(tmp_path / "books", {"a.xlsx": workbook(text_rows([["a"]]))})
     with pytest.raises(Exception, match="raw_excel_data"):
-        convert_workbooks(spark, books, lay_out(tmp_path / "store", {"raw_excel_data": b"a file in the folder's place"}))
+        convert_workbooks(
+            spark, books, lay_out(tmp_path / "store", {"raw_excel_data": b"a file in the folder's place"})
+        )
