@@ -12,7 +12,7 @@ from rollbook.operators.columns import relabel
 from rollbook.plans.apprentices import dashboard, growth
 from rollbook.plans.ingest import jobs, reports, snapshots
 from rollbook.plans.ingest.refresh import refresh_growth
-from rollbook.plans.ingest.store import extracts_in, manifest
+from rollbook.plans.ingest.store import SNAPSHOT_FOLDER, extracts_in, manifest
 from rollbook.plans.sales.report import REPORT_HEADINGS, sales_report
 from rollbook.plans.sales.stored import merge_report
 from rollbook.plans.sales.tables import SCHEMAS, SalesTables
@@ -22,6 +22,7 @@ from rollbook.sources.csv_types import infer_column_types
 from rollbook.sources.files import list_folder
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.tables import table_uri
+from rollbook.streaming.exports import STREAMS, run_stream
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -92,7 +93,7 @@ def _manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _snapshots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the snapshots in a store."""
-    return snapshots.catalog(list_folder(spark, options.store)).orderBy("stamp")
+    return snapshots.catalog(list_folder(spark, options.store, subfolder=SNAPSHOT_FOLDER)).orderBy("stamp")
 
 
 def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,18 +103,20 @@ def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _growth(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report a snapshot's year-over-year growth by region."""
-    return growth.growth_from_snapshot(spark, options.snapshot)
+    report = growth.growth_from_snapshot(spark, _snapshot_uri(spark, options))
+    return relabel(report, growth.GROWTH_HEADINGS) if options.headings else report
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the datasets that the dashboard opens with."""
-    return dashboard.publish_dashboard(spark, options.snapshot, options.table)
+    return dashboard.publish_dashboard(spark, _snapshot_uri(spark, options), options.table)
 
 
 def _view(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one dashboard view of a snapshot under optional filters."""
-    records = snapshots.read_published(spark, options.snapshot)
-    return DASHBOARD_VIEWS[options.view](records, options.state, options.occupation, options.year)
+    records = snapshots.read_published(spark, _snapshot_uri(spark, options))
+    view = DASHBOARD_VIEWS[options.view](records, options.state, options.occupation, options.year)
+    return view if options.view == "records" else dashboard.for_display(view)
 
 
 def _sales_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -129,11 +132,20 @@ def _sales_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return relabel(report, REPORT_HEADINGS) if options.headings else report
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep a stored table current from the Parquet files that arrive in a folder of exported tables."""
+    return run_stream(spark, options.stream, options.data_dir, options.table, options.every)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of exported tables."""
     return all_queries()[options.name](spark, options.data_dir)
 
 
+def _snapshot_uri(spark: SparkSession, options: argparse.Namespace) -> str:
+    return snapshots.newest_snapshot(spark, options.snapshot) if options.newest else options.snapshot
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Folders and tables are given as paths or URIs.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -143,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for positional in positionals:
             command.add_argument(positional)
+        if "snapshot" in positionals:
+            command.add_argument("--newest", action="store_true", help="SNAPSHOT is a store; use its newest snapshot")
         command.add_argument("--master", help="Spark master, unless spark-submit has set one")
         command.add_argument("--save-to", metavar="URI", help="write the result as a new Parquet table")
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print otherwise")
@@ -157,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     add("manifest", _manifest, "store")
     add("snapshots", _snapshots, "store")
     add("diff", _diff, "old", "new")
-    add("growth", _growth, "snapshot")
+    add("growth", _growth, "snapshot").add_argument("--headings", action="store_true", help="use display headings")
     add("dashboard", _dashboard, "snapshot", "table")
 
     view = add("view", _view, "snapshot")
@@ -168,7 +182,13 @@ def _parser() -> argparse.ArgumentParser:
     sales = add("sales-report", _sales_report, "tables")
     sales.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "SOURCE"))
     sales.add_argument("--merge-into", metavar="URI", help="keep the report in this stored table")
-    sales.add_argument("--headings", action="store_true", help="use display headings as column names")
+    sales.add_argument("--headings", action="store_true", help="use display headings")
+
+    stream = add("stream", _stream)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("data_dir")
+    stream.add_argument("table")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: drain and stop)")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")

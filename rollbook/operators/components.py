@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while True:
         tasks = max(1, math.ceil(edges.count() / links_per_task))
         edges = materialize(edges.repartition(tasks, "node", "root").mapInArrow(_collapse, edges.schema).distinct())
-        if _all_stars(edges):
+        if tasks == 1 or _all_stars(edges):
             return edges
         edges = materialize(_small_star(materialize(_large_star(edges))))
 

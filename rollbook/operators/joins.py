@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Repeat each group's aggregates on its rows. Unlike a window, this never holds a group in one task."""
-    return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys, "left")
 
 
 def keep_known_ids(

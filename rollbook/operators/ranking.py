@@ -36,7 +36,7 @@ def with_rank(table: DataFrame, groups: Sequence[str], measure: str, name: str)
     rows = materialize(table)
     levels = rows.groupBy(*groups, measure).agg(F.count("*").alias("_tied"))
     ranks = _count_through(levels, groups, [F.desc(measure)], F.col("_tied"), name).drop("_tied")
-    return lookup(rows, ranks, [*groups, measure])
+    return lookup(rows, ranks, [*groups, measure], "left")
 
 
 def _count_through(
@@ -50,11 +50,13 @@ def _count_through(
     ranged = table.repartitionByRange(*groups, *order)
     sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_weight": weight}))
     slice_keys = [*groups, "_slice"]
-    slices = sliced.groupBy(*slice_keys).agg(F.sum("_weight").alias("_weight"))
-    offsets = slices.select(*slice_keys, _weight_before(groups, [F.col("_slice")]).alias("_offset"))
-    position = F.col("_offset") + _weight_before(slice_keys, order) + 1
-    numbered = lookup(sliced, offsets, slice_keys).withColumn(name, position.cast("int"))
-    return numbered.drop("_slice", "_weight", "_offset")
+    position = _weight_before(slice_keys, order) + 1
+    # Adaptive execution merges a short table into one slice, which has nothing before it.
+    if sliced.rdd.getNumPartitions() > 1:
+        slices = sliced.groupBy(*slice_keys).agg(F.sum("_weight").alias("_weight"))
+        offsets = slices.select(*slice_keys, _weight_before(groups, [F.col("_slice")]).alias("_offset"))
+        sliced, position = lookup(sliced, offsets, slice_keys, "left"), position + F.col("_offset")
+    return sliced.withColumn(name, position.cast("int")).drop("_slice", "_weight", "_offset")
 
 
 def _weight_before(groups: Sequence[str], order: Sequence[Column]) -> Column:

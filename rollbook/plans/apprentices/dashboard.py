@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import in_year
 from rollbook.functions.text import MISSING_SPELLINGS, strip_padding
+from rollbook.operators.columns import relabel
 from rollbook.operators.conform import converted, stack_by_name
 from rollbook.operators.growth import in_period_order
 from rollbook.operators.joins import lookup
@@ -32,6 +33,15 @@ TOP_OCCUPATIONS = 10
 DASHBOARD_COLUMNS = ("state", "occupation", "fiscal_year")
 SELECTION = ("sel_state", "sel_occupation", "sel_year")
 
+# The headings that the dashboard shows.
+VIEW_HEADINGS = {
+    "occupation": "Occupation",
+    "fiscal_date": "Fiscal Year",
+    "year": "Fiscal Year",
+    "state": "State",
+    "apprentices": "Total apprentice number",
+}
+
 Choice = str | int
 Choices = Choice | Sequence[Choice]
 
@@ -97,6 +107,12 @@ def apprentices_detail(
     return with_position(counts, SELECTION, [F.asc_nulls_last("state"), F.asc_nulls_last("year")], "sort_position")
 
 
+def for_display(view: DataFrame) -> DataFrame:
+    """One selection's view in its order and under its headings."""
+    order = ["sort_position"] if "sort_position" in view.columns else ["occupation_rank", "occupation"]
+    return relabel(view.orderBy(*order), {name: VIEW_HEADINGS[name] for name in view.columns if name in VIEW_HEADINGS})
+
+
 def distinct_choices(records: DataFrame) -> DataFrame:
     """Each ``dimension``'s distinct non-null values, as the text ``choice``."""
     values = records.select("state", "occupation", report_year().cast("string").alias("year"))

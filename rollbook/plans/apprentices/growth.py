@@ -17,6 +17,15 @@ from rollbook.sources.files import FileSet
 
 GROWTH_COLUMNS = ("region", "fiscal_year", "total_apprentice_number")
 
+# The headings that the growth report's readers know.
+GROWTH_HEADINGS = {
+    "region": "Region",
+    "year": "Year",
+    "total_apprentices": "TotalApprenticebyRegionandYear",
+    "previous_total": "PreviousYearTotalApprentice",
+    "yoy_growth_percent": "YoY_Growth_Percent",
+}
+
 
 def yearly_totals(records: DataFrame, series: Sequence[str]) -> DataFrame:
     """``total_apprentices`` per series and year. Nulls form groups, and a group without any count totals 0."""

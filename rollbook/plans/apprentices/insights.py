@@ -1,7 +1,9 @@
 """Finding what is notable in the records without being asked a question.
 
 Every value of every dimension is tested against what the whole table leads one to expect. ``score`` is the
-test's z statistic, so a large group's small shift and a small group's large shift are weighed fairly.
+test's z statistic, which weighs a large group's small shift against a small group's large one. An apprentice's
+yearly records are not independent, so read it as a ranking and not as a significance level.
+Shares are taken among the records that state the dimension, so a column that one year lacks fakes no trend.
 """
 
 from collections.abc import Sequence
@@ -9,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.numbers import sum_or_zero
 from rollbook.operators.conform import stack_by_name
 from rollbook.operators.growth import in_period_order
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, with_group_totals
 from rollbook.operators.ranking import top_with_ties
 from rollbook.operators.tally import count_records
 from rollbook.plans.apprentices.layout import CANCELLED, COMPLETED
@@ -23,15 +26,6 @@ DIMENSIONS = ("region", "state", "occupation", "industry", "sex", "race", "age")
 # The normal approximation behind the scores needs about this many expected records.
 _MIN_EXPECTED = 5
 
-_SENTENCES = {
-    "leader": "'%s %s leads with %.1f%% of the records.', dimension, subject, 100 * observed",
-    "trend": "'The share of %s %s changes by %+.2f points a year.', dimension, subject, 100 * observed",
-    "outlier": "'%s %s has %.0f records in %d, where %.0f were expected.', "
-    "dimension, subject, observed, year, expected",
-    "outcome": "'In %s %s, %.1f%% of exits are completions, against %.1f%% overall.', "
-    "dimension, subject, 100 * observed, 100 * expected",
-}
-
 
 def find_insights(
     records: DataFrame, dimensions: Sequence[str] = DIMENSIONS, per_dimension: int = 3, min_score: float = 3.0
@@ -40,24 +34,18 @@ def find_insights(
 
     * ``leader``: the value with the most records; observed is its share, expected an even split.
     * ``trend``: a share that rises or falls over the years (Cochran-Armitage); observed is its yearly change.
-    * ``outlier``: a year with far more or fewer records than the value's usual share gives, a missing year included.
+    * ``outlier``: a year with far more or fewer records than the value's usual share gives, or with none.
     * ``outcome``: a completion rate that differs from the overall one.
+    * ``gap``: a year in which the dimension is missing far more often than usual.
     """
     cells = materialize(_cells(records, dimensions))
-    # Each record occurs once per dimension, so any one dimension adds up to the table.
-    years = _summed(cells.where(F.col("dimension") == dimensions[0]), "year")
-    overall = _overall_figures(years)
-    valued = cells.dropna(subset="subject")
-
-    findings = stack_by_name([_subject_findings(valued, overall), _outlying_years(valued, years, overall)])
+    stated = cells.dropna(subset="subject")
+    years = materialize(_years(cells))
+    findings = stack_by_name([_breakdowns(stated), _trends(stated, years), _outliers(stated, years), _gaps(years)])
     notable = findings.withColumn("strength", F.abs("score")).where(F.col("strength") >= min_score)
     top = top_with_ties(notable, ["kind", "dimension"], "strength", per_dimension, "insight_rank")
-    sentence = F.coalesce(
-        *(F.when(F.col("kind") == kind, F.expr(f"format_string({parts})")) for kind, parts in _SENTENCES.items())
-    )
-    summary = F.overlay(sentence, F.upper(F.substring(sentence, 1, 1)), 1).alias("summary")
     return top.where("kind != 'leader' OR insight_rank = 1").select(
-        "kind", "dimension", "subject", "year", "observed", "expected", "score", "insight_rank", summary
+        "kind", "dimension", "subject", "year", "observed", "expected", "score", "insight_rank", "summary"
     )
 
 
@@ -74,21 +62,81 @@ def _cells(records: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
-def _summed(cells: DataFrame, *keys: str) -> DataFrame:
-    return cells.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("records", "completions", "exits")))
+def _years(cells: DataFrame) -> DataFrame:
+    """Each dimension's stated and missing records per year, beside their totals and spread over all years."""
+    years = (
+        cells.dropna(subset="year")
+        .groupBy("dimension", "year")
+        .agg(
+            sum_or_zero(F.when(F.isnotnull("subject"), F.col("records"))).alias("stated"),
+            sum_or_zero(F.when(F.isnull("subject"), F.col("records"))).alias("missing"),
+        )
+    )
+    all_years, stated = Window.partitionBy("dimension"), F.col("stated")
+    mean_year = F.try_divide(F.sum(stated * F.col("year").cast("double")).over(all_years), "all_stated")
+    return (
+        years.withColumns({f"all_{name}": F.sum(name).over(all_years) for name in ("stated", "missing")})
+        .withColumn("from_mean", F.col("year") - mean_year)
+        .withColumn("spread", F.sum(stated * F.pow("from_mean", 2)).over(all_years))
+    )
+
+
+def _breakdowns(cells: DataFrame) -> DataFrame:
+    counts = ("records", "completions", "exits")
+    subjects = cells.groupBy("dimension", "subject").agg(*(F.sum(name).alias(name) for name in counts))
+    totals = [F.count("*").alias("subjects"), *(F.sum(name).alias(f"all_{name}") for name in counts)]
+
+    share, even = F.try_divide("records", "all_records"), 1 / F.col("subjects")
+    lead = F.greatest(_z_score(F.col("records"), even, F.col("all_records")), F.lit(0.0))
+    leader = _finding("leader", share, even, lead, "leads with %.1f%% of the records.", share * 100)
 
+    rate, usual = F.try_divide("completions", "exits"), F.try_divide("all_completions", "all_exits")
+    difference = _z_score(F.col("completions"), usual, F.col("exits"))
+    wording = "has a completion rate of %.1f%%, against %.1f%% overall."
+    outcome = _finding("outcome", rate, usual, difference, wording, rate * 100, usual * 100)
+    findings = F.inline(F.array(leader, outcome))
+    return with_group_totals(subjects, ["dimension"], *totals).select("dimension", "subject", findings)
 
-def _overall_figures(years: DataFrame) -> dict[str, Column]:
-    """The table's size, completion rate, and the mean and summed squared spread of its records' years."""
-    dated = "sum(if(year IS NULL, 0, records))"
-    figures = years.selectExpr(
-        "sum(records) AS records",
-        f"{dated} AS dated",
-        "try_divide(sum(completions), sum(exits)) AS completion_rate",
-        f"try_divide(sum(double(year) * records), {dated}) AS mean_year",
-        f"sum(double(year) * year * records) - try_divide(pow(sum(double(year) * records), 2), {dated}) AS spread",
+
+def _trends(cells: DataFrame, years: DataFrame) -> DataFrame:
+    subjects = (
+        lookup(cells, years, ["dimension", "year"])
+        .groupBy("dimension", "subject", "all_stated", "spread")
+        .agg(F.sum("records").alias("records"), F.sum(F.col("records") * F.col("from_mean")).alias("tilt"))
+        .where(F.col("records") >= _MIN_EXPECTED)
     )
-    return {name: F.lit(value).cast("double") for name, value in figures.first().asDict().items()}
+    share, slope = F.col("records") / F.col("all_stated"), F.try_divide("tilt", "spread")
+    score = F.try_divide("tilt", F.sqrt(share * (1 - share) * F.col("spread")))
+    trend = _finding("trend", slope, F.lit(0), score, "changes its share by %+.2f points a year.", slope * 100)
+    return subjects.select("dimension", "subject", F.inline(F.array(trend)))
+
+
+def _outliers(cells: DataFrame, years: DataFrame) -> DataFrame:
+    series = ["dimension", "subject"]
+    # Each year stands for itself and for the empty years up to the next one that has records.
+    spans = cells.dropna(subset="year").select(
+        *series,
+        "records",
+        F.sum("records").over(Window.partitionBy(*series)).alias("all_records"),
+        F.sequence("year", F.coalesce(F.lead("year").over(in_period_order(series)) - 1, "year")).alias("span"),
+    )
+    every_year = lookup(spans.select("*", F.posexplode("span").alias("years_on", "year")), years, ["dimension", "year"])
+    observed = F.when(F.col("years_on") == 0, F.col("records")).otherwise(0)
+    share = F.col("all_records") / F.col("all_stated")
+    expected, score = share * F.col("stated"), _z_score(observed, share, F.col("stated"))
+    wording = "has %d records in %d, where %.0f were expected."
+    outlier = _finding("outlier", observed, expected, score, wording, observed, F.col("year"), expected)
+    return every_year.select(*series, "year", F.inline(F.array(outlier)))
+
+
+def _gaps(years: DataFrame) -> DataFrame:
+    records = F.col("stated") + F.col("missing")
+    share, usual = F.col("missing") / records, F.expr("all_missing / (all_stated + all_missing)")
+    score = F.greatest(_z_score(F.col("missing"), usual, records), F.lit(0.0))
+    wording = "is missing from %.1f%% of the records in %d, against %.1f%% overall."
+    gap = _finding("gap", share, usual, score, wording, share * 100, F.col("year"), usual * 100)
+    unnamed = years.withColumn("subject", F.lit(None).cast("string"))
+    return unnamed.select("dimension", "subject", "year", F.inline(F.array(gap)))
 
 
 def _z_score(observed: Column, chance: Column, trials: Column) -> Column:
@@ -97,51 +145,11 @@ def _z_score(observed: Column, chance: Column, trials: Column) -> Column:
     return F.when(variance >= _MIN_EXPECTED, (observed - trials * chance) / F.sqrt(variance))
 
 
-def _finding(kind: str, observed: Column, expected: Column, score: Column) -> Column:
+def _finding(kind: str, observed: Column, expected: Column, score: Column, wording: str, *figures: Column) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"),
         observed.cast("double").alias("observed"),
         expected.cast("double").alias("expected"),
         score.alias("score"),
+        F.concat_ws(" ", F.initcap("dimension"), "subject", F.format_string(wording, *figures)).alias("summary"),
     )
-
-
-def _subject_findings(cells: DataFrame, overall: dict[str, Column]) -> DataFrame:
-    records, year = F.col("records"), F.col("year")
-    subjects = cells.groupBy("dimension", "subject").agg(
-        *(F.sum(name).alias(name) for name in ("records", "completions", "exits")),
-        F.try_divide(F.sum(F.when(year.isNotNull(), records)), overall["dated"]).alias("usual_share"),
-        F.sum(records * (year - overall["mean_year"])).alias("tilt"),
-    )
-    subjects = lookup(
-        subjects, subjects.groupBy("dimension").agg((1 / F.count("*")).alias("even_share")), ["dimension"]
-    )
-
-    share, even, tilt, rate = F.col("usual_share"), F.col("even_share"), F.col("tilt"), overall["completion_rate"]
-    lead = F.greatest(_z_score(records, even, overall["records"]), F.lit(0.0))
-    drift = F.try_divide(tilt, F.sqrt(F.greatest(share * (1 - share) * overall["spread"], F.lit(0.0))))
-    completions, exits = F.col("completions"), F.col("exits")
-    findings = F.array(
-        _finding("leader", records / overall["records"], even, lead),
-        _finding("trend", F.try_divide(tilt, overall["spread"]), F.lit(0), F.when(records >= _MIN_EXPECTED, drift)),
-        _finding("outcome", F.try_divide(completions, exits), rate, _z_score(completions, rate, exits)),
-    )
-    return subjects.select("dimension", "subject", F.inline(findings))
-
-
-def _outlying_years(cells: DataFrame, years: DataFrame, overall: dict[str, Column]) -> DataFrame:
-    series = in_period_order(["dimension", "subject"])
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = cells.dropna(subset="year").select(
-        "dimension",
-        "subject",
-        "records",
-        (F.sum("records").over(whole_series) / overall["dated"]).alias("usual_share"),
-        F.sequence("year", F.coalesce(F.lead("year").over(series) - 1, "year")).alias("until_next"),
-    )
-    every_year = spans.select("*", F.posexplode("until_next").alias("years_on", "year"))
-    sized = lookup(every_year, years.selectExpr("year", "records AS year_records"), ["year"])
-    observed = F.when(F.col("years_on") == 0, F.col("records")).otherwise(0)
-    share, trials = F.col("usual_share"), F.col("year_records")
-    finding = _finding("outlier", observed, share * trials, _z_score(observed, share, trials))
-    return sized.select("dimension", "subject", "year", F.inline(F.array(finding)))

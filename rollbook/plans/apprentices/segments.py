@@ -30,7 +30,7 @@ def program_segments(records: DataFrame, segments: int = 5, seed: int = 1) -> Da
     as_point = VectorAssembler(inputCols=list(conditions), outputCol="features")
     # The block solver fails when there are fewer distinct points than segments.
     k_means = KMeans(
-        k=segments, seed=seed, weightCol=COPIES, predictionCol="segment", solver="row", maxIter=100, tol=1e-3
+        k=segments, seed=seed, weightCol=COPIES, predictionCol="segment", solver="row", maxIter=100, tol=1e-5
     )
     model = k_means.fit(as_point.transform(materialize(tally(programs, list(conditions)))))
     return model.transform(as_point.transform(programs)).drop("features")

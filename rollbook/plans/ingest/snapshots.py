@@ -7,16 +7,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.errors import MissingInputError
 from rollbook.functions.dates import parse_stamp
 from rollbook.functions.numbers import sum_or_zero
-from rollbook.functions.paths import file_name
 from rollbook.operators.profile import compare_tables
 from rollbook.plans.apprentices.layout import SNAPSHOT_SPECS
-from rollbook.plans.ingest.store import SNAPSHOT_FOLDER, SNAPSHOT_PREFIX, snapshot_stamp
+from rollbook.plans.ingest.store import SNAPSHOT_FOLDER, SNAPSHOT_PREFIX, file_kind, snapshot_stamp
 from rollbook.sources import storage
 from rollbook.sources.csv_files import conform_pieces, parse_csv
-from rollbook.sources.files import FileSet
-from rollbook.sources.snapshots import FINISHED_MARKER, STARTED_MARKER, read_snapshot, stamp_of, write_snapshot
+from rollbook.sources.files import FileSet, list_folder
+from rollbook.sources.snapshots import folder_state, read_snapshot, stamp_of, write_snapshot
 
 
 @dataclass(frozen=True)
@@ -49,38 +49,42 @@ def compare_snapshots(spark: SparkSession, old: str | FileSet, new: str | FileSe
     return compare_tables(read_published(spark, old), read_published(spark, new))
 
 
+def newest_snapshot(spark: SparkSession, store_uri: str) -> str:
+    """The URI of a store's finished snapshot with the greatest stamp. No file is opened to find it."""
+    store = list_folder(spark, store_uri, subfolder=SNAPSHOT_FOLDER)
+    [stamp] = _finished_stamps(store).agg(F.max("stamp")).first()
+    if stamp is None:
+        raise MissingInputError(f"There is no finished snapshot in {store.location}.")
+    return f"{store.store}/{SNAPSHOT_PREFIX}{stamp}"
+
+
 def catalog(store: FileSet) -> DataFrame:
     """One row per finished snapshot with its time, files and shape. ``is_newest`` marks the greatest stamp."""
     key = F.col("object_key")
-    stamp = snapshot_stamp(key).alias("stamp")
-    files = store.under(SNAPSHOT_FOLDER).where(snapshot_stamp(key).isNotNull())
-    pieces = parse_csv(files.where(key.endswith(".csv"))).withColumn("stamp", stamp)
+    parts = store.where(key.startswith(SNAPSHOT_PREFIX) & (file_kind(key) == "snapshot"))
+    pieces = parse_csv(parts).withColumn("stamp", snapshot_stamp(key))
 
     # A piece's own figures count at its first header field only; an unreadable file has just a null one.
-    fields = pieces.select(
-        "stamp", "piece_no", "error", F.array_size("records").alias("rows"), F.posexplode_outer("header")
-    )
-    once = F.coalesce("pos", F.lit(0)) == 0
+    sized = pieces.select("stamp", "piece_no", "error", "header", F.array_size("records").alias("rows"))
+    fields = sized.select("*", F.posexplode_outer("header").alias("place", "name"))
+    once = F.coalesce("place", F.lit(0)) == 0
     shapes = fields.groupBy("stamp").agg(
         F.count_if(once & (F.col("piece_no") == 0)).alias("file_count"),
         F.count("error").alias("unreadable_files"),
         sum_or_zero(F.when(once, F.col("rows"))).alias("row_count"),
-        F.count_distinct("col").cast("int").alias("column_count"),
+        F.count_distinct("name").cast("int").alias("column_count"),
     )
     dates = conform_pieces(pieces, [spec for spec in SNAPSHOT_SPECS if spec.name == "fiscal_year"], keep=["stamp"])
     latest = dates.groupBy("stamp").agg(F.max("fiscal_year").alias("latest_fiscal_date"))
 
-    published = _finished_stamps(files)
+    published = _finished_stamps(store)
     described = published.join(shapes, "stamp").join(latest, "stamp", "left")
     return described.withColumn("is_newest", F.col("stamp") == published.agg(F.max("stamp")).scalar())
 
 
-def _finished_stamps(files: FileSet) -> DataFrame:
+def _finished_stamps(store: FileSet) -> DataFrame:
     key = F.col("object_key")
-    folders = files.table.groupBy(snapshot_stamp(key).alias("stamp")).agg(
-        F.bool_or(key.endswith(".csv")).alias("has_parts"),
-        F.bool_or(file_name(key) == STARTED_MARKER).alias("started"),
-        F.bool_or(file_name(key) == FINISHED_MARKER).alias("finished"),
-    )
-    usable = folders.where("has_parts AND (finished OR NOT started)")
+    files = store.table.where(key.startswith(SNAPSHOT_PREFIX))
+    folders = files.groupBy(snapshot_stamp(key).alias("stamp")).agg(*folder_state())
+    usable = folders.where("has_parts AND NOT is_unfinished")
     return usable.select("stamp", parse_stamp(F.col("stamp")).alias("published_at")).dropna()

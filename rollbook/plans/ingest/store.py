@@ -14,6 +14,9 @@ EXTRACT_FOLDER = "raw_excel_data/"
 SNAPSHOT_FOLDER = "processed_apprentice_data/"
 SNAPSHOT_PREFIX = f"{SNAPSHOT_FOLDER}union_apprentice_data_"
 
+# The store's name among the exported tables, where it has one row per file.
+STORE_TABLE = "stored_files"
+
 
 def extracts_in(folder: FileSet) -> FileSet:
     """The CSV extracts at any depth below a folder."""

@@ -113,11 +113,14 @@ class SalesTables:
         return self["sales_people"].selectExpr("business_entity_id AS sales_person_id", "territory_id")
 
     def with_names(self, people: DataFrame) -> DataFrame:
-        """Add ``is_employee``, ``is_person`` and the name parts. A name is reached only through the employee row."""
-        persons = self["persons"].selectExpr("business_entity_id", "first_name", "last_name", "true AS is_person")
-        employees = self["employees"].selectExpr("business_entity_id", "true AS is_employee")
-        staff = employees.join(persons, "business_entity_id", "left")
-        return people.join(staff.withColumnRenamed("business_entity_id", "sales_person_id"), "sales_person_id", "left")
+        """Add ``is_employee``, ``is_person`` and the name parts. Only an employee has a name in the report."""
+        key = "business_entity_id AS sales_person_id"
+        employees = self["employees"].selectExpr(key, "true AS is_employee")
+        persons = self["persons"].selectExpr(key, "first_name", "last_name", "true AS is_person")
+        named = people.join(employees, "sales_person_id", "left").join(persons, "sales_person_id", "left")
+        return named.withColumns(
+            {part: F.expr(f"if(is_employee, {part}, NULL)") for part in ("first_name", "last_name")}
+        )
 
     def with_places(self, people: DataFrame) -> DataFrame:
         """Add the territory and country of salespeople, with ``has_territory`` and ``has_country``."""

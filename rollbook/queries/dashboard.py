@@ -100,13 +100,13 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per year and state, numbered by state and then year, with missing values last."""
     order = [F.asc_nulls_last("state"), F.asc_nulls_last("year")]
-    return with_position(count_by_year_state(spark, data_dir), [], order, "sort_position")
+    return with_position(count_by_year_state(spark, data_dir), [], order, "sort_position").orderBy("sort_position")
 
 
 def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:
     """All occupations, numbered from the most common down, and by name among equals."""
     order = [F.desc("apprentices"), F.asc_nulls_last("occupation")]
-    return with_position(count_by_occupation(spark, data_dir), [], order, "sort_position")
+    return with_position(count_by_occupation(spark, data_dir), [], order, "sort_position").orderBy("sort_position")
 
 
 def top_n_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:

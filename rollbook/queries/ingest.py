@@ -14,6 +14,7 @@ from rollbook.queries import inputs
 from rollbook.sources.csv_files import columns_by_header, parse_csv
 from rollbook.sources.csv_types import infer_column_types, read_with_inferred_types
 from rollbook.sources.files import list_folder, put_files
+from rollbook.sources.snapshots import parts_of
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.workbooks import read_cells, workbooks_in
 from rollbook.workspace import scratch_folder, spill
@@ -70,9 +71,7 @@ def sink_csv_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting snapshot read without a declared schema: its own headers, and inferred types."""
-    return read_with_inferred_types(
-        inputs.snapshot(spark, data_dir).top_level().where(F.col("object_key").endswith(".csv"))
-    )
+    return read_with_inferred_types(parts_of(inputs.snapshot(spark, data_dir)))
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.apprentices.layout import DELIVERED_SCHEMA
+from rollbook.plans.apprentices.layout import DELIVERED_SCHEMA, DELIVERED_TABLE
 from rollbook.plans.apprentices.records import tallied_records, typed_records
-from rollbook.plans.ingest.store import EXTRACT_FOLDER, SNAPSHOT_PREFIX, extracts_in
+from rollbook.plans.ingest.store import EXTRACT_FOLDER, SNAPSHOT_PREFIX, STORE_TABLE, extracts_in
 from rollbook.sources.files import FILE_SCHEMA, FileSet, packed_files
 from rollbook.sources.tables import read_table, table_uri
 
-DELIVERED_TABLE = "apprentice_extracts"
-STORE_TABLE = "stored_files"
-
 # The snapshot that the standard reports are pinned to, and the one published before it.
 REPORTING_STAMP = "20250602_081500"
 PREVIOUS_STAMP = "20240304_173005"

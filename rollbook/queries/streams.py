@@ -1,30 +1,16 @@
 """Queries that run a streaming job over the exported tables until it is drained, and return what it stored."""
 
-from collections.abc import Callable
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.plans.apprentices.layout import DELIVERED_SCHEMA
 from rollbook.plans.apprentices.records import filled_values, report_year, stored_total
-from rollbook.plans.sales.stored import CHANGING_TABLES
-from rollbook.plans.sales.tables import SCHEMAS, SalesTables
-from rollbook.queries.inputs import DELIVERED_TABLE, STORE_TABLE
-from rollbook.sources.files import FILE_SCHEMA
-from rollbook.sources.stored_table import StoredTable
-from rollbook.sources.tables import stream_table, table_uri
-from rollbook.streaming import apprentices, sales
+from rollbook.streaming.exports import run_stream
 from rollbook.workspace import scratch_folder
 
-Source = TypeVar("Source")
-
 
 def stream_consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the extracts as they arrive, and give control totals per source file and year."""
-    objects = stream_table(spark, table_uri(data_dir, STORE_TABLE), FILE_SCHEMA)
-    records = _drain(spark, apprentices.consolidate_arrivals, objects)
+    records = _drain(spark, data_dir, "extracts")
     return records.groupBy("source_file", report_year()).agg(
         F.count("*").alias("row_count"),
         F.sum(filled_values()).alias("filled_values"),
@@ -34,35 +20,28 @@ def stream_consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running number of records per state, occupation and fiscal date."""
-    return _drain(spark, apprentices.dashboard_counts, _arriving_rows(spark, data_dir))
+    return _drain(spark, data_dir, "dashboard-counts")
 
 
 def stream_region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running regional growth report."""
-    return _drain(spark, apprentices.region_growth, _arriving_rows(spark, data_dir))
+    return _drain(spark, data_dir, "region-growth")
 
 
 def stream_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record once, however often and however late it is sent."""
-    return _drain(spark, apprentices.distinct_records, _arriving_rows(spark, data_dir))
+    return _drain(spark, data_dir, "distinct-records")
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running volume, lateness and typing losses of each week of delivery."""
-    return _drain(spark, apprentices.delivery_monitor, _arriving_rows(spark, data_dir))
+    return _drain(spark, data_dir, "delivery-monitor")
 
 
 def stream_sales_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running reported total of each order, from streams of lines and headers."""
-    streams = {name: stream_table(spark, table_uri(data_dir, name), SCHEMAS[name]) for name in CHANGING_TABLES}
-    return _drain(spark, sales.order_totals, SalesTables.in_folder(spark, data_dir).replacing(**streams))
-
-
-def _arriving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_uri(data_dir, DELIVERED_TABLE), DELIVERED_SCHEMA)
+    return _drain(spark, data_dir, "order-totals")
 
 
-def _drain(spark: SparkSession, start: Callable[[Source, StoredTable], StreamingQuery], source: Source) -> DataFrame:
-    table = StoredTable(spark, scratch_folder(spark, start.__name__))
-    start(source, table).awaitTermination()
-    return table.read()
+def _drain(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
+    return run_stream(spark, stream, data_dir, scratch_folder(spark, stream))

@@ -8,8 +8,8 @@ import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import timezone
-from functools import partial
-from typing import Self
+from functools import cached_property, partial
+from typing import NamedTuple, Self
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,7 @@ from rollbook.sources.tasks import expand_rows
 from rollbook.workspace import materialize
 
 FILE_SCHEMA = "object_key string, modified_at timestamp_ntz, file_bytes binary"
+_ENTRY_SCHEMA = "object_key string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 
 PIECE_BYTES = 16 << 20
 PACKED_PIECE_BYTES = 1 << 20
@@ -83,7 +84,7 @@ class FileSet(ABC):
 
         Every piece begins with its file's header. A file that is not UTF-8 is one piece with null text.
         """
-        return _decoded(self.contents()).withColumn("piece_no", F.lit(0).cast("bigint"))
+        return _whole_pieces(self.contents())
 
 
 @dataclass(frozen=True)
@@ -106,34 +107,44 @@ class PackedFiles(FileSet):
 
     def csv_pieces(self) -> DataFrame:
         if self.few_partitions:
-            return self._spread(cut_texts(_decoded(self.table), self.piece_bytes), "object_key", "piece_no")
+            return self._spread(cut_texts(_whole_pieces(self.table), self.piece_bytes), "object_key", "piece_no")
         return super().csv_pieces()
 
     def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
         return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
 
 
+class _Workload(NamedTuple):
+    tasks: int
+    largest_bytes: int
+
+
 @dataclass(frozen=True)
 class FolderFiles(FileSet):
     """Files on a file system, as they were when listed. Only the selected ones are ever opened."""
 
-    read_tasks: int
-    largest_bytes: int
-
     def listing(self) -> DataFrame:
         return self.table
 
     def contents(self) -> DataFrame:
-        keys = self.table.select("object_key").repartition(self.read_tasks, "object_key")
-        return expand_rows(keys, partial(_fetch, *storage.connect(self.store)), "object_key string, file_bytes binary")
+        return self._fetched(self.table)
 
     def csv_pieces(self) -> DataFrame:
-        if self.largest_bytes <= self.piece_bytes:
+        if self._workload.largest_bytes <= self.piece_bytes:
             return super().csv_pieces()
         is_large = F.col("size_bytes") > self.piece_bytes
-        small = replace(self.where(~is_large), largest_bytes=self.piece_bytes)
-        large = cut_files(self.table.where(is_large), self.store, self.piece_bytes, self.read_tasks)
-        return small.csv_pieces().unionByName(large)
+        large = cut_files(self.table.where(is_large), self.store, self.piece_bytes, self._workload.tasks)
+        return _whole_pieces(self._fetched(self.table.where(~is_large))).unionByName(large)
+
+    @cached_property
+    def _workload(self) -> _Workload:
+        files, size, largest = self.table.agg(F.count("*"), sum_or_zero("size_bytes"), F.max("size_bytes")).first()
+        tasks = math.ceil(size / _TASK_BYTES + files / _TASK_FILES)
+        return _Workload(max(tasks, self.spark.sparkContext.defaultParallelism), largest or 0)
+
+    def _fetched(self, files: DataFrame) -> DataFrame:
+        keys = files.select("object_key").repartition(self._workload.tasks, "object_key")
+        return expand_rows(keys, partial(_fetch, *storage.connect(self.store)), "object_key string, file_bytes binary")
 
 
 def directly_in(key: Column, prefix: str) -> Column:
@@ -147,32 +158,26 @@ def packed_files(table: DataFrame, name: str = "packed files", piece_bytes: int
     return PackedFiles(table, name, "", piece_bytes, few_partitions)
 
 
-def list_folder(spark: SparkSession, uri: str, piece_bytes: int = PIECE_BYTES) -> FolderFiles:
-    """List every file below a folder, however many there are. Executors list each level's folders in parallel."""
+def list_folder(spark: SparkSession, uri: str, piece_bytes: int = PIECE_BYTES, subfolder: str = "") -> FolderFiles:
+    """List every file below a folder, or below one ``subfolder/`` of it. Keys are relative to the folder.
+
+    Executors list the folders of each level in parallel, and the listing stays a distributed table.
+    """
     uri = storage.qualified(uri)
     system, root = storage.connect(uri)
-    if system.get_file_info(root).type != fs.FileType.Directory:
-        raise MissingInputError(f"There is no folder at {uri}.")
-
-    cores = spark.sparkContext.defaultParallelism
-    entry_schema = "object_key string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
-    folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("prefix"))
-    levels, total_files, total_bytes, largest_bytes = [], 0, 0, 0
-    while True:
-        entries = materialize(expand_rows(folders, partial(_entries, system, root), entry_schema))
+    if system.get_file_info(f"{root}/{subfolder}").type != fs.FileType.Directory:
+        raise MissingInputError(f"There is no folder at {uri}/{subfolder}")
+
+    levels = []
+    folders, folder_count = spark.range(0, 1, 1, 1).select(F.lit(subfolder).alias("prefix")), 1
+    while folder_count:
+        if folder_count > 1:
+            folders = folders.repartition(min(folder_count, spark.sparkContext.defaultParallelism))
+        entries = materialize(expand_rows(folders, partial(_entries, system, root), _ENTRY_SCHEMA))
         levels.append(entries.where("NOT is_folder").drop("is_folder"))
-        subfolders, files, size, largest = entries.agg(
-            F.count_if("is_folder"), F.count("size_bytes"), sum_or_zero("size_bytes"), F.max("size_bytes")
-        ).first()
-        total_files, total_bytes = total_files + files, total_bytes + size
-        largest_bytes = max(largest_bytes, largest or 0)
-        if not subfolders:
-            break
         folders = entries.where("is_folder").selectExpr("object_key || '/' AS prefix")
-        folders = folders.repartition(min(subfolders, cores))
-
-    read_tasks = max(cores, math.ceil(total_bytes / _TASK_BYTES + total_files / _TASK_FILES))
-    return FolderFiles(stack_by_name(levels), uri, "", piece_bytes, read_tasks, largest_bytes)
+        folder_count = folders.count()
+    return FolderFiles(stack_by_name(levels), uri, subfolder, piece_bytes)
 
 
 def open_files(spark: SparkSession, source: str | FileSet) -> FileSet:
@@ -188,8 +193,8 @@ def put_files(files: FileSet, uri: str) -> DataFrame:
     return materialize(expand_rows(files.contents(), put, "object_key string, size_bytes bigint"))
 
 
-def _decoded(contents: DataFrame) -> DataFrame:
-    return contents.select("object_key", decode_text(F.col("file_bytes")).alias("text"))
+def _whole_pieces(contents: DataFrame) -> DataFrame:
+    return contents.select("object_key", F.expr("0L AS piece_no"), decode_text(F.col("file_bytes")).alias("text"))
 
 
 def _entries(system: fs.FileSystem, root: str, prefix: str) -> list[dict]:

@@ -36,14 +36,13 @@ _BLOCK_SCHEMA = """
 def cut_texts(texts: DataFrame, piece_bytes: int) -> DataFrame:
     """Cut the long ones among whole files that are already loaded, given as ``object_key`` and ``text``."""
     size = F.octet_length("text")
-    split = texts.withColumn("records", F.when(size > piece_bytes, split_records(F.col("text"))))
-    sized = split.withColumn("step", F.greatest((F.array_size("records") / size * piece_bytes).cast("int"), F.lit(1)))
-    numbered = sized.selectExpr(
-        "*", "explode(sequence(0, greatest((array_size(records) - 2) DIV step, 0))) AS piece_no"
-    )
-    piece = F.concat_ws("\r\n", F.get("records", 0), F.expr("slice(records, piece_no * step + 2, step)"))
-    return numbered.select(
-        "object_key", "piece_no", F.when(F.isnull("records"), F.col("text")).otherwise(piece).alias("text")
+    records_per_piece = F.greatest((F.array_size("records") / size * piece_bytes).cast("int"), F.lit(1))
+    piece = F.concat_ws("\r\n", F.get("records", 0), F.expr("slice(records, 2 + piece_no * step, step)"))
+    return (
+        texts.withColumn("records", F.when(size > piece_bytes, split_records(F.col("text"))))
+        .withColumn("step", records_per_piece)
+        .withColumn("piece_no", F.expr("explode(sequence(0, greatest((array_size(records) - 2) DIV step, 0)))"))
+        .select("object_key", "piece_no", F.when(F.isnull("records"), F.col("text")).otherwise(piece).alias("text"))
     )
 
 

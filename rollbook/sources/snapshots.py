@@ -7,7 +7,7 @@ the first and without the second is unfinished and is never read. One with neith
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -73,16 +73,24 @@ def read_snapshot(spark: SparkSession, source: str | FileSet, specs: Sequence[Co
     return conform(reader.csv(uri, schema), specs)
 
 
+def folder_state() -> list[Column]:
+    """Aggregates over the ``object_key`` of a snapshot folder's files: ``has_parts`` and ``is_unfinished``."""
+    name = file_name(F.col("object_key"))
+    is_unfinished = F.bool_or(name == STARTED_MARKER) & ~F.bool_or(name == FINISHED_MARKER)
+    return [F.bool_or(name.endswith(".csv")).alias("has_parts"), is_unfinished.alias("is_unfinished")]
+
+
+def parts_of(folder: FileSet) -> FileSet:
+    """The files that hold a snapshot's rows."""
+    return folder.top_level().where(F.col("object_key").endswith(".csv"))
+
+
 def _read_by_header(folder: FileSet, specs: Sequence[ColumnSpec]) -> DataFrame:
     """A missing or unfinished snapshot fails at once, and an unreadable file as soon as a task meets it."""
-    files, name = folder.top_level(), file_name(F.col("object_key"))
-    is_part = name.endswith(".csv")
-    parts, started, finished = files.table.agg(
-        F.count_if(is_part), F.count_if(name == STARTED_MARKER), F.count_if(name == FINISHED_MARKER)
-    ).first()
-    if started and not finished:
+    state = folder.top_level().table.agg(*folder_state()).first()
+    if state.is_unfinished:
         raise MissingInputError(f"The snapshot {folder.location} was never finished.")
-    if not parts:
+    if not state.has_parts:
         raise MissingInputError(f"There is no snapshot at {folder.location}.")
-    pieces = require_readable(parse_csv(files.where(is_part)), f"The snapshot {folder.location}")
+    pieces = require_readable(parse_csv(parts_of(folder)), f"The snapshot {folder.location}")
     return conform_pieces(pieces, specs, keep=())

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def table_uri(data_dir: str, name: str) -> str:
     """Where a folder of exports keeps a table: one Parquet file, or a folder of them, named after it."""
@@ -23,7 +25,10 @@ def read_table(spark: SparkSession, source: str, schema: str | None = None) -> D
 def stream_table(spark: SparkSession, uri: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet file, or of those that arrive in a folder, however old their modification times."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        # A long backlog is worked off in batches that each take minutes, so a stop loses little.
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a folder or a pattern. A pattern that matches just this name also covers one file.
     folder, _, name = uri.rstrip("/").rpartition("/")

@@ -22,6 +22,8 @@ def folder(spark, tmp_path_factory):
     "command, shown",
     [
         ("growth {snapshot}", "Region 3 - Atlanta"),
+        ("growth {folder}/store --newest --headings", "YoY_Growth_Percent"),
+        ("view {snapshot} detail", "Total apprentice number"),
         ("view {snapshot} top-occupations --year 2021", "Cook"),
         ("dashboard {snapshot} {folder}/dashboard", "year_choices"),
         ("diff {snapshot} {snapshot}", "old_copies"),
@@ -45,6 +47,14 @@ def test_a_result_can_be_saved(spark, odd_dir, tmp_path, command):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), "sales_order_detail", odd_dir)
 
 
+def test_a_drained_stream_can_be_run_again(spark, odd_dir, tmp_path):
+    for run in ("first", "second"):
+        assert main(
+            ["stream", "region-growth", str(odd_dir), f"{tmp_path}/kept", "--save-to", f"{tmp_path}/{run}"]
+        ) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/second"), "stream_region_growth", odd_dir)
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, caplog):
     assert main(["growth", f"{tmp_path}/absent"]) == 1
     assert "absent" in caplog.text

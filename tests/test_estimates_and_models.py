@@ -141,7 +141,8 @@ def test_insights_find_what_was_planted_and_nothing_else(spark):
             state = "TX" if place % 20 == 1 and year != 2018 else "MA"
             occupation = "Coder" if place < 60 + 40 * age else "Mason"
             status = "CO" if place % 4 == 0 or place % 20 == 1 else "CA"
-            rows.append((state, occupation, "FM"[place // 20 % 2], status, f"9/30/{year}"))
+            sex = None if year == 2015 else "FM"[place // 20 % 2]
+            rows.append((state, occupation, sex, status, f"9/30/{year}"))
     names = ("state", "occupation", "sex", "apprentice_status_code", "fiscal_year")
     records = typed_records(delivered(spark, *(dict(zip(names, row)) for row in rows)))
     found = {(row.kind, row.subject, row.year): row for row in find_insights(records, names[:3]).collect()}
@@ -151,4 +152,9 @@ def test_insights_find_what_was_planted_and_nothing_else(spark):
     assert found["outcome", "TX", None].observed == 1
     assert ("leader", "MA", None) in found
     assert ("trend", "TX", None) not in found
-    assert not [row for row in found.values() if row.dimension == "sex"]
+    assert [key for key, row in found.items() if row.dimension == "sex"] == [("gap", None, 2015)]
+
+
+def test_insights_are_few_and_each_has_a_sentence(run):
+    found = run("dashboard_insights")
+    assert found and all(row.summary.endswith(".") and abs(row.score) >= 3 and row.insight_rank <= 3 for row in found)
