@@ -56,7 +56,7 @@ def convert_workbooks(spark: SparkSession, workbook_folder: str | FileSet, store
     workbooks is no error; a failed write is.
     """
     outcomes = write_as_csv(workbooks_in(open_files(spark, workbook_folder)), store_uri, EXTRACT_FOLDER)
-    _warn_about(outcomes.where("status != 'converted'").select("object_key", "status", "error"))
+    _warn_about("Skipped workbooks", outcomes.where("status != 'converted'").select("object_key", "status", "error"))
     return outcomes
 
 
@@ -83,15 +83,14 @@ def consolidate(
     """
     extracts = extracts_in(open_files(spark, extract_folder))
     audited = materialize(audit(extracts))
-    files, loaded = audited.agg(F.count("*"), F.count_if(F.col("status") == "loaded")).first()
-    if not files:
+    counts = report_defects(audited)
+    if not counts["extracts"]:
         raise MissingInputError(f"There is no CSV extract in {extracts.location}.")
-    warn_about_defects(audited)
 
     records = read_extracts(extracts).drop("object_key")
-    snapshot = publish(records, store_uri, run_time) if loaded else None
+    snapshot = publish(records, store_uri, run_time) if counts["loaded"] else None
     done = Consolidation(read_published(spark, snapshot.uri) if snapshot else records.limit(0), audited, snapshot)
-    log.log(logging.INFO if loaded else logging.WARNING, "%d of %d extracts loaded. %s", loaded, files, done.summary())
+    log.log(logging.INFO if snapshot else logging.WARNING, "%s", done.summary())
     return done
 
 
@@ -115,23 +114,32 @@ def append_extracts(extracts: FileSet, table: StoredTable, notes: dict | None =
     run_no = table.version().notes.get("runs", 0) + 1
     handled = audit(extracts).withColumn("run_no", F.lit(run_no))
     table.append(read_extracts(extracts), {**(notes or {}), "runs": run_no}, **{LOAD_LOG: handled})
-    warn_about_defects(table.read(LOAD_LOG).where(F.col("run_no") == run_no))
-
-
-def warn_about_defects(audited: DataFrame) -> None:
-    """Log the extracts that were skipped, lack columns or have malformed records, skipped ones first."""
+    report_defects(table.read(LOAD_LOG).where(F.col("run_no") == run_no))
+
+
+def report_defects(audited: DataFrame) -> dict[str, int]:
+    """Log and return an audit's totals, and name extracts that were skipped, lack columns or are malformed."""
+    totals = audited.selectExpr(
+        "count(*) AS extracts",
+        *(f"count_if(status = '{status}') AS {status}" for status in ("loaded", "empty", "failed")),
+        "count_if(missing_columns > 0) AS with_missing_columns",
+        "count_if(problem_records > 0) AS with_malformed_records",
+    )
+    counts = totals.first().asDict()
     defective = audited.where("status != 'loaded' OR missing_columns > 0 OR problem_records > 0")
-    _warn_about(defective.select("object_key", "status", "missing_columns", "problem_records", "error"))
+    heading = ", ".join(f"{count} {name.replace('_', ' ')}" for name, count in counts.items())
+    _warn_about(heading, defective.select("object_key", "status", "missing_columns", "problem_records", "error"))
+    return counts
 
 
-def _warn_about(files: DataFrame) -> None:
+def _warn_about(heading: str, files: DataFrame) -> None:
     """Log a readable number of files. The report that the job returns lists them all."""
     shown = files.orderBy("status", "object_key").take(_LOGGED_FILES + 1)
     lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items() if value) for row in shown]
     if len(lines) > _LOGGED_FILES:
         lines[-1] = "... and more, which the job's report lists."
     if lines:
-        log.warning("Some files were skipped or have defects:\n  %s", "\n  ".join(lines))
+        log.warning("%s:\n  %s", heading, "\n  ".join(lines))
 
 
 def _with_lineage(records: DataFrame) -> DataFrame:

@@ -18,17 +18,15 @@ from pyspark.sql import functions as F
 from rollbook.errors import MissingInputError
 from rollbook.functions.numbers import sum_or_zero
 from rollbook.operators.conform import stack_by_name
-from rollbook.sources import storage
+from rollbook.sources import large_csv, storage
 from rollbook.sources.csv_syntax import decode_text
-from rollbook.sources.large_csv import cut_files, cut_texts
 from rollbook.sources.tasks import expand_rows
 from rollbook.workspace import materialize
 
 FILE_SCHEMA = "object_key string, modified_at timestamp_ntz, file_bytes binary"
 _ENTRY_SCHEMA = "object_key string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 
-PIECE_BYTES = 16 << 20
-PACKED_PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 20
 _TASK_BYTES = 64 << 20
 _TASK_FILES = 2_000
 
@@ -79,12 +77,13 @@ class FileSet(ABC):
     def contents(self) -> DataFrame:
         """``object_key`` and ``file_bytes`` of each file, spread over the cluster."""
 
+    @abstractmethod
     def csv_pieces(self) -> DataFrame:
         """The files as pieces of CSV that each suit one task: ``object_key``, ``piece_no`` and ``text``.
 
-        Every piece begins with its file's header. A file that is not UTF-8 is one piece with null text.
+        Every piece begins with its file's header, and the numbers rise through a file from 0.
+        A file that is not UTF-8 is one piece with null text.
         """
-        return _whole_pieces(self.contents())
 
 
 @dataclass(frozen=True)
@@ -102,16 +101,14 @@ class PackedFiles(FileSet):
         return self.table.select("object_key", "modified_at", size.alias("size_bytes"))
 
     def contents(self) -> DataFrame:
-        contents = self.table.select("object_key", "file_bytes")
-        return self._spread(contents, "object_key") if self.few_partitions else contents
+        return self._spread(self.table.select("object_key", "file_bytes"), "object_key")
 
     def csv_pieces(self) -> DataFrame:
-        if self.few_partitions:
-            return self._spread(cut_texts(_whole_pieces(self.table), self.piece_bytes), "object_key", "piece_no")
-        return super().csv_pieces()
+        texts = self.table.select("object_key", decode_text(F.col("file_bytes")).alias("text"))
+        return self._spread(large_csv.cut_texts(texts, self.piece_bytes), "object_key", "piece_no")
 
     def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys) if self.few_partitions else rows
 
 
 class _Workload(NamedTuple):
@@ -127,14 +124,21 @@ class FolderFiles(FileSet):
         return self.table
 
     def contents(self) -> DataFrame:
-        return self._fetched(self.table)
+        keys = self.table.select("object_key").repartition(self._workload.tasks, "object_key")
+        return expand_rows(keys, partial(_fetch, *storage.connect(self.store)), "object_key string, file_bytes binary")
 
     def csv_pieces(self) -> DataFrame:
-        if self._workload.largest_bytes <= self.piece_bytes:
-            return super().csv_pieces()
-        is_large = F.col("size_bytes") > self.piece_bytes
-        large = cut_files(self.table.where(is_large), self.store, self.piece_bytes, self._workload.tasks)
-        return _whole_pieces(self._fetched(self.table.where(~is_large))).unionByName(large)
+        return large_csv.fetch_pieces(self._record_ranges, self.store, self.piece_bytes, self._workload.tasks)
+
+    @cached_property
+    def _record_ranges(self) -> DataFrame:
+        block_bytes = self.piece_bytes * large_csv.PIECES_PER_BLOCK
+        is_large = F.col("size_bytes") > block_bytes
+        ranges = large_csv.whole_ranges(self.table.where(~is_large))
+        if self._workload.largest_bytes <= block_bytes:
+            return ranges
+        blocks = large_csv.block_ranges(self.table.where(is_large), self.store, block_bytes, self._workload.tasks)
+        return ranges.unionByName(materialize(blocks))
 
     @cached_property
     def _workload(self) -> _Workload:
@@ -142,17 +146,13 @@ class FolderFiles(FileSet):
         tasks = math.ceil(size / _TASK_BYTES + files / _TASK_FILES)
         return _Workload(max(tasks, self.spark.sparkContext.defaultParallelism), largest or 0)
 
-    def _fetched(self, files: DataFrame) -> DataFrame:
-        keys = files.select("object_key").repartition(self._workload.tasks, "object_key")
-        return expand_rows(keys, partial(_fetch, *storage.connect(self.store)), "object_key string, file_bytes binary")
-
 
 def directly_in(key: Column, prefix: str) -> Column:
     """Whether a key lies in the folder ``prefix`` (which ends with a slash) and not in a subfolder of it."""
     return key.startswith(prefix) & ~F.substr(key, F.lit(len(prefix) + 1)).contains("/")
 
 
-def packed_files(table: DataFrame, name: str = "packed files", piece_bytes: int = PACKED_PIECE_BYTES) -> PackedFiles:
+def packed_files(table: DataFrame, name: str = "packed files", piece_bytes: int = PIECE_BYTES) -> PackedFiles:
     """The files in a table with the columns of ``FILE_SCHEMA``."""
     few_partitions = table.rdd.getNumPartitions() < 4 * table.sparkSession.sparkContext.defaultParallelism
     return PackedFiles(table, name, "", piece_bytes, few_partitions)
@@ -193,10 +193,6 @@ def put_files(files: FileSet, uri: str) -> DataFrame:
     return materialize(expand_rows(files.contents(), put, "object_key string, size_bytes bigint"))
 
 
-def _whole_pieces(contents: DataFrame) -> DataFrame:
-    return contents.select("object_key", F.expr("0L AS piece_no"), decode_text(F.col("file_bytes")).alias("text"))
-
-
 def _entries(system: fs.FileSystem, root: str, prefix: str) -> list[dict]:
     return [
         {

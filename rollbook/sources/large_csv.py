@@ -8,6 +8,7 @@ Distributed CSV Data Parsing for Big Data Analytics" (SIGMOD 2019).
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 from pyarrow import NativeFile, fs
@@ -26,9 +27,12 @@ _UP_TO_RECORD_END = re.compile(rf'(?:[^"\n]+|{_CLOSED_QUOTES})*+\n'.encode())
 _UP_TO_UNCLOSED_QUOTE = re.compile(rf'(?:[^"]+|{_CLOSED_QUOTES})*+'.encode())
 _LOOK_AHEAD_BYTES = 64 << 10
 
+# Storage is read in blocks, which suit a request. The JVM gets smaller pieces, as parsing copies each many times.
+PIECES_PER_BLOCK = 16
+
 _PIECE_SCHEMA = "object_key string, piece_no bigint, file_bytes binary"
 _BLOCK_SCHEMA = """
-    object_key string, size_bytes bigint, piece_no bigint, is_utf8 boolean,
+    object_key string, block_no bigint, is_utf8 boolean,
     border_if_outside bigint, border_if_inside bigint, open_if_outside int, open_if_inside int
 """
 
@@ -46,24 +50,28 @@ def cut_texts(texts: DataFrame, piece_bytes: int) -> DataFrame:
     )
 
 
-def cut_files(listing: DataFrame, store_uri: str, piece_bytes: int, tasks: int) -> DataFrame:
-    """``object_key``, ``piece_no`` and ``text`` of each piece: the file's header and some whole records.
+def whole_ranges(listing: DataFrame) -> DataFrame:
+    """Each file as a single range of records."""
+    return listing.selectExpr("object_key", "0L AS block_no", "true AS is_utf8", "0L AS start", "bigint(NULL) AS end")
+
+
+def block_ranges(listing: DataFrame, store_uri: str, block_bytes: int, tasks: int) -> DataFrame:
+    """Each file as one range of records per block. A file with invalid UTF-8 anywhere keeps only its first."""
+    block_numbers = f"explode(sequence(0, (size_bytes - 1) DIV {block_bytes})) AS block_no"
+    blocks = listing.selectExpr("object_key", block_numbers).repartition(tasks, "object_key", "block_no")
+    return _settled(expand_rows(blocks, partial(_scan_block, *storage.connect(store_uri), block_bytes), _BLOCK_SCHEMA))
 
-    A file with invalid UTF-8 anywhere gives a single piece without text, so that it is skipped whole.
-    """
-    system, root = storage.connect(store_uri)
-    piece = ["object_key", "piece_no"]
-    block_numbers = f"explode(sequence(0, (size_bytes - 1) DIV {piece_bytes})) AS piece_no"
-    blocks = listing.selectExpr("object_key", "size_bytes", block_numbers).repartition(tasks, *piece)
-    scanned = expand_rows(blocks, partial(_scan_block, system, root, piece_bytes), _BLOCK_SCHEMA)
-    ranges = _record_ranges(scanned).repartition(tasks, *piece)
-    fetched = expand_rows(ranges, partial(_fetch_piece, system, root), _PIECE_SCHEMA)
-    return fetched.select(*piece, decode_text(F.col("file_bytes")).alias("text"))
 
+def fetch_pieces(ranges: DataFrame, store_uri: str, piece_bytes: int, tasks: int) -> DataFrame:
+    """The ranges as ``object_key``, ``piece_no`` and ``text``: a file's header and some whole records each."""
+    fetch = partial(_fetch_range, *storage.connect(store_uri), piece_bytes)
+    fetched = expand_rows(ranges.repartition(tasks, "object_key", "block_no"), fetch, _PIECE_SCHEMA)
+    return fetched.select("object_key", "piece_no", decode_text(F.col("file_bytes")).alias("text"))
 
-def _record_ranges(blocks: DataFrame) -> DataFrame:
+
+def _settled(blocks: DataFrame) -> DataFrame:
     """The byte range of the records that begin in each block. The windows hold one short row per block."""
-    in_order = Window.partitionBy("object_key").orderBy("piece_no")
+    in_order = Window.partitionBy("object_key").orderBy("block_no")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # A block leaves the quoting as it found it, flips it, or ends the same way however it began.
     # So a block's start follows from the last block of the third kind and the flips since then.
@@ -78,18 +86,14 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
     last_settled = F.last(F.when(settles, F.col("open_if_outside") - F.col("flips_before")), ignorenulls=True)
     starts_inside = (F.coalesce(last_settled.over(earlier), F.lit(0)) + F.col("flips_before")) % 2 == 1
     border = F.when(starts_inside, F.col("border_if_inside")).otherwise(F.col("border_if_outside"))
-    borders = counted.withColumn("start", border).where("start IS NOT NULL AND (is_utf8 OR piece_no = 0)")
-    end = F.coalesce(F.lead("start").over(in_order), "size_bytes")
-    return borders.select("object_key", "piece_no", "is_utf8", "start", end.alias("end"))
+    borders = counted.withColumn("start", border).where("start IS NOT NULL AND (is_utf8 OR block_no = 0)")
+    return borders.select("object_key", "block_no", "is_utf8", "start", F.lead("start").over(in_order).alias("end"))
 
 
-def _scan_block(
-    system: fs.FileSystem, root: str, block_bytes: int, object_key: str, size_bytes: int, piece_no: int
-) -> list[dict]:
+def _scan_block(system: fs.FileSystem, root: str, block_bytes: int, object_key: str, block_no: int) -> list[dict]:
     """For the lines that begin in a block: where a record first begins, and whether a quote stays open."""
     with system.open_input_file(f"{root}/{object_key}") as file:
-        start = _line_start(file, piece_no * block_bytes, size_bytes)
-        end = _line_start(file, (piece_no + 1) * block_bytes, size_bytes)
+        start, end = _line_start(file, block_no * block_bytes), _line_start(file, (block_no + 1) * block_bytes)
         lines = file.read_at(end - start, start)
 
     closed = _UP_TO_CLOSING_QUOTE.match(lines)
@@ -97,8 +101,7 @@ def _scan_block(
     return [
         {
             "object_key": object_key,
-            "size_bytes": size_bytes,
-            "piece_no": piece_no,
+            "block_no": block_no,
             "is_utf8": _is_utf8(lines),
             "border_if_outside": start,
             "border_if_inside": start + record_end.end() if record_end else None,
@@ -108,27 +111,55 @@ def _scan_block(
     ]
 
 
-def _fetch_piece(
-    system: fs.FileSystem, root: str, object_key: str, piece_no: int, is_utf8: bool, start: int, end: int
+def _fetch_range(
+    system: fs.FileSystem,
+    root: str,
+    piece_bytes: int,
+    object_key: str,
+    block_no: int,
+    is_utf8: bool,
+    start: int,
+    end: int | None,
 ) -> list[dict]:
-    content = None
-    if is_utf8:
-        with system.open_input_file(f"{root}/{object_key}") as file:
-            head = _through_header(file)
-            start = max(start, len(head))
-            content = head + b"\r\n" + file.read_at(end - start, start) if start < end else head
-    return [{"object_key": object_key, "piece_no": piece_no, "file_bytes": content}]
+    """Piece 0 is a small file whole, or else just its header. The others are numbered by where they begin."""
 
+    def piece(number: int, content: bytes | None) -> dict:
+        return {"object_key": object_key, "piece_no": number, "file_bytes": content}
 
-def _line_start(file: NativeFile, offset: int, size: int) -> int:
+    with system.open_input_file(f"{root}/{object_key}") as file:
+        content = file.read_at((file.size() if end is None else end) - start, start)
+        if not (is_utf8 and _is_utf8(content)):
+            return [piece(0, None)]
+        if start == 0 and end is None and len(content) <= piece_bytes:
+            return [piece(0, content)]
+        head = _through_header(file)
+
+    spans = _record_spans(content, max(len(head) - start, 0), piece_bytes)
+    pieces = [piece(start + first, head + b"\r\n" + content[first:last]) for first, last in spans]
+    return [piece(0, head), *pieces] if block_no == 0 else pieces
+
+
+def _record_spans(content: bytes, start: int, length: int) -> Iterator[tuple[int, int]]:
+    """Consecutive spans of whole records of about ``length`` bytes, from a record border on."""
+    while start < len(content):
+        end = content.find(b"\n", start + length) + 1 or len(content)
+        unclosed = _UP_TO_UNCLOSED_QUOTE.match(content, start, end).end()
+        if unclosed < end:
+            record = _UP_TO_RECORD_END.match(content, unclosed)
+            end = record.end() if record else len(content)
+        yield start, end
+        start = end
+
+
+def _line_start(file: NativeFile, offset: int) -> int:
     """The first offset from ``offset`` on at which a line begins, or the file's end."""
     if offset == 0:
         return len(_MARK) if file.read_at(len(_MARK), 0) == _MARK else 0
-    for position in range(offset - 1, size, _LOOK_AHEAD_BYTES):
+    for position in range(offset - 1, file.size(), _LOOK_AHEAD_BYTES):
         line_feed = file.read_at(_LOOK_AHEAD_BYTES, position).find(b"\n")
         if line_feed >= 0:
             return position + line_feed + 1
-    return size
+    return file.size()
 
 
 def _through_header(file: NativeFile) -> bytes:

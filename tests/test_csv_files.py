@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import MissingInputError
 from rollbook.plans.ingest import jobs, reports
 from rollbook.plans.ingest.store import EXTRACT_FOLDER, extracts_in, manifest
-from rollbook.sources import storage
+from rollbook.sources import large_csv, storage
 from rollbook.sources.csv_files import count_fields, parse_csv, split_fields
 from rollbook.sources.csv_types import infer_column_types, read_with_inferred_types
 from rollbook.sources.files import list_folder, put_files
@@ -36,8 +36,11 @@ def tables_read(files):
     return tables
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 4, 11])
-def test_any_text_reads_as_in_pythons_csv_module_whole_or_in_pieces(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("piece_bytes, pieces_per_block", [(1, 1), (4, 1), (11, 1), (2, 8)])
+def test_any_text_reads_as_in_pythons_csv_module_whole_or_in_pieces(
+    spark, tmp_path, monkeypatch, piece_bytes, pieces_per_block
+):
+    monkeypatch.setattr(large_csv, "PIECES_PER_BLOCK", pieces_per_block)
     # Any mix of the characters that matter, stray and unclosed quotes included.
     chance, tokens = random.Random(piece_bytes), ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "\xe9", "\\", " "]
     texts = ["".join(chance.choices(tokens, k=chance.randrange(41))) for _ in range(500)]
@@ -66,7 +69,7 @@ def test_listing_includes_empty_hidden_and_nested_files(spark, odd_folder):
 
 
 def test_one_large_file_is_spread_over_tasks(spark, tmp_path):
-    content = b"n,note\n" + b"".join(b'%d,"two\nlines"\n' % number for number in range(5000))
+    content = b"n,note\n" + b"".join(b'%d,"two\nlines"\n' % number for number in range(50_000))
     files = {"big.csv": content}
     for source in (list_folder(spark, lay_out(tmp_path, files), 4096), packed(spark, files, piece_bytes=4096)):
         pieces = source.csv_pieces().select(F.spark_partition_id().alias("task"), "text")
@@ -74,8 +77,11 @@ def test_one_large_file_is_spread_over_tasks(spark, tmp_path):
         assert tasks > 1 and largest < 4096 * 1.1
 
 
-def test_a_large_file_with_a_late_invalid_byte_is_skipped_whole(spark, tmp_path):
-    folder = list_folder(spark, lay_out(tmp_path, {"big.csv": b"Region\n" + b"1\n" * 500 + b"\xff\n"}), piece_bytes=64)
+@pytest.mark.parametrize("records", [500, 5000], ids=["one block", "many blocks"])
+def test_a_large_file_with_a_late_invalid_byte_is_skipped_whole(spark, tmp_path, records):
+    folder = list_folder(
+        spark, lay_out(tmp_path, {"big.csv": b"Region\n" + b"1\n" * records + b"\xff\n"}), piece_bytes=64
+    )
     assert jobs.read_extracts(folder).isEmpty()
     assert_same_rows(
         reports.audit(folder).select("status", "row_count", "error"), [("failed", 0, "the file is not UTF-8")]
