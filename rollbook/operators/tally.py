@@ -21,9 +21,10 @@ def tally(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.groupBy(*map(quoted, columns)).agg(count_records(table).alias(COPIES))
 
 
-def conformed_tally(raw: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
-    """Tally the source columns of ``specs``, then convert them. Two spellings of a value stay two rows."""
-    return computed_once(conform(tally(raw, [spec.source for spec in specs]), specs, keep=[COPIES]))
+def conformed_tally(raw: DataFrame, specs: Sequence[ColumnSpec], keep: Sequence[str] = ()) -> DataFrame:
+    """Tally the columns that ``conform`` would read, then convert them. Two spellings of a value stay two rows."""
+    counted = tally(raw, [*(spec.source for spec in specs), *keep])
+    return computed_once(conform(counted, specs, [*keep, COPIES]))
 
 
 def copies(table: DataFrame) -> Column:

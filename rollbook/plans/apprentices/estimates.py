@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.columns import computed_once
 from rollbook.operators.rollups import every_selection
+from rollbook.operators.tally import count_records
 from rollbook.plans.apprentices.layout import CANCELLED, COMPLETED
 from rollbook.plans.apprentices.records import report_year
 
@@ -20,19 +21,16 @@ def distinct_apprentices(records: DataFrame) -> DataFrame:
 
     Each record enters one sketch; the wider selections merge those sketches.
     """
-    cells = (
-        records.dropna(subset="apprentice_number")
-        .groupBy("state", report_year())
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("apprentice_number", _REGISTER_BITS).alias("sketch"))
-    )
-    merged = [
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("apprentices")
-    ]
+    sketch = F.hll_sketch_agg("apprentice_number", _REGISTER_BITS).alias("sketch")
+    identified = records.dropna(subset="apprentice_number")
+    cells = identified.groupBy("state", report_year()).agg(count_records(records).alias("row_count"), sketch)
+    people = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    merged = [F.sum("row_count").alias("row_count"), people.alias("apprentices")]
     return every_selection(cells, ["state", "year"], merged)
 
 
 def duration_quantiles(records: DataFrame) -> DataFrame:
-    """Estimated quantiles of the days from start to completion or cancellation, per occupation."""
+    """Estimated quantiles of the days from start to completion or cancellation, from records (not a tally)."""
     groups = ["occupation", "apprentice_status_code"]
     finished = records.where(F.col("apprentice_status_code").isin(COMPLETED, CANCELLED))
     durations = computed_once(finished.select(*groups, F.datediff("exit_date", "start_date").alias("days")))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import percent_change, percent_of, sum_or_zero
-from rollbook.operators.columns import computed_once
 from rollbook.operators.growth import in_period_order, previous, with_growth
 from rollbook.operators.joins import lookup
 from rollbook.operators.ranking import top_with_ties
-from rollbook.operators.tally import count_records
+from rollbook.operators.tally import copies, count_records
 from rollbook.plans.apprentices.records import is_late, report_year, stored_total, with_labels
 from rollbook.plans.ingest.snapshots import read_published
 from rollbook.sources.files import FileSet
@@ -60,13 +59,12 @@ def growth_by_series(records: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def restated_by_late_rows(records: DataFrame) -> DataFrame:
     """Each region's yearly total and growth, both with and without the records that came over a year late."""
-    count = F.col("total_apprentice_number")
+    count = F.col("total_apprentice_number") * copies(records)
     totals = (
-        computed_once(records)
-        .where(F.col("fiscal_year").isNotNull())
+        records.dropna(subset="fiscal_year")
         .groupBy("region", report_year())
         .agg(
-            F.count_if(is_late()).alias("late_rows"),
+            count_records(records, is_late()).alias("late_rows"),
             sum_or_zero(F.when(~is_late(), count)).alias("on_time_total"),
             sum_or_zero(count).alias("final_total"),
         )
@@ -84,7 +82,7 @@ def largest_contributions(records: DataFrame, count: int = 5) -> DataFrame:
 
     ``growth_points`` is an occupation's part of the region's growth percentage.
     """
-    totals = yearly_totals(records.where(F.col("fiscal_year").isNotNull()), ["region", "occupation"])
+    totals = yearly_totals(records.dropna(subset="fiscal_year"), ["region", "occupation"])
     years = totals.groupBy("region", "year").agg(F.sum("total_apprentices").alias("region_total"))
     # A year takes part in two comparisons: it adds to its own change and subtracts from the next year's.
     own = F.struct(

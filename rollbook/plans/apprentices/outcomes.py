@@ -12,7 +12,8 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.history import greatest_per_key, validity_periods
 from rollbook.operators.joins import lookup, with_group_totals
 from rollbook.operators.ranking import commonest
-from rollbook.plans.apprentices.records import outcome
+from rollbook.operators.tally import count_records
+from rollbook.plans.apprentices.records import outcome, report_year
 from rollbook.workspace import materialize
 
 
@@ -47,6 +48,20 @@ def cohort_outcomes(records: DataFrame) -> DataFrame:
     )
 
 
+def retention(records: DataFrame) -> DataFrame:
+    """Of the apprentices first on record in a year, how many are on record each number of ``years_later``."""
+    # An apprentice's distinct years are bounded by the calendar, however many records share the number.
+    apprentices = records.dropna(subset="apprentice_number").groupBy("apprentice_number")
+    seen = apprentices.agg(F.collect_set(report_year()).alias("years"))
+    counts = (
+        seen.selectExpr("array_min(years) AS first_year", "explode(years) AS year")
+        .groupBy("first_year", F.expr("year - first_year AS years_later"))
+        .agg(F.count("*").alias("apprentices"))
+    )
+    cohort_size = F.max("apprentices").over(Window.partitionBy("first_year"))
+    return counts.withColumn("retained_share", F.col("apprentices") / cohort_size)
+
+
 def active_by_month(records: DataFrame) -> DataFrame:
     """Apprentices in training per state and month, and how many of them began in that month.
 
@@ -83,7 +98,7 @@ def program_scorecard(records: DataFrame) -> DataFrame:
     """One row per program: its size, its apprentices' outcomes, its years on record and its main occupation."""
     in_program = records.dropna(subset="program_number")
     members = in_program.groupBy("program_number", "apprentice_number").agg(
-        F.count("*").alias("row_count"),
+        count_records(records).alias("row_count"),
         outcome().alias("outcome"),
         F.min("fiscal_year").alias("first_seen"),
         F.max("fiscal_year").alias("last_seen"),
@@ -97,7 +112,7 @@ def program_scorecard(records: DataFrame) -> DataFrame:
         F.year(F.min("first_seen")).alias("first_year"),
         F.year(F.max("last_seen")).alias("last_year"),
     )
-    occupations = in_program.groupBy("program_number", "occupation").count()
+    occupations = in_program.groupBy("program_number", "occupation").agg(count_records(records).alias("count"))
     main = occupations.groupBy("program_number").agg(commonest("occupation", "count").alias("main_occupation"))
     return programs.join(main, "program_number")
 

@@ -1,19 +1,38 @@
-"""What the lenient load hides: values lost in typing, repeated records and split spellings."""
+"""What the lenient load hides: lost and implausible values, repeated and resent records, and split spellings."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rollbook.errors import RowCountError
 from rollbook.functions.numbers import sum_or_zero
 from rollbook.functions.text import clean_text, plain_spelling
+from rollbook.operators.columns import computed_once
 from rollbook.operators.conform import converted
 from rollbook.operators.joins import lookup, with_group_totals
 from rollbook.operators.ranking import commonest
-from rollbook.plans.apprentices.layout import DELIVERED_SPECS, DELIVERY_COLUMNS, PARSED_COLUMNS, RECORD_COLUMNS
+from rollbook.operators.tally import count_records
+from rollbook.plans.apprentices.layout import (
+    CANCELLED,
+    COMPLETED,
+    DELIVERED_SPECS,
+    DELIVERY_COLUMNS,
+    PARSED_COLUMNS,
+    RECORD_COLUMNS,
+)
 from rollbook.plans.apprentices.records import typed_records, with_parsed_values
 
+# What a typed record should never say. Offices write 1900 and 2099 where they have no exit date.
+IMPLAUSIBLE = {
+    "placeholder_exit_date": "year(exit_date) NOT BETWEEN 1901 AND 2098",
+    "exit_before_start": "exit_date < start_date AND year(exit_date) > 1900",
+    "start_after_fiscal_date": "start_date > fiscal_year",
+    "finished_without_exit_date": f"apprentice_status_code IN ('{COMPLETED}', '{CANCELLED}') AND exit_date IS NULL",
+    "flag_not_0_or_1": "new_apprentice NOT IN (0, 1)",
+    "negative_head_count": "total_apprentice_number < 0",
+}
+
 
 @dataclass(frozen=True)
 class StrictLoad:
@@ -46,6 +65,14 @@ def conversion_losses(delivered: DataFrame) -> DataFrame:
     )
 
 
+def implausible_records(records: DataFrame) -> DataFrame:
+    """Per file and broken ``rule``: the records that type cleanly but cannot be right, and their share of the file."""
+    breaches = (count_records(records, F.expr(condition)).alias(rule) for rule, condition in IMPLAUSIBLE.items())
+    files = computed_once(records).groupBy("source_file").agg(count_records(records).alias("file_rows"), *breaches)
+    broken = files.unpivot(["source_file", "file_rows"], None, "rule", "row_count").where("row_count > 0")
+    return broken.selectExpr("source_file", "rule", "row_count", "row_count / file_rows AS file_share")
+
+
 def load_strictly(delivered: DataFrame, accepted_uri: str, quarantine_uri: str) -> StrictLoad:
     """Write the rows that type without loss, typed, to one new table, and the rest, raw, to another.
 
@@ -87,12 +114,35 @@ def repeated_records(delivered: DataFrame) -> DataFrame:
     return copies.where("copies > 1")
 
 
+def redelivery_changes(delivered: DataFrame) -> DataFrame:
+    """For each file that was sent again: how many typed records it kept, added and removed since the time before."""
+    in_order = Window.partitionBy("source_file").orderBy("delivered_at")
+    neighbours = {"before": F.lag("delivered_at").over(in_order), "after": F.lead("delivered_at").over(in_order)}
+    resent = delivered.select(*DELIVERY_COLUMNS).distinct().withColumns(neighbours).dropna("all", subset=[*neighbours])
+    records = typed_records(lookup(delivered, resent, DELIVERY_COLUMNS), *RECORD_COLUMNS, *resent.columns)
+
+    # A delivery is the new side of its own comparison and the old side of the next one.
+    sides = records.selectExpr(
+        "source_file",
+        *RECORD_COLUMNS,
+        "stack(2, before, delivered_at, true, delivered_at, after, false) AS (replaces, delivered_at, is_new)",
+    ).dropna(subset=["replaces", "delivered_at"])
+    comparison = [*DELIVERY_COLUMNS, "replaces"]
+    copies = sides.groupBy(*comparison, *RECORD_COLUMNS).agg(
+        F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
+    )
+    kept = F.sum(F.least("old", "new"))
+    return copies.groupBy(*comparison).agg(
+        kept.alias("kept_rows"), (F.sum("new") - kept).alias("added_rows"), (F.sum("old") - kept).alias("removed_rows")
+    )
+
+
 def spelling_variants(records: DataFrame, column: str) -> DataFrame:
     """The values of a column that differ from another only in case, spacing or Unicode form.
 
     Each comes with its family's commonest spelling.
     """
-    counts = records.dropna(subset=column).groupBy(column).agg(F.count("*").alias("row_count"))
+    counts = records.dropna(subset=column).groupBy(column).agg(count_records(records).alias("row_count"))
     spellings = with_group_totals(
         counts.withColumn("family", plain_spelling(F.col(column))),
         ["family"],

@@ -1,5 +1,6 @@
 """Typing delivered rows, and the terms that all apprenticeship reports share."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.labels import recode
 from rollbook.functions.text import clean_text
 from rollbook.operators.columns import computed_once
-from rollbook.operators.conform import conform, converted
+from rollbook.operators.conform import ColumnSpec, conform, converted
 from rollbook.operators.tally import conformed_tally, sum_over_records
 from rollbook.plans.apprentices.layout import (
     CANCELLED,
@@ -27,14 +28,17 @@ def typed_records(delivered: DataFrame, *columns: str) -> DataFrame:
 
     Columns that are not part of the record, such as ``delivered_at``, follow unchanged.
     """
-    columns = columns or (*RECORD_COLUMNS, "source_file")
-    specs = [DELIVERED_SPECS[name] for name in columns if name in DELIVERED_SPECS]
-    return conform(delivered, specs, keep=[name for name in columns if name not in DELIVERED_SPECS])
+    return conform(delivered, *_specs_and_others(columns or (*RECORD_COLUMNS, "source_file")))
 
 
 def tallied_records(delivered: DataFrame, *columns: str) -> DataFrame:
-    """A typed tally of some record columns: the cheap input for reports that count by a few coarse columns."""
-    return conformed_tally(delivered, [DELIVERED_SPECS[name] for name in columns])
+    """A typed tally of some columns: the cheap input for reports that count by a few coarse columns."""
+    return conformed_tally(delivered, *_specs_and_others(columns))
+
+
+def _specs_and_others(columns: Sequence[str]) -> tuple[list[ColumnSpec], list[str]]:
+    specs = [DELIVERED_SPECS[name] for name in columns if name in DELIVERED_SPECS]
+    return specs, [name for name in columns if name not in DELIVERED_SPECS]
 
 
 def with_labels(records: DataFrame) -> DataFrame:

@@ -101,11 +101,14 @@ def load_new_extracts(spark: SparkSession, extract_folder: str | FileSet, table:
     """
     extracts = extracts_in(open_files(spark, extract_folder))
     if table.exists():
-        # Written out, the new keys have a known size, so Spark can pick them out without moving any content.
-        new_keys = extracts.table.select("object_key").join(table.read(LOAD_LOG), "object_key", "left_anti")
-        extracts = extracts.among(spill(new_keys, "new-extracts"))
-        if extracts.is_empty():
+        listed = extracts.table.select("object_key", "modified_at")
+        new = spill(listed.join(table.read(LOAD_LOG), "object_key", "left_anti"), "new-extracts")
+        count, oldest = new.agg(F.count("*"), F.min("modified_at").cast("string")).first()
+        if not count:
             return
+        # The keys decide. The time only keeps the content of older files out of the join.
+        is_older = F.col("modified_at") < F.lit(oldest).cast("timestamp_ntz")
+        extracts = extracts.where(~is_older.eqNullSafe(True)).among(new)
     append_extracts(extracts, table)
 
 

@@ -102,6 +102,20 @@ def schema_drift(extracts: FileSet, specs: Sequence[ColumnSpec] = EXTRACT_SPECS)
     )
 
 
+def misspelled_headers(extracts: FileSet, specs: Sequence[ColumnSpec] = EXTRACT_SPECS) -> DataFrame:
+    """Columns that the load drops although they differ from a missing header only in case or punctuation."""
+    names = header_fields(parse_csv(extracts)).select(
+        "object_key", "header", F.explode(F.array_distinct("header")).alias("found_header")
+    )
+
+    def letters(name: Column) -> Column:
+        return F.replace(snake_case(name), F.lit("_"))
+
+    lacking = F.array_except(F.lit([spec.source for spec in specs]), "header")
+    lookalikes = F.filter(lacking, lambda expected: letters(expected) == letters(F.col("found_header")))
+    return names.select("object_key", "found_header", F.explode(lookalikes).alias("expected_header"))
+
+
 def header_spellings(files: FileSet) -> DataFrame:
     """Every distinct header with its safe column name, its number of files, and how many headers share the name."""
     names = header_fields(parse_csv(files)).select(F.explode(F.array_distinct("header")).alias("header"))

@@ -44,6 +44,11 @@ def cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.cohort_outcomes(inputs.typed(spark, data_dir))
 
 
+def apprentice_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each year's first-seen apprentices who are still on record in each later year."""
+    return outcomes.retention(inputs.typed(spark, data_dir))
+
+
 def active_apprentices_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apprentices in training per state and month."""
     return outcomes.active_by_month(inputs.typed(spark, data_dir))

@@ -38,7 +38,7 @@ def yoy_growth_by_state_occupation(spark: SparkSession, data_dir: str) -> DataFr
 
 def growth_restated_by_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's totals and growth with and without its late records."""
-    return growth.restated_by_late_rows(inputs.typed(spark, data_dir, *GROWTH_COLUMNS, "delivered_at"))
+    return growth.restated_by_late_rows(inputs.tallied(spark, data_dir, *GROWTH_COLUMNS, "delivered_at"))
 
 
 def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

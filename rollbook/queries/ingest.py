@@ -154,6 +154,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.schema_drift(inputs.extracts(spark, data_dir))
 
 
+def misspelled_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped columns of each extract that a corrected header would recover."""
+    return reports.misspelled_headers(inputs.extracts(spark, data_dir))
+
+
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each extract, which shows where files disagree."""
     return infer_column_types(inputs.extracts(spark, data_dir))

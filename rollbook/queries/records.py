@@ -110,6 +110,17 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.quarantined
 
 
+def implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, the records whose dates, status or counts contradict each other."""
+    columns = (*PARSED_COLUMNS, "apprentice_status_code", "source_file")
+    return quality.implausible_records(inputs.typed(spark, data_dir, *columns))
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each file that was sent again kept, added and removed."""
+    return quality.redelivery_changes(inputs.delivered(spark, data_dir))
+
+
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region, status and product codes that have no label."""
     records = inputs.typed(spark, data_dir, "region", "apprentice_status_code")

@@ -66,9 +66,6 @@ class FileSet(ABC):
         """The files whose ``object_key`` is in ``keys``."""
         return replace(self, table=self.table.join(keys.select("object_key"), "object_key", "left_semi"))
 
-    def is_empty(self) -> bool:
-        return self.table.select("object_key").isEmpty()
-
     @abstractmethod
     def listing(self) -> DataFrame:
         """``object_key``, ``modified_at`` and ``size_bytes`` of each file."""

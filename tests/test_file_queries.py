@@ -125,6 +125,18 @@ def test_schema_drift(run, store):
     assert_same_rows(run("schema_drift_report"), expected)
 
 
+def test_misspelled_headers(run, store):
+    expected = {
+        (key, found, wanted)
+        for key, (header, *_) in store.readable.items()
+        for found in header
+        for wanted in set(EXTRACT_HEADERS) - set(header)
+        if re.findall("[a-z0-9]", found.lower()) == re.findall("[a-z0-9]", wanted.lower())
+    }
+    assert ("RACE", "Race") in {row[1:] for row in expected}
+    assert_same_rows(run("misspelled_headers"), expected)
+
+
 def test_inferred_column_types(run, store):
     expected = []
     for key, (header, *records) in store.readable.items():
