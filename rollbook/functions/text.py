@@ -25,6 +25,11 @@ def clean_text(text: Column) -> Column:
     return F.nullif(F.nullif(strip_padding(text), F.lit("")), F.lit(MISSING_MARKER))
 
 
+def is_stated(text: Column) -> Column:
+    """Whether the text has a value. In a filter this is much less code than testing ``clean_text`` for null."""
+    return text.isNotNull() & ~strip_padding(text).isin(*MISSING_SPELLINGS)
+
+
 def to_text(value: Column) -> Column:
     """Any value as text. Codes keep their leading zeros and whole numbers never get an exponent."""
     return value.cast("string")

@@ -9,6 +9,7 @@ from rollbook.operators.columns import quoted
 
 # A set of this many 64-bit keys takes some tens of megabytes on each executor.
 BROADCAST_KEY_LIMIT = 2_000_000
+_SALTS_FOR_EVERY_KEY = 64
 
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,22 +31,40 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys, "left")
 
 
+def hot_keys(table: DataFrame, share: float = 0.01) -> dict[str, list]:
+    """Per column, at most ``1 / share`` values, among them all that fill more than ``share`` of the rows."""
+    found = table.freqItems(table.columns, share).first()
+    return {name: [value for value in values if value is not None] for name, values in zip(table.columns, found)}
+
+
+def salted_join(
+    rows: DataFrame, entries: DataFrame, key: str, spread_by: str, hot: Sequence | None = None, how: str = "inner"
+) -> DataFrame:
+    """An ordinary join that deals the rows of each ``hot`` key out over many tasks, by their ``spread_by`` column.
+
+    The entries of those keys are copied to match, and rows with a null key are spread too. Any list of keys gives
+    the same result. Without a list every key is treated as hot, with fewer copies of each.
+    """
+    spark = rows.sparkSession
+    if hot is None:
+        is_hot, salts = F.lit(True), _SALTS_FOR_EVERY_KEY
+    else:
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        is_hot, salts = F.col(key).isin(list(hot)), 4 * tasks
+    own_salt = F.when(F.isnull(key) | is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    joined = rows.withColumn("_salt", own_salt).join(entries.withColumn("_salt", every_salt), [key, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def keep_known_ids(
-    rows: DataFrame,
-    known: DataFrame,
-    key: str,
-    spread_by: str,
-    salts: int = 64,
-    broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    rows: DataFrame, known: DataFrame, key: str, spread_by: str, broadcast_limit: int = BROADCAST_KEY_LIMIT
 ) -> DataFrame:
     """The rows whose numeric ``key`` is in ``known``, for stateful streams, which run without adaptive execution.
 
-    The ids are counted. Few are broadcast; otherwise each is copied to ``salts`` partitions, and the rows
-    of one id are dealt out over those by the column ``spread_by``.
+    The ids are counted. Few are broadcast; otherwise all are salted, as no one knows which will turn out hot.
     """
     ids = known.select(key)
     if ids.count() <= broadcast_limit:
         return rows.join(F.broadcast(ids), key, "left_semi")
-    salted_ids = ids.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    return salted_rows.join(salted_ids.hint("merge"), [key, "_salt"], "left_semi").drop("_salt")
+    return salted_join(rows, ids.hint("merge"), key, spread_by, how="left_semi")

@@ -44,11 +44,14 @@ def profile_columns(table: DataFrame, specs: Sequence[ColumnSpec] | None = None)
     cells = ", ".join(f"{column_no}, CAST({quoted(spec.source)} AS string)" for column_no, spec in enumerate(specs))
     texts = table.selectExpr(f"stack({len(specs)}, {cells}) AS (column_no, text)").groupBy("column_no", "text").count()
 
-    # A value has one slot per type, of which only its own is filled.
-    by_type = defaultdict(list)
+    # A value has one slot per way of converting, of which only its own is filled.
+    alike = defaultdict(list)
     for column_no, spec in enumerate(specs):
-        by_type[spec.data_type].append(F.when(F.col("column_no") == column_no, converted(spec, "text")))
-    slots = {f"slot_{place}": F.coalesce(*readings) for place, readings in enumerate(by_type.values())}
+        alike[spec.data_type, spec.convert].append(column_no)
+    slots = {
+        f"slot_{numbers[0]}": F.when(F.col("column_no").isin(numbers), converted(specs[numbers[0]], "text"))
+        for numbers in alike.values()
+    }
     counts = texts.withColumns(slots).groupBy("column_no", *slots).agg(F.sum("count").alias("count"))
 
     def shown(value: Column) -> Column:

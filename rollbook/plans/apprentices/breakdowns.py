@@ -32,9 +32,9 @@ def industry_drilldown(records: DataFrame) -> DataFrame:
         count_records(records, F.col("new_apprentice") == 1).alias("new_apprentices"),
     )
     code = F.col("naics_code")
-    beginnings = F.transform(F.sequence(F.lit(2), F.length(code)), lambda digits: F.left(code, digits))
-    levels = programs.withColumn("code_prefix", F.explode_outer(F.when(code.rlike(r"^\d{2,6}\z"), beginnings)))
-    return levels.groupBy("year", "code_prefix").agg(
+    lengths = F.when(code.rlike(r"^\d{2,6}\z"), F.sequence(F.lit(2), F.length(code)))
+    levels = programs.withColumn("digits", F.explode_outer(lengths))
+    return levels.groupBy("year", F.left(code, "digits").alias("code_prefix")).agg(
         F.sum("row_count").alias("row_count"),
         F.sum("new_apprentices").alias("new_apprentices"),
         F.count_distinct("program_number").alias("programs"),

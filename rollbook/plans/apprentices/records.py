@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.labels import recode
-from rollbook.functions.text import clean_text
+from rollbook.functions.text import is_stated
 from rollbook.operators.columns import computed_once
 from rollbook.operators.conform import ColumnSpec, conform, converted
 from rollbook.operators.tally import conformed_tally, sum_over_records
@@ -85,5 +85,5 @@ def with_parsed_values(delivered: DataFrame) -> DataFrame:
 
 @cache
 def _lost_columns() -> Column:
-    lost = {name: F.isnull(f"typed_{name}") & clean_text(F.col(name)).isNotNull() for name in PARSED_COLUMNS}
+    lost = {name: F.isnull(f"typed_{name}") & is_stated(F.col(name)) for name in PARSED_COLUMNS}
     return F.concat_ws(",", *(F.when(is_lost, name) for name, is_lost in lost.items()))

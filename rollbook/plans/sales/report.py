@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.conform import stack_by_name
+from rollbook.operators.joins import hot_keys, salted_join
 from rollbook.plans.sales.tables import PRODUCT_LABELS, SalesTables, order_status, product_label, sales_person_name
 
 # The report's columns in order, with the headings that its readers know.
@@ -41,10 +42,18 @@ def sales_report(tables: SalesTables) -> DataFrame:
     The total covers the reported lines only. Name, territory and country are the salesperson's, where known.
     The total is aggregated and joined back rather than taken over a window, which would put all lines of a
     huge order in one task. Everything about an order is gathered first, so its lines meet it in one join.
+    The rows are wide and all are kept, so a first look at the keys finds the hot ones, and the joins salt them.
     """
+    lines, line_id = tables["order_lines"], "sales_order_detail_id"
+    keys = [lines.select("sales_order_id", "product_id"), tables["order_headers"].select("sales_person_id")]
+    hot = hot_keys(stack_by_name(keys))
+
+    def attach(rows: DataFrame, entries: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+        return salted_join(rows, entries, key, spread_by, hot[key], how)
+
     people = tables.with_places(tables.with_names(tables.sales_people()))
-    totalled = tables.reported_orders(F.sum("line_total").alias("sales_order_total"))
-    orders = lookup(totalled, people, ["sales_person_id"], "left").select("*", order_status(), sales_person_name())
-    products = tables["products"].select("*", *map(product_label, PRODUCT_LABELS))
-    lines = lookup(tables["order_lines"], orders, ["sales_order_id"]).join(products, "product_id")
+    orders = tables.reported_orders(F.sum("line_total").alias("sales_order_total"))
+    orders = attach(orders, people, "sales_person_id", "sales_order_id", "left")
+    lines = attach(lines, orders.select("*", order_status(), sales_person_name()), "sales_order_id", line_id)
+    lines = attach(lines, tables["products"].select("*", *map(product_label, PRODUCT_LABELS)), "product_id", line_id)
     return tables.with_hierarchy(lines).select(*REPORT_HEADINGS)

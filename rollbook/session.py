@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One pass over the reports compiles more classes than the default cache of 100 keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column makes wide plans slow to build.

@@ -121,14 +121,7 @@ class StoredTable:
             for later in layers[height + 1 :]:
                 scan = scan.where(f"({later.hides}) IS NOT TRUE") if later.hides else scan
             scans.append(scan)
-        rows = stack_by_name(scans)
-
-        keyed = [(scan, layer.key) for scan, layer in zip(scans[1:], layers[1:]) if layer.key]
-        if keyed:
-            key = keyed[0][1]
-            newest = stack_by_name([scan for scan, _ in keyed]).groupBy(*key).agg(F.max("_height").alias("_newest"))
-            rows = lookup(rows, newest, key, "left").where("_newest IS NULL OR _height >= _newest")
-        return rows.select(*columns)
+        return _without_superseded(scans, layers).drop("_height")
 
     def _commit(self, base: Version, parts: Mapping[str, DataFrame], notes: Mapping | None, **effect) -> Version:
         number = base.number + 1
@@ -144,3 +137,14 @@ class StoredTable:
 
     def _version_uri(self, number: int) -> str:
         return f"{self.uri}/_versions/{number:08d}.json"
+
+
+def _without_superseded(scans: Sequence[DataFrame], layers: Sequence[Layer]) -> DataFrame:
+    """The layers' rows, less those whose key a higher layer brought again. Only the keys of upserts are gathered."""
+    upserts = [height for height, layer in enumerate(layers) if height > 0 and layer.key]
+    if not upserts:
+        return stack_by_name(scans)
+    top, key = upserts[-1], layers[upserts[-1]].key
+    newest = stack_by_name([scans[height] for height in upserts]).groupBy(*key).agg(F.max("_height").alias("_newest"))
+    below = lookup(stack_by_name(scans[:top]), newest, key, "left").where("_newest IS NULL OR _height >= _newest")
+    return stack_by_name([below.drop("_newest"), *scans[top:]])

@@ -11,7 +11,7 @@ from rollbook.operators.columns import derive, normalize_names, relabel
 from rollbook.operators.components import connected_components
 from rollbook.operators.conform import ColumnSpec, conform, stack_by_name
 from rollbook.operators.history import validity_periods
-from rollbook.operators.joins import keep_known_ids, with_group_totals
+from rollbook.operators.joins import hot_keys, keep_known_ids, salted_join, with_group_totals
 from rollbook.operators.profile import compare_tables, profile_columns
 from rollbook.operators.ranking import top_with_ties, with_position, with_rank
 from rollbook.operators.sketches import frequent_values
@@ -102,11 +102,21 @@ def test_group_totals_treat_null_as_a_group(spark):
     assert_same_rows(with_group_totals(table, ["g"], F.sum("n").alias("total")), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_never_changes_a_joins_result(spark, how):
+    rows = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k", "id")
+    entries = spark.range(0, 3000, 7).selectExpr("id AS k", "-id AS v")
+    found = hot_keys(rows.select("k"))["k"]
+    assert 7 in found and len(found) <= 100
+    for hot in (found, [], [-1, 14]):
+        assert_same_rows(salted_join(rows, entries, "k", "id", hot, how), rows.join(entries, "k", how))
+
+
 @pytest.mark.parametrize("broadcast_limit, join", [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_known_ids_are_broadcast_only_when_few(spark, capsys, broadcast_limit, join):
     rows = spark.range(300).selectExpr("if(id < 200, 1, id % 5) AS product", "id AS line")
     known = spark.createDataFrame([(1,), (3,)], "product bigint")
-    kept = keep_known_ids(rows, known, "product", "line", salts=4, broadcast_limit=broadcast_limit)
+    kept = keep_known_ids(rows, known, "product", "line", broadcast_limit=broadcast_limit)
     kept.explain()
     assert join in capsys.readouterr().out
     assert_same_rows(kept, rows.where("product IN (1, 3)"))

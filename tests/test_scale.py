@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
+from rollbook.operators.joins import hot_keys, salted_join, with_group_totals
 from rollbook.plans.apprentices import dashboard, stored
+from rollbook.plans.sales.checks import dropped_lines
 from rollbook.plans.sales.report import sales_report
 from rollbook.plans.sales.tables import SalesTables
 from rollbook.queries import inputs
@@ -86,7 +88,9 @@ def test_typing_stays_small_enough_for_the_jit_compiler(spark, odd_dir, capsys,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-def test_the_sales_report_splits_a_hot_order_product_and_salesperson(spark, odd_dir, configured, final_plan):
+@pytest.fixture
+def skewed_sales(spark, odd_dir, configured):
+    """One order and one product each hold a third of the lines, and half the orders have no salesperson."""
     configured(SCALED_DOWN)
     tables = SalesTables.in_folder(spark, str(odd_dir))
 
@@ -94,7 +98,7 @@ def test_the_sales_report_splits_a_hot_order_product_and_salesperson(spark, odd_
         values = (F.expr(columns.get(column, "NULL")).cast(kind).alias(column) for column, kind in tables[name].dtypes)
         return spark.range(0, rows, 1, 16).select(*values)
 
-    skewed = tables.replacing(
+    return tables.replacing(
         order_lines=made(
             "order_lines",
             90_000,
@@ -105,13 +109,38 @@ def test_the_sales_report_splits_a_hot_order_product_and_salesperson(spark, odd_
         order_headers=made("order_headers", 90_000, sales_order_id="id", sales_person_id="if(id % 2 = 0, NULL, id)"),
         products=made("products", 3000, product_id="id", product_subcategory_id="1"),
     )
-    report = sales_report(skewed)
-    plan = final_plan(report)
+
+
+def test_the_sales_report_salts_orders_products_and_salespeople(skewed_sales, final_plan):
+    plan = final_plan(sales_report(skewed_sales))
     for key in ("sales_person_id", "sales_order_id", "product_id"):
-        assert re.search(rf"Join\(skew=true\) \[(coalesce\()?{key}", plan), key
+        assert re.search(rf"Join\S* \[{key}#\w+, _salt", plan), key
     assert "Window" not in plan
 
 
+@pytest.mark.parametrize(
+    "rows, entries, key, spread_by",
+    [
+        ("order_lines", "order_headers", "sales_order_id", "sales_order_detail_id"),
+        ("order_lines", "products", "product_id", "sales_order_detail_id"),
+        ("order_headers", "sales_people", "sales_person_id", "sales_order_id"),
+    ],
+)
+def test_salting_balances_tasks_without_adaptive_execution(skewed_sales, configured, rows, entries, key, spread_by):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    rows, entries = skewed_sales[rows], skewed_sales[entries].withColumnRenamed("business_entity_id", key)
+    joined = salted_join(rows, entries, key, spread_by, hot_keys(rows.select(key))[key], "left")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 2 * sum(per_task) / len(per_task)
+
+
+def test_adaptive_execution_can_split_the_hot_keys_of_other_joins(skewed_sales, final_plan):
+    totalled = with_group_totals(skewed_sales["order_lines"], ["sales_order_id"], F.count("*").alias("lines"))
+    assert "Join(skew=true) [coalesce(sales_order_id" in final_plan(totalled)
+    plan = final_plan(dropped_lines(skewed_sales))
+    assert "Join(skew=true) [sales_order_id" in plan and "Join(skew=true) [product_id" in plan
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_never_reused(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())

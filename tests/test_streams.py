@@ -2,9 +2,11 @@
 
 import os
 import random
+from functools import partial
 
 import pytest
 
+from rollbook.operators.joins import keep_known_ids
 from rollbook.plans.ingest.jobs import LOAD_LOG
 from rollbook.plans.sales.tables import SalesTables
 from rollbook.sources.stored_table import StoredTable
@@ -58,7 +60,10 @@ def test_streams_of_delivered_rows(replay, odd_dir, job):
     assert_matches_sql(replay(getattr(apprentices, job), "apprentice_extracts").read(), f"stream_{job}", odd_dir)
 
 
-def test_lines_and_headers_match_in_either_order(spark, replay, odd_dir):
+@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast products", "salted products"])
+def test_lines_and_headers_match_in_either_order(spark, replay, odd_dir, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sales, "keep_known_ids", partial(keep_known_ids, broadcast_limit=broadcast_limit))
+
     def start(lines, headers, table):
         tables = SalesTables.in_folder(spark, str(odd_dir)).replacing(order_lines=lines, order_headers=headers)
         return sales.order_totals(tables, table)
