@@ -11,7 +11,7 @@ from rollbook.plans.apprentices.records import typed_records
 from rollbook.plans.ingest.jobs import consolidate, convert_workbooks
 from rollbook.plans.ingest.snapshots import snapshot_key
 from rollbook.plans.ingest.store import EXTRACT_FOLDER
-from rollbook.sources import storage
+from rollbook.sources import markers
 from rollbook.sources.files import FileSet
 from rollbook.sources.stored_table import StoredTable
 
@@ -35,14 +35,13 @@ def refresh_growth(spark: SparkSession, workbook_folder: str | FileSet, store_ur
     that are done and repeats the one that was stopped: conversion replaces whole files, and consolidation
     publishes under a new stamp while the half-written snapshot stays unreadable.
     """
-    store_uri = storage.qualified(store_uri)
     converted = StoredTable(spark, f"{store_uri}/{RUN_FOLDER}{run_name}/workbooks")
     consolidated = StoredTable(spark, f"{store_uri}/{RUN_FOLDER}{run_name}/extracts")
 
     if not converted.exists():
         converted.replace(convert_workbooks(spark, workbook_folder, store_uri))
     if not consolidated.exists():
-        done = consolidate(spark, f"{store_uri}/{EXTRACT_FOLDER}", store_uri, _unused_run_time(store_uri))
+        done = consolidate(spark, f"{store_uri}/{EXTRACT_FOLDER}", store_uri, _unused_run_time(spark, store_uri))
         consolidated.replace(done.audit, notes={"snapshot_uri": done.snapshot and done.snapshot.uri})
 
     snapshot_uri = consolidated.version().notes["snapshot_uri"]
@@ -53,9 +52,9 @@ def refresh_growth(spark: SparkSession, workbook_folder: str | FileSet, store_ur
     return Refresh(growth, converted.read(), consolidated.read(), snapshot_uri)
 
 
-def _unused_run_time(store_uri: str) -> datetime:
+def _unused_run_time(spark: SparkSession, store_uri: str) -> datetime:
     """Now, or the next second whose stamp a stopped attempt has not taken."""
     run_time = datetime.now(timezone.utc)
-    while storage.names_in(f"{store_uri}/{snapshot_key(run_time)}"):
+    while markers.exists(spark, f"{store_uri}/{snapshot_key(run_time)}"):
         run_time += timedelta(seconds=1)
     return run_time

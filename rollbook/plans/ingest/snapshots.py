@@ -13,7 +13,7 @@ from rollbook.functions.numbers import sum_or_zero
 from rollbook.operators.profile import compare_tables
 from rollbook.plans.apprentices.layout import SNAPSHOT_SPECS
 from rollbook.plans.ingest.store import SNAPSHOT_FOLDER, SNAPSHOT_PREFIX, file_kind, snapshot_stamp
-from rollbook.sources import storage
+from rollbook.sources import markers
 from rollbook.sources.csv_files import conform_pieces, parse_csv
 from rollbook.sources.files import FileSet, list_folder
 from rollbook.sources.snapshots import folder_state, read_snapshot, stamp_of, write_snapshot
@@ -35,7 +35,7 @@ def snapshot_key(run_time: datetime) -> str:
 def publish(records: DataFrame, store_uri: str, run_time: datetime | None = None) -> Snapshot:
     """Write typed records as the snapshot of ``run_time`` (by default, now). An existing stamp is an error."""
     key = snapshot_key(run_time or datetime.now(timezone.utc))
-    uri = f"{storage.qualified(store_uri)}/{key}"
+    uri = markers.qualified(records.sparkSession, f"{store_uri}/{key}")
     return Snapshot(key, uri, write_snapshot(records, SNAPSHOT_SPECS, uri))
 
 

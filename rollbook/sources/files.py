@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import MissingInputError
 from rollbook.functions.numbers import sum_or_zero
 from rollbook.operators.conform import stack_by_name
-from rollbook.sources import large_csv, storage
+from rollbook.sources import large_csv, markers, storage
 from rollbook.sources.csv_syntax import decode_text
 from rollbook.sources.tasks import expand_rows
 from rollbook.workspace import materialize
@@ -160,7 +160,7 @@ def list_folder(spark: SparkSession, uri: str, piece_bytes: int = PIECE_BYTES, s
 
     Executors list the folders of each level in parallel, and the listing stays a distributed table.
     """
-    uri = storage.qualified(uri)
+    uri = markers.qualified(spark, uri)
     system, root = storage.connect(uri)
     if system.get_file_info(f"{root}/{subfolder}").type != fs.FileType.Directory:
         raise MissingInputError(f"There is no folder at {uri}/{subfolder}")
@@ -184,7 +184,7 @@ def open_files(spark: SparkSession, source: str | FileSet) -> FileSet:
 
 def put_files(files: FileSet, uri: str) -> DataFrame:
     """Copy files to the same keys below ``uri``, now. Returns each one's ``object_key`` and ``size_bytes``."""
-    system, root = storage.connect(uri)
+    system, root = storage.connect(markers.qualified(files.spark, uri))
     system.create_dir(root)
     put = partial(_put, system, root)
     return materialize(expand_rows(files.contents(), put, "object_key string, size_bytes bigint"))

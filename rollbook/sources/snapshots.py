@@ -16,7 +16,7 @@ from rollbook.functions.dates import STAMP_FORMAT
 from rollbook.functions.paths import file_name
 from rollbook.operators.columns import quoted
 from rollbook.operators.conform import ColumnSpec, conform
-from rollbook.sources import storage
+from rollbook.sources import markers
 from rollbook.sources.csv_files import conform_pieces, parse_csv, require_readable
 from rollbook.sources.files import FileSet, list_folder
 
@@ -45,16 +45,16 @@ def write_snapshot(table: DataFrame, specs: Sequence[ColumnSpec], uri: str) -> i
 
     Dates are written ``YYYY-MM-DD`` and nulls as empty fields. An existing folder is an error.
     """
-    uri = storage.qualified(uri)
-    if storage.names_in(uri):
+    spark = table.sparkSession
+    if markers.exists(spark, uri):
         raise OutputExistsError(f"The snapshot {uri} exists already.")
     written = Observation()
     texts = table.selectExpr(*(f"CAST({quoted(spec.name)} AS string) AS {quoted(spec.source)}" for spec in specs))
     writer = texts.observe(written, F.count("*").alias("rows")).write.option("maxRecordsPerFile", ROWS_PER_FILE)
 
-    storage.write_file(*storage.connect(f"{uri}/{STARTED_MARKER}"), b"")
+    markers.create(spark, f"{uri}/{STARTED_MARKER}")
     writer.csv(uri, mode="append", compression="none", **_DIALECT)
-    storage.write_file(*storage.connect(f"{uri}/{FINISHED_MARKER}"), "\n".join(texts.columns).encode())
+    markers.create(spark, f"{uri}/{FINISHED_MARKER}", "\n".join(texts.columns))
     return written.get["rows"]
 
 
@@ -62,15 +62,14 @@ def read_snapshot(spark: SparkSession, source: str | FileSet, specs: Sequence[Co
     """The rows of all ``.csv`` files directly in a snapshot folder, as the typed columns of ``specs``."""
     if isinstance(source, FileSet):
         return _read_by_header(source, specs)
-    uri = storage.qualified(source)
-    if FINISHED_MARKER not in storage.names_in(uri):
-        return _read_by_header(list_folder(spark, uri), specs)
+    if not markers.exists(spark, f"{source}/{FINISHED_MARKER}"):
+        return _read_by_header(list_folder(spark, source), specs)
     # The marker lists the headers that all files share, so Spark's own reader can bind them by position.
-    headers = storage.read_file(*storage.connect(f"{uri}/{FINISHED_MARKER}")).decode().split("\n")
+    headers = markers.read(spark, f"{source}/{FINISHED_MARKER}").split("\n")
     schema = StructType([StructField(header, StringType()) for header in headers])
     # Left at its default, the last option makes the reader swallow NUL characters in quoted fields.
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"')
-    return conform(reader.csv(uri, schema), specs)
+    return conform(reader.csv(source, schema), specs)
 
 
 def folder_state() -> list[Column]:

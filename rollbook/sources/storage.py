@@ -1,11 +1,10 @@
-"""Single files and folders by URI, on any file system that Arrow knows (local, S3, GCS, Azure, HDFS).
+"""Whole files by URI from within tasks, on any file system that Arrow knows (local, S3, GCS, Azure, HDFS).
 
 Spark's own file sources hide empty files and names that start with an underscore, and cannot choose an
 output file's name, so listing and whole-file access go through Arrow. As in Spark, the path of a URI is
 taken literally and never percent-decoded. Credentials come from each file system's usual environment.
 """
 
-import os
 import posixpath
 import uuid
 
@@ -15,15 +14,9 @@ from pyarrow import fs
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def qualified(location: str | os.PathLike) -> str:
-    """A URI that means the same to Spark and to Arrow. A bare path is one on a mounted file system."""
-    location = os.fspath(location).rstrip("/")
-    return location if ":/" in location else f"file://{os.path.abspath(location)}"
-
-
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI, and the path within it."""
-    scheme, _, rest = qualified(uri).partition(":")
+    """The file system of a full URI, and the path within it."""
+    scheme, _, rest = uri.rstrip("/").partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     authority, _, path = rest.removeprefix("//").partition("/")
@@ -31,12 +24,6 @@ def connect(uri: str) -> tuple[fs.FileSystem, str]:
     return system, posixpath.join(root, path).rstrip("/")
 
 
-def names_in(folder_uri: str) -> list[str]:
-    """The names directly in a folder; none if there is no such folder."""
-    system, path = connect(folder_uri)
-    return [entry.base_name for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True))]
-
-
 def read_file(system: fs.FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.read()

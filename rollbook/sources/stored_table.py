@@ -8,6 +8,7 @@ One job at a time may write to a table.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.errors import MissingInputError, OutputExistsError
+from rollbook.errors import MissingInputError
 from rollbook.operators.conform import stack_by_name
 from rollbook.operators.joins import lookup
-from rollbook.sources import storage
+from rollbook.sources import markers
 
 ROWS = "rows"
 MAX_OVERLAYS = 16
@@ -46,22 +47,22 @@ class Version:
 
 
 class StoredTable:
+    """The table in the folder ``uri``, which its first change creates."""
+
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
-        self.uri = storage.qualified(uri)
+        self.uri = markers.qualified(spark, uri)
 
     def version(self, number: int | None = None) -> Version:
         """A version by number, or the newest. Version 0 is the table before its first change."""
-        if number is None:
-            names = storage.names_in(f"{self.uri}/_versions")
-            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        number = self._newest_number() if number is None else number
         if number == 0:
             return Version()
-        stored = json.loads(storage.read_file(*storage.connect(self._version_uri(number))))
+        stored = json.loads(markers.read(self.spark, self._version_uri(number)))
         return Version(**{**stored, "layers": [Layer(**layer) for layer in stored["layers"]]})
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._has_version(1)
 
     def read(self, part: str = ROWS, number: int | None = None) -> DataFrame:
         """The table's rows, or a ``part`` that was appended beside them, in the newest or a numbered version."""
@@ -130,11 +131,19 @@ class StoredTable:
             rows.write.partitionBy(*base.partition_by).parquet(f"{self.uri}/{layer.folder}/{part}")
         schemas = {part: rows.drop(_REMOVED).schema.toNullable().jsonValue() for part, rows in parts.items()}
         version = Version(number, [*base.layers, layer], schemas, base.partition_by, {**base.notes, **(notes or {})})
-        if self.version().number != base.number:
-            raise OutputExistsError(f"Another job changed the table {self.uri} meanwhile.")
-        storage.write_file(*storage.connect(self._version_uri(number)), json.dumps(asdict(version)).encode())
+        markers.create(self.spark, self._version_uri(number), json.dumps(asdict(version)))
         return version
 
+    def _newest_number(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing a stream's thousands."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._has_version(number)) - 1
+
+    def _has_version(self, number: int) -> bool:
+        return markers.exists(self.spark, self._version_uri(number))
+
     def _version_uri(self, number: int) -> str:
         return f"{self.uri}/_versions/{number:08d}.json"
 

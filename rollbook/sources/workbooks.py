@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.paths import csv_key
 from rollbook.functions.text import MISSING_MARKER
-from rollbook.sources import storage
+from rollbook.sources import markers, storage
 from rollbook.sources.files import FileSet
 from rollbook.sources.readers import ReadFiles, read_with
 from rollbook.sources.tasks import expand_rows
@@ -53,7 +53,8 @@ def write_as_csv(workbooks: FileSet, store_uri: str, prefix: str) -> DataFrame:
     Only a converted workbook writes anything, so an ``.xls`` never displaces the ``.xlsx`` of its stem.
     """
     work = workbooks.contents().withColumn("output_key", csv_key(F.col("object_key"), prefix))
-    return materialize(expand_rows(work, partial(_convert, *storage.connect(store_uri)), _OUTCOME_SCHEMA))
+    convert = partial(_convert, *storage.connect(markers.qualified(workbooks.spark, store_uri)))
+    return materialize(expand_rows(work, convert, _OUTCOME_SCHEMA))
 
 
 def _cells(content: bytes) -> dict[str, list]:

@@ -6,21 +6,21 @@ from unittest import mock
 
 import pytest
 
-from rollbook.sources import storage
+from rollbook.sources import markers
 
 STOPPED = "stopped for the test"
 
 
 @contextmanager
-def stopped_before_writing(path_part: str, after: bool = False) -> Iterator[None]:
-    """Expect the block to die just before, or just ``after``, it writes a file whose path contains ``path_part``."""
-    write_file, message = storage.write_file, STOPPED
+def stopped_before_writing(uri_part: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just ``after``, it writes a marker whose URI contains ``uri_part``."""
+    create = markers.create
 
-    def write_or_stop(system, path, content):
-        if path_part not in path or after:
-            write_file(system, path, content)
-        if path_part in path:
-            raise RuntimeError(message)
+    def create_or_stop(spark, uri, text=""):
+        if uri_part not in uri or after:
+            create(spark, uri, text)
+        if uri_part in uri:
+            raise RuntimeError(STOPPED)
 
-    with mock.patch.object(storage, "write_file", write_or_stop), pytest.raises(Exception, match=STOPPED):
+    with mock.patch.object(markers, "create", create_or_stop), pytest.raises(Exception, match=STOPPED):
         yield

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import MissingInputError
 from rollbook.plans.ingest import jobs, reports
 from rollbook.plans.ingest.store import EXTRACT_FOLDER, extracts_in, manifest
-from rollbook.sources import large_csv, storage
+from rollbook.sources import large_csv, markers, storage
 from rollbook.sources.csv_files import count_fields, parse_csv, split_fields
 from rollbook.sources.csv_types import infer_column_types, read_with_inferred_types
 from rollbook.sources.files import list_folder, put_files
@@ -129,5 +129,5 @@ def test_a_reader_that_breaks_its_schema_fails_the_job(spark):
 
 
 @pytest.mark.parametrize("uri", ["/data/a b%20", "file:/data/a b%20/", "file:///data/a b%20"])
-def test_paths_are_taken_literally(uri):
-    assert storage.connect(uri)[1] == "/data/a b%20"
+def test_paths_are_taken_literally(spark, uri):
+    assert storage.connect(markers.qualified(spark, uri))[1] == "/data/a b%20"

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from rollbook.errors import MissingInputError, RowCountError
+from rollbook.errors import MissingInputError, OutputExistsError, RowCountError
 from rollbook.plans.apprentices import quality, stored
+from rollbook.plans.apprentices.records import typed_records
 from rollbook.plans.ingest.jobs import LOAD_LOG, load_new_extracts
+from rollbook.plans.ingest.snapshots import publish, read_published
 from rollbook.plans.sales.report import sales_report
 from rollbook.plans.sales.stored import merge_report
 from rollbook.plans.sales.tables import SalesTables
@@ -63,6 +65,23 @@ def test_a_stopped_change_leaves_the_previous_version(spark, table):
     assert_same_rows(table.read(), [("a", 1)])
 
 
+def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
+    seen_at_start = table.version()
+    StoredTable(spark, table.uri).replace(pairs(spark, ("first", 1)))
+    with monkeypatch.context() as patch, pytest.raises(OutputExistsError):
+        patch.setattr(table, "version", lambda: seen_at_start)
+        table.replace(pairs(spark, ("second", 2)))
+    assert_same_rows(table.read(), [("first", 1)])
+
+
+def test_tables_and_snapshots_work_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./data", f"file://{tmp_path}")
+    records = typed_records(delivered(spark, {"state": "MA"}))
+    table = StoredTable(spark, "viewfs://made-up/data/table")
+    table.append(read_published(spark, publish(records, "viewfs://made-up/data").uri))
+    assert_same_rows(table.read(), records)
+
+
 def test_reloading_a_year_touches_no_other_and_can_empty_it(spark, table, tmp_path):
     stored.load_by_year(delivered(spark, {"fiscal_year": "9/30/2019"}, {"fiscal_year": "9/30/2020"}, {}), table)
     first_load = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
