@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, spill
 
 LINKS_PER_TASK = 2_000_000
 
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         edges = materialize(edges.repartition(tasks, "node", "root").mapInArrow(_collapse, edges.schema).distinct())
         if tasks == 1 or _all_stars(edges):
             return edges
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        # A checkpoint would keep Spark's size estimate, which each self-join squares until planning stalls.
+        edges = spill(_small_star(materialize(_large_star(edges))), "links")
 
 
 def _oriented(links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the sales report leaves out or cannot attribute, because a link between the exports is broken."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import sum_or_zero
@@ -64,11 +64,12 @@ def attribution_gaps(tables: SalesTables) -> DataFrame:
     """Yearly reported sales by the first link that fails on the way to a name and on the way to a country."""
     people = tables.with_places(tables.with_names(tables.sales_people())).withColumn("is_known", F.lit(True))
     sales = yearly_sales_by_person(tables).join(people, "sales_person_id", "left")
-    unattributed = F.when(F.isnull("sales_person_id"), "no_salesperson").when(
-        F.isnull("is_known"), "unknown_salesperson"
-    )
-    name_gap = unattributed.when(F.isnull("is_employee"), "not_employee").when(F.isnull("is_person"), "no_person")
-    place_gap = unattributed.when(F.isnull("has_territory"), "no_territory").when(F.isnull("has_country"), "no_country")
-    return sales.groupBy(
-        "year", name_gap.otherwise("none").alias("name_gap"), place_gap.otherwise("none").alias("place_gap")
-    ).agg(*(F.sum(name).alias(name) for name in ("order_count", "line_count", "revenue")))
+
+    def first_gap(**links: str) -> Column:
+        chain = {"no_salesperson": "sales_person_id", "unknown_salesperson": "is_known", **links}
+        return F.coalesce(*(F.when(F.isnull(column), gap) for gap, column in chain.items()), F.lit("none"))
+
+    name_gap = first_gap(not_employee="is_employee", no_person="is_person").alias("name_gap")
+    place_gap = first_gap(no_territory="has_territory", no_country="has_country").alias("place_gap")
+    sums = (F.sum(name).alias(name) for name in ("order_count", "line_count", "revenue"))
+    return sales.groupBy("year", name_gap, place_gap).agg(*sums)

@@ -19,6 +19,7 @@ def merge_report(tables: SalesTables, report: StoredTable) -> int:
     The first run stores the whole report. Later runs rebuild only the orders with a line or header that changed
     since the latest ``modified_at`` read before, which is stored in the same atomic step as the rows. Rows
     changed at that very moment, or at an unknown one, are taken again, as that does no harm.
+    Deleted rows and changes to the other eight tables leave no such time; store a new report after those.
     """
     read_before = report.version().notes.get("read_through")
     notes = {"read_through": _latest_changes(tables)}

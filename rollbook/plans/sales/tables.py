@@ -92,11 +92,10 @@ class SalesTables:
 
     def with_hierarchy(self, rows: DataFrame) -> DataFrame:
         """Add the names ``product_subcategory`` and ``product_category``, dropping rows that lack either link."""
-        named = rows.join(self["product_subcategories"], "product_subcategory_id").join(
-            self["product_categories"], "product_category_id"
-        )
-        return named.withColumnsRenamed(
-            {"subcategory_name": "product_subcategory", "category_name": "product_category"}
+        return (
+            rows.join(self["product_subcategories"], "product_subcategory_id")
+            .join(self["product_categories"], "product_category_id")
+            .withColumnsRenamed({"subcategory_name": "product_subcategory", "category_name": "product_category"})
         )
 
     def reported_orders(self, *aggregates: Column) -> DataFrame:

@@ -33,6 +33,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = {
+    "multiLine": True,
+    "mode": "FAILFAST",
+    # Check each file's header instead of trusting it.
+    "enforceSchema": False,
+    # Left at its default, this makes the reader swallow NUL characters in quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def stamp_of(run_time: datetime) -> str:
@@ -67,8 +75,7 @@ def read_snapshot(spark: SparkSession, source: str | FileSet, specs: Sequence[Co
     # The marker lists the headers that all files share, so Spark's own reader can bind them by position.
     headers = markers.read(spark, f"{source}/{FINISHED_MARKER}").split("\n")
     schema = StructType([StructField(header, StringType()) for header in headers])
-    # Left at its default, the last option makes the reader swallow NUL characters in quoted fields.
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"')
+    reader = spark.read.options(**_DIALECT, **_STRICT_READING)
     return conform(reader.csv(source, schema), specs)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators.tally import COPIES
 from rollbook.plans.apprentices.dashboard import DASHBOARD_COLUMNS
 from rollbook.plans.apprentices.growth import GROWTH_COLUMNS, regional_totals, with_regional_growth
 from rollbook.plans.apprentices.layout import PARSED_COLUMNS, RECORD_COLUMNS
@@ -21,7 +22,10 @@ from rollbook.streaming.sink import keep_current, write_stream
 
 
 def consolidate_arrivals(objects: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
-    """Append the typed records of each CSV extract in a stream of stored objects, and log how each file fared."""
+    """Append the typed records of each CSV extract in a stream of stored objects, and log how each file fared.
+
+    For a plain folder, schedule ``load_new_extracts`` instead: a file stream would miss names that start with ``_``.
+    """
 
     def append(batch: DataFrame, notes: Mapping) -> None:
         append_extracts(packed_files(batch), table, notes)
@@ -31,14 +35,17 @@ def consolidate_arrivals(objects: DataFrame, table: StoredTable, every: str | No
 
 def dashboard_counts(delivered: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep the number of records per state, occupation and fiscal date, from which every dashboard view follows."""
-    key = ["state", "occupation", "fiscal_date"]
-    records = typed_records(delivered, *DASHBOARD_COLUMNS, "delivered_at").withColumnRenamed(
-        "fiscal_year", "fiscal_date"
-    )
-    counts = records.groupBy(*key).agg(
-        F.count("*").alias("apprentices"), F.max("delivered_at").alias("last_delivered_at")
+    counts = (
+        typed_records(delivered, *DASHBOARD_COLUMNS, "delivered_at")
+        .groupBy("state", "occupation", F.col("fiscal_year").alias("fiscal_date"))
+        .agg(F.count("*").alias("apprentices"), F.max("delivered_at").alias("last_delivered_at"))
     )
-    return keep_current(counts, table, key, every)
+    return keep_current(counts, table, ["state", "occupation", "fiscal_date"], every)
+
+
+def as_dashboard_input(counts: DataFrame) -> DataFrame:
+    """The kept counts as a tally, which the dashboard's views take in place of the records."""
+    return counts.selectExpr("state", "occupation", "fiscal_date AS fiscal_year", f"apprentices AS {COPIES}")
 
 
 def region_growth(delivered: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:

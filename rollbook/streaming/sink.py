@@ -1,5 +1,6 @@
 """Writing a stream to a stored table exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -13,6 +14,9 @@ BatchWriter = Callable[[DataFrame, Mapping], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a stream borrows session settings for a moment, so streams start one at a time.
+_starting = threading.Lock()
+
 
 def write_stream(
     rows: DataFrame, table: StoredTable, output_mode: str, write: BatchWriter, every: str | None = None
@@ -32,7 +36,7 @@ def write_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_once).trigger(**trigger)
-    with _state_defaults(rows.sparkSession):
+    with _starting, _state_defaults(rows.sparkSession):
         return writer.option("checkpointLocation", f"{table.uri}/_checkpoint").start()
 
 

@@ -16,6 +16,7 @@ from rollbook.operators.profile import compare_tables, profile_columns
 from rollbook.operators.ranking import top_with_ties, with_position, with_rank
 from rollbook.operators.sketches import frequent_values
 from rollbook.operators.tally import conformed_tally, count_records, sum_over_records, tally
+from rollbook.workspace import spill
 from tests.support.compare import assert_same_rows
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -149,14 +150,17 @@ def test_comparison_counts_copies_and_equates_nulls(spark):
 
 
 @pytest.mark.parametrize("links_per_task", [10_000, 120])
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, links_per_task):
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, capsys, links_per_task):
     names = [f"n{number}" for number in range(400)]
     random.Random(5).shuffle(names)
     chain, hub, cycle = names[:300], names[300:397], names[397:]
     links = [*zip(chain, chain[1:]), *((max(hub), name) for name in hub), *zip(cycle, cycle[1:] + cycle[:1])]
     table = spark.createDataFrame(links * 2 + [("alone", "alone"), ("half", None)], "a string, b string")
     expected = [(name, min(group)) for group in (chain, hub, cycle) for name in group if name != min(group)]
-    assert_same_rows(connected_components(table, links_per_task), expected)
+    components = connected_components(spill(table, "test-links"), links_per_task)
+    assert_same_rows(components, expected)
+    components.explain("cost")
+    assert "E+" not in capsys.readouterr().out, "size estimates must not compound from pass to pass"
 
 
 def test_frequent_values_stay_within_bounds_when_the_sketch_overflows(spark):

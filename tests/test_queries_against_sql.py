@@ -1,11 +1,25 @@
 """Every query that SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.queries.expected import stated_queries
 from tests.support.compare import QUERIES, assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """On small tables a query mostly waits for its own planning, so the selected ones run a few at a time."""
+
+    def compare(query):
+        assert_matches_sql(QUERIES[query](spark, str(data_dir)), query, data_dir)
+
+    selected = {test.callspec.params["query"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in sorted(selected)}
+
+
 @pytest.mark.parametrize("query", stated_queries())
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(QUERIES[query](spark, str(data_dir)), query, data_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import MissingInputError, OutputExistsError
 from rollbook.plans.apprentices.growth import growth_from_snapshot
-from rollbook.plans.apprentices.layout import RECORD_COLUMNS
+from rollbook.plans.apprentices.layout import RECORD_COLUMNS, SNAPSHOT_SPECS
 from rollbook.plans.apprentices.records import typed_records
 from rollbook.plans.ingest.jobs import consolidate
 from rollbook.plans.ingest.refresh import refresh_growth
 from rollbook.plans.ingest.snapshots import catalog, publish, read_published, snapshot_key
 from rollbook.sources.files import list_folder
 from rollbook.sources.snapshots import FINISHED_MARKER
-from tests.support.builders import delivered, lay_out, text_rows, workbook
+from tests.support.builders import csv_bytes, delivered, lay_out, text_rows, workbook
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_before_writing
 
@@ -84,6 +84,14 @@ def test_a_missing_or_unreadable_snapshot_is_an_error_that_names_it(spark, tmp_p
         growth_from_snapshot(spark, f"{lay_out(tmp_path, files)}/the_key").collect()
 
 
+def test_a_foreign_file_in_a_published_snapshot_is_an_error(spark, tmp_path):
+    snapshot = publish(typed_records(delivered(spark, {})), str(tmp_path), RUN_TIME)
+    reordered = [[spec.source for spec in reversed(SNAPSHOT_SPECS)], ["1"] * len(SNAPSHOT_SPECS)]
+    lay_out(tmp_path / snapshot.key, {"added.csv": csv_bytes(reordered)})
+    with pytest.raises(Exception, match=snapshot.key):
+        growth_from_snapshot(spark, snapshot.uri).collect()
+
+
 def test_a_failed_write_raises_and_leaves_nothing_readable(spark, tmp_path):
     records = typed_records(delivered(spark, {})).withColumn("age", F.raise_error("the disk is full").cast("string"))
     with pytest.raises(Exception, match="the disk is full"):

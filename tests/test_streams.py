@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from rollbook.operators.joins import keep_known_ids
+from rollbook.plans.apprentices import dashboard
 from rollbook.plans.ingest.jobs import LOAD_LOG
 from rollbook.plans.sales.tables import SalesTables
 from rollbook.sources.stored_table import StoredTable
@@ -77,6 +78,12 @@ def test_arriving_files_load_once_and_bad_ones_are_logged(spark, replay, odd_dir
     assert_same_rows(table.read(LOAD_LOG).drop("run_no"), QUERIES["ingest_audit"](spark, str(odd_dir)))
 
 
+def test_the_kept_counts_answer_the_dashboards_views(spark, odd_dir):
+    counts = apprentices.as_dashboard_input(QUERIES["stream_dashboard_counts"](spark, str(odd_dir)))
+    for view in (dashboard.top_occupations, dashboard.apprentices_by_year, dashboard.apprentices_detail):
+        assert_matches_sql(view(counts, ["All", "MA"], ["All", "Electrician"], ["All", 2020]), view.__name__, odd_dir)
+
+
 def test_a_stream_leaves_the_sessions_settings_alone(spark, odd_dir):
     before = dict(spark.conf.getAll)
     QUERIES["stream_region_growth"](spark, str(odd_dir))
