@@ -1,36 +1,25 @@
 """Connected components of a graph given as a table of links."""
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.workspace import materialize, spill
-
-LINKS_PER_TASK = 2_000_000
+from rollbook.workspace import spill
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each node of a two-column table that is linked to a smaller one, however indirectly.
 
     ``root`` is the least node of the component. The links are rewired until each component is a star, with the
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     Those need few passes even for long chains, and only aggregates and joins, so a hub is never gathered in
-    one task. Before each pass every task also collapses its own bounded share of the links, which saves passes.
+    one task.
     """
-    edges = materialize(_oriented(links))
-    while True:
-        tasks = max(1, math.ceil(edges.count() / links_per_task))
-        edges = materialize(edges.repartition(tasks, "node", "root").mapInArrow(_collapse, edges.schema).distinct())
-        if tasks == 1 or _all_stars(edges):
-            return edges
-        # A checkpoint would keep Spark's size estimate, which each self-join squares until planning stalls.
-        edges = spill(_small_star(materialize(_large_star(edges))), "links")
+    # Each pass writes a table. A checkpoint would keep Spark's size estimate, which each self-join squares.
+    edges = spill(_oriented(links), "links")
+    while not _all_stars(edges):
+        edges = spill(_small_star(_large_star(edges)), "links")
+    return edges
 
 
 def _oriented(links: DataFrame) -> DataFrame:
@@ -42,7 +31,7 @@ def _oriented(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's own least neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return lookup(edges, least, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
+    return lookup(edges, least, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -56,22 +45,3 @@ def _all_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
     degrees = ends.groupBy("id").agg(F.max("points").alias("points"), F.count("*").alias("links"))
     return degrees.where("points AND links > 1").isEmpty()
-
-
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's links by stars that connect the same nodes."""
-    held = list(batches)
-    if not held:
-        return
-    edges = pa.Table.from_batches(held)
-    nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["root"].chunks)).sort()
-    upper, lower = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root"))
-    own = np.arange(len(nodes))
-    roots = own.copy()
-    while (apart := roots[upper] != roots[lower]).any():
-        upper, lower = roots[upper[apart]], roots[lower[apart]]
-        np.minimum.at(roots, np.maximum(upper, lower), np.minimum(upper, lower))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    moved = roots != own
-    yield from pa.table([nodes.filter(moved), nodes.take(roots[moved])], schema=edges.schema).to_batches()
