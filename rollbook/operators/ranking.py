@@ -25,7 +25,7 @@ def commonest(value: str, count: str) -> Column:
 
 def with_position(table: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number each group's rows from 1. ``order`` should tell the rows of a group apart."""
-    return _count_through(table, groups, order, F.lit(1), name)
+    return count_through(table, groups, order, F.lit(1), name).withColumn(name, F.col(name).cast("int"))
 
 
 def with_rank(table: DataFrame, groups: Sequence[str], measure: str, name: str) -> DataFrame:
@@ -35,11 +35,11 @@ def with_rank(table: DataFrame, groups: Sequence[str], measure: str, name: str)
     """
     rows = materialize(table)
     levels = rows.groupBy(*groups, measure).agg(F.count("*").alias("_tied"))
-    ranks = _count_through(levels, groups, [F.desc(measure)], F.col("_tied"), name).drop("_tied")
-    return lookup(rows, ranks, [*groups, measure], "left")
+    ranks = count_through(levels, groups, [F.desc(measure)], F.col("_tied"), name).drop("_tied")
+    return lookup(rows, ranks.withColumn(name, F.col(name).cast("int")), [*groups, measure], "left")
 
 
-def _count_through(
+def count_through(
     table: DataFrame, groups: Sequence[str], order: Sequence[Column], weight: Column, name: str
 ) -> DataFrame:
     """Give each row 1 plus the weight of the rows before it in its group.
@@ -56,7 +56,7 @@ def _count_through(
         slices = sliced.groupBy(*slice_keys).agg(F.sum("_weight").alias("_weight"))
         offsets = slices.select(*slice_keys, _weight_before(groups, [F.col("_slice")]).alias("_offset"))
         sliced, position = lookup(sliced, offsets, slice_keys, "left"), position + F.col("_offset")
-    return sliced.withColumn(name, position.cast("int")).drop("_slice", "_weight", "_offset")
+    return sliced.withColumn(name, position).drop("_slice", "_weight", "_offset")
 
 
 def _weight_before(groups: Sequence[str], order: Sequence[Column]) -> Column:
