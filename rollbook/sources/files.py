@@ -4,8 +4,10 @@ Every file-reading job takes either kind, so the same code loads a live bucket,
 files, and the files of one streaming batch.
 """
 
+import itertools
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import timezone
 from functools import cached_property, partial
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from rollbook.errors import MissingInputError
 from rollbook.functions.numbers import sum_or_zero
 from rollbook.operators.conform import stack_by_name
-from rollbook.sources import large_csv, markers, storage
+from rollbook.sources import large_csv, markers
 from rollbook.sources.csv_syntax import decode_text
+from rollbook.sources.storage import Folder, open_folder
 from rollbook.sources.tasks import expand_rows
 from rollbook.workspace import materialize
 
@@ -27,6 +30,7 @@ FILE_SCHEMA = "object_key string, modified_at timestamp_ntz, file_bytes binary"
 _ENTRY_SCHEMA = "object_key string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 
 PIECE_BYTES = 1 << 20
+LISTING_PAGE_ROWS = 10_000
 _TASK_BYTES = 64 << 20
 _TASK_FILES = 2_000
 
@@ -122,10 +126,14 @@ class FolderFiles(FileSet):
 
     def contents(self) -> DataFrame:
         keys = self.table.select("object_key").repartition(self._workload.tasks, "object_key")
-        return expand_rows(keys, partial(_fetch, *storage.connect(self.store)), "object_key string, file_bytes binary")
+        return expand_rows(keys, partial(_fetch, self._folder), "object_key string, file_bytes binary")
 
     def csv_pieces(self) -> DataFrame:
-        return large_csv.fetch_pieces(self._record_ranges, self.store, self.piece_bytes, self._workload.tasks)
+        return large_csv.fetch_pieces(self._record_ranges, self._folder, self.piece_bytes, self._workload.tasks)
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return open_folder(self.spark, self.store)
 
     @cached_property
     def _record_ranges(self) -> DataFrame:
@@ -134,7 +142,7 @@ class FolderFiles(FileSet):
         ranges = large_csv.whole_ranges(self.table.where(~is_large))
         if self._workload.largest_bytes <= block_bytes:
             return ranges
-        blocks = large_csv.block_ranges(self.table.where(is_large), self.store, block_bytes, self._workload.tasks)
+        blocks = large_csv.block_ranges(self.table.where(is_large), self._folder, block_bytes, self._workload.tasks)
         return ranges.unionByName(materialize(blocks))
 
     @cached_property
@@ -158,57 +166,49 @@ def packed_files(table: DataFrame, name: str = "packed files", piece_bytes: int
 def list_folder(spark: SparkSession, uri: str, piece_bytes: int = PIECE_BYTES, subfolder: str = "") -> FolderFiles:
     """List every file below a folder, or below one ``subfolder/`` of it. Keys are relative to the folder.
 
-    Executors list the folders of each level in parallel, and the listing stays a distributed table.
+    Executors list the folders of each level in parallel. A folder's entries leave its task in pages and are
+    spread over the cluster at once, so the listing is a distributed table however flat the folder is.
     """
     uri = markers.qualified(spark, uri)
-    system, root = storage.connect(uri)
-    if system.get_file_info(f"{root}/{subfolder}").type != fs.FileType.Directory:
+    folder = open_folder(spark, uri)
+    if not folder.has_folder(subfolder):
         raise MissingInputError(f"There is no folder at {uri}/{subfolder}")
 
-    levels = []
-    folders, folder_count = spark.range(0, 1, 1, 1).select(F.lit(subfolder).alias("prefix")), 1
-    while folder_count:
-        if folder_count > 1:
-            folders = folders.repartition(min(folder_count, spark.sparkContext.defaultParallelism))
-        entries = materialize(expand_rows(folders, partial(_entries, system, root), _ENTRY_SCHEMA))
+    levels, tasks = [], spark.sparkContext.defaultParallelism
+    folders = spark.range(0, 1, 1, 1).select(F.lit(subfolder).alias("prefix"))
+    while not levels or folders.count():
+        listed = expand_rows(folders, partial(_entries, folder, LISTING_PAGE_ROWS), _ENTRY_SCHEMA)
+        entries = materialize(listed.repartition(tasks, "object_key"))
         levels.append(entries.where("NOT is_folder").drop("is_folder"))
         folders = entries.where("is_folder").selectExpr("object_key || '/' AS prefix")
-        folder_count = folders.count()
     return FolderFiles(stack_by_name(levels), uri, subfolder, piece_bytes)
 
 
+def known_files(listing: DataFrame, uri: str, piece_bytes: int = PIECE_BYTES) -> FolderFiles:
+    """The files of a folder that a table names by ``object_key`` and ``size_bytes``, without listing the folder."""
+    table = listing.select("object_key", F.lit(None).cast("timestamp_ntz").alias("modified_at"), "size_bytes")
+    return FolderFiles(table, markers.qualified(listing.sparkSession, uri), "", piece_bytes)
+
+
 def open_files(spark: SparkSession, source: str | FileSet) -> FileSet:
     """The files of a job's input, given as a folder's URI or as a file set."""
     return source if isinstance(source, FileSet) else list_folder(spark, source)
 
 
-def put_files(files: FileSet, uri: str) -> DataFrame:
-    """Copy files to the same keys below ``uri``, now. Returns each one's ``object_key`` and ``size_bytes``."""
-    system, root = storage.connect(markers.qualified(files.spark, uri))
-    system.create_dir(root)
-    put = partial(_put, system, root)
-    return materialize(expand_rows(files.contents(), put, "object_key string, size_bytes bigint"))
-
-
-def _entries(system: fs.FileSystem, root: str, prefix: str) -> list[dict]:
-    return [
+def _entries(folder: Folder, page_rows: int, prefix: str) -> Iterator[list[dict]]:
+    described = (
         {
             "object_key": prefix + entry.base_name,
             "modified_at": entry.mtime and entry.mtime.astimezone(timezone.utc).replace(tzinfo=None),
             "size_bytes": entry.size if entry.is_file else None,
             "is_folder": not entry.is_file,
         }
-        for entry in system.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
+        for entry in folder.entries(prefix)
         if entry.type in (fs.FileType.File, fs.FileType.Directory)
-    ]
-
-
-def _fetch(system: fs.FileSystem, root: str, object_key: str) -> list[dict]:
-    return [{"object_key": object_key, "file_bytes": storage.read_file(system, f"{root}/{object_key}")}]
+    )
+    while page := list(itertools.islice(described, page_rows)):
+        yield page
 
 
-def _put(system: fs.FileSystem, root: str, object_key: str, file_bytes: bytes) -> list[dict]:
-    if ".." in object_key.split("/"):
-        raise ValueError(f"The key {object_key!r} would leave the target folder.")
-    storage.write_file(system, f"{root}/{object_key}", file_bytes)
-    return [{"object_key": object_key, "size_bytes": len(file_bytes)}]
+def _fetch(folder: Folder, object_key: str) -> list[dict]:
+    return [{"object_key": object_key, "file_bytes": folder.read(object_key)}]

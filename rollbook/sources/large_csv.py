@@ -11,12 +11,12 @@ import re
 from collections.abc import Iterator
 from functools import partial
 
-from pyarrow import NativeFile, fs
+from pyarrow import NativeFile
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.sources import storage
 from rollbook.sources.csv_syntax import BYTE_ORDER_MARK, OPENING_QUOTE, QUOTED_TEXT, RECORD, decode_text, split_records
+from rollbook.sources.storage import Folder
 from rollbook.sources.tasks import expand_rows
 
 _MARK = BYTE_ORDER_MARK.encode()
@@ -55,16 +55,16 @@ def whole_ranges(listing: DataFrame) -> DataFrame:
     return listing.selectExpr("object_key", "0L AS block_no", "true AS is_utf8", "0L AS start", "bigint(NULL) AS end")
 
 
-def block_ranges(listing: DataFrame, store_uri: str, block_bytes: int, tasks: int) -> DataFrame:
+def block_ranges(listing: DataFrame, folder: Folder, block_bytes: int, tasks: int) -> DataFrame:
     """Each file as one range of records per block. A file with invalid UTF-8 anywhere keeps only its first."""
     block_numbers = f"explode(sequence(0, (size_bytes - 1) DIV {block_bytes})) AS block_no"
     blocks = listing.selectExpr("object_key", block_numbers).repartition(tasks, "object_key", "block_no")
-    return _settled(expand_rows(blocks, partial(_scan_block, *storage.connect(store_uri), block_bytes), _BLOCK_SCHEMA))
+    return _settled(expand_rows(blocks, partial(_scan_block, folder, block_bytes), _BLOCK_SCHEMA))
 
 
-def fetch_pieces(ranges: DataFrame, store_uri: str, piece_bytes: int, tasks: int) -> DataFrame:
+def fetch_pieces(ranges: DataFrame, folder: Folder, piece_bytes: int, tasks: int) -> DataFrame:
     """The ranges as ``object_key``, ``piece_no`` and ``text``: a file's header and some whole records each."""
-    fetch = partial(_fetch_range, *storage.connect(store_uri), piece_bytes)
+    fetch = partial(_fetch_range, folder, piece_bytes)
     fetched = expand_rows(ranges.repartition(tasks, "object_key", "block_no"), fetch, _PIECE_SCHEMA)
     return fetched.select("object_key", "piece_no", decode_text(F.col("file_bytes")).alias("text"))
 
@@ -90,9 +90,9 @@ def _settled(blocks: DataFrame) -> DataFrame:
     return borders.select("object_key", "block_no", "is_utf8", "start", F.lead("start").over(in_order).alias("end"))
 
 
-def _scan_block(system: fs.FileSystem, root: str, block_bytes: int, object_key: str, block_no: int) -> list[dict]:
+def _scan_block(folder: Folder, block_bytes: int, object_key: str, block_no: int) -> list[dict]:
     """For the lines that begin in a block: where a record first begins, and whether a quote stays open."""
-    with system.open_input_file(f"{root}/{object_key}") as file:
+    with folder.open(object_key) as file:
         start, end = _line_start(file, block_no * block_bytes), _line_start(file, (block_no + 1) * block_bytes)
         lines = file.read_at(end - start, start)
 
@@ -112,21 +112,14 @@ def _scan_block(system: fs.FileSystem, root: str, block_bytes: int, object_key:
 
 
 def _fetch_range(
-    system: fs.FileSystem,
-    root: str,
-    piece_bytes: int,
-    object_key: str,
-    block_no: int,
-    is_utf8: bool,
-    start: int,
-    end: int | None,
+    folder: Folder, piece_bytes: int, object_key: str, block_no: int, is_utf8: bool, start: int, end: int | None
 ) -> list[dict]:
     """Piece 0 is a small file whole, or else just its header. The others are numbered by where they begin."""
 
     def piece(number: int, content: bytes | None) -> dict:
         return {"object_key": object_key, "piece_no": number, "file_bytes": content}
 
-    with system.open_input_file(f"{root}/{object_key}") as file:
+    with folder.open(object_key) as file:
         content = file.read_at((file.size() if end is None else end) - start, start)
         if not (is_utf8 and _is_utf8(content)):
             return [piece(0, None)]

@@ -18,6 +18,21 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString().rstrip("/")
 
 
+def resolved(spark: SparkSession, location: str) -> str:
+    """The full URI behind any mounts of the session. The location need not exist yet."""
+    system, path = _locate(spark, qualified(spark, location))
+    missing = []
+    while not path.isRoot() and not system.exists(path):
+        missing.insert(0, path.getName())
+        path = path.getParent()
+    return "/".join([system.resolvePath(path).toString().rstrip("/"), *missing])
+
+
+def file_system_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's Hadoop settings for file systems."""
+    return dict(_configuration(spark).getValByRegex(r"^d?fs\."))
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     system, path = _locate(spark, uri)
     return system.exists(path)
@@ -48,4 +63,8 @@ def create(spark: SparkSession, uri: str, text: str = "") -> None:
 def _locate(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     # Without the slash, Hadoop would take a bare bucket for the working directory in it.
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{uri}/")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(_configuration(spark)), path
+
+
+def _configuration(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()

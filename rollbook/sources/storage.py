@@ -1,39 +1,99 @@
-"""Whole files by URI from within tasks, on any file system that Arrow knows (local, S3, GCS, Azure, HDFS).
+"""Whole files by key from within tasks.
 
 Spark's own file sources hide empty files and names that start with an underscore, and cannot choose an
-output file's name, so listing and whole-file access go through Arrow. As in Spark, the path of a URI is
-taken literally and never percent-decoded. Credentials come from each file system's usual environment.
+output file's name, so listing and whole-file access go through Arrow. The session's Hadoop file system first
+resolves mounts such as ``viewfs://``, and its endpoints and credentials are handed on. As in Spark, the path of
+a URI is taken literally and never percent-decoded.
 """
 
+import os
 import posixpath
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
+from pyspark.sql import SparkSession
 
-# Hadoop's schemes for the stores that Arrow names differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from rollbook.errors import RollbookError
+from rollbook.sources import markers
 
+# Arrow's names for the settings of Hadoop's S3 connector.
+_S3_OPTIONS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+    "region": "endpoint.region",
+    "endpoint_override": "endpoint",
+}
 
-def connect(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a full URI, and the path within it."""
-    scheme, _, rest = uri.rstrip("/").partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.removeprefix("//").partition("/")
-    system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return system, posixpath.join(root, path).rstrip("/")
 
+@dataclass(frozen=True)
+class Folder:
+    """A folder that can be sent to tasks. Keys are paths relative to it."""
+
+    system: fs.FileSystem
+    root: str
+
+    def open(self, key: str) -> NativeFile:
+        return self.system.open_input_file(f"{self.root}/{key}")
+
+    def read(self, key: str) -> bytes:
+        with self.open(key) as stream:
+            return stream.read()
+
+    @contextmanager
+    def create(self, key: str) -> Iterator[NativeFile]:
+        """Write a file that appears whole or not at all, so that no reader sees part of it and a retry does no harm."""
+        path = f"{self.root}/{key}"
+        parent = posixpath.dirname(path)
+        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+        self.system.create_dir(parent)
+        with self.system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        self.system.move(draft, path)
 
-def read_file(system: fs.FileSystem, path: str) -> bytes:
-    with system.open_input_stream(path, compression=None) as stream:
-        return stream.read()
+    def has_folder(self, prefix: str) -> bool:
+        return self.system.get_file_info(f"{self.root}/{prefix}").type == fs.FileType.Directory
+
+    def entries(self, prefix: str) -> Iterator[fs.FileInfo]:
+        """The files and folders directly in ``prefix``. A mounted folder is streamed; Arrow lists others whole."""
+        path = f"{self.root}/{prefix}"
+        if isinstance(self.system, fs.LocalFileSystem):
+            with os.scandir(path) as names:
+                yield from (self.system.get_file_info(name.path) for name in names)
+        else:
+            yield from self.system.get_file_info(fs.FileSelector(path))
+
+
+def open_folder(spark: SparkSession, location: str) -> Folder:
+    """The folder that Spark takes a path or URI for. It need not exist yet."""
+    uri = markers.resolved(spark, location)
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return Folder(fs.LocalFileSystem(), "/" + rest.lstrip("/"))
+    authority, _, path = rest.removeprefix("//").partition("/")
+    settings = markers.file_system_settings(spark)
+    if scheme in ("s3", "s3a", "s3n"):
+        system, top = fs.S3FileSystem(**s3_options(settings, authority)), authority
+    elif scheme in ("abfs", "abfss"):
+        top, _, host = authority.partition("@")
+        system = fs.AzureFileSystem(host.partition(".")[0], account_key=settings.get(f"fs.azure.account.key.{host}"))
+    elif scheme == "gs":
+        system, top = fs.GcsFileSystem(project_id=settings.get("fs.gs.project.id")), authority
+    elif scheme == "hdfs":
+        system, top = fs.HadoopFileSystem(f"hdfs://{authority}", 0, extra_conf=settings), ""
+    else:
+        raise RollbookError(f"Tasks cannot open the files in {uri}. Pass the job a table of packed files instead.")
+    return Folder(system, f"{top}/{path}".rstrip("/"))
 
 
-def write_file(system: fs.FileSystem, path: str, content: bytes) -> None:
-    """Put a whole file in place at once, so that no reader sees part of it and a retry does no harm."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    system.move(draft, path)
+def s3_options(settings: Mapping[str, str], bucket: str) -> dict[str, str]:
+    """Arrow's options for a bucket. A setting for that bucket beats the general one; the environment fills the rest."""
+    values = {
+        option: settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+        for option, name in _S3_OPTIONS.items()
+    }
+    return {option: value for option, value in values.items() if value}

@@ -29,13 +29,18 @@ def as_arrow(rows: Rows, schema: pa.Schema) -> pa.Table:
     return pa.table(rows, schema=schema)
 
 
-def expand_rows(work: DataFrame, function: Callable[..., Rows], schema: str) -> DataFrame:
-    """Call ``function`` with each row's columns as keyword arguments, and stack the rows it returns."""
+def expand_rows(work: DataFrame, function: Callable[..., Rows | Iterator[Rows]], schema: str) -> DataFrame:
+    """Call ``function`` with each row's columns as keyword arguments, and stack the rows it returns.
+
+    A function with very many rows yields them a page at a time.
+    """
     result_schema = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield from as_arrow(function(**row), result_schema).to_batches(_BATCH_ROWS)
+                result = function(**row)
+                for page in result if isinstance(result, Iterator) else [result]:
+                    yield from as_arrow(page, result_schema).to_batches(_BATCH_ROWS)
 
     return work.mapInArrow(run, schema)

@@ -8,15 +8,14 @@ import csv
 import io
 from functools import partial
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.paths import csv_key
 from rollbook.functions.text import MISSING_MARKER
-from rollbook.sources import markers, storage
 from rollbook.sources.files import FileSet
 from rollbook.sources.readers import ReadFiles, read_with
+from rollbook.sources.storage import Folder, open_folder
 from rollbook.sources.tasks import expand_rows
 from rollbook.sources.xlsx import BrokenWorkbook, Sheet, read_first_sheet
 from rollbook.workspace import materialize
@@ -53,7 +52,7 @@ def write_as_csv(workbooks: FileSet, store_uri: str, prefix: str) -> DataFrame:
     Only a converted workbook writes anything, so an ``.xls`` never displaces the ``.xlsx`` of its stem.
     """
     work = workbooks.contents().withColumn("output_key", csv_key(F.col("object_key"), prefix))
-    convert = partial(_convert, *storage.connect(markers.qualified(workbooks.spark, store_uri)))
+    convert = partial(_convert, open_folder(workbooks.spark, store_uri))
     return materialize(expand_rows(work, convert, _OUTCOME_SCHEMA))
 
 
@@ -70,7 +69,7 @@ def _cells(content: bytes) -> dict[str, list]:
     }
 
 
-def _convert(system: fs.FileSystem, root: str, object_key: str, file_bytes: bytes, output_key: str) -> list[dict]:
+def _convert(store: Folder, object_key: str, file_bytes: bytes, output_key: str) -> list[dict]:
     def outcome(status: str, **details) -> list[dict]:
         return [{"object_key": object_key, "status": status, **details}]
 
@@ -84,7 +83,8 @@ def _convert(system: fs.FileSystem, root: str, object_key: str, file_bytes: byte
         return outcome("empty", error="the first sheet holds no value")
 
     first, last, width = min(sheet), max(sheet), max(map(max, sheet.values()))
-    storage.write_file(system, f"{root}/{output_key}", _csv_bytes(sheet, first, last, width))
+    with store.create(output_key) as stream:
+        stream.write(_csv_bytes(sheet, first, last, width))
     filled = sum(map(len, sheet.values())) - len(sheet[first])
     return outcome("converted", output_key=output_key, row_count=last - first, column_count=width, filled_cells=filled)
 
