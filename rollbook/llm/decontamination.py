@@ -5,18 +5,18 @@ A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z i
 """
 
 import math
-import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import ascii_lower
 from rollbook.llm.texts import column, unused_name, whole_text
 from rollbook.workspace import spill
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
-_GAP = f"[{_SEPARATORS}]*"
+_WORD_CHARACTERS = r"a-zA-Z0-9\x{80}-\x{10FFFF}"
+_WORD = f"[{_WORD_CHARACTERS}]+"
+_GAP = f"[^{_WORD_CHARACTERS}]*"
 _ENTRY_OVERHEAD_BYTES = 64
 
 
@@ -90,7 +90,9 @@ def remove_contaminated_spans(found: DataFrame, text: str = "text") -> DataFrame
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(whole_text(text), string.ascii_uppercase, string.ascii_lowercase)
+    whole = whole_text(text)
+    # On pure ASCII the two agree, and the built-in is many times faster.
+    lowered = F.when(F.octet_length(whole) == F.length(whole), F.lower(whole)).otherwise(ascii_lower(whole))
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
