@@ -58,9 +58,12 @@ class PreTokenizer:
         cut = fixed.copy()
         cut[1:-1] |= kinds[1:] != kinds[:-1]
         # The last white space before a word leaves its run, and joins the word if it is a plain space.
-        before_word = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~fixed[1:-1]
-        cut[:-2] |= before_word
-        cut[1:-1] &= ~(before_word & (np.frombuffer(content, np.uint8)[:-1] == ord(" ")))
+        codes = np.frombuffer(content, np.uint8)
+        last_spaces = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~fixed[1:-1])
+        cut[last_spaces + 1] = codes[last_spaces] != ord(" ")
+        while (within_character := codes[last_spaces] & 0xC0 == 0x80).any():
+            last_spaces -= within_character
+        cut[last_spaces] = True
 
         for start, end in map(re.Match.span, _CONTRACTION.finditer(content)):
             if cut[start] and not fixed[start + 1 : end].any():

@@ -72,7 +72,7 @@ def pooled_width(vectors: np.ndarray) -> int:
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text, the mean of its word vectors, followed by what a mean hides.
+    """Per text, the direction of the mean of its word vectors, followed by what that hides.
 
     That is the mean's length, which grows with repetition, and the logarithms of the number of words and of
     the number of times that a word is used on average. A text without words is all zeros.
@@ -82,8 +82,9 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     for row, start, end in zip(pooled, bounds, bounds[1:]):
         if count := end - start:
             distinct, times = np.unique(words[start:end], return_counts=True)
-            row[:-3] = times.astype(np.float32) @ vectors[distinct] / count
-            row[-3:] = np.linalg.norm(row[:-3]), np.log1p(count), np.log(count / len(distinct))
+            mean = times.astype(np.float32) @ vectors[distinct] / count
+            row[:-3] = _unit(mean)
+            row[-3:] = np.linalg.norm(mean), np.log1p(count), np.log(count / len(distinct))
     return pooled
 
 

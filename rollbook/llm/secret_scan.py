@@ -50,7 +50,7 @@ FORMAT_RULES = (
 RULES = GENERIC_RULES + FORMAT_RULES
 
 
-class _Scanner:
+class Scanner:
     """The combined automaton finds where matches end. Each rule's own automata then measure just those places."""
 
     def __init__(self, rules: Sequence[Rule]):
@@ -97,7 +97,7 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RU
     A null or empty text has none. Repeated rows stay, an input column named ``secrets`` is replaced, and nothing
     is shuffled.
     """
-    scanner = _Scanner(rules)
+    scanner = Scanner(rules)
     fields = "secrets array<struct<kind string, start long, secret_start long, end long>>"
     return annotate(docs, text, lambda texts: {"secrets": scanner.spans(texts)}, fields)
 
@@ -107,7 +107,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RU
 
     All rows and columns stay. Null texts and those without a secret are untouched.
     """
-    scanner = _Scanner(rules)
+    scanner = Scanner(rules)
     changed = unused_name()
 
     def masked(texts: pa.Array) -> Columns:
