@@ -36,9 +36,10 @@ class Network:
         return _logistic(self.layers(features)[2] / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int) -> Network:
+def fit_network(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray, hidden_units: int, seed: int) -> Network:
     """Fit the weights on four rows in five and the temperature on the fifth.
 
+    Each feature is scaled to a standard deviation of its ``emphasis``.
     Without examples of both labels, the network gives every row the smoothed share of label 1.
     """
     inputs = features.shape[1]
@@ -51,7 +52,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, see
 
     place_in_class = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels == 0))
     set_aside = place_in_class % _CALIBRATION_SHARE == 0
-    network = replace(network, centre=features.mean(axis=0), spread=features.std(axis=0) + 1e-6)
+    network = replace(network, centre=features.mean(axis=0), spread=(features.std(axis=0) + 1e-6) / emphasis)
     _train(network, features[~set_aside], labels[~set_aside], random)
     return replace(network, temperature=fit_temperature(network.layers(features[set_aside])[2], labels[set_aside]))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.network import Network, fit_network
-from rollbook.llm.random_indexing import learn_word_vectors, pool, pooled_width
+from rollbook.llm.random_indexing import learn_word_vectors, pool, pooled_emphasis
 from rollbook.llm.sampling import bounded_sample
 from rollbook.llm.texts import Columns, annotate, column
 
@@ -49,8 +49,10 @@ def fit_quality_model(
     examples = annotate(labelled, "text", packed_features, "features binary").select("features", "label").distinct()
     sample = examples.orderBy(F.xxhash64("features"), "label").limit(sample_rows).collect()
 
-    features = np.frombuffer(b"".join(row.features for row in sample)).reshape(-1, pooled_width(vectors))
-    return QualityModel(vectors, fit_network(features, np.array([row.label for row in sample]), hidden_units, seed))
+    emphasis = pooled_emphasis(vectors)
+    features = np.frombuffer(b"".join(row.features for row in sample)).reshape(-1, len(emphasis))
+    network = fit_network(features, np.array([row.label for row in sample]), emphasis, hidden_units, seed)
+    return QualityModel(vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

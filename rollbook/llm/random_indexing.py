@@ -67,8 +67,10 @@ def learn_word_vectors(
     return vectors.astype(np.float32)
 
 
-def pooled_width(vectors: np.ndarray) -> int:
-    return vectors.shape[1] + 3
+def pooled_emphasis(vectors: np.ndarray) -> np.ndarray:
+    """A weight for each column of ``pool`` that keeps the many axes of the direction from drowning the other three."""
+    dimensions = vectors.shape[1]
+    return np.repeat([2 / np.sqrt(dimensions), 1], [dimensions, 3])
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -78,7 +80,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     the number of times that a word is used on average. A text without words is all zeros.
     """
     words, bounds = _word_slots(texts, len(vectors))
-    pooled = np.zeros((len(texts), pooled_width(vectors)))
+    pooled = np.zeros((len(texts), vectors.shape[1] + 3))
     for row, start, end in zip(pooled, bounds, bounds[1:]):
         if count := end - start:
             distinct, times = np.unique(words[start:end], return_counts=True)
