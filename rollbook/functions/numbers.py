@@ -1,5 +1,7 @@
 """Reading numbers from text, and arithmetic that gives null instead of failing."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,18 +10,21 @@ DECIMAL_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
 # Integers range over plus and minus 2147483647, which is one value less than Spark allows.
 _BELOW_RANGE = -(2**31)
+_TWELFTH_DIGIT = r"^(?<before>[^1-9eE]*+(?:\d\.?){11})\d"
 
 
 def to_double(text: Column) -> Column:
     """A decimal number with optional sign, fraction and exponent; anything else is null."""
-    return F.when(text.rlike(rf"^[ \t]*{DECIMAL_NUMBER}[ \t]*\z"), text.try_cast("double"))
+    return F.when(_is_number(text), text.try_cast("double"))
 
 
 def to_integer(text: Column) -> Column:
     """A decimal number cut toward zero: ``-2.7`` is -2 and ``1e3`` is 1000. Junk and overflow are null."""
     # Nearly all flags and head counts are one digit, which needs no pattern match.
-    one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
-    whole = F.when(one_digit, F.ascii(text) - ord("0")).otherwise(to_double(text).try_cast("int"))
+    one_digit = (F.octet_length(text) == 1) & F.lit(string.digits).contains(text)
+    # A double would round a long run of nines up. An integer has ten digits at most, so the twelfth may become 0.
+    unrounded = F.regexp_replace(text, _TWELFTH_DIGIT, "${before}0").try_cast("double")
+    whole = F.when(one_digit, F.ascii(text) - ord("0")).when(_is_number(text), unrounded.try_cast("int"))
     return F.nullif(whole, F.lit(_BELOW_RANGE))
 
 
@@ -36,3 +41,7 @@ def percent_change(current: Column, previous: Column) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that skips nulls and is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _is_number(text: Column) -> Column:
+    return text.rlike(rf"^[ \t]*{DECIMAL_NUMBER}[ \t]*\z")

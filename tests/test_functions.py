@@ -20,6 +20,9 @@ CASES = {
         "7": 7, "2.7": 2, "-2.7": -2, "1e3": 1000, " 4 ": 4, "+1": 1, ".5": 0, "2.": 2, "2E+00": 2,
         "2147483647": 2147483647, "-2147483647": -2147483647, "2147483648": None, "-2147483648": None, "1e999": None,
         "1,234": None, "NaN": None, "Infinity": None, "1d": None, "0x10": None, ".": None, "1\n": None, "\u0663": None,
+        "0.99999999999999999": 0, "2.99999999999999999": 2, f"-29.{'9' * 60}e-1": -2,
+        "2147483647.9999999999": 2147483647,
+        "0e999": 0, "1e-999": 0, "0.0000000000000000000012e22": 12, "0" * 50 + "7": 7, "1e99999999999999999999": None,
     },
     numbers.to_double: {"2.5": 2.5, "-1e-2\t": -0.01, "NaN": None, "1f": None},
     dates.parse_month_day_year: {
