@@ -28,10 +28,11 @@ def relabel(table: DataFrame, labels: Mapping[str, str]) -> DataFrame:
 def normalize_names(table: DataFrame) -> DataFrame:
     """Rename every column to snake case; names that then coincide get ``_2``, ``_3`` and so on."""
     names = table.sparkSession.range(1).select(F.transform(F.lit(table.columns), snake_case)).first()[0]
-    return table.toDF(*_made_unique(names))
+    return table.toDF(*made_unique(names))
 
 
-def _made_unique(names: Sequence[str]) -> list[str]:
+def made_unique(names: Sequence[str]) -> list[str]:
+    """The names, with ``_2``, ``_3`` and so on after those that came before."""
     unique: list[str] = []
     for name in names:
         candidate, copy = name, 1

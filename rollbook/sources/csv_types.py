@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
 from rollbook.functions.dates import ISO_DATE
+from rollbook.functions.labels import decode
 from rollbook.functions.numbers import DECIMAL_NUMBER
 from rollbook.functions.text import clean_text
+from rollbook.operators.columns import made_unique
 from rollbook.operators.conform import ColumnSpec
-from rollbook.sources.csv_files import conform_pieces, parse_csv, record_fields
+from rollbook.sources.csv_files import conform_pieces, parse_csv, record_fields, require_readable
 from rollbook.sources.files import FileSet
 
 # The spellings of a truth value.
@@ -16,7 +18,8 @@ BOOLEAN_WORDS = ("T", "F", "TRUE", "FALSE", "True", "False", "true", "false")
 
 # One bit for each type that a value can be read as. A column gets the first type that all its values fit.
 _TYPE_BITS = {"boolean": 1, "number": 2, "date": 4, "timestamp": 8}
-_SPARK_TYPES = {"boolean": "boolean", "number": "double", "date": "date", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES = {"boolean": "boolean", "date": "date", "timestamp": "timestamp_ntz"}
+_DOUBLE_DIGITS, _BIGINT_DIGITS, _DECIMAL_DIGITS = 15, 18, 38
 
 MAX_COLUMNS = 16_384
 
@@ -31,20 +34,43 @@ def infer_column_types(files: FileSet) -> DataFrame:
 
 
 def read_with_inferred_types(files: FileSet) -> DataFrame:
-    """Read files as one table with a column per header name, typed by what all files hold in it."""
-    pieces = parse_csv(files)
-    named = _judged_cells(pieces).where("header != ''").groupBy("header")
-    inferred = named.agg(F.min("column_no").alias("column_no"), _common_type().alias("inferred_type"))
+    """Read files as one table with a column per header name, typed by what all files hold in it.
+
+    No value is lost. A name's second use in a header becomes ``name_2``, an unnamed third column ``column_3``, and
+    whole numbers get a type that keeps all their digits. An unreadable file fails the job.
+    """
+    pieces = require_readable(parse_csv(files), f"A file in {files.location}").withColumn("header", _told_apart())
+    inferred = _judged_cells(pieces).groupBy("header").agg(F.min("column_no").alias("column_no"), _exact_type())
     columns = inferred.orderBy("column_no", "header").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise RollbookError(f"The files in {files.location} have more than {MAX_COLUMNS} different columns.")
-    specs = [
-        ColumnSpec(column.header, column.header, _SPARK_TYPES.get(column.inferred_type, "string"), clean_text)
-        for column in columns
-    ]
+    names = made_unique([column.header.partition(":")[2] or f"column_{column.column_no}" for column in columns])
+    specs = [ColumnSpec(name, column.header, column.data_type, clean_text) for name, column in zip(names, columns)]
     return conform_pieces(pieces, specs, keep=())
 
 
+def _told_apart() -> Column:
+    """The ``header`` with each name led by the number of its earlier uses and a colon."""
+
+    def numbered(name: Column, place: Column) -> Column:
+        return F.concat_ws(":", place - F.size(F.array_remove(F.slice("header", 1, place), name)), name)
+
+    return F.transform("header", numbered)
+
+
+def _exact_type() -> Column:
+    """Aggregate: the Spark ``data_type`` of a column."""
+    is_whole = F.col("text").rlike(r"^[+-]?\d+\z")
+    digits = F.coalesce(F.max(F.when(is_whole, F.length(F.ltrim("text", F.lit("+-"))))), F.lit(0))
+    number = (
+        F.when(F.bool_and(is_whole) & (digits <= _BIGINT_DIGITS), "bigint")
+        .when(F.bool_and(is_whole) & (digits <= _DECIMAL_DIGITS), f"decimal({_DECIMAL_DIGITS},0)")
+        .when(digits <= _DOUBLE_DIGITS, "double")
+    )
+    exact = F.when(_common_type() == "number", number).otherwise(decode(_common_type(), _SPARK_TYPES))
+    return F.coalesce(exact, F.lit("string")).alias("data_type")
+
+
 def _judged_cells(pieces: DataFrame) -> DataFrame:
     """One row per record and header field; a header-only file has one empty record to stand for its columns."""
     records = pieces.select("object_key", "header", F.explode_outer("records").alias("record"))
@@ -52,7 +78,7 @@ def _judged_cells(pieces: DataFrame) -> DataFrame:
     cells = split.select("object_key", "fields", F.posexplode(F.coalesce("header", F.array())).alias("place", "name"))
     texts = cells.selectExpr("object_key", "place + 1 AS column_no", "name AS header", "get(fields, place) AS text")
     values = texts.withColumn("text", clean_text(F.col("text")))
-    return values.select("object_key", "column_no", "header", _fitting_types(F.col("text")).alias("fits"))
+    return values.select("object_key", "column_no", "header", "text", _fitting_types(F.col("text")).alias("fits"))
 
 
 def _fitting_types(value: Column) -> Column:
