@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rollbook.functions.text import PADDING
 from rollbook.sources.files import FileSet
 from rollbook.sources.tasks import Rows, arrow_schema, as_arrow, expand_rows
+from rollbook.workspace import scratch_folder
 
 Reader = Callable[[bytes], Rows]
 
@@ -26,16 +28,22 @@ class ReadFiles:
 
 
 def read_with(files: FileSet, reader: Reader, schema: str) -> ReadFiles:
-    """Run ``reader`` on the bytes of each file, on the executors. It returns rows with the columns of ``schema``.
+    """Run ``reader`` on the bytes of each file, now and once. It returns rows with the columns of ``schema``.
 
-    A reader rejects a file by raising. That is logged, none of the file's rows are kept, and the job goes on.
+    A reader rejects a file by raising. None of the file's rows are kept, and the job goes on. The rows and the
+    rejections are stored side by side in the shared folder, and the number and place of the latter are logged.
     Rows that do not fit ``schema`` are a fault of the reader and fail the job.
     """
     read = partial(_read_one, reader, arrow_schema(schema))
     outcome = expand_rows(files.contents(), read, f"object_key string, {schema}, _error string")
+    uri, observed = scratch_folder(files.spark, "read-files"), Observation()
+    outcome.observe(observed, F.count("_error").alias("rejected")).write.parquet(uri)
+    if rejected := observed.get["rejected"]:
+        log.warning("The reader rejected %d files. Their reasons are in the column _error of %s", rejected, uri)
+    stored = files.spark.read.schema(outcome.schema).parquet(uri)
     return ReadFiles(
-        rows=outcome.where("_error IS NULL").drop("_error"),
-        rejected=outcome.where("_error IS NOT NULL").selectExpr("object_key", "_error AS error"),
+        rows=stored.where("_error IS NULL").drop("_error"),
+        rejected=stored.where("_error IS NOT NULL").selectExpr("object_key", "_error AS error"),
     )
 
 
@@ -47,7 +55,6 @@ def _read_one(reader: Reader, schema: pa.Schema, object_key: str, file_bytes: by
         raise
     except Exception as fault:
         rows, error = [{}], f"{type(fault).__name__}: {fault}"
-        log.warning("Skipped %s: %s", object_key, error)
     table = as_arrow(rows, schema)
     for name, value in (("object_key", object_key), ("_error", error)):
         table = table.append_column(name, pa.repeat(pa.scalar(value, pa.string()), table.num_rows))

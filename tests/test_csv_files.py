@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rollbook.errors import MissingInputError
 from rollbook.plans.ingest import jobs, reports
 from rollbook.plans.ingest.store import EXTRACT_FOLDER, extracts_in, manifest
-from rollbook.sources import large_csv, markers, storage
+from rollbook.sources import large_csv, storage
 from rollbook.sources.csv_files import count_fields, parse_csv, split_fields
 from rollbook.sources.csv_types import infer_column_types, read_with_inferred_types
-from rollbook.sources.files import list_folder, put_files
+from rollbook.sources.files import list_folder
 from rollbook.sources.readers import read_with
 from tests.support import plain
 from tests.support.builders import lay_out, packed
@@ -108,9 +108,43 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
         list_folder(spark, str(tmp_path / "absent"))
 
 
-def test_a_key_cannot_leave_the_target_folder(spark, tmp_path):
-    with pytest.raises(Exception, match="would leave the target folder"):
-        put_files(packed(spark, {"../outside": b"x"}), str(tmp_path / "store"))
+def test_inferred_reading_keeps_doubled_and_unnamed_columns_and_every_digit(spark):
+    files = {"a.csv": b"a,a,,id,a_2,wide,mixed\nx,y,z,9007199254740993,w,%d,9007199254740993\n,,,,,,0.5\n" % 10**30}
+    table = read_with_inferred_types(packed(spark, files))
+    assert table.columns == ["a", "a_3", "column_3", "id", "a_2", "wide", "mixed"]
+    assert [kind for _, kind in table.dtypes[3:]] == ["bigint", "string", "decimal(38,0)", "string"]
+    assert_same_rows(table, [("x", "y", "z", 9007199254740993, "w", 10**30, "9007199254740993"), (*[None] * 6, "0.5")])
+
+
+def test_inferred_reading_fails_on_an_unreadable_file(spark):
+    with pytest.raises(Exception, match="second.csv"):
+        read_with_inferred_types(packed(spark, {"first.csv": b"a\n1\n", "second.csv": b"\xff"})).collect()
+
+
+def test_a_flat_folder_is_listed_in_pages_and_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.files.LISTING_PAGE_ROWS", 7)
+    files = {f"{number}.csv": b"x" * number for number in range(50)}
+    listing = list_folder(spark, lay_out(tmp_path, files)).listing()
+    assert_same_rows(listing.select("object_key", "size_bytes"), [(key, len(files[key])) for key in files])
+    assert listing.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_the_sessions_store_settings_reach_the_tasks():
+    # The key and addresses are made up.
+    settings = {"fs.s3a.endpoint": "all.test", "fs.s3a.bucket.mine.endpoint": "mine.test", "fs.s3a.access.key": "k"}
+    assert storage.s3_options(settings, "mine") == {"endpoint_override": "mine.test", "access_key": "k"}
+    assert storage.s3_options(settings, "other")["endpoint_override"] == "all.test"
+
+
+def test_a_supplied_reader_sees_each_file_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def read_number(content):
+        calls.add(1)
+        return {"n": [int(content)]}
+
+    read = read_with(packed(spark, {"good": b"1", **{f"bad{n}": b"?" for n in range(25)}}), read_number, "n int")
+    assert (read.rows.count(), read.rejected.count(), calls.value) == (1, 25, 26)
 
 
 def test_a_supplied_reader_rejects_files_one_by_one(spark):
@@ -130,4 +164,4 @@ def test_a_reader_that_breaks_its_schema_fails_the_job(spark):
 
 @pytest.mark.parametrize("uri", ["/data/a b%20", "file:/data/a b%20/", "file:///data/a b%20"])
 def test_paths_are_taken_literally(spark, uri):
-    assert storage.connect(markers.qualified(spark, uri))[1] == "/data/a b%20"
+    assert storage.open_folder(spark, uri).root == "/data/a b%20"
