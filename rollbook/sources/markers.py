@@ -1,4 +1,4 @@
-"""The small files that make a snapshot or a table version visible.
+"""The small files and folder operations that make a snapshot or a table version visible.
 
 They go through the same Hadoop file system as Spark's own writes, so they work at any URI that Spark can write
 to, with the same credentials. PySpark has no public call for this, hence the use of its JVM gateway.
@@ -38,6 +38,36 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def file_sizes(spark: SparkSession, uri: str) -> dict[str, int]:
+    """The bytes of each file directly in a folder that one job wrote, by name; or of the single file at ``uri``."""
+    system, path = _locate(spark, uri)
+    return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(path) if entry.isFile()}
+
+
+def is_file(spark: SparkSession, uri: str) -> bool:
+    system, path = _locate(spark, uri)
+    return system.isFile(path)
+
+
+def total_bytes(spark: SparkSession, uri: str) -> int:
+    system, path = _locate(spark, uri)
+    return system.getContentSummary(path).getLength()
+
+
+def make_folders(spark: SparkSession, *uris: str) -> None:
+    for uri in uris:
+        system, path = _locate(spark, uri)
+        system.mkdirs(path)
+
+
+def move(spark: SparkSession, draft_uri: str, uri: str) -> None:
+    """Give a file or folder that this job wrote its final name. It is an error if another job got there first."""
+    system, path = _locate(spark, uri)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_locate(spark, draft_uri)[1], path):
+        raise OutputExistsError(f"Another job wrote {uri} meanwhile.")
+
+
 def read(spark: SparkSession, uri: str) -> str:
     system, path = _locate(spark, uri)
     stream = system.open(path)
@@ -56,8 +86,7 @@ def create(spark: SparkSession, uri: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise OutputExistsError(f"Another job wrote {uri} meanwhile.")
+    move(spark, draft.toString(), uri)
 
 
 def _locate(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:

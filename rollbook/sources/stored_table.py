@@ -2,15 +2,15 @@
 
 A change writes a new folder of Parquet files and then one small version file that lists the folders now in
 use. Until that file appears, readers see the previous version, so a stopped job can simply be run again.
-Nothing is ever overwritten or deleted, and a change writes only the rows that it brings.
-One job at a time may write to a table.
+Nothing is ever overwritten or deleted. Layers of similar size are merged as they pile up, so their number,
+and the times that a row is rewritten, grow only logarithmically. One job at a time may write to a table.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,11 @@ from rollbook.errors import MissingInputError
 from rollbook.operators.conform import stack_by_name
 from rollbook.operators.joins import lookup
 from rollbook.sources import markers
+from rollbook.sources.side_notes import NOTES, PART, ROWS, SIDE_NOTE, part_of_row, part_uri
 
-ROWS = "rows"
-MAX_OVERLAYS = 16
+# Merging begins above this many layers, with a layer that those above it outweigh by the factor.
+UNMERGED_LAYERS = 8
+MERGE_FACTOR = 3
 _REMOVED = "_removed"
 
 
@@ -31,8 +33,9 @@ class Layer:
     """The folder that one change wrote. It hides the earlier rows with one of its keys or that meet ``hides``."""
 
     folder: str
+    size_bytes: int
     key: Sequence[str] = ()
-    hides: str | None = None
+    hides: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,10 @@ class Version:
 
 
 class StoredTable:
-    """The table in the folder ``uri``, which its first change creates."""
+    """The table in the folder ``uri``, which its first change creates.
+
+    A change may bring companion parts ``beside`` its rows, such as a load log. Every change must then bring them.
+    """
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
@@ -65,75 +71,101 @@ class StoredTable:
         return self._has_version(1)
 
     def read(self, part: str = ROWS, number: int | None = None) -> DataFrame:
-        """The table's rows, or a ``part`` that was appended beside them, in the newest or a numbered version."""
+        """The table's rows, or a ``part`` beside them, in the newest or a numbered version."""
         version = self.version(number)
         if part not in version.schemas:
             raise MissingInputError(f"The table {self.uri} has no {part} yet.")
-        return self._visible(version, version.layers, part).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+        return self._visible(version, 0, part)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Mapping | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Mapping | None = None, **beside: DataFrame
+    ) -> None:
         """Make ``rows`` the whole table."""
-        base = self.version()
-        self._commit(Version(base.number, partition_by=partition_by, notes=base.notes), {ROWS: rows}, notes)
+        emptied = replace(self.version(), layers=(), partition_by=partition_by)
+        self._commit(self._with_layer(emptied, {ROWS: rows, **beside}), notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None, **beside: DataFrame) -> None:
-        """Add rows and, in the same step, rows of companion parts such as a load log."""
-        self._commit(self.version(), {ROWS: rows, **beside}, notes)
+        self._commit(self._with_layer(self._merged(), {ROWS: rows, **beside}), notes)
+
+    def append_noted(self, noted: DataFrame, notes: Mapping, **beside: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append a table with side notes in one pass, and return those. Each part ``beside`` is made from them."""
+        base, folder = self._merged(), uuid.uuid4().hex
+        uri = f"{self.uri}/{folder}"
+        noted.select("*", part_of_row()).write.partitionBy(PART, *base.partition_by).parquet(uri)
+        markers.make_folders(self.spark, part_uri(uri, ROWS), part_uri(uri, NOTES))
+        side_notes = self.spark.read.schema(f"{SIDE_NOTE} string").parquet(part_uri(uri, NOTES))
+        parts = {part: make(side_notes) for part, make in beside.items()}
+        self._commit(self._with_layer(replace(base, schemas={ROWS: _stored_schema(noted)}), parts, folder), notes)
+        return side_notes
 
     def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Put ``rows`` in place of those that meet an SQL condition, ideally one on the partition columns."""
-        self._commit(self.version(), {ROWS: rows}, None, hides=condition)
+        self._commit(self._with_layer(self._merged(), {ROWS: rows}, hides=[condition]))
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        cleared: DataFrame | None = None,
+        notes: Mapping | None = None,
+        **beside: DataFrame,
     ) -> None:
-        """Put ``rows`` in place of all stored rows with the same ``key``, or with a key listed in ``cleared``."""
-        base = self.version()
+        """In each part, put its new rows in place of all with the same ``key``, or with a key listed in ``cleared``."""
+        base, parts = self._merged(), {ROWS: rows, **beside}
         if any(layer.key and list(layer.key) != list(key) for layer in base.layers):
             raise ValueError(f"The table {self.uri} is kept by another key than {list(key)}.")
-        if len(base.layers) > MAX_OVERLAYS and not any(layer.hides for layer in base.layers):
-            base = self._fold_overlays(base, key)
         if cleared is not None:
-            rows = rows.unionByName(cleared.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        self._commit(base, {ROWS: rows}, notes, key=key)
+            removals = cleared.select(*key, F.lit(True).alias(_REMOVED))
+            parts = {part: stack_by_name([new, removals]) for part, new in parts.items()}
+        self._commit(self._with_layer(base, parts, key=key), notes)
 
     def compact(self) -> None:
-        """Rewrite the table as a single layer, which reads fastest. Worth doing now and then."""
-        base = self.version()
-        parts = {part: self.read(part, base.number) for part in base.schemas}
-        self._commit(Version(base.number, partition_by=base.partition_by), parts, base.notes)
-
-    def _fold_overlays(self, base: Version, key: Sequence[str]) -> Version:
-        """Merge all layers but the first, which is usually far larger, so that read plans stay small."""
-        folded = self._visible(base, base.layers[1:], ROWS)
-        bottom = Version(base.number, base.layers[:1], base.schemas, base.partition_by, base.notes)
-        return self._commit(bottom, {ROWS: folded}, None, key=key)
-
-    def _visible(self, version: Version, layers: Sequence[Layer], part: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schemas[part]).add(_REMOVED, "boolean"))
-        folders = [f"{self.uri}/{layer.folder}/{part}" for layer in layers]
-        if not version.partition_by and not any(layer.key or layer.hides for layer in layers[1:]):
-            return reader.parquet(*folders)
-
-        columns = [*(column["name"] for column in version.schemas[part]["fields"]), _REMOVED]
-        scans = []
-        for height, folder in enumerate(folders):
-            scan = reader.parquet(folder).select(*columns, F.lit(height).alias("_height"))
-            for later in layers[height + 1 :]:
-                scan = scan.where(f"({later.hides}) IS NOT TRUE") if later.hides else scan
-            scans.append(scan)
-        return _without_superseded(scans, layers).drop("_height")
-
-    def _commit(self, base: Version, parts: Mapping[str, DataFrame], notes: Mapping | None, **effect) -> Version:
-        number = base.number + 1
-        layer = Layer(f"{number:08d}-{uuid.uuid4().hex[:12]}", **effect)
-        for part, rows in parts.items():
-            rows.write.partitionBy(*base.partition_by).parquet(f"{self.uri}/{layer.folder}/{part}")
-        schemas = {part: rows.drop(_REMOVED).schema.toNullable().jsonValue() for part, rows in parts.items()}
-        version = Version(number, [*base.layers, layer], schemas, base.partition_by, {**base.notes, **(notes or {})})
-        markers.create(self.spark, self._version_uri(number), json.dumps(asdict(version)))
+        """Rewrite the table as a single layer, which reads fastest."""
+        self._commit(self._folded(self.version(), 0))
+
+    def _merged(self) -> Version:
+        """The newest version, with its upper layers folded into one if they are many and of similar size."""
+        version = self.version()
+        if len(version.layers) > UNMERGED_LAYERS:
+            for height, layer in enumerate(version.layers[:-1]):
+                above = version.layers[height + 1 :]
+                # Appended rows must not come to hide lower ones by key, so the two kinds mix only at the bottom.
+                alike = height == 0 or all(bool(other.key) == bool(layer.key) for other in above)
+                if alike and sum(other.size_bytes for other in above) >= MERGE_FACTOR * layer.size_bytes:
+                    return self._folded(version, height)
         return version
 
+    def _folded(self, version: Version, height: int) -> Version:
+        """The same table with the layers from ``height`` up as one, which hides all that they hid."""
+        below, upper = version.layers[:height], version.layers[height:]
+        parts = {part: self._visible(version, height, part) for part in version.schemas}
+        hides = sorted({condition for layer in upper for condition in layer.hides}) if below else ()
+        return self._with_layer(replace(version, layers=below), parts, key=upper[-1].key, hides=hides)
+
+    def _visible(self, version: Version, lowest: int, part: str) -> DataFrame:
+        """The rows of the layers from ``lowest`` up. Their removals stay as long as there are layers below."""
+        layers, schema = version.layers[lowest:], StructType.fromJson(version.schemas[part]).add(_REMOVED, "boolean")
+        reader = self.spark.read.schema(schema)
+        folders = [part_uri(f"{self.uri}/{layer.folder}", part) for layer in layers]
+        if version.partition_by or any(layer.key or layer.hides for layer in layers[1:]):
+            rows = _without_hidden([reader.parquet(folder).select(*schema.names) for folder in folders], layers)
+        else:
+            rows = reader.parquet(*folders)
+        return rows if lowest else rows.where(F.isnull(_REMOVED)).drop(_REMOVED)
+
+    def _with_layer(self, base: Version, parts: Mapping[str, DataFrame], folder: str = "", **effect) -> Version:
+        folder = folder or uuid.uuid4().hex
+        uri = f"{self.uri}/{folder}"
+        for part, rows in parts.items():
+            rows.write.partitionBy(*base.partition_by).parquet(part_uri(uri, part))
+        layer = Layer(folder, markers.total_bytes(self.spark, uri), **effect)
+        schemas = {part: _stored_schema(rows) for part, rows in parts.items()}
+        return replace(base, layers=[*base.layers, layer], schemas={**base.schemas, **schemas})
+
+    def _commit(self, changed: Version, notes: Mapping | None = None) -> None:
+        version = replace(changed, number=changed.number + 1, notes={**changed.notes, **(notes or {})})
+        markers.create(self.spark, self._version_uri(version.number), json.dumps(asdict(version)))
+
     def _newest_number(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing a stream's thousands."""
         beyond = 1
@@ -148,12 +180,20 @@ class StoredTable:
         return f"{self.uri}/_versions/{number:08d}.json"
 
 
-def _without_superseded(scans: Sequence[DataFrame], layers: Sequence[Layer]) -> DataFrame:
-    """The layers' rows, less those whose key a higher layer brought again. Only the keys of upserts are gathered."""
+def _stored_schema(rows: DataFrame) -> dict:
+    return rows.drop(_REMOVED, SIDE_NOTE).schema.toNullable().jsonValue()
+
+
+def _without_hidden(scans: list[DataFrame], layers: Sequence[Layer]) -> DataFrame:
+    """The layers' rows, less those that a higher layer hides. Only the keys of upserts are gathered."""
+    for height, layer in enumerate(layers):
+        for condition in layer.hides:
+            scans[:height] = [scan.where(f"({condition}) IS NOT TRUE") for scan in scans[:height]]
     upserts = [height for height, layer in enumerate(layers) if height > 0 and layer.key]
     if not upserts:
         return stack_by_name(scans)
     top, key = upserts[-1], layers[upserts[-1]].key
-    newest = stack_by_name([scans[height] for height in upserts]).groupBy(*key).agg(F.max("_height").alias("_newest"))
-    below = lookup(stack_by_name(scans[:top]), newest, key, "left").where("_newest IS NULL OR _height >= _newest")
-    return stack_by_name([below.drop("_newest"), *scans[top:]])
+    marked = [scan.withColumn("_height", F.lit(height)) for height, scan in enumerate(scans)]
+    newest = stack_by_name([marked[height] for height in upserts]).groupBy(*key).agg(F.max("_height").alias("_newest"))
+    below = lookup(stack_by_name(marked[:top]), newest, key, "left").where("_newest IS NULL OR _height >= _newest")
+    return stack_by_name([below.drop("_newest", "_height"), *scans[top:]])
