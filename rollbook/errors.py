@@ -9,6 +9,10 @@ class MissingInputError(RollbookError):
     """A folder, snapshot or table that the job needs is absent or unfinished."""
 
 
+class DamagedInputError(RollbookError):
+    """A published snapshot no longer has the parts that it was published with."""
+
+
 class OutputExistsError(RollbookError):
     """The job would write over something that is already published."""
 

@@ -62,6 +62,8 @@ SNAPSHOT_SPECS = (
     ),
     ColumnSpec("source_file", "source_file", "string", clean_text),
 )
+# What a consolidation has just published is read back with each file's name unchanged, padding included.
+PUBLISHED_SPECS = (*SNAPSHOT_SPECS[:-1], ColumnSpec("source_file", "source_file"))
 
 # The regional offices by code. There is no office 7.
 REGION_LABELS = {

@@ -1,30 +1,34 @@
 """The loading jobs. Inputs are folder URIs or file sets, and outputs are URIs."""
 
 import logging
+import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import MissingInputError
+from rollbook.functions.numbers import sum_or_zero
 from rollbook.functions.paths import file_name
 from rollbook.operators.conform import conform
 from rollbook.operators.profile import PREVIEW_ROWS
-from rollbook.plans.apprentices.layout import EXTRACT_HEADERS, EXTRACT_SPECS
-from rollbook.plans.ingest.reports import audit
-from rollbook.plans.ingest.snapshots import Snapshot, publish, read_published
-from rollbook.plans.ingest.store import EXTRACT_FOLDER, extracts_in
-from rollbook.sources.csv_files import conform_pieces, parse_csv
+from rollbook.plans.apprentices.layout import EXTRACT_HEADERS, EXTRACT_SPECS, PUBLISHED_SPECS
+from rollbook.plans.ingest.reports import load_report, with_facts
+from rollbook.plans.ingest.snapshots import Snapshot, snapshot_key
+from rollbook.plans.ingest.store import EXTRACT_FOLDER, REPORT_FOLDER, extracts_in
+from rollbook.sources import markers
+from rollbook.sources.csv_files import conform_pieces, conform_with_notes, has_records, parse_csv
 from rollbook.sources.files import FileSet, open_files
 from rollbook.sources.readers import ReadFiles, read_utf16_tabs, read_with
+from rollbook.sources.side_notes import SIDE_NOTE
+from rollbook.sources.snapshots import read_snapshot, stamp_of, write_noted_snapshot
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.workbooks import workbooks_in, write_as_csv
-from rollbook.workspace import materialize, spill
+from rollbook.workspace import scratch_folder, spill
 
 LOAD_LOG = "load_log"
-_LOGGED_FILES = 20
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +37,12 @@ log = logging.getLogger(__name__)
 class Consolidation:
     """What a consolidation did: the published ``records``, the ``audit`` of every extract, and the ``snapshot``.
 
-    If no extract loaded, there is no snapshot and ``records`` is empty.
+    The audit is a Parquet table at ``audit_uri``. If no extract loaded, there is no snapshot and ``records`` is empty.
     """
 
     records: DataFrame
     audit: DataFrame
+    audit_uri: str
     snapshot: Snapshot | None
 
     def summary(self) -> str:
@@ -52,11 +57,13 @@ class Consolidation:
 def convert_workbooks(spark: SparkSession, workbook_folder: str | FileSet, store_uri: str) -> DataFrame:
     """Write each workbook of a folder as a CSV extract in the store, replacing an earlier one of its name.
 
-    Returns one row per workbook with its ``status`` and, if it was skipped, the ``error``. A folder without
-    workbooks is no error; a failed write is.
+    Returns one row per workbook with its ``status`` and, if it was skipped, the ``error``. That report is also kept
+    in the store. A folder without workbooks is no error and leaves no trace; a failed write is an error.
     """
     outcomes = write_as_csv(workbooks_in(open_files(spark, workbook_folder)), store_uri, EXTRACT_FOLDER)
-    _warn_about("Skipped workbooks", outcomes.where("status != 'converted'").select("object_key", "status", "error"))
+    if not outcomes.isEmpty():
+        totals = _counts_by_status("converted", "empty", "failed", "unsupported")
+        _store_report(outcomes, _new_report_folder(store_uri, "workbooks"), totals)
     return outcomes
 
 
@@ -78,19 +85,30 @@ def consolidate(
 ) -> Consolidation:
     """Stack all CSV extracts below a folder, whatever their headers, and publish them as a snapshot.
 
-    Unreadable files are skipped whole. They, missing columns and malformed records are logged and audited.
+    Each file is read once. Unreadable ones are skipped whole. The audit, which is kept in the store, gives their
+    reasons, and each other file's missing headers and first malformed records. If no file has a record, the store is
+    left untouched and the audit goes to the shared folder.
     A folder that cannot be listed or holds no extract is an error.
     """
     extracts = extracts_in(open_files(spark, extract_folder))
-    audited = materialize(audit(extracts))
-    counts = report_defects(audited)
-    if not counts["extracts"]:
+    noted = _noted_records(extracts)
+    if has_records(extracts):
+        key, folder = snapshot_key(run_time or datetime.now(timezone.utc)), _new_report_folder(store_uri, "extracts")
+        uri = markers.qualified(spark, f"{store_uri}/{key}")
+        side_notes = write_noted_snapshot(noted, PUBLISHED_SPECS, uri, f"{folder}/draft")
+        audit, totals = _store_report(load_report(side_notes), f"{folder}/audit", _load_totals())
+        records, snapshot = read_snapshot(spark, uri, PUBLISHED_SPECS), Snapshot(key, uri, totals["rows"])
+    elif extracts.table.isEmpty():
         raise MissingInputError(f"There is no CSV extract in {extracts.location}.")
-
-    records = read_extracts(extracts).drop("object_key")
-    snapshot = publish(records, store_uri, run_time) if counts["loaded"] else None
-    done = Consolidation(read_published(spark, snapshot.uri) if snapshot else records.limit(0), audited, snapshot)
-    log.log(logging.INFO if snapshot else logging.WARNING, "%s", done.summary())
+    else:
+        folder = scratch_folder(spark, "extracts")
+        audit, _ = _store_report(load_report(noted), f"{folder}/audit", _load_totals())
+        records, snapshot = noted.drop("object_key", SIDE_NOTE).limit(0), None
+
+    done = Consolidation(records, audit, f"{folder}/audit", snapshot)
+    level = logging.INFO if snapshot else logging.WARNING
+    if log.isEnabledFor(level):
+        log.log(level, "%s", done.summary())
     return done
 
 
@@ -113,36 +131,50 @@ def load_new_extracts(spark: SparkSession, extract_folder: str | FileSet, table:
 
 
 def append_extracts(extracts: FileSet, table: StoredTable, notes: dict | None = None) -> None:
-    """Append the records of extracts and their load log to a table, as the next run."""
+    """Append the records of extracts and their load log to a table, as the next run. Each file is read once."""
     run_no = table.version().notes.get("runs", 0) + 1
-    handled = audit(extracts).withColumn("run_no", F.lit(run_no))
-    table.append(read_extracts(extracts), {**(notes or {}), "runs": run_no}, **{LOAD_LOG: handled})
-    report_defects(table.read(LOAD_LOG).where(F.col("run_no") == run_no))
-
-
-def report_defects(audited: DataFrame) -> dict[str, int]:
-    """Log and return an audit's totals, and name extracts that were skipped, lack columns or are malformed."""
-    totals = audited.selectExpr(
-        "count(*) AS extracts",
-        *(f"count_if(status = '{status}') AS {status}" for status in ("loaded", "empty", "failed")),
-        "count_if(missing_columns > 0) AS with_missing_columns",
-        "count_if(problem_records > 0) AS with_malformed_records",
-    )
-    counts = totals.first().asDict()
-    defective = audited.where("status != 'loaded' OR missing_columns > 0 OR problem_records > 0")
-    heading = ", ".join(f"{count} {name.replace('_', ' ')}" for name, count in counts.items())
-    _warn_about(heading, defective.select("object_key", "status", "missing_columns", "problem_records", "error"))
-    return counts
-
-
-def _warn_about(heading: str, files: DataFrame) -> None:
-    """Log a readable number of files. The report that the job returns lists them all."""
-    shown = files.orderBy("status", "object_key").take(_LOGGED_FILES + 1)
-    lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items() if value) for row in shown]
-    if len(lines) > _LOGGED_FILES:
-        lines[-1] = "... and more, which the job's report lists."
-    if lines:
-        log.warning("%s:\n  %s", heading, "\n  ".join(lines))
+
+    def load_log(side_notes: DataFrame) -> DataFrame:
+        return load_report(side_notes).withColumn("run_no", F.lit(run_no))
+
+    side_notes = table.append_noted(_noted_records(extracts), {**(notes or {}), "runs": run_no}, **{LOAD_LOG: load_log})
+    _log_totals(load_log(side_notes).agg(*_load_totals()).first().asDict(), f"the {LOAD_LOG} of {table.uri}")
+
+
+def _noted_records(extracts: FileSet) -> DataFrame:
+    """The rows of ``read_extracts``, and the facts about each piece of a file as side notes."""
+    return _with_lineage(conform_with_notes(with_facts(parse_csv(extracts)), EXTRACT_SPECS, F.to_json("facts")))
+
+
+def _new_report_folder(store_uri: str, subject: str) -> str:
+    return f"{store_uri}/{REPORT_FOLDER}{subject}_{stamp_of(datetime.now(timezone.utc))}_{uuid.uuid4().hex[:8]}"
+
+
+def _store_report(report: DataFrame, uri: str, totals: list[Column]) -> tuple[DataFrame, dict[str, int]]:
+    """Write a report as Parquet and log its totals and place. Returns the stored report and the totals."""
+    observed = Observation()
+    report.observe(observed, *totals).write.parquet(uri)
+    _log_totals(observed.get, uri)
+    return report.sparkSession.read.schema(report.schema).parquet(uri), observed.get
+
+
+def _counts_by_status(*statuses: str) -> list[Column]:
+    return [F.count_if(F.col("status") == status).alias(status) for status in statuses]
+
+
+def _load_totals() -> list[Column]:
+    return [
+        *_counts_by_status("loaded", "empty", "failed"),
+        F.count_if(F.col("missing_columns") > 0).alias("with missing columns"),
+        F.count_if(F.col("problem_records") > 0).alias("with malformed records"),
+        sum_or_zero("row_count").alias("rows"),
+    ]
+
+
+def _log_totals(totals: dict[str, int], place: str) -> None:
+    has_defects = any(count for name, count in totals.items() if name not in ("converted", "loaded", "rows"))
+    counts = ", ".join(f"{count} {name}" for name, count in totals.items())
+    log.log(logging.WARNING if has_defects else logging.INFO, "Files: %s. Each is reported in %s", counts, place)
 
 
 def _with_lineage(records: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from rollbook.plans.apprentices.layout import DELIVERED_SCHEMA
 from rollbook.plans.apprentices.records import typed_records
 from rollbook.plans.ingest.jobs import consolidate, convert_workbooks
 from rollbook.plans.ingest.snapshots import snapshot_key
-from rollbook.plans.ingest.store import EXTRACT_FOLDER
 from rollbook.sources import markers
 from rollbook.sources.files import FileSet
 from rollbook.sources.stored_table import StoredTable
+from rollbook.sources.workbooks import converted_files
 
 RUN_FOLDER = "refresh_runs/"
 
@@ -41,7 +41,8 @@ def refresh_growth(spark: SparkSession, workbook_folder: str | FileSet, store_ur
     if not converted.exists():
         converted.replace(convert_workbooks(spark, workbook_folder, store_uri))
     if not consolidated.exists():
-        done = consolidate(spark, f"{store_uri}/{EXTRACT_FOLDER}", store_uri, _unused_run_time(spark, store_uri))
+        extracts = converted_files(converted.read(), store_uri)
+        done = consolidate(spark, extracts, store_uri, _unused_run_time(spark, store_uri))
         consolidated.replace(done.audit, notes={"snapshot_uri": done.snapshot and done.snapshot.uri})
 
     snapshot_uri = consolidated.version().notes["snapshot_uri"]

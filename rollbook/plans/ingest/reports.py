@@ -15,10 +15,16 @@ from rollbook.plans.apprentices.layout import EXTRACT_SPECS
 from rollbook.plans.ingest.store import extracts_in
 from rollbook.sources.csv_files import count_fields, header_fields, parse_csv, times_in_header
 from rollbook.sources.files import FileSet
+from rollbook.sources.side_notes import SIDE_NOTE
 from rollbook.sources.workbooks import is_workbook
 
 PROBLEMS_PER_FILE = 5
 
+_PIECE_FACTS = """
+    object_key string, piece_no bigint, error string, column_count int, missing_headers array<string>,
+    records int, problem_records int, problems array<struct<place int, actual_fields int>>
+"""
+
 
 def audit(extracts: FileSet, specs: Sequence[ColumnSpec] = EXTRACT_SPECS) -> DataFrame:
     """One row per extract: loaded, empty (only a header) or failed, with its rows and defects.
@@ -26,18 +32,64 @@ def audit(extracts: FileSet, specs: Sequence[ColumnSpec] = EXTRACT_SPECS) -> Dat
     ``missing_columns`` counts the expected headers that do not occur exactly once, and ``problem_records``
     the records with more or fewer fields than the header. Those records still load.
     """
-    expected = F.lit([spec.source for spec in specs])
-    unmatched = F.array_size(F.filter(expected, lambda name: times_in_header(name) != 1))
-    pieces = parse_csv(extracts).select(
+    return _per_file(with_facts(parse_csv(extracts), specs).select("facts.*")).drop("missing_headers")
+
+
+def parse_problems(extracts: FileSet, per_file: int = PROBLEMS_PER_FILE) -> DataFrame:
+    """Each file's first few records with more or fewer fields than the header, and how many such it has in all."""
+    pieces = _numbered(with_facts(parse_csv(extracts), per_piece=per_file).select("facts.*"))
+    listed = _per_file(pieces, _first_problems(per_file)).select("*", F.inline("first_problems"))
+    named = listed.withColumnsRenamed({"column_count": "expected_fields", "problem_records": "file_problems"})
+    return named.select("object_key", "record_no", "expected_fields", "actual_fields", "file_problems")
+
+
+def load_report(side_notes: DataFrame) -> DataFrame:
+    """A load's ``audit`` from its side notes, with each file's ``missing_headers`` and ``first_problems``."""
+    pieces = side_notes.select(F.from_json(SIDE_NOTE, _PIECE_FACTS).alias("facts")).select("facts.*")
+    return _per_file(_numbered(pieces), _first_problems(PROBLEMS_PER_FILE))
+
+
+def with_facts(
+    pieces: DataFrame, specs: Sequence[ColumnSpec] = EXTRACT_SPECS, per_piece: int = PROBLEMS_PER_FILE
+) -> DataFrame:
+    """Add ``facts``: the little about each piece of a file that the reports need, and all that they shuffle."""
+
+    def measured(record: Column, place: Column) -> Column:
+        return F.struct((place + 1).alias("place"), count_fields(record).alias("actual_fields"))
+
+    problems = F.filter(F.transform("records", measured), lambda record: record["actual_fields"] != F.size("header"))
+    unmatched = F.filter(F.lit([spec.source for spec in specs]), lambda name: times_in_header(name) != 1)
+    facts = F.struct(
         "object_key",
+        "piece_no",
         "error",
         F.array_size("header").alias("column_count"),
-        F.when(F.col("error").isNull(), unmatched).alias("missing_columns"),
+        F.when(F.isnull("error"), unmatched).alias("missing_headers"),
         F.array_size("records").alias("records"),
-        F.array_size(F.filter("records", lambda record: count_fields(record) != F.size("header"))).alias("problems"),
+        F.array_size("problems").alias("problem_records"),
+        F.slice("problems", 1, per_piece).alias("problems"),
     )
-    files = pieces.groupBy("object_key", "error", "column_count", "missing_columns").agg(
-        sum_or_zero("records").alias("row_count"), F.sum("problems").alias("problem_records")
+    return pieces.withColumn("problems", problems).withColumn("facts", facts).drop("problems")
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Number the problems through their file. The window holds one short row per piece."""
+    before = F.sum("records").over(Window.partitionBy("object_key").orderBy("piece_no")) - F.col("records")
+
+    def through_file(problem: Column) -> Column:
+        record_no = F.col("before") + problem["place"]
+        return F.struct(record_no.alias("record_no"), problem["actual_fields"].alias("actual_fields"))
+
+    return pieces.withColumn("before", before).withColumn("problems", F.transform("problems", through_file))
+
+
+def _first_problems(count: int) -> Column:
+    return F.slice(F.sort_array(F.flatten(F.collect_list("problems"))), 1, count).alias("first_problems")
+
+
+def _per_file(pieces: DataFrame, *more: Column) -> DataFrame:
+    files = pieces.groupBy("object_key", "error", "column_count", "missing_headers").agg(
+        sum_or_zero("records").alias("row_count"), F.sum("problem_records").alias("problem_records"), *more
     )
     status = F.when(F.col("error").isNotNull(), "failed").when(F.col("row_count") == 0, "empty").otherwise("loaded")
     return files.select(
@@ -46,42 +98,14 @@ def audit(extracts: FileSet, specs: Sequence[ColumnSpec] = EXTRACT_SPECS) -> Dat
         status.alias("status"),
         "row_count",
         "column_count",
-        "missing_columns",
+        F.array_size("missing_headers").alias("missing_columns"),
         "problem_records",
         "error",
+        "missing_headers",
+        *files.columns[len(files.columns) - len(more) :],
     )
 
 
-def parse_problems(extracts: FileSet, per_file: int = PROBLEMS_PER_FILE) -> DataFrame:
-    """Each file's first few records with more or fewer fields than the header, and how many such it has in all."""
-
-    def measured(record: Column, place: Column) -> Column:
-        return F.struct((place + 1).alias("place"), count_fields(record).alias("actual_fields"))
-
-    problems = F.filter(F.transform("records", measured), lambda record: record["actual_fields"] != F.size("header"))
-    checked = parse_csv(extracts).select(
-        "object_key",
-        "piece_no",
-        F.array_size("header").alias("expected_fields"),
-        F.array_size("records").alias("records"),
-        problems.alias("problems"),
-    )
-    # Only a piece's counts and its own first problems are shuffled.
-    pieces = checked.withColumns({"found": F.array_size("problems"), "problems": F.slice("problems", 1, per_file)})
-    whole_file = Window.partitionBy("object_key")
-    placed = pieces.withColumns(
-        {
-            "records_before": F.sum("records").over(whole_file.orderBy("piece_no")) - F.col("records"),
-            "file_problems": F.sum("found").over(whole_file),
-        }
-    )
-    listed = placed.select("*", F.inline("problems")).selectExpr(
-        "object_key", "records_before + place AS record_no", "expected_fields", "actual_fields", "file_problems"
-    )
-    numbered = listed.withColumn("nth", F.row_number().over(whole_file.orderBy("record_no")))
-    return numbered.where(F.col("nth") <= per_file).drop("nth")
-
-
 def schema_drift(extracts: FileSet, specs: Sequence[ColumnSpec] = EXTRACT_SPECS) -> DataFrame:
     """Each readable file's header fields as matched, doubled or extra, and the expected headers that are missing."""
     targets = {spec.source: spec.name for spec in specs}

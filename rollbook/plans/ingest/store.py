@@ -14,6 +14,9 @@ EXTRACT_FOLDER = "raw_excel_data/"
 SNAPSHOT_FOLDER = "processed_apprentice_data/"
 SNAPSHOT_PREFIX = f"{SNAPSHOT_FOLDER}union_apprentice_data_"
 
+# Where the loads keep their reports on every file.
+REPORT_FOLDER = "load_reports/"
+
 # The store's name among the exported tables, where it has one row per file.
 STORE_TABLE = "stored_files"
 

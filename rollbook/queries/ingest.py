@@ -13,10 +13,9 @@ from rollbook.plans.ingest.store import EXTRACT_FOLDER, WORKBOOK_FOLDER, file_ki
 from rollbook.queries import inputs
 from rollbook.sources.csv_files import columns_by_header, parse_csv
 from rollbook.sources.csv_types import infer_column_types, read_with_inferred_types
-from rollbook.sources.files import list_folder
 from rollbook.sources.snapshots import parts_of
 from rollbook.sources.stored_table import StoredTable
-from rollbook.sources.workbooks import read_cells, workbooks_in
+from rollbook.sources.workbooks import converted_files, read_cells, workbooks_in
 from rollbook.workspace import scratch_folder, spill
 
 # The replay of an incremental load has its first run at this time.
@@ -43,6 +42,13 @@ def filter_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.extracts(spark, data_dir).listing()
 
 
+def uri_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the store at a new URI as a table partitioned by kind, and give the copy's sizes and checksums."""
+    archive = StoredTable(spark, scratch_folder(spark, "archive"))
+    archive.replace(inputs.store(spark, data_dir).table.withColumn("kind", file_kind(F.col("object_key"))), ["kind"])
+    return archive.read().selectExpr("object_key", "bigint(length(file_bytes)) AS size_bytes", "md5(file_bytes) AS md5")
+
+
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every readable workbook's first sheet, with its column's header."""
     return read_cells(workbooks_in(inputs.store(spark, data_dir).under(WORKBOOK_FOLDER))).rows
@@ -51,14 +57,14 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the workbooks to CSV extracts in a new store, and say how each fared."""
     workbooks = inputs.store(spark, data_dir).under(WORKBOOK_FOLDER)
-    return jobs.convert_workbooks(spark, workbooks, scratch_folder(spark, "store")).drop("error")
+    return jobs.convert_workbooks(spark, workbooks, scratch_folder(spark, "store")).drop("output_bytes", "error")
 
 
 def sink_csv_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one CSV per workbook, then audit the written files as the next load would find them."""
     store_uri = scratch_folder(spark, "store")
-    jobs.convert_workbooks(spark, inputs.store(spark, data_dir).under(WORKBOOK_FOLDER), store_uri)
-    return reports.audit(list_folder(spark, store_uri))
+    outcomes = jobs.convert_workbooks(spark, inputs.store(spark, data_dir).under(WORKBOOK_FOLDER), store_uri)
+    return reports.audit(converted_files(outcomes, store_uri))
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from rollbook.operators.columns import quoted
 from rollbook.operators.conform import ColumnSpec, conform
 from rollbook.sources.csv_syntax import QUOTED_FIELD, QUOTED_TEXT, RECORD, split_records
 from rollbook.sources.files import FileSet
+from rollbook.sources.side_notes import SIDE_NOTE
 
 
 def is_csv(key: Column) -> Column:
@@ -82,19 +83,18 @@ def times_in_header(name: Column) -> Column:
 
 
 def columns_by_header(pieces: DataFrame, headers: Sequence[str], keep: Sequence[str] = ("object_key",)) -> DataFrame:
-    """One row per data record with a text column for each of ``headers``, then the pieces' ``keep`` columns.
+    """One row per data record with a text column for each of ``headers``, then the ``keep`` columns.
 
     A column is null throughout a file that has its header never or more than once, and in a record that
-    ends before it. Surplus fields belong to no column.
+    ends before it. Surplus fields belong to no column. ``keep`` names columns of the pieces, or the ``record``.
     """
 
     def place(wanted: Column) -> Column:
         return F.when(times_in_header(wanted) == 1, F.array_position("header", wanted).cast("int") - 1)
 
-    placed = pieces.select(*keep, "records", F.transform(F.lit(list(headers)), place).alias("places"))
-    records = placed.select(*keep, "places", explode_records())
+    placed = pieces.withColumn("places", F.transform(F.lit(list(headers)), place))
     values = (f"get(fields, places[{index}]) AS {quoted(header)}" for index, header in enumerate(headers))
-    return records.select(*keep, "places", record_fields()).selectExpr(*values, *keep)
+    return placed.select("*", explode_records()).select("*", record_fields()).selectExpr(*values, *keep)
 
 
 def explode_records() -> Column:
@@ -109,11 +109,23 @@ def conform_pieces(pieces: DataFrame, specs: Sequence[ColumnSpec], keep: Sequenc
     return conform(columns_by_header(pieces, headers, keep), specs, keep)
 
 
+def conform_with_notes(pieces: DataFrame, specs: Sequence[ColumnSpec], note: Column) -> DataFrame:
+    """Like ``conform_pieces``, with one more row per piece that carries its side ``note``."""
+    noted = pieces.withColumns({"note": note, "records": F.array_prepend(F.coalesce("records", F.array()), None)})
+    rows = conform_pieces(noted, specs, keep=["object_key", "note", "record"])
+    return rows.withColumn(SIDE_NOTE, F.when(F.isnull("record"), F.col("note"))).drop("note", "record")
+
+
 def header_fields(pieces: DataFrame) -> DataFrame:
     """``object_key`` and ``header`` array of each file, null if it is unreadable."""
     return pieces.where("piece_no = 0").select("object_key", "header")
 
 
+def has_records(files: FileSet) -> bool:
+    """Whether any file has a data record. The search stops at the first that does."""
+    return not parse_csv(files.in_place()).where(F.size("records") > 0).isEmpty()
+
+
 def require_readable(pieces: DataFrame, what: str) -> DataFrame:
     """Make reading the records of an unreadable file fail the job, with a message that starts with ``what``."""
     message = F.concat(F.lit(f"{what} cannot be read: "), "object_key", F.lit(": "), "error")

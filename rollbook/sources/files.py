@@ -70,6 +70,10 @@ class FileSet(ABC):
         """The files whose ``object_key`` is in ``keys``."""
         return replace(self, table=self.table.join(keys.select("object_key"), "object_key", "left_semi"))
 
+    def in_place(self) -> Self:
+        """The same files, for a job that may stop early and so should not move them all first."""
+        return self
+
     @abstractmethod
     def listing(self) -> DataFrame:
         """``object_key``, ``modified_at`` and ``size_bytes`` of each file."""
@@ -97,6 +101,9 @@ class PackedFiles(FileSet):
 
     few_partitions: bool
 
+    def in_place(self) -> Self:
+        return replace(self, few_partitions=False)
+
     def listing(self) -> DataFrame:
         size = F.octet_length("file_bytes").cast("bigint")
         return self.table.select("object_key", "modified_at", size.alias("size_bytes"))

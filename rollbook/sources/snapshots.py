@@ -2,23 +2,26 @@
 
 Object stores cannot rename a folder at once, so two marker files frame the write instead. A folder with
 the first and without the second is unfinished and is never read. One with neither came from another tool.
+The second marker records the headers and each part's size, so that later damage is noticed.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollbook.errors import MissingInputError, OutputExistsError
+from rollbook.errors import DamagedInputError, MissingInputError, OutputExistsError
 from rollbook.functions.dates import STAMP_FORMAT
 from rollbook.functions.paths import file_name
 from rollbook.operators.columns import quoted
 from rollbook.operators.conform import ColumnSpec, conform
 from rollbook.sources import markers
 from rollbook.sources.csv_files import conform_pieces, parse_csv, require_readable
-from rollbook.sources.files import FileSet, list_folder
+from rollbook.sources.files import FileSet, known_files, list_folder
+from rollbook.sources.side_notes import NOTES, PART, ROWS, SIDE_NOTE, part_of_row, part_uri
 
 STARTED_MARKER = "_PUBLISH_STARTED"
 FINISHED_MARKER = "_PUBLISH_FINISHED"
@@ -26,6 +29,9 @@ FINISHED_MARKER = "_PUBLISH_FINISHED"
 # Spark reads a CSV file with quoted line breaks in one task, so the files are kept to a task's size.
 ROWS_PER_FILE = 1_000_000
 
+# Spark silently replaces invalid UTF-8, so parts are read byte for byte and decoded afterwards.
+_BYTE_FOR_BYTE = "ISO-8859-1"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -36,6 +42,7 @@ _DIALECT = {
 _STRICT_READING = {
     "multiLine": True,
     "mode": "FAILFAST",
+    "encoding": _BYTE_FOR_BYTE,
     # Check each file's header instead of trusting it.
     "enforceSchema": False,
     # Left at its default, this makes the reader swallow NUL characters in quoted fields.
@@ -53,30 +60,44 @@ def write_snapshot(table: DataFrame, specs: Sequence[ColumnSpec], uri: str) -> i
 
     Dates are written ``YYYY-MM-DD`` and nulls as empty fields. An existing folder is an error.
     """
-    spark = table.sparkSession
-    if markers.exists(spark, uri):
-        raise OutputExistsError(f"The snapshot {uri} exists already.")
-    written = Observation()
-    texts = table.selectExpr(*(f"CAST({quoted(spec.name)} AS string) AS {quoted(spec.source)}" for spec in specs))
-    writer = texts.observe(written, F.count("*").alias("rows")).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-
+    spark, written = table.sparkSession, Observation()
+    _require_unused(spark, uri)
     markers.create(spark, f"{uri}/{STARTED_MARKER}")
-    writer.csv(uri, mode="append", compression="none", **_DIALECT)
-    markers.create(spark, f"{uri}/{FINISHED_MARKER}", "\n".join(texts.columns))
+    _writer(table.select(*_texts(specs)).observe(written, F.count("*").alias("rows"))).csv(uri, mode="append")
+    _finish(spark, uri, specs)
     return written.get["rows"]
 
 
+def write_noted_snapshot(noted: DataFrame, specs: Sequence[ColumnSpec], uri: str, draft_uri: str) -> DataFrame:
+    """Write a table with side notes as a snapshot in one pass, and return the notes.
+
+    Both go to the new folder ``draft_uri`` on the same file system, from where the rows are moved into place.
+    """
+    spark = noted.sparkSession
+    _require_unused(spark, uri)
+    first, *others = _texts(specs)
+    texts = noted.select(F.coalesce(SIDE_NOTE, first).alias(specs[0].source), *others, part_of_row())
+    _writer(texts).partitionBy(PART).csv(draft_uri)
+    markers.create(spark, f"{part_uri(draft_uri, ROWS)}/{STARTED_MARKER}")
+    markers.move(spark, part_uri(draft_uri, ROWS), uri)
+    _finish(spark, uri, specs)
+    return spark.read.options(**_DIALECT).csv(part_uri(draft_uri, NOTES), f"{SIDE_NOTE} string")
+
+
 def read_snapshot(spark: SparkSession, source: str | FileSet, specs: Sequence[ColumnSpec]) -> DataFrame:
-    """The rows of all ``.csv`` files directly in a snapshot folder, as the typed columns of ``specs``."""
+    """The rows of one CSV file, or of all ``.csv`` files directly in a folder, as the typed columns of ``specs``.
+
+    A snapshot that is missing or unfinished, or whose parts are not those published, fails at once. A part that is
+    unreadable fails the job as soon as a task meets it. Each error names the snapshot and the part.
+    """
     if isinstance(source, FileSet):
         return _read_by_header(source, specs)
-    if not markers.exists(spark, f"{source}/{FINISHED_MARKER}"):
-        return _read_by_header(list_folder(spark, source), specs)
-    # The marker lists the headers that all files share, so Spark's own reader can bind them by position.
-    headers = markers.read(spark, f"{source}/{FINISHED_MARKER}").split("\n")
-    schema = StructType([StructField(header, StringType()) for header in headers])
-    reader = spark.read.options(**_DIALECT, **_STRICT_READING)
-    return conform(reader.csv(source, schema), specs)
+    if markers.is_file(spark, source):
+        listing = spark.createDataFrame(markers.file_sizes(spark, source).items(), "object_key string, size_bytes long")
+        return _read_parts(known_files(listing, markers.qualified(spark, source).rpartition("/")[0]), source, specs)
+    if markers.exists(spark, f"{source}/{FINISHED_MARKER}"):
+        return _read_as_published(spark, source, specs)
+    return _read_by_header(list_folder(spark, source), specs)
 
 
 def folder_state() -> list[Column]:
@@ -91,12 +112,65 @@ def parts_of(folder: FileSet) -> FileSet:
     return folder.top_level().where(F.col("object_key").endswith(".csv"))
 
 
+def _require_unused(spark: SparkSession, uri: str) -> None:
+    if markers.exists(spark, uri):
+        raise OutputExistsError(f"The snapshot {uri} exists already.")
+
+
+def _texts(specs: Sequence[ColumnSpec]) -> list[Column]:
+    return [F.col(quoted(spec.name)).cast("string").alias(spec.source) for spec in specs]
+
+
+def _writer(texts: DataFrame) -> DataFrameWriter:
+    return texts.write.options(maxRecordsPerFile=ROWS_PER_FILE, compression="none", **_DIALECT)
+
+
+def _finish(spark: SparkSession, uri: str, specs: Sequence[ColumnSpec]) -> None:
+    contents = {"headers": [spec.source for spec in specs], "parts": _part_sizes(spark, uri)}
+    markers.create(spark, f"{uri}/{FINISHED_MARKER}", json.dumps(contents))
+
+
+def _part_sizes(spark: SparkSession, uri: str) -> dict[str, int]:
+    return {name: size for name, size in markers.file_sizes(spark, uri).items() if name.endswith(".csv")}
+
+
+def _require_same_parts(location: str, published: Mapping[str, int], found: Mapping[str, int]) -> None:
+    for name, _ in sorted(published.items() ^ found.items()):
+        now, before = (f"{sizes[name]} bytes" if name in sizes else "absent" for sizes in (found, published))
+        raise DamagedInputError(f"The snapshot {location} is damaged: {name} is {now} but was {before} when published.")
+
+
+def _read_as_published(spark: SparkSession, uri: str, specs: Sequence[ColumnSpec]) -> DataFrame:
+    """All parts share the recorded headers, so Spark's own reader can bind the columns by position."""
+    contents = json.loads(markers.read(spark, f"{uri}/{FINISHED_MARKER}"))
+    _require_same_parts(uri, contents["parts"], _part_sizes(spark, uri))
+    undecoded = {header: header.encode().decode(_BYTE_FOR_BYTE) for header in contents["headers"]}
+    schema = StructType([StructField(name, StringType()) for name in undecoded.values()])
+    rows = spark.read.options(pathGlobFilter="*.csv", **_DIALECT, **_STRICT_READING).csv(uri, schema)
+
+    def decoded(raw: str) -> str:
+        return f"if(octet_length({raw}) = length({raw}), {raw}, string(encode({raw}, '{_BYTE_FOR_BYTE}')))"
+
+    record = f"concat_ws(',', {', '.join(map(quoted, schema.names))})"
+    fault = F.concat(F.lit(f"The snapshot {uri} cannot be read: "), "_metadata.file_name", F.lit(" is not UTF-8"))
+    checked = rows.where(F.assert_true(F.expr(f"is_valid_utf8({decoded(record)})"), fault).isNull())
+    texts = (f"{decoded(quoted(name))} AS {quoted(header)}" for header, name in undecoded.items())
+    return conform(checked.selectExpr(*texts), specs)
+
+
 def _read_by_header(folder: FileSet, specs: Sequence[ColumnSpec]) -> DataFrame:
-    """A missing or unfinished snapshot fails at once, and an unreadable file as soon as a task meets it."""
-    state = folder.top_level().table.agg(*folder_state()).first()
+    is_marker = F.col("object_key") == folder.prefix + FINISHED_MARKER
+    state = folder.top_level().table.agg(*folder_state(), F.bool_or(is_marker).alias("has_marker")).first()
     if state.is_unfinished:
         raise MissingInputError(f"The snapshot {folder.location} was never finished.")
+    if state.has_marker:
+        published = json.loads(folder.where(is_marker).contents().first().file_bytes)["parts"]
+        found = parts_of(folder).listing().select(file_name(F.col("object_key")), "size_bytes")
+        _require_same_parts(folder.location, published, dict(found.take(len(published) + 1)))
     if not state.has_parts:
         raise MissingInputError(f"There is no snapshot at {folder.location}.")
-    pieces = require_readable(parse_csv(parts_of(folder)), f"The snapshot {folder.location}")
-    return conform_pieces(pieces, specs, keep=())
+    return _read_parts(parts_of(folder), folder.location, specs)
+
+
+def _read_parts(parts: FileSet, location: str, specs: Sequence[ColumnSpec]) -> DataFrame:
+    return conform_pieces(require_readable(parse_csv(parts), f"The snapshot {location}"), specs, keep=())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.paths import csv_key
 from rollbook.functions.text import MISSING_MARKER
-from rollbook.sources.files import FileSet
+from rollbook.sources.files import FileSet, known_files
 from rollbook.sources.readers import ReadFiles, read_with
 from rollbook.sources.storage import Folder, open_folder
 from rollbook.sources.tasks import expand_rows
@@ -23,7 +23,7 @@ from rollbook.workspace import materialize
 _CELL_SCHEMA = "row_no int, column_no int, header string, cell_value string"
 _OUTCOME_SCHEMA = """
     object_key string, status string, output_key string,
-    row_count bigint, column_count int, filled_cells bigint, error string
+    row_count bigint, column_count int, filled_cells bigint, output_bytes bigint, error string
 """
 
 
@@ -56,6 +56,12 @@ def write_as_csv(workbooks: FileSet, store_uri: str, prefix: str) -> DataFrame:
     return materialize(expand_rows(work, convert, _OUTCOME_SCHEMA))
 
 
+def converted_files(outcomes: DataFrame, store_uri: str) -> FileSet:
+    """The CSV files that a conversion wrote, and no others that lie beside them. Nothing is listed."""
+    written = outcomes.where("status = 'converted'")
+    return known_files(written.selectExpr("output_key AS object_key", "output_bytes AS size_bytes"), store_uri)
+
+
 def _cells(content: bytes) -> dict[str, list]:
     sheet = read_first_sheet(content)
     header_row = min(sheet, default=0)
@@ -84,9 +90,10 @@ def _convert(store: Folder, object_key: str, file_bytes: bytes, output_key: str)
 
     first, last, width = min(sheet), max(sheet), max(map(max, sheet.values()))
     with store.create(output_key) as stream:
-        stream.write(_csv_bytes(sheet, first, last, width))
+        size = stream.write(_csv_bytes(sheet, first, last, width))
     filled = sum(map(len, sheet.values())) - len(sheet[first])
-    return outcome("converted", output_key=output_key, row_count=last - first, column_count=width, filled_cells=filled)
+    shape = {"row_count": last - first, "column_count": width, "filled_cells": filled}
+    return outcome("converted", output_key=output_key, output_bytes=size, **shape)
 
 
 def _csv_bytes(sheet: Sheet, header_row: int, last_row: int, width: int) -> bytes:

@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.errors import MissingInputError, OutputExistsError
+from rollbook.plans.apprentices.dashboard import publish_dashboard
 from rollbook.plans.apprentices.growth import growth_from_snapshot
-from rollbook.plans.apprentices.layout import RECORD_COLUMNS, SNAPSHOT_SPECS
+from rollbook.plans.apprentices.layout import EXTRACT_HEADERS, RECORD_COLUMNS, SNAPSHOT_SPECS
 from rollbook.plans.apprentices.records import typed_records
-from rollbook.plans.ingest.jobs import consolidate
+from rollbook.plans.ingest.jobs import append_extracts, consolidate
 from rollbook.plans.ingest.refresh import refresh_growth
-from rollbook.plans.ingest.snapshots import catalog, publish, read_published, snapshot_key
-from rollbook.sources.files import list_folder
+from rollbook.plans.ingest.snapshots import catalog, compare_snapshots, publish, read_published, snapshot_key
+from rollbook.sources.files import list_folder, packed_files
 from rollbook.sources.snapshots import FINISHED_MARKER
-from tests.support.builders import csv_bytes, delivered, lay_out, text_rows, workbook
+from rollbook.sources.stored_table import StoredTable
+from tests.support.builders import csv_bytes, delivered, lay_out, packed, text_rows, workbook
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_before_writing
 
@@ -51,7 +53,8 @@ def test_consolidation_publishes_under_a_utc_stamp_and_reports(spark, tmp_path,
     assert_same_rows(
         done.audit.select("status", "missing_columns", "problem_records"), [("loaded", 14, 1), ("failed", None, None)]
     )
-    for reported in ("sub/bad.csv", "missing_columns=14", "problem_records=1", "2 rows and 17 columns", "2020-09-30"):
+    defects = "1 failed, 1 with missing columns, 1 with malformed records"
+    for reported in (defects, done.audit_uri, "2 rows and 17 columns", "2020-09-30"):
         assert reported in caplog.text
     lines = {
         line
@@ -65,6 +68,51 @@ def test_consolidation_publishes_under_a_utc_stamp_and_reports(spark, tmp_path,
         consolidate(spark, str(tmp_path / "in"), str(tmp_path / "store"), RUN_TIME)
 
 
+def test_the_headers_are_those_of_the_offices_and_of_the_snapshots_readers():
+    assert "|".join(EXTRACT_HEADERS) == (
+        "APPRENTICE_NUMBER|Program Number|Occupation|Industry|NAICS_CD|Exit Date|Start Date|"
+        "HUD_STATE (program location)|Region|Sex|Race|Age Cohort|Apprentice Status Code|NEW_APPR|Fiscal Year|"
+        "Total_apprentice_num"
+    )
+    assert "|".join(spec.source for spec in SNAPSHOT_SPECS) == (
+        "Apprentice Number|Program Number|Occupation|Industry|NAICS Code|Exit Date|Start Date|State|Region|Sex|Race|"
+        "Age|Apprentice Status Code|New Apprentice|Fiscal Year|Total apprentice number|source_file"
+    )
+
+
+def test_the_stored_audit_names_every_defect_of_every_file(spark, tmp_path):
+    header = [name for name in EXTRACT_HEADERS if name not in ("Sex", "Race")]
+    files = {f'bad "{number}".csv': b"\xff" for number in range(30)}
+    files[" a.csv"] = csv_bytes([header, *[["x"] * 14, ["short"]] * 7])
+    done = consolidate(spark, packed(spark, files, piece_bytes=100), str(tmp_path))
+
+    stored = {row.object_key: row for row in spark.read.parquet(done.audit_uri).collect()}
+    loaded = stored.pop(" a.csv")
+    assert done.audit_uri.startswith(f"{tmp_path}/load_reports/")
+    assert {key: row.error for key, row in stored.items()} == dict.fromkeys(list(files)[:30], "the file is not UTF-8")
+    assert (loaded.row_count, loaded.problem_records, loaded.missing_headers) == (14, 7, ["Sex", "Race"])
+    assert loaded.first_problems == [(2, 1), (4, 1), (6, 1), (8, 1), (10, 1)]
+    assert_same_rows(done.records.groupBy("source_file").count(), [(" a.csv", 14)])
+
+
+def test_loads_read_each_extract_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def fetch(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    columns = ["id || '.csv' AS object_key", "localtimestamp() AS modified_at", "binary('Region\\n1') AS file_bytes"]
+    files = spark.range(0, 12, 1, 12).selectExpr(*columns)
+    extracts = packed_files(files.mapInArrow(fetch, files.schema))
+    append_extracts(extracts, StoredTable(spark, str(tmp_path / "table")))
+    assert reads.value == 12
+    done = consolidate(spark, extracts, str(tmp_path / "store"))
+    assert done.records.count() == done.audit.count() == 12
+    assert reads.value <= 12 + 1 + 12, "one file is looked at first, to see that there is something to publish"
+
+
 def test_a_folder_without_extracts_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no CSV extract"):
         consolidate(spark, lay_out(tmp_path / "in", {"notes.txt": b"a"}), str(tmp_path / "store"))
@@ -84,6 +132,38 @@ def test_a_missing_or_unreadable_snapshot_is_an_error_that_names_it(spark, tmp_p
         growth_from_snapshot(spark, f"{lay_out(tmp_path, files)}/the_key").collect()
 
 
+DAMAGE = {
+    "emptied": lambda part: part.write_bytes(b""),
+    "missing": lambda part: part.unlink(),
+    "cut": lambda part: part.write_bytes(b"".join(part.read_bytes().splitlines(keepends=True)[:-1])),
+    "not UTF-8": lambda part: part.write_bytes(part.read_bytes().replace(b"Mining", b"Min\xffng")),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_every_reader_refuses_a_damaged_snapshot_and_names_the_part(spark, tmp_path, damage):
+    # The damage is made up. Stores other than the local one keep no checksum files, so the test removes those.
+    records = typed_records(delivered(spark, *[{"region": "1", "industry": "Mining"}] * 6)).coalesce(1).repartition(2)
+    snapshot = publish(records, str(tmp_path), RUN_TIME)
+    part = min((tmp_path / snapshot.key).glob("*.csv"))
+    part.with_name(f".{part.name}.crc").unlink()
+    DAMAGE[damage](part)
+    for read in (
+        lambda: read_published(spark, snapshot.uri),
+        lambda: read_published(spark, list_folder(spark, snapshot.uri)),
+        lambda: growth_from_snapshot(spark, snapshot.uri),
+        lambda: publish_dashboard(spark, snapshot.uri, str(tmp_path / "dashboard")),
+        lambda: compare_snapshots(spark, snapshot.uri, snapshot.uri),
+    ):
+        with pytest.raises(Exception, match=f"{snapshot.key}.*{part.name}"):
+            read().collect()
+
+
+def test_a_snapshot_may_be_a_single_file(spark, tmp_path):
+    files = {"one.csv": b"Region,Fiscal Year,Total apprentice number\n7,2020-09-30,3\n", "other.csv": b"Region\n1\n"}
+    assert_same_rows(growth_from_snapshot(spark, f"{lay_out(tmp_path, files)}/one.csv"), [("7", 2020, 3, None, None)])
+
+
 def test_a_foreign_file_in_a_published_snapshot_is_an_error(spark, tmp_path):
     snapshot = publish(typed_records(delivered(spark, {})), str(tmp_path), RUN_TIME)
     reordered = [[spec.source for spec in reversed(SNAPSHOT_SPECS)], ["1"] * len(SNAPSHOT_SPECS)]
@@ -110,7 +190,8 @@ def test_a_stopped_refresh_resumes_with_the_same_result(spark, tmp_path, stop_at
         "b.xlsx": workbook(text_rows([header[::-1], ["6", "9/30/2020", "1"]])),
         "c.xlsx": b"not a workbook",
     }
-    run = (spark, lay_out(tmp_path / "books", books), str(tmp_path / "store"), "nightly")
+    store = lay_out(tmp_path / "store", {"raw_excel_data/left by an earlier run.csv": b"Region\n2\n"})
+    run = (spark, lay_out(tmp_path / "books", books), store, "nightly")
     with stopped_before_writing(stop_at):
         refresh_growth(*run)
     resumed, repeated = refresh_growth(*run), refresh_growth(*run)

@@ -71,7 +71,10 @@ def test_conversion_replaces_its_own_key_and_writes_nothing_for_failures(spark,
     outcomes = convert_workbooks(spark, lay_out(tmp_path / "books", books), store)
 
     assert_same_rows(outcomes.select("object_key", "status"), zip(books, ["converted", "unsupported", "failed"]))
-    assert "cut.xlsx" in caplog.text and "ParseError" in caplog.text
+    [report] = (tmp_path / "store/load_reports").iterdir()
+    assert "1 failed" in caplog.text and str(report) in caplog.text
+    assert_same_rows(spark.read.parquet(str(report)), outcomes)
+    assert "ParseError" in outcomes.where("object_key = 'cut.xlsx'").first().error
     assert {path.name: path.read_bytes() for path in (tmp_path / "store/raw_excel_data").iterdir()} == {
         "_FY 20+21.csv": b'Name,,Note,\r\na,b,"say ""x"",\ny",NA\r\nNA,NA,NA,NA\r\nNA,NA,NA,far\r\n',
         "cut.csv": b"kept",
