@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.columns import quoted
 
-# A set of this many 64-bit keys takes some tens of megabytes on each executor.
-BROADCAST_KEY_LIMIT = 2_000_000
-_SALTS_FOR_EVERY_KEY = 64
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,34 +35,46 @@ def hot_keys(table: DataFrame, share: float = 0.01) -> dict[str, list]:
     return {name: [value for value in values if value is not None] for name, values in zip(table.columns, found)}
 
 
+def counted_hot_keys(table: DataFrame, key: str, share: float = 0.01) -> list:
+    """Exactly the values of ``key`` that fill more than ``share`` of the rows, at the price of a second pass."""
+    suspect = F.when(F.col(key).isin(hot_keys(table.select(key), share)[key]), F.col(key))
+    counts = dict(table.groupBy(suspect).count().collect())
+    return [value for value, rows in counts.items() if value is not None and rows > share * sum(counts.values())]
+
+
 def salted_join(
-    rows: DataFrame, entries: DataFrame, key: str, spread_by: str, hot: Sequence | None = None, how: str = "inner"
+    rows: DataFrame, entries: DataFrame, key: str, spread_by: str, hot: Sequence, how: str = "inner"
 ) -> DataFrame:
     """An ordinary join that deals the rows of each ``hot`` key out over many tasks, by their ``spread_by`` column.
 
-    The entries of those keys are copied to match, and rows with a null key are spread too. Any list of keys gives
-    the same result. Without a list every key is treated as hot, with fewer copies of each.
+    Only the entries of those keys are copied to match. Rows with a null key are spread too. Any list of keys gives
+    the same result.
     """
-    spark = rows.sparkSession
-    if hot is None:
-        is_hot, salts = F.lit(True), _SALTS_FOR_EVERY_KEY
-    else:
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        is_hot, salts = F.col(key).isin(list(hot)), 4 * tasks
-    own_salt = F.when(F.isnull(key) | is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", own_salt).join(entries.withColumn("_salt", every_salt), [key, "_salt"], how)
-    return joined.drop("_salt")
-
-
-def keep_known_ids(
-    rows: DataFrame, known: DataFrame, key: str, spread_by: str, broadcast_limit: int = BROADCAST_KEY_LIMIT
-) -> DataFrame:
-    """The rows whose numeric ``key`` is in ``known``, for stateful streams, which run without adaptive execution.
+    salted = rows if _SALT in rows.columns else _with_salt(rows, key, spread_by, hot)
+    return salted.join(with_every_salt(entries, key, hot), [key, _SALT], how).drop(_SALT)
+
+
+def with_every_salt(entries: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """The entries of ``hot`` keys once per salt, and all others once."""
+    last = F.when(F.col(key).isin(list(hot)), _salts(entries) - 1).otherwise(0)
+    return entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
+
 
-    The ids are counted. Few are broadcast; otherwise all are salted, as no one knows which will turn out hot.
+def shuffled_for_join(rows: DataFrame, key: str, spread_by: str, hot: Sequence) -> DataFrame:
+    """The rows that have a ``key``, already dealt out for a ``salted_join`` with the same ``hot`` keys.
+
+    All uses of the result within one query read this one shuffle instead of computing the rows again. Spark shares
+    a shuffle only between uses that want the same columns, so the columns pass a generator, which it cannot prune.
     """
-    ids = known.select(key)
-    if ids.count() <= broadcast_limit:
-        return rows.join(F.broadcast(ids), key, "left_semi")
-    return salted_join(rows, ids.hint("merge"), key, spread_by, how="left_semi")
+    dealt = _with_salt(rows.where(F.isnotnull(key)), key, spread_by, hot).repartition(key, _SALT)
+    return dealt.select(key, _SALT, F.inline(F.array(F.struct(*rows.drop(key).columns))))
+
+
+def _with_salt(rows: DataFrame, key: str, spread_by: str, hot: Sequence) -> DataFrame:
+    salt = F.when(F.isnull(key) | F.col(key).isin(list(hot)), F.pmod(F.hash(spread_by), F.lit(_salts(rows))))
+    return rows.withColumn(_SALT, F.coalesce(salt, F.lit(0)))
+
+
+def _salts(table: DataFrame) -> int:
+    """Both sides of a join must get the same number, so it may not depend on how many executors are up."""
+    return 8 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.conform import stack_by_name
-from rollbook.operators.joins import hot_keys, salted_join
+from rollbook.operators.joins import hot_keys, salted_join, shuffled_for_join
 from rollbook.plans.sales.tables import PRODUCT_LABELS, SalesTables, order_status, product_label, sales_person_name
 
 # The report's columns in order, with the headings that its readers know.
@@ -40,8 +40,8 @@ def sales_report(tables: SalesTables) -> DataFrame:
     """Each line that has its header, product, subcategory and category, with labels and its order's total.
 
     The total covers the reported lines only. Name, territory and country are the salesperson's, where known.
-    The total is aggregated and joined back rather than taken over a window, which would put all lines of a
-    huge order in one task. Everything about an order is gathered first, so its lines meet it in one join.
+    Lines are shuffled twice: to meet their products, and then by order. Both the totals and the output rows come
+    from that second shuffle. A window would put all lines of a huge order in one task, so totals are joined back.
     The rows are wide and all are kept, so a first look at the keys finds the hot ones, and the joins salt them.
     """
     lines, line_id = tables["order_lines"], "sales_order_detail_id"
@@ -51,9 +51,14 @@ def sales_report(tables: SalesTables) -> DataFrame:
     def attach(rows: DataFrame, entries: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
         return salted_join(rows, entries, key, spread_by, hot[key], how)
 
+    products = tables.with_hierarchy(tables["products"]).select("*", *map(product_label, PRODUCT_LABELS))
+    lines = attach(lines, products, "product_id", line_id)
+    lines = lines.select(*(name for name in lines.columns if name in REPORT_HEADINGS))
+    lines = shuffled_for_join(lines, "sales_order_id", line_id, hot["sales_order_id"])
+
+    totals = lines.groupBy("sales_order_id").agg(F.sum("line_total").alias("sales_order_total"))
     people = tables.with_places(tables.with_names(tables.sales_people()))
-    orders = tables.reported_orders(F.sum("line_total").alias("sales_order_total"))
+    orders = tables["order_headers"].join(totals, "sales_order_id")
     orders = attach(orders, people, "sales_person_id", "sales_order_id", "left")
-    lines = attach(lines, orders.select("*", order_status(), sales_person_name()), "sales_order_id", line_id)
-    lines = attach(lines, tables["products"].select("*", *map(product_label, PRODUCT_LABELS)), "product_id", line_id)
-    return tables.with_hierarchy(lines).select(*REPORT_HEADINGS)
+    orders = orders.select("*", order_status(), sales_person_name())
+    return attach(lines, orders, "sales_order_id", line_id).select(*REPORT_HEADINGS)

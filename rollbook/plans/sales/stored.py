@@ -10,28 +10,29 @@ from rollbook.sources.stored_table import StoredTable
 from rollbook.workspace import spill
 
 CHANGING_TABLES = ("order_lines", "order_headers")
+READ_SO_FAR = "read_so_far"
 _ORDER = ["sales_order_id"]
 
 
 def merge_report(tables: SalesTables, report: StoredTable) -> int:
     """Bring the stored report up to date, and return its new version number.
 
-    The first run stores the whole report. Later runs rebuild only the orders with a line or header that changed
-    since the latest ``modified_at`` read before, which is stored in the same atomic step as the rows. Rows
-    changed at that very moment, or at an unknown one, are taken again, as that does no harm.
-    Deleted rows and changes to the other eight tables leave no such time; store a new report after those.
+    The first run stores the whole report. Later runs rebuild only the orders whose lines or header differ from those
+    read before. A fingerprint per order, stored in the same atomic step as the rows, remembers what was read. Unlike
+    a mark in ``modified_at``, it also notices rows that are back-dated, dated in the future, moved or deleted.
+    Changes to the other eight tables are not tracked; store a new report after those.
     """
-    read_before = report.version().notes.get("read_through")
-    notes = {"read_through": _latest_changes(tables)}
-    if read_before is None:
-        report.replace(sales_report(tables), notes=notes)
+    read_now = _order_fingerprints(tables)
+    if not report.exists():
+        report.replace(sales_report(tables), **{READ_SO_FAR: read_now})
     else:
-        orders = spill(_changed_orders(tables, report.read(), read_before), "changed-orders")
+        compared = read_now.join(report.read(READ_SO_FAR).toDF(*_ORDER, "before"), _ORDER, "full")
+        orders = spill(compared.where("NOT fingerprint <=> before").drop("before"), "changed-orders")
         changed = tables.replacing(
             order_lines=spill(tables["order_lines"].join(orders, _ORDER, "left_semi"), "changed-lines"),
             order_headers=tables["order_headers"].join(orders, _ORDER, "left_semi"),
         )
-        report.upsert(sales_report(changed), _ORDER, cleared=orders, notes=notes)
+        report.upsert(sales_report(changed), _ORDER, cleared=orders, **{READ_SO_FAR: orders.dropna()})
     return report.version().number
 
 
@@ -49,17 +50,12 @@ def changes_since(report: StoredTable, version: int) -> DataFrame:
     return compared.withColumn("merge_action", action).drop("earlier_total", "was_reported")
 
 
-def _latest_changes(tables: SalesTables) -> dict[str, str | None]:
-    times = stack_by_name([tables[name].select(F.col("modified_at").alias(name)) for name in CHANGING_TABLES])
-    return times.agg(*(F.max(name).cast("string").alias(name) for name in CHANGING_TABLES)).first().asDict()
+def _order_fingerprints(tables: SalesTables) -> DataFrame:
+    """One hash per order over its header and lines. Tasks combine their own rows first, however huge an order."""
 
+    def hashed(rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so which columns are null is hashed too.
+        return rows.select(*_ORDER, F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("row_hash"))
 
-def _changed_orders(tables: SalesTables, stored: DataFrame, read_through: dict[str, str | None]) -> DataFrame:
-    def changed(name: str) -> DataFrame:
-        is_older = F.col("modified_at") < F.lit(read_through[name]).cast("timestamp_ntz")
-        return tables[name] if read_through[name] is None else tables[name].where(F.isnull("modified_at") | ~is_older)
-
-    lines, headers = map(changed, CHANGING_TABLES)
-    # A changed line may have moved, and then the order that it left needs a new total too.
-    left_behind = stored.join(lines, "sales_order_detail_id", "left_semi")
-    return stack_by_name([rows.select(*_ORDER) for rows in (lines, headers, left_behind)]).distinct()
+    rows = stack_by_name([hashed(tables[name]) for name in CHANGING_TABLES]).dropna()
+    return rows.groupBy(*_ORDER).agg(F.bit_xor("row_hash").alias("fingerprint"))

@@ -11,7 +11,7 @@ from rollbook.operators.columns import derive, normalize_names, relabel
 from rollbook.operators.components import connected_components
 from rollbook.operators.conform import ColumnSpec, conform, stack_by_name
 from rollbook.operators.history import validity_periods
-from rollbook.operators.joins import hot_keys, keep_known_ids, salted_join, with_group_totals
+from rollbook.operators.joins import counted_hot_keys, hot_keys, salted_join, with_every_salt, with_group_totals
 from rollbook.operators.profile import compare_tables, profile_columns
 from rollbook.operators.ranking import top_with_ties, with_position, with_rank
 from rollbook.operators.sketches import frequent_values
@@ -113,14 +113,11 @@ def test_salting_never_changes_a_joins_result(spark, how):
         assert_same_rows(salted_join(rows, entries, "k", "id", hot, how), rows.join(entries, "k", how))
 
 
-@pytest.mark.parametrize("broadcast_limit, join", [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_known_ids_are_broadcast_only_when_few(spark, capsys, broadcast_limit, join):
-    rows = spark.range(300).selectExpr("if(id < 200, 1, id % 5) AS product", "id AS line")
-    known = spark.createDataFrame([(1,), (3,)], "product bigint")
-    kept = keep_known_ids(rows, known, "product", "line", broadcast_limit=broadcast_limit)
-    kept.explain()
-    assert join in capsys.readouterr().out
-    assert_same_rows(kept, rows.where("product IN (1, 3)"))
+def test_only_the_entries_of_measured_hot_keys_are_copied(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) AS product")
+    assert counted_hot_keys(rows, "product") == [7]
+    copies = dict(with_every_salt(rows.distinct(), "product", [7]).groupBy("product").count().collect())
+    assert copies.pop(7) > 1 and set(copies.values()) == {1}
 
 
 def test_periods_break_on_change_only(spark):
@@ -149,15 +146,14 @@ def test_comparison_counts_copies_and_equates_nulls(spark):
     assert_same_rows(compare_tables(old, new), [("a", 2, 1), ("b", 1, 0), ("c", 0, 1)])
 
 
-@pytest.mark.parametrize("links_per_task", [10_000, 120])
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, capsys, links_per_task):
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, capsys):
     names = [f"n{number}" for number in range(400)]
     random.Random(5).shuffle(names)
     chain, hub, cycle = names[:300], names[300:397], names[397:]
     links = [*zip(chain, chain[1:]), *((max(hub), name) for name in hub), *zip(cycle, cycle[1:] + cycle[:1])]
     table = spark.createDataFrame(links * 2 + [("alone", "alone"), ("half", None)], "a string, b string")
     expected = [(name, min(group)) for group in (chain, hub, cycle) for name in group if name != min(group)]
-    components = connected_components(spill(table, "test-links"), links_per_task)
+    components = connected_components(spill(table, "test-links"))
     assert_same_rows(components, expected)
     components.explain("cost")
     assert "E+" not in capsys.readouterr().out, "size estimates must not compound from pass to pass"

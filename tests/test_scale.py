@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
+from rollbook.operators import components
 from rollbook.operators.joins import hot_keys, salted_join, with_group_totals
 from rollbook.plans.apprentices import dashboard, stored
+from rollbook.plans.sales.analysis import margin_by_labels, top_products
 from rollbook.plans.sales.checks import dropped_lines
 from rollbook.plans.sales.report import sales_report
 from rollbook.plans.sales.tables import SalesTables
 from rollbook.queries import inputs
 from rollbook.sources.stored_table import StoredTable
-from rollbook.workspace import scratch_folder, shared_folder
+from rollbook.workspace import scratch_folder, shared_folder, spill
 from tests.support.compare import QUERIES
 
 # Adaptive execution as on a cluster, scaled down: nothing is small enough to broadcast, and kilobytes are a lot.
@@ -105,6 +107,7 @@ def skewed_sales(spark, odd_dir, configured):
             sales_order_detail_id="xxhash64(id)",
             sales_order_id="if(id % 3 = 0, 0, id)",
             product_id="if(id % 3 = 1, 0, id % 3000)",
+            line_total="hash(id)",
         ),
         order_headers=made("order_headers", 90_000, sales_order_id="id", sales_person_id="if(id % 2 = 0, NULL, id)"),
         products=made("products", 3000, product_id="id", product_subcategory_id="1"),
@@ -118,6 +121,27 @@ def test_the_sales_report_salts_orders_products_and_salespeople(skewed_sales, fi
     assert "Window" not in plan
 
 
+def test_the_sales_report_joins_lines_to_products_once(skewed_sales, final_plan):
+    as_files = {name: spill(skewed_sales[name], name) for name in ("order_lines", "products")}
+    plan = final_plan(sales_report(skewed_sales.replacing(**as_files)))
+    assert len(re.findall(r"Join\S* \[product_id", plan)) == 1
+    assert re.search(r"ReusedExchange .* hashpartitioning\(sales_order_id#\w+, _salt", plan)
+
+
+def test_linking_programs_takes_distributed_passes_even_on_a_small_table(spark, odd_dir, configured, monkeypatch):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    files_per_pass = []
+
+    def watched_spill(table, purpose):
+        written = spill(table, purpose)
+        files_per_pass.append(len(written.inputFiles()))
+        return written
+
+    monkeypatch.setattr(components, "spill", watched_spill)
+    QUERIES["program_transfer_groups"](spark, str(odd_dir))
+    assert len(files_per_pass) > 1 and min(files_per_pass) > 1
+
+
 @pytest.mark.parametrize(
     "rows, entries, key, spread_by",
     [
@@ -139,6 +163,8 @@ def test_adaptive_execution_can_split_the_hot_keys_of_other_joins(skewed_sales,
     assert "Join(skew=true) [coalesce(sales_order_id" in final_plan(totalled)
     plan = final_plan(dropped_lines(skewed_sales))
     assert "Join(skew=true) [sales_order_id" in plan and "Join(skew=true) [product_id" in plan
+    for report in (top_products, margin_by_labels):
+        assert "Join(skew=true) [sales_order_id" in final_plan(report(skewed_sales)), report.__name__
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_are_never_reused(spark):

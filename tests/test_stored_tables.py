@@ -8,7 +8,7 @@ import pytest
 from rollbook.errors import MissingInputError, OutputExistsError, RowCountError
 from rollbook.plans.apprentices import quality, stored
 from rollbook.plans.apprentices.records import typed_records
-from rollbook.plans.ingest.jobs import LOAD_LOG, load_new_extracts
+from rollbook.plans.ingest.jobs import LOAD_LOG, consolidate, load_new_extracts
 from rollbook.plans.ingest.snapshots import publish, read_published
 from rollbook.plans.sales.report import sales_report
 from rollbook.plans.sales.stored import merge_report
@@ -49,7 +49,8 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_keeps_history(spark, table):
 
 
 def test_many_upserts_fold_without_reviving_cleared_keys(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_OVERLAYS", 2)
+    monkeypatch.setattr(stored_table, "UNMERGED_LAYERS", 2)
+    monkeypatch.setattr(stored_table, "MERGE_FACTOR", 0.5)
     table.replace(pairs(spark, ("gone", 0), ("kept", 0)), notes={"first": 1})
     table.upsert(pairs(spark), ["k"], cleared=pairs(spark, ("gone", 0)))
     for value in range(1, 5):
@@ -58,6 +59,25 @@ def test_many_upserts_fold_without_reviving_cleared_keys(spark, table, monkeypat
     assert_same_rows(table.read(), [("kept", 0), ("hot", 4)])
 
 
+@pytest.mark.parametrize("keyed", [False, True], ids=["appends", "upserts"])
+def test_a_hundred_changes_leave_few_layers_and_never_rewrite_a_large_one(spark, table, keyed):
+    base = spark.range(0, 200_000, 1, 1).selectExpr("id AS k", "xxhash64(id) AS v")
+    table.replace(base)
+    bottom = table.version().layers[0]
+    for number in range(100):
+        rows = spark.range(0, 1, 1, 1).selectExpr(f"{number % 10}L AS k", f"{number}L AS v")
+        if keyed:
+            table.upsert(rows, ["k"], cleared=base.where("k = 10") if number == 0 else None)
+        else:
+            table.append(rows)
+        layers = table.version().layers
+        assert len(layers) <= 12 and layers[0] == bottom
+    changes = [(number % 10, number) for number in range(100)]
+    expected = changes[-10:] if keyed else changes + base.take(11)
+    assert_same_rows(table.read().where("k <= 10"), expected)
+    assert table.read().where("k > 10").count() == 200_000 - 11
+
+
 def test_a_stopped_change_leaves_the_previous_version(spark, table):
     table.replace(pairs(spark, ("a", 1)))
     with stopped_before_writing("_versions"):
@@ -81,6 +101,11 @@ def test_tables_and_snapshots_work_on_a_file_system_that_only_spark_knows(spark,
     table.append(read_published(spark, publish(records, "viewfs://made-up/data").uri))
     assert_same_rows(table.read(), records)
 
+    lay_out(tmp_path / "in", {"_a.csv": b"Region\n1\n", "empty.csv": b""})
+    done = consolidate(spark, "viewfs://made-up/data/in", "viewfs://made-up/data/new/store")
+    assert_same_rows(done.records.select("region", "source_file"), [("1", "_a.csv")])
+    assert done.audit.count() == 2
+
 
 def test_reloading_a_year_touches_no_other_and_can_empty_it(spark, table, tmp_path):
     stored.load_by_year(delivered(spark, {"fiscal_year": "9/30/2019"}, {"fiscal_year": "9/30/2020"}, {}), table)
@@ -145,6 +170,20 @@ def test_merged_sales_report_equals_a_rebuild_after_lines_change_move_and_drop_o
         assert_same_rows(table.read(), rebuilt)
 
 
+def test_merged_sales_report_equals_a_rebuild_whatever_the_rows_say_about_their_time(spark, table, tmp_path):
+    """The first run lacks a tenth of the lines, which then come back-dated, and has one line from the future."""
+    first, later = odd_tables(), odd_tables()
+    del first["order_lines"][::10]
+    first["order_lines"][0]["modified_at"] = later["order_lines"][1]["modified_at"] = datetime(2099, 1, 1)
+    for line in later["order_lines"][2::10]:
+        line.update(line_total=Decimal(7), modified_at=datetime(2025, 1, 1))
+    del later["order_lines"][3::10]
+    for name, rows in (("first", first), ("later", later)):
+        tables = SalesTables.in_folder(spark, str(write_tables(tmp_path / name, rows)))
+        merge_report(tables, table)
+    assert_same_rows(table.read(), sales_report(tables))
+
+
 def test_strict_load_splits_the_input(spark, tmp_path):
     rows = delivered(spark, {"exit_date": "NA", "new_apprentice": "1.5"}, {"exit_date": " open", "new_apprentice": "Y"})
     load = quality.load_strictly(rows, str(tmp_path / "accepted"), str(tmp_path / "quarantined"))
