@@ -23,6 +23,7 @@ from rollbook.sources.files import list_folder
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.tables import table_uri
 from rollbook.streaming.exports import STREAMS, run_stream
+from rollbook.streaming.sink import StreamOptions
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -119,6 +120,12 @@ def _view(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return view if options.view == "records" else dashboard.for_display(view)
 
 
+def _choices(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the dashboard's drop-down choices for a snapshot, each list led by All."""
+    records = snapshots.read_published(spark, _snapshot_uri(spark, options), dashboard.DASHBOARD_COLUMNS)
+    return dashboard.filter_choices(records).orderBy("dimension", "sort_position")
+
+
 def _sales_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the sales report from a folder of exported tables or from a catalog schema."""
     is_folder = "/" in options.tables
@@ -134,7 +141,8 @@ def _sales_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep a stored table current from the Parquet files that arrive in a folder of exported tables."""
-    return run_stream(spark, options.stream, options.data_dir, options.table, options.every)
+    how = StreamOptions(options.state_partitions, options.every)
+    return run_stream(spark, options.stream, options.data_dir, options.table, how)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -173,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     add("diff", _diff, "old", "new")
     add("growth", _growth, "snapshot").add_argument("--headings", action="store_true", help="use display headings")
     add("dashboard", _dashboard, "snapshot", "table")
+    add("choices", _choices, "snapshot")
 
     view = add("view", _view, "snapshot")
     view.add_argument("view", choices=DASHBOARD_VIEWS)
@@ -189,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("data_dir")
     stream.add_argument("table")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: drain and stop)")
+    stream.add_argument("--state-partitions", type=int, required=True, help="fixed for good by the first start")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -1,16 +1,26 @@
 """Queries that run a streaming job over the exported tables until it is drained, and return what it stored."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.plans.apprentices.layout import DELIVERED_TABLE
 from rollbook.plans.apprentices.records import filled_values, report_year, stored_total
+from rollbook.plans.ingest.store import STORE_TABLE
+from rollbook.sources.markers import total_bytes
+from rollbook.sources.tables import table_uri
 from rollbook.streaming.exports import run_stream
+from rollbook.streaming.sink import StreamOptions
 from rollbook.workspace import scratch_folder
 
+_FEWEST_STATE_PARTITIONS = 8
+_EXPORTED_BYTES_PER_PARTITION = 64 << 20
+
 
 def stream_consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the extracts as they arrive, and give control totals per source file and year."""
-    records = _drain(spark, data_dir, "extracts")
+    records = _drain(spark, data_dir, "extracts", STORE_TABLE)
     return records.groupBy("source_file", report_year()).agg(
         F.count("*").alias("row_count"),
         F.sum(filled_values()).alias("filled_values"),
@@ -40,8 +50,11 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running reported total of each order, from streams of lines and headers."""
-    return _drain(spark, data_dir, "order-totals")
+    return _drain(spark, data_dir, "order-totals", "order_lines")
 
 
-def _drain(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
-    return run_stream(spark, stream, data_dir, scratch_folder(spark, stream))
+def _drain(spark: SparkSession, data_dir: str, stream: str, main_table: str = DELIVERED_TABLE) -> DataFrame:
+    """All that this stream will ever read is there already, so its state is partitioned by the size of that."""
+    partitions = math.ceil(total_bytes(spark, table_uri(data_dir, main_table)) / _EXPORTED_BYTES_PER_PARTITION)
+    options = StreamOptions(max(_FEWEST_STATE_PARTITIONS, partitions))
+    return run_stream(spark, stream, data_dir, scratch_folder(spark, stream), options)

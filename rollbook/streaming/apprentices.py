@@ -1,10 +1,8 @@
-"""Streams over delivered rows and arriving extracts.
+"""Streams over delivered rows and arriving extracts."""
 
-``every`` is the time between batches. Without it, a stream drains what has arrived and stops.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,10 +16,10 @@ from rollbook.plans.ingest.jobs import append_extracts
 from rollbook.plans.ingest.store import file_kind
 from rollbook.sources.files import packed_files
 from rollbook.sources.stored_table import StoredTable
-from rollbook.streaming.sink import keep_current, write_stream
+from rollbook.streaming.sink import StreamOptions, keep_current, write_stream
 
 
-def consolidate_arrivals(objects: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def consolidate_arrivals(objects: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Append the typed records of each CSV extract in a stream of stored objects, and log how each file fared.
 
     For a plain folder, schedule ``load_new_extracts`` instead: a file stream would miss names that start with ``_``.
@@ -30,17 +28,17 @@ def consolidate_arrivals(objects: DataFrame, table: StoredTable, every: str | No
     def append(batch: DataFrame, notes: Mapping) -> None:
         append_extracts(packed_files(batch), table, notes)
 
-    return write_stream(objects.where(file_kind(F.col("object_key")) == "extract"), table, "append", append, every)
+    return write_stream(objects.where(file_kind(F.col("object_key")) == "extract"), table, "append", append, options)
 
 
-def dashboard_counts(delivered: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def dashboard_counts(delivered: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Keep the number of records per state, occupation and fiscal date, from which every dashboard view follows."""
     counts = (
         typed_records(delivered, *DASHBOARD_COLUMNS, "delivered_at")
         .groupBy("state", "occupation", F.col("fiscal_year").alias("fiscal_date"))
         .agg(F.count("*").alias("apprentices"), F.max("delivered_at").alias("last_delivered_at"))
     )
-    return keep_current(counts, table, ["state", "occupation", "fiscal_date"], every)
+    return keep_current(counts, table, ["state", "occupation", "fiscal_date"], options)
 
 
 def as_dashboard_input(counts: DataFrame) -> DataFrame:
@@ -48,27 +46,31 @@ def as_dashboard_input(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("state", "occupation", "fiscal_date AS fiscal_year", f"apprentices AS {COPIES}")
 
 
-def region_growth(delivered: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def region_growth(delivered: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Keep the growth report. A late record also changes the next year's growth, so each batch restates it whole."""
 
     def restate(totals: DataFrame, notes: Mapping) -> None:
         table.replace(with_regional_growth(totals), notes=notes)
 
-    return write_stream(regional_totals(typed_records(delivered, *GROWTH_COLUMNS)), table, "complete", restate, every)
+    return write_stream(regional_totals(typed_records(delivered, *GROWTH_COLUMNS)), table, "complete", restate, options)
 
 
-def distinct_records(delivered: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def distinct_records(delivered: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Append each typed record in the batch that first brings it, and never again.
 
-    ``dropDuplicates`` would shuffle every copy of a record to one task. An aggregate merges copies before the
-    shuffle; it remembers the time of a record's first batch, which Spark keeps the same when it replays one.
+    ``dropDuplicates`` sends every copy of a record to one task, so each task first thins out its own copies.
     """
-    records = typed_records(delivered, *RECORD_COLUMNS).withColumn("batch_time", F.current_timestamp())
-    seen = records.groupBy(*RECORD_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return write_stream(seen.where("is_new").drop("is_new"), table, "update", table.append, every)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    records = typed_records(delivered, *RECORD_COLUMNS)
+    first_seen = records.mapInArrow(thin_out, records.schema).dropDuplicates()
+    return write_stream(first_seen, table, "append", table.append, options)
 
 
-def delivery_monitor(delivered: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def delivery_monitor(delivered: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Keep each delivery week's number of rows, of late rows, and of rows that lose a value in typing."""
     checked = with_parsed_values(delivered.select("delivered_at", *PARSED_COLUMNS))
     rows = checked.selectExpr("delivered_at", "typed_fiscal_year AS fiscal_year", "lost_columns != '' AS is_lossy")
@@ -77,4 +79,4 @@ def delivery_monitor(delivered: DataFrame, table: StoredTable, every: str | None
         F.count_if(is_late()).alias("late_rows"),
         F.count_if("is_lossy").alias("lossy_rows"),
     )
-    return keep_current(weeks, table, ["week_start"], every)
+    return keep_current(weeks, table, ["week_start"], options)

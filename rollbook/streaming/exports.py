@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.joins import counted_hot_keys
 from rollbook.plans.apprentices.layout import DELIVERED_SCHEMA, DELIVERED_TABLE
 from rollbook.plans.ingest.store import STORE_TABLE
 from rollbook.plans.sales.stored import CHANGING_TABLES
@@ -10,22 +11,25 @@ from rollbook.sources.files import FILE_SCHEMA
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.tables import stream_table, table_uri
 from rollbook.streaming import apprentices, sales
+from rollbook.streaming.sink import StreamOptions
 
 
-def _arriving_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_uri(data_dir, STORE_TABLE), FILE_SCHEMA)
+def _arriving_objects(spark: SparkSession, data_dir: str) -> tuple[DataFrame]:
+    return (stream_table(spark, table_uri(data_dir, STORE_TABLE), FILE_SCHEMA),)
 
 
-def _arriving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_uri(data_dir, DELIVERED_TABLE), DELIVERED_SCHEMA)
+def _arriving_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame]:
+    return (stream_table(spark, table_uri(data_dir, DELIVERED_TABLE), DELIVERED_SCHEMA),)
 
 
-def _arriving_orders(spark: SparkSession, data_dir: str) -> SalesTables:
+def _arriving_orders(spark: SparkSession, data_dir: str) -> tuple[SalesTables, list[int]]:
+    """The tables, and the products that are hot in the lines so far. Each start measures them anew."""
+    tables = SalesTables.in_folder(spark, data_dir)
     streams = {name: stream_table(spark, table_uri(data_dir, name), SCHEMAS[name]) for name in CHANGING_TABLES}
-    return SalesTables.in_folder(spark, data_dir).replacing(**streams)
+    return tables.replacing(**streams), counted_hot_keys(tables["order_lines"], "product_id")
 
 
-# Each stream's input and job.
+# Each stream's inputs and job.
 STREAMS = {
     "extracts": (_arriving_objects, apprentices.consolidate_arrivals),
     "dashboard-counts": (_arriving_rows, apprentices.dashboard_counts),
@@ -37,10 +41,10 @@ STREAMS = {
 
 
 def run_stream(
-    spark: SparkSession, name: str, data_dir: str, table_location: str, every: str | None = None
+    spark: SparkSession, name: str, data_dir: str, table_location: str, options: StreamOptions
 ) -> DataFrame:
     """Run a stream until it stops, resuming where an earlier run left off, and return the table that it keeps."""
-    open_input, start = STREAMS[name]
+    open_inputs, start = STREAMS[name]
     table = StoredTable(spark, table_location)
-    start(open_input(spark, data_dir), table, every).awaitTermination()
+    start(*open_inputs(spark, data_dir), table, options).awaitTermination()
     return table.read()

@@ -1,23 +1,30 @@
 """Order totals from streams of order lines and order headers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.conform import stack_by_name
-from rollbook.operators.joins import keep_known_ids
+from rollbook.operators.joins import salted_join
 from rollbook.plans.sales.tables import SalesTables, order_status
 from rollbook.sources.stored_table import StoredTable
-from rollbook.streaming.sink import keep_current
+from rollbook.streaming.sink import StreamOptions, keep_current
 
 
-def order_totals(tables: SalesTables, totals: StoredTable, every: str | None = None) -> StreamingQuery:
+def order_totals(
+    tables: SalesTables, hot_products: Sequence[int], totals: StoredTable, options: StreamOptions
+) -> StreamingQuery:
     """Keep the reported total of each order. In ``tables`` the lines and headers are streams and the rest stands still.
 
     A stream-to-stream join would have to hold every line for ever, since a header may come at any time.
     Stacking both streams into one aggregate keeps a single row of state per order instead, and an order
     appears as soon as that row has both a header and a line.
+
+    Stateful streams run without adaptive execution, so the join to the products salts the ``hot_products``.
     """
-    lines = keep_known_ids(tables["order_lines"], tables.classified_products, "product_id", "sales_order_detail_id")
+    lines, products = tables["order_lines"], tables.classified_products.select("product_id")
+    lines = salted_join(lines, products, "product_id", "sales_order_detail_id", hot_products, "left_semi")
     arrivals = stack_by_name(
         [
             lines.selectExpr("sales_order_id", "line_total", "false AS is_header"),
@@ -32,4 +39,4 @@ def order_totals(tables: SalesTables, totals: StoredTable, every: str | None = N
     matched = orders.where("is_header AND line_count > 0").select(
         "sales_order_id", "order_date", order_status(), "line_count", "sales_order_total"
     )
-    return keep_current(matched, totals, ["sales_order_id"], every)
+    return keep_current(matched, totals, ["sales_order_id"], options)

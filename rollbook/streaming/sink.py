@@ -1,12 +1,13 @@
 """Writing a stream to a stored table exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.session import borrowed_settings
 from rollbook.sources.stored_table import StoredTable
 
 # Makes one change to the table from a batch, storing the given notes with it.
@@ -18,10 +19,23 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _starting = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    The first start fixes ``state_partitions`` for the life of the checkpoint, so choose them for the state that the
+    stream will come to hold, about one per gigabyte. ``every`` is the time between batches, such as ``"1 minute"``.
+    Without it, the stream drains what has arrived and stops.
+    """
+
+    state_partitions: int
+    every: str | None = None
+
+
 def write_stream(
-    rows: DataFrame, table: StoredTable, output_mode: str, write: BatchWriter, every: str | None = None
+    rows: DataFrame, table: StoredTable, output_mode: str, write: BatchWriter, options: StreamOptions
 ) -> StreamingQuery:
-    """Start a stream that runs ``every`` so often (such as ``"1 minute"``), or drains what is there and stops.
+    """Start a stream that makes one change to ``table`` per batch.
 
     The stream's checkpoint lies in the table's folder, and each batch's number is stored with its rows.
     A batch that Spark replays after a stop is therefore recognised and not applied again.
@@ -34,31 +48,23 @@ def write_stream(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_once).trigger(**trigger)
-    with _starting, _state_defaults(rows.sparkSession):
+    with _starting, borrowed_settings(table.spark, _state_settings(table.spark, options.state_partitions)):
         return writer.option("checkpointLocation", f"{table.uri}/_checkpoint").start()
 
 
-def keep_current(totals: DataFrame, table: StoredTable, key: Sequence[str], every: str | None = None) -> StreamingQuery:
+def keep_current(totals: DataFrame, table: StoredTable, key: Sequence[str], options: StreamOptions) -> StreamingQuery:
     """Keep a streaming aggregate in a table. Each batch writes only the groups that it changed."""
-    return write_stream(totals, table, "update", lambda batch, notes: table.upsert(batch, key, notes=notes), every)
+    return write_stream(totals, table, "update", lambda batch, notes: table.upsert(batch, key, notes=notes), options)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for state that may outgrow memory, unless the session has its own. A stream copies them as it starts."""
+def _state_settings(spark: SparkSession, partitions: int) -> dict[str, str]:
+    """The partitions, and defaults for state that may outgrow memory. A stream copies its settings as it starts."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    return {**settings, "spark.sql.shuffle.partitions": str(partitions)}

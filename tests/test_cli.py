@@ -26,6 +26,7 @@ def folder(spark, tmp_path_factory):
         ("view {snapshot} detail", "Total apprentice number"),
         ("view {snapshot} top-occupations --year 2021", "Cook"),
         ("dashboard {snapshot} {folder}/dashboard", "year_choices"),
+        ("choices {snapshot}", "All"),
         ("diff {snapshot} {snapshot}", "old_copies"),
         ("snapshots {folder}/store", "20250101_000000"),
         ("manifest {folder}/store", "extract"),
@@ -49,9 +50,8 @@ def test_a_result_can_be_saved(spark, odd_dir, tmp_path, command):
 
 def test_a_drained_stream_can_be_run_again(spark, odd_dir, tmp_path):
     for run in ("first", "second"):
-        assert main(
-            ["stream", "region-growth", str(odd_dir), f"{tmp_path}/kept", "--save-to", f"{tmp_path}/{run}"]
-        ) == 0
+        command = f"stream region-growth {odd_dir} {tmp_path}/kept --state-partitions 2 --save-to {tmp_path}/{run}"
+        assert main(command.split()) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/second"), "stream_region_growth", odd_dir)
 
 

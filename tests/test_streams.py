@@ -2,23 +2,23 @@
 
 import os
 import random
-from functools import partial
 
 import pytest
 
-from rollbook.operators.joins import keep_known_ids
 from rollbook.plans.apprentices import dashboard
 from rollbook.plans.ingest.jobs import LOAD_LOG
 from rollbook.plans.sales.tables import SalesTables
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.tables import stream_table
 from rollbook.streaming import apprentices, sales
+from rollbook.streaming.sink import StreamOptions
 from tests.support.builders import write_parquet
 from tests.support.compare import QUERIES, assert_matches_sql, assert_same_rows
 from tests.support.faults import stopped_before_writing
 from tests.support.odd_tables import ALL_SCHEMAS, odd_tables
 
 PARTS = 3
+STATE_PARTITIONS = 3
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def replay(spark, tmp_path, configured):
             streams = [
                 stream_table(spark, str(tmp_path / name), ALL_SCHEMAS[name], files_per_batch=1) for name in names
             ]
-            start(*streams, table).awaitTermination()
+            start(*streams, table, StreamOptions(STATE_PARTITIONS)).awaitTermination()
 
         arrive(0)
         with stopped_before_writing("_versions/00000001"):
@@ -51,6 +51,8 @@ def replay(spark, tmp_path, configured):
         arrive(2)
         drain()
         assert table.version().notes["batch_no"] == PARTS - 1
+        for operator in tmp_path.glob("table/_checkpoint/state/*"):
+            assert len(list(operator.glob("[0-9]*"))) == STATE_PARTITIONS
         return table
 
     return run
@@ -61,13 +63,13 @@ def test_streams_of_delivered_rows(replay, odd_dir, job):
     assert_matches_sql(replay(getattr(apprentices, job), "apprentice_extracts").read(), f"stream_{job}", odd_dir)
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast products", "salted products"])
-def test_lines_and_headers_match_in_either_order(spark, replay, odd_dir, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(sales, "keep_known_ids", partial(keep_known_ids, broadcast_limit=broadcast_limit))
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["broadcast products", "shuffled products"])
+def test_lines_and_headers_match_in_either_order(spark, replay, odd_dir, configured, broadcast_limit):
+    configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
 
-    def start(lines, headers, table):
+    def start(lines, headers, table, options):
         tables = SalesTables.in_folder(spark, str(odd_dir)).replacing(order_lines=lines, order_headers=headers)
-        return sales.order_totals(tables, table)
+        return sales.order_totals(tables, [1, 2], table, options)
 
     assert_matches_sql(replay(start, "order_lines", "order_headers").read(), "stream_sales_order_totals", odd_dir)
 
@@ -75,7 +77,8 @@ def test_lines_and_headers_match_in_either_order(spark, replay, odd_dir, monkeyp
 def test_arriving_files_load_once_and_bad_ones_are_logged(spark, replay, odd_dir):
     table = replay(apprentices.consolidate_arrivals, "stored_files")
     assert_same_rows(table.read(), QUERIES["source_file_lineage"](spark, str(odd_dir)))
-    assert_same_rows(table.read(LOAD_LOG).drop("run_no"), QUERIES["ingest_audit"](spark, str(odd_dir)))
+    audit = QUERIES["ingest_audit"](spark, str(odd_dir))
+    assert_same_rows(table.read(LOAD_LOG).select(audit.columns), audit)
 
 
 def test_the_kept_counts_answer_the_dashboards_views(spark, odd_dir):
