@@ -21,7 +21,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the exported tables at each scale."""
+    """The folder that holds the exported tables at each scale. Without it, only the built-in tables are tested."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from rollbook.plans.apprentices import dashboard, growth
+from rollbook.plans.apprentices import dashboard, growth, outcomes
 from rollbook.plans.apprentices.records import typed_records, with_labels
+from rollbook.plans.sales.analysis import margin_by_labels
+from rollbook.plans.sales.checks import attribution_gaps
 from rollbook.plans.sales.report import REPORT_HEADINGS, sales_report
 from rollbook.plans.sales.tables import SCHEMAS, SalesTables
 from rollbook.queries import inputs
@@ -34,6 +36,36 @@ def test_growth_skips_gaps_and_puts_the_unknown_year_last(spark):
     ]
 
 
+def test_growth_is_explained_by_occupations_that_rise_fall_appear_and_vanish(spark):
+    counts = {2019: {"Cook": 10, "Mason": 6, "Welder": 4}, 2021: {"Cook": 15, "Mason": 6, "Roofer": 4}}
+    rows = (
+        {"region": "7", "occupation": name, "fiscal_year": f"9/30/{year}", "total_apprentice_number": str(count)}
+        for year in counts
+        for name, count in counts[year].items()
+    )
+    report = growth.largest_contributions(records(spark, *rows))
+    assert_same_rows(
+        report.select("year", "previous_year", "occupation", "total_change", "driver_rank", "growth_points"),
+        [(2021, 2019, "Cook", 5, 1, 25.0), (2021, 2019, "Roofer", 4, 2, 20.0), (2021, 2019, "Welder", -4, 2, -20.0)],
+    )
+
+
+def test_a_cohort_follows_the_first_record_and_completion_beats_cancellation(spark):
+    histories = {"1": ["Cook RE", "Mason CO"], "2": ["Cook CA", "Cook CO"], "3": ["Cook CA"], "4": ["Cook RE"]}
+    rows = (
+        {
+            "apprentice_number": number,
+            "start_date": f"{year}-01-15",
+            "fiscal_year": f"9/30/{year}",
+            **dict(zip(["occupation", "apprentice_status_code"], entry.split())),
+        }
+        for number, history in {**histories, "5": ["Mason RE"], None: ["Cook CO"]}.items()
+        for year, entry in enumerate(history, 2019)
+    )
+    expected = [(2019, "Cook", 4, 2, 1, 1, 2 / 3), (2019, "Mason", 1, 0, 0, 1, None)]
+    assert_same_rows(outcomes.cohort_outcomes(records(spark, *rows)), expected)
+
+
 def test_labelling_twice_changes_nothing(spark):
     labelled = with_labels(
         records(spark, {"region": "8", "apprentice_status_code": "CO"}, {"apprentice_status_code": "re"})
@@ -119,6 +151,30 @@ def test_the_sales_report_totals_kept_lines_and_keeps_unattributed_orders(catalo
     )
 
 
+def test_attribution_gaps_name_the_first_broken_link(catalog_tables):
+    assert_same_rows(
+        attribution_gaps(catalog_tables).drop("year"),
+        [
+            ("none", "no_country", 1, 2, 30),
+            ("no_salesperson", "no_salesperson", 1, 1, 1),
+            ("not_employee", "no_country", 1, 1, 2),
+            ("none", "no_territory", 1, 1, 0),
+        ],
+    )
+
+
+def test_a_margin_counts_only_the_money_of_costed_lines(spark, catalog_tables):
+    line = {"sales_order_id": 1, "product_id": 1}
+    amounts = [(2, Decimal(10)), (1, Decimal(2)), (None, Decimal(100)), (5, None)]
+    lines = [{**line, "order_qty": quantity, "line_total": total} for quantity, total in amounts]
+    product = {"product_id": 1, "product_subcategory_id": 1, "standard_cost": Decimal(3), "class_code": "H "}
+    tables = catalog_tables.replacing(
+        order_lines=table_of(spark, lines, SCHEMAS["order_lines"]),
+        products=table_of(spark, [product], SCHEMAS["products"]),
+    )
+    assert_same_rows(margin_by_labels(tables), [(None, None, "High", None, 4, 2, 12, 9, 25.0)])
+
+
 def test_display_headings_only_rename(spark, odd_dir):
     report = QUERIES["project_alias"](spark, str(odd_dir))
     assert report.columns == list(REPORT_HEADINGS.values())
