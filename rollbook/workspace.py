@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -13,7 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The URI of this application's own folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -22,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RollbookError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
             folder = tempfile.mkdtemp(prefix="rollbook-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
