@@ -22,6 +22,7 @@ from rollbook.operators.ranking import count_through
 from rollbook.workspace import spill
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_COPIES_PER_RUN = 1 << 16
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -92,7 +93,10 @@ def apply_mix(
     totals = plan.where("copies > 0").groupBy(planned).agg(F.sum("copies").alias(copies))
     own = F.struct(column(key).alias("key"), _fingerprint(key, source, text).alias("fingerprint"))
     taken = docs.withColumn(identity, own).dropDuplicates([identity]).join(totals, identity)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop(identity, copies)
+    # Counting in runs keeps the arrays short even for a row that is repeated billions of times.
+    runs = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_RUN))))
+    run = F.sequence("copy", F.least(F.col("copy") + _COPIES_PER_RUN - 1, copies))
+    return runs.withColumn("copy", F.explode(run)).drop(identity, copies)
 
 
 def pivotal_round(copies: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
