@@ -113,7 +113,8 @@ def _even_sample(examples: DataFrame, sample_rows: int) -> DataFrame:
         pa.table({name: [row[name] for row in labels] for name in per_label.columns}), per_label.schema
     )
     turn = (F.col("draw") - F.col("least")) * F.col("texts") / quota
-    return drawn.join(F.broadcast(known), "label").select("text", "label", turn.alias("turn")).where("turn < 1").distinct()
+    in_turn = drawn.join(F.broadcast(known), "label").select("text", "label", turn.alias("turn"))
+    return in_turn.where("turn < 1").distinct()
 
 
 def _profiles(texts: pa.Array) -> np.ndarray:

@@ -63,7 +63,7 @@ class _RareWordIndex:
         codes, bounds = _encode(texts, self._vocabulary)
         rare = np.flatnonzero(np.isin(codes, list(self._postings)))
         per_text = zip(bounds, bounds[1:], np.split(rare, np.searchsorted(rare, bounds[1:-1])))
-        found = [self._matches(codes[start:end], places - start) if len(places) else [] for start, end, places in per_text]
+        found = [self._matches(codes[start:end], places - start) for start, end, places in per_text]
         return {"n_words": np.diff(bounds), "licenses": found}
 
     def _matches(self, text: np.ndarray, rare_places: np.ndarray) -> list[tuple]:
@@ -76,7 +76,8 @@ class _RareWordIndex:
         best = {}
         for (number, start), agreeing in votes.items():
             coded = self._templates[number]
-            if agreeing >= min(_AGREEING_POSTINGS, len(coded.words)) and (found := coded.verify(text, start, self._idf)):
+            is_backed = agreeing >= min(_AGREEING_POSTINGS, len(coded.words))
+            if is_backed and (found := coded.verify(text, start, self._idf)):
                 key_place, score = found
                 if score >= self._least_score and score > best.get((number, key_place), [0])[-1]:
                     best[number, key_place] = (max(0, start), coded.template.name, coded.template.label, score)
@@ -118,8 +119,8 @@ def _corpus_idf(docs: DataFrame, text: str, vocabulary: pa.Array) -> np.ndarray:
             counts[_ALL_TEXTS] += len(texts)
         yield {"word": np.arange(size + 1), "texts": counts}
 
-    totals = np.zeros(size + 1)
-    for word, texts in summarise(docs, text, tally, "word int, texts long").groupBy("word").agg(F.sum("texts")).collect():
+    partial, totals = summarise(docs, text, tally, "word int, texts long"), np.zeros(size + 1)
+    for word, texts in partial.groupBy("word").agg(F.sum("texts")).collect():
         totals[word] = texts
     return 1 + np.log((1 + totals[_ALL_TEXTS]) / (1 + totals[:size]))
 

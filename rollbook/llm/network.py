@@ -36,7 +36,9 @@ class Network:
         return _logistic(self.layers(features)[2] / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray, hidden_units: int, seed: int) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray, hidden_units: int, seed: int
+) -> Network:
     """Fit the weights on four rows in five and the temperature on the fifth.
 
     Each feature is scaled to a standard deviation of its ``emphasis``.

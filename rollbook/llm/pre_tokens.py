@@ -76,7 +76,7 @@ class PreTokenizer:
     def _find_specials(self, content: bytes, bounds: np.ndarray) -> list[re.Match]:
         if self._special is None:
             return []
-        return [found for start, end in zip(bounds, bounds[1:]) for found in self._special.finditer(content, start, end)]
+        return [found for text in zip(bounds, bounds[1:]) for found in self._special.finditer(content, *text)]
 
     def _kinds(self, content: bytes) -> np.ndarray:
         """For each byte, the kind of the character that it is part of."""
@@ -92,7 +92,7 @@ class PreTokenizer:
     def _kind(self, character: str) -> int:
         """Ask the library what the character sticks to, since its Unicode tables may differ from Python's."""
         if character not in self._known_kinds:
-            examples = {_LETTER: "a", _NUMBER: "0", _OTHER: "!"}
-            alike = (kind for kind, one in examples.items() if len(self._library.pre_tokenize_str(one + character)) == 1)
+            examples, split = {_LETTER: "a", _NUMBER: "0", _OTHER: "!"}, self._library.pre_tokenize_str
+            alike = (kind for kind, one in examples.items() if len(split(one + character)) == 1)
             self._known_kinds[character] = next(alike, _SPACE)
         return self._known_kinds[character]

@@ -84,7 +84,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.75 over five-word shingles."""
-    return near_duplicate_groups(table(spark, data_dir, "documents"))
+    return near_duplicate_groups(table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +107,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(2, of=4)
     docs = table(spark, data_dir, "documents", "doc_id", "text")
     model = fit_quality_model(docs, table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= GOOD_QUALITY).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

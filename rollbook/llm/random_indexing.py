@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def learn_word_vectors(
     totals = partial.groupBy("slot").agg(added.alias("context")).toArrow()
 
     contexts = np.zeros((slots, dimensions))
-    contexts[totals["slot"].to_numpy()] = totals["context"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+    contexts[totals["slot"].to_numpy()] = pc.list_flatten(totals["context"]).to_numpy().reshape(-1, dimensions)
     average = _unit(contexts.sum(axis=0))
     vectors = _unit(contexts - np.outer(contexts @ average, average))
     vectors[np.arange(slots), plus] += np.sqrt(0.5)

@@ -102,7 +102,9 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RU
     return annotate(docs, text, lambda texts: {"secrets": scanner.spans(texts)}, fields)
 
 
-def mask_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, mask: str = "[SECRET]"
+) -> DataFrame:
     """Replace each secret by ``mask``, overlapping ones by a single mask, and keep its context.
 
     All rows and columns stay. Null texts and those without a secret are untouched.

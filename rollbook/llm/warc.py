@@ -126,7 +126,8 @@ def _page_record(
         PAGE_FIELD: page,
     }
     if is_revisit:
-        fields |= {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": record_id(original), ORIGINAL_PAGE_FIELD: original}
+        fields |= {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": record_id(original)}
+        fields[ORIGINAL_PAGE_FIELD] = original
     http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     return serialise_record(fields, http_head if is_revisit else http_head + payload)
 
