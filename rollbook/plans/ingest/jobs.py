@@ -60,11 +60,12 @@ def convert_workbooks(spark: SparkSession, workbook_folder: str | FileSet, store
     Returns one row per workbook with its ``status`` and, if it was skipped, the ``error``. That report is also kept
     in the store. A folder without workbooks is no error and leaves no trace; a failed write is an error.
     """
-    outcomes = write_as_csv(workbooks_in(open_files(spark, workbook_folder)), store_uri, EXTRACT_FOLDER)
-    if not outcomes.isEmpty():
-        totals = _counts_by_status("converted", "empty", "failed", "unsupported")
-        _store_report(outcomes, _new_report_folder(store_uri, "workbooks"), totals)
-    return outcomes
+    workbooks = workbooks_in(open_files(spark, workbook_folder))
+    outcomes = write_as_csv(workbooks, store_uri, EXTRACT_FOLDER)
+    if workbooks.table.isEmpty():
+        return outcomes
+    totals = _counts_by_status("converted", "empty", "failed", "unsupported")
+    return _store_report(outcomes, _new_report_folder(store_uri, "workbooks"), totals)[0]
 
 
 def read_extracts(extracts: FileSet) -> DataFrame:

@@ -18,7 +18,6 @@ from rollbook.sources.readers import ReadFiles, read_with
 from rollbook.sources.storage import Folder, open_folder
 from rollbook.sources.tasks import expand_rows
 from rollbook.sources.xlsx import BrokenWorkbook, Sheet, read_first_sheet
-from rollbook.workspace import materialize
 
 _CELL_SCHEMA = "row_no int, column_no int, header string, cell_value string"
 _OUTCOME_SCHEMA = """
@@ -46,14 +45,15 @@ def read_cells(workbooks: FileSet) -> ReadFiles:
 
 
 def write_as_csv(workbooks: FileSet, store_uri: str, prefix: str) -> DataFrame:
-    """Write each workbook's first sheet to ``prefix`` + stem + ``.csv`` in a store, now, and say how each fared.
+    """Write each workbook's first sheet to ``prefix`` + stem + ``.csv`` in a store, and say how each fared.
 
     ``status`` is converted, empty (no value at all), failed or unsupported (the binary ``.xls`` format).
     Only a converted workbook writes anything, so an ``.xls`` never displaces the ``.xlsx`` of its stem.
+    The files are written whenever the result is computed, so store it once and read that.
     """
     work = workbooks.contents().withColumn("output_key", csv_key(F.col("object_key"), prefix))
     convert = partial(_convert, open_folder(workbooks.spark, store_uri))
-    return materialize(expand_rows(work, convert, _OUTCOME_SCHEMA))
+    return expand_rows(work, convert, _OUTCOME_SCHEMA)
 
 
 def converted_files(outcomes: DataFrame, store_uri: str) -> FileSet:
