@@ -2,7 +2,7 @@
 
 Object stores cannot rename a folder at once, so two marker files frame the write instead. A folder with
 the first and without the second is unfinished and is never read. One with neither came from another tool.
-The second marker records the headers and each part's size, so that later damage is noticed.
+A third file records the headers and each part's size, so that later damage is noticed.
 """
 
 import json
@@ -25,6 +25,7 @@ from rollbook.sources.side_notes import NOTES, PART, ROWS, SIDE_NOTE, part_of_ro
 
 STARTED_MARKER = "_PUBLISH_STARTED"
 FINISHED_MARKER = "_PUBLISH_FINISHED"
+CONTENTS_FILE = "_CONTENTS.json"
 
 # Spark reads a CSV file with quoted line breaks in one task, so the files are kept to a task's size.
 ROWS_PER_FILE = 1_000_000
@@ -95,7 +96,7 @@ def read_snapshot(spark: SparkSession, source: str | FileSet, specs: Sequence[Co
     if markers.is_file(spark, source):
         listing = spark.createDataFrame(markers.file_sizes(spark, source).items(), "object_key string, size_bytes long")
         return _read_parts(known_files(listing, markers.qualified(spark, source).rpartition("/")[0]), source, specs)
-    if markers.exists(spark, f"{source}/{FINISHED_MARKER}"):
+    if all(markers.exists(spark, f"{source}/{name}") for name in (FINISHED_MARKER, CONTENTS_FILE)):
         return _read_as_published(spark, source, specs)
     return _read_by_header(list_folder(spark, source), specs)
 
@@ -127,7 +128,8 @@ def _writer(texts: DataFrame) -> DataFrameWriter:
 
 def _finish(spark: SparkSession, uri: str, specs: Sequence[ColumnSpec]) -> None:
     contents = {"headers": [spec.source for spec in specs], "parts": _part_sizes(spark, uri)}
-    markers.create(spark, f"{uri}/{FINISHED_MARKER}", json.dumps(contents))
+    markers.create(spark, f"{uri}/{CONTENTS_FILE}", json.dumps(contents))
+    markers.create(spark, f"{uri}/{FINISHED_MARKER}")
 
 
 def _part_sizes(spark: SparkSession, uri: str) -> dict[str, int]:
@@ -142,7 +144,7 @@ def _require_same_parts(location: str, published: Mapping[str, int], found: Mapp
 
 def _read_as_published(spark: SparkSession, uri: str, specs: Sequence[ColumnSpec]) -> DataFrame:
     """All parts share the recorded headers, so Spark's own reader can bind the columns by position."""
-    contents = json.loads(markers.read(spark, f"{uri}/{FINISHED_MARKER}"))
+    contents = json.loads(markers.read(spark, f"{uri}/{CONTENTS_FILE}"))
     _require_same_parts(uri, contents["parts"], _part_sizes(spark, uri))
     undecoded = {header: header.encode().decode(_BYTE_FOR_BYTE) for header in contents["headers"]}
     schema = StructType([StructField(name, StringType()) for name in undecoded.values()])
@@ -159,12 +161,12 @@ def _read_as_published(spark: SparkSession, uri: str, specs: Sequence[ColumnSpec
 
 
 def _read_by_header(folder: FileSet, specs: Sequence[ColumnSpec]) -> DataFrame:
-    is_marker = F.col("object_key") == folder.prefix + FINISHED_MARKER
-    state = folder.top_level().table.agg(*folder_state(), F.bool_or(is_marker).alias("has_marker")).first()
+    is_contents = F.col("object_key") == folder.prefix + CONTENTS_FILE
+    state = folder.top_level().table.agg(*folder_state(), F.bool_or(is_contents).alias("has_contents")).first()
     if state.is_unfinished:
         raise MissingInputError(f"The snapshot {folder.location} was never finished.")
-    if state.has_marker:
-        published = json.loads(folder.where(is_marker).contents().first().file_bytes)["parts"]
+    if state.has_contents:
+        published = json.loads(folder.where(is_contents).contents().first().file_bytes)["parts"]
         found = parts_of(folder).listing().select(file_name(F.col("object_key")), "size_bytes")
         _require_same_parts(folder.location, published, dict(found.take(len(published) + 1)))
     if not state.has_parts:
