@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.divide_skip import merge_similar
 from rollbook.llm.groups import map_groups
-from rollbook.llm.shingles import Similarity, candidate_texts, frequent_shingles, measure
+from rollbook.llm.shingles import Similarity, candidate_texts, frequent_shingles, measure, text_digest
 from rollbook.llm.texts import Columns, column, unused_name, whole_text
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup, with_group_totals
@@ -38,6 +38,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each row its ``key``, ``n_shingles``, and ``component_id``: the least key reachable by links, or its own.
 
+    ``digest`` identifies the text, and ``is_first`` marks the document that stands for its group: the one with the
+    least key, null last, and among equal keys the least digest.
+
     Words are cut at ASCII white space, with A to Z in lower case. Two documents link if their sets of shingles
     have a Jaccard similarity of ``threshold`` or more. Shingles are compared by 64-bit hashes. A task searches two
     blocks of about ``block_bytes`` at a time, and at most ``frequent_limit`` shingles are broadcast; neither
@@ -55,23 +58,29 @@ def near_duplicate_groups(
     candidates = candidate_texts(rows, similarity, frequent_shingles(measured, frequent_limit))
     roots = _roots(candidates, similarity, block_bytes)
 
-    # A text that is no candidate is still one group with its exact copies.
+    # A text that is no candidate is still one group with its exact copies. Roots are shorter than digests.
     rooted = lookup(measured.drop("repeats"), roots, ["digest"], "left")
     grouped = rooted.withColumn("group", F.coalesce(F.encode(F.hex("root"), "utf-8"), "digest"))
-    least = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("key"))
-    return with_group_totals(grouped, ["group"], F.min("key").alias("least")).select(
-        F.col("key").alias(key), "n_shingles", least.alias("component_id")
+    own = F.struct(F.isnull("key").alias("keyless"), "key", "digest")
+    first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(own)
+    return with_group_totals(grouped, ["group"], F.min(own).alias("first")).select(
+        F.col("key").alias(key),
+        "n_shingles",
+        first["key"].alias("component_id"),
+        "digest",
+        (first == own).alias("is_first"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Of each group in the ``near_duplicate_groups`` of ``docs``, the document with the least key, with all columns.
+def drop_near_duplicates(docs: DataFrame, groups: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The first document of each of the ``near_duplicate_groups`` of ``docs``, with all its columns.
 
-    Here a key names a document: rows that repeat a key are kept once, and rows without one are dropped.
+    Rows that agree in key and text are one document, and one of them stays.
     """
-    kept = unused_name()
-    leaders = groups.where(column(key) == F.col("component_id")).select(column(key).alias(kept))
-    return docs.dropDuplicates([key]).join(leaders.distinct(), column(key) == F.col(kept)).drop(kept)
+    identity = unused_name()
+    firsts = groups.where("is_first").select(F.struct(column(key).alias("key"), "digest").alias(identity)).distinct()
+    own = F.struct(column(key).alias("key"), text_digest(whole_text(text)).alias("digest"))
+    return docs.withColumn(identity, own).dropDuplicates([identity]).join(firsts, identity).drop(identity)
 
 
 def _roots(candidates: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:

@@ -51,8 +51,8 @@ class Similarity:
         return overlap.cast("long") * (part + whole) >= sizes_together.cast("long") * part
 
 
-def text_digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
+def text_digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def measure(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -66,20 +66,21 @@ def measure(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sets = similarity.sets(texts)
         shingles, times = np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
         repeats = pa.StructArray.from_arrays([shingles[times > 1], times[times > 1]], ["shingle", "times"])
-        return {"n_shingles": list(map(len, sets)), "repeats": list_array(repeats, [len(repeats)] + [0] * len(sets[1:]))}
+        on_first_row = list_array(repeats, [len(repeats)] + [0] * (len(sets) - 1))
+        return {"n_shingles": list(map(len, sets)), "repeats": on_first_row}
 
     fields = "n_shingles long, repeats array<struct<shingle long, times long>>"
-    return annotate(docs.withColumn("digest", text_digest()), "text", sizes_and_repeats, fields).drop("text")
+    return annotate(docs.withColumn("digest", text_digest("text")), "text", sizes_and_repeats, fields).drop("text")
 
 
 def frequent_shingles(measured: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``limit`` of the most repeated shingles, in order, and the frequency band of each."""
     totals = measured.select(F.inline("repeats")).groupBy("shingle").agg(F.sum("times").alias("times"))
     table = most_frequent(spill(totals, "repeated-shingles"), "times", F.lit(1), limit).drop("times").toArrow()
-    shingles = table["shingle"].to_numpy().view(np.uint64)
+    shingles, bands = table["shingle"].to_numpy().view(np.uint64), table["band"].to_numpy()
     order = np.argsort(shingles)
     # A last entry of band 0 gives every search a place to end.
-    return np.append(shingles[order], np.uint64(2**64 - 1)), np.append(table["band"].to_numpy()[order], 0).astype(np.uint8)
+    return np.append(shingles[order], np.uint64(2**64 - 1)), np.append(bands[order], 0).astype(np.uint8)
 
 
 def candidate_texts(docs: DataFrame, similarity: Similarity, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -112,7 +113,7 @@ def candidate_texts(docs: DataFrame, similarity: Similarity, frequent: tuple[np.
     shared = spill(_shared_postings(sketched), "shared-prefixes")
     return (
         keyed.join(shared, "owner")
-        .groupBy(text_digest().alias("digest"))
+        .groupBy(text_digest("text").alias("digest"))
         .agg(F.first("text").alias("text"), F.flatten(F.collect_set("postings")).alias("postings"))
     )
 
