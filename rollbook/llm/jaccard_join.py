@@ -21,11 +21,15 @@ from rollbook.llm.shingles import Similarity, candidate_texts, frequent_shingles
 from rollbook.llm.texts import Columns, column, unused_name, whole_text
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup, with_group_totals
+from rollbook.session import borrowed_settings
 from rollbook.workspace import spill
 
 # What a text weighs in a block beyond its bytes, which bounds the number of short texts in one.
 _TEXT_OVERHEAD_BYTES = 2048
 
+# Each step ends in a written table, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -54,9 +58,10 @@ def near_duplicate_groups(
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
     rows = docs.select(column(key).alias("key"), whole_text(text).alias("text"))
-    measured = spill(measure(rows, similarity), "shingle-counts")
-    candidates = candidate_texts(rows, similarity, frequent_shingles(measured, frequent_limit))
-    roots = _roots(candidates, similarity, block_bytes)
+    with borrowed_settings(docs.sparkSession, _FREE_SHUFFLES):
+        measured = spill(measure(rows, similarity), "shingle-counts")
+        candidates = candidate_texts(rows, similarity, frequent_shingles(measured, frequent_limit))
+        roots = _roots(candidates, similarity, block_bytes)
 
     # A text that is no candidate is still one group with its exact copies. Roots are shorter than digests.
     rooted = lookup(measured.drop("repeats"), roots, ["digest"], "left")
@@ -94,38 +99,41 @@ def _roots(candidates: DataFrame, similarity: Similarity, block_bytes: int) -> D
     }
     nodes = spill(candidates.withColumns(described), "candidates")
 
-    homes = _home_blocks(_contested(nodes.withColumn("label", F.col("node")), similarity), block_bytes)
-    first = spill(_search(homes, nodes, similarity).select("node", "merged"), "first-labels")
-    labelled = nodes.join(first, "node", "left").withColumn("label", F.coalesce("merged", "node"))
+    postings = nodes.select("node", "typicality", "weight", F.inline("postings"))
+    contested = _contested(postings.withColumn("label", F.col("node")), similarity)
+    first = _search(_home_blocks(contested, block_bytes), nodes, similarity)
+    first = spill(first.select("node", "merged"), "first-labels")
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.join(first, "node", "left").withColumn("label", F.coalesce("merged", "node")).drop("merged")
 
-    meetings = _block_meetings(_contested(labelled, similarity), block_bytes)
-    roots = connected_components(_search(meetings, nodes, similarity).select("label", "merged")).toDF("label", "root")
-    return lookup(labelled, roots, ["label"], "left").select("digest", F.coalesce("root", "label").alias("root"))
+    meetings = _block_meetings(_contested(labelled(contested.drop("leader")), similarity), block_bytes)
+    links = _search(meetings, nodes, similarity).select("label", "merged")
+    rooted = lookup(labelled(nodes), connected_components(links).toDF("label", "root"), ["label"], "left")
+    return rooted.select("digest", F.coalesce("root", "label").alias("root"))
 
 
-def _contested(labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share a prefix shingle with another label, once per ``leader`` of such a shingle.
+def _contested(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of shingles that occur under several labels, each with the shingle's ``leader``.
 
-    The leader is the shingle's most typical text, and its label names a home. Two nodes that link thus have a home
-    in common. A posting is left out if its reach would not do even for the smallest set with that shingle.
+    The leader is the shingle's most typical node, and names a home for them all. Two nodes that link thus have a
+    home in common. A posting is left out if its reach would not do even for the smallest set with that shingle.
     """
-    node = ["node", "label", "typicality", "weight"]
-    postings = labelled.select(*node, F.inline("postings"))
     lists = postings.groupBy("shingle").agg(
         (F.min("label") != F.max("label")).alias("mixed"),
         F.min("size").alias("smallest"),
-        F.max(F.struct("typicality", "label")).alias("leader"),
+        F.max(F.struct("typicality", "node")).alias("leader"),
     )
     mixed = lookup(postings, lists.where("mixed"), ["shingle"])
     in_reach = mixed.where(similarity.suffices(F.col("reach"), F.col("size") + F.col("smallest")))
-    return spill(in_reach.select(*node, "leader").distinct(), "contested")
+    return spill(in_reach.drop("mixed", "smallest"), "contested")
 
 
 def _home_blocks(contested: DataFrame, block_bytes: int) -> DataFrame:
     """Each node in one block of its most typical home, and the home's most typical member in all its blocks."""
-    members = contested.groupBy("node", "label", "typicality", "weight").agg(F.max("leader")["label"].alias("home"))
-    hub = F.max(F.struct("typicality", "node"))["node"]
-    sized = with_group_totals(members, ["home"], hub.alias("hub"), _blocks(F.sum("weight"), block_bytes).alias("blocks"))
+    members = contested.groupBy("node", "label", "typicality", "weight").agg(F.max("leader")["node"].alias("home"))
+    hub = F.max(F.struct("typicality", "node"))["node"].alias("hub")
+    sized = with_group_totals(members, ["home"], hub, _blocks(F.sum("weight"), block_bytes).alias("blocks"))
     blocks = F.when(F.col("node") == F.col("hub"), _below("blocks")).otherwise(F.array(_one_of("blocks")))
     return sized.withColumn("left", F.explode(blocks)).withColumn("right", F.col("left"))
 
@@ -135,7 +143,7 @@ def _block_meetings(contested: DataFrame, block_bytes: int) -> DataFrame:
 
     The heaviest label is the core. The other nodes fill the first blocks, and each of those meets every block.
     """
-    members = contested.select("node", "label", "weight", F.col("leader.label").alias("home")).distinct()
+    members = contested.select("node", "label", "weight", F.col("leader.node").alias("home")).distinct()
     labels = members.groupBy("home", "label").agg(F.sum("weight").alias("weight"))
     homes = labels.groupBy("home").agg(
         F.max(F.struct("weight", "label"))["label"].alias("core"),
@@ -152,7 +160,7 @@ def _block_meetings(contested: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _search(placed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Search the nodes of each ``home``, ``left`` and ``right``, and give those whose label is ``merged`` into another."""
+    """Search the nodes of each ``home``, ``left`` and ``right``, and give those whose label got ``merged``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         block = pa.Table.from_batches(batches)

@@ -88,29 +88,28 @@ def candidate_texts(docs: DataFrame, similarity: Similarity, frequent: tuple[np.
 
     All sets are put in one order, rare shingles first. Two linked sets then share a shingle within their prefixes
     of ``spare + 1``. A posting holds such a ``shingle``, the ``size`` of the set, and its ``reach``: the shingles from
-    this one on, which bound the overlap with a set that it first meets here. Any order gives the same links.
-
-    A few shingles beyond the prefix are looked up too. A text is ruled out once more than ``spare`` of them all
-    occur nowhere else, so a phrase shared by chance does not make it a candidate.
+    this one on, less those found to occur nowhere else. That bounds the overlap with a set that it first meets here.
+    Any order gives the same links. A few shingles beyond the prefix are looked up too, so that a phrase shared by
+    chance falls short in reach.
     """
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def prefixes(texts: pa.Array) -> Columns:
         known, known_bands = table.value
         sets = similarity.sets(texts)
-        spares, rare_counts, leading = [], [], []
+        rare_counts, leading = [], []
         for shingles in sets:
             at = np.searchsorted(known, shingles)
             bands = known_bands[at] * (known[at] == shingles)
-            spares.append(similarity.spare(len(shingles)))
+            looked_up = similarity.spare(len(shingles)) + 1 + similarity.words + len(shingles) // 64
             rare_counts.append(len(bands) - np.count_nonzero(bands))
-            leading.append(shingles[np.argsort(bands, kind="stable")[: spares[-1] + 6 + len(shingles) // 64]])
+            leading.append(shingles[np.argsort(bands, kind="stable")[:looked_up]])
         prefix = list_array(np.concatenate(leading).view(np.int64), list(map(len, leading)))
-        return {"size": list(map(len, sets)), "spare": spares, "n_rare": rare_counts, "prefix": prefix}
+        return {"size": list(map(len, sets)), "n_rare": rare_counts, "prefix": prefix}
 
     keyed = docs.select(F.xxhash64("text").alias("owner"), "text")
-    sketched = annotate(keyed, "text", prefixes, "size int, spare int, n_rare int, prefix array<long>")
-    shared = spill(_shared_postings(sketched), "shared-prefixes")
+    sketched = annotate(keyed, "text", prefixes, "size int, n_rare int, prefix array<long>")
+    shared = spill(_shared_postings(sketched, similarity), "shared-prefixes")
     return (
         keyed.join(shared, "owner")
         .groupBy(text_digest("text").alias("digest"))
@@ -118,15 +117,23 @@ def candidate_texts(docs: DataFrame, similarity: Similarity, frequent: tuple[np.
     )
 
 
-def _shared_postings(sketched: DataFrame) -> DataFrame:
-    """Per ``owner`` that is not ruled out, its postings of shingles that another text may have."""
-    needed = (F.size("prefix") - F.col("spare")).alias("needed")
-    postings = sketched.select("owner", "size", needed, "n_rare", F.posexplode("prefix").alias("place", "shingle"))
+def _shared_postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``owner`` that has any, its postings of shingles that another text may have and whose reach could do."""
+    unseen = (F.col("size") - F.size("prefix")).alias("unseen")
+    postings = sketched.select("owner", "size", unseen, "n_rare", F.posexplode("prefix").alias("place", "shingle"))
     # A frequent shingle is known to be shared, so its postings need not meet and are spread by their task.
     spread = F.when(F.col("place") >= F.col("n_rare"), F.spark_partition_id() + 1).otherwise(0)
     same_shingle = Window.partitionBy("shingle", "spread")
     in_several = F.min("owner").over(same_shingle) != F.max("owner").over(same_shingle)
-    shared = postings.withColumn("spread", spread).withColumn("in_several", in_several).where("in_several OR spread > 0")
-    posting = F.struct("shingle", "size", (F.col("size") - F.col("place")).alias("reach"))
-    gathered = shared.groupBy("owner", "needed").agg(F.collect_set(posting).alias("postings"))
-    return gathered.where(F.size("postings") >= F.col("needed")).drop("needed")
+    shared = postings.withColumn("spread", spread).withColumn("shared", in_several).where("shared OR spread > 0")
+
+    def posting(found: Column, later: Column) -> Column:
+        return F.struct(found.shingle.alias("shingle"), "size", (F.col("unseen") + later + 1).alias("reach"))
+
+    def could_do(one: Column) -> Column:
+        return similarity.suffices(one.reach, one.reach + F.col("size"))
+
+    last_first = F.sort_array(F.collect_set(F.struct("place", "shingle")), asc=False)
+    gathered = shared.groupBy("owner", "size", "unseen").agg(last_first.alias("found"))
+    useful = F.filter(F.transform("found", posting), could_do)
+    return gathered.select("owner", useful.alias("postings")).where(F.size("postings") > 0)
