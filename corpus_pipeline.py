@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the least id, once. Texts without words stay; rows without an id go."""
+    """Of each group of near duplicates keep the least id, null last, and once. Texts without words stay."""
     return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
