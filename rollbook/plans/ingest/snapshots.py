@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import MissingInputError
 from rollbook.functions.dates import parse_stamp
-from rollbook.functions.numbers import sum_or_zero
 from rollbook.operators.profile import compare_tables
 from rollbook.plans.apprentices.layout import SNAPSHOT_SPECS
 from rollbook.plans.ingest.store import SNAPSHOT_FOLDER, SNAPSHOT_PREFIX, file_kind, snapshot_stamp
 from rollbook.sources import markers
-from rollbook.sources.csv_files import conform_pieces, parse_csv
+from rollbook.sources.csv_files import conform_with_notes, parse_csv
 from rollbook.sources.files import FileSet, list_folder
+from rollbook.sources.side_notes import SIDE_NOTE
 from rollbook.sources.snapshots import folder_state, read_snapshot, stamp_of, write_snapshot
 
 
@@ -62,23 +62,24 @@ def catalog(store: FileSet) -> DataFrame:
     """One row per finished snapshot with its time, files and shape. ``is_newest`` marks the greatest stamp."""
     key = F.col("object_key")
     parts = store.where(key.startswith(SNAPSHOT_PREFIX) & (file_kind(key) == "snapshot"))
-    pieces = parse_csv(parts).withColumn("stamp", snapshot_stamp(key))
-
-    # A piece's own figures count at its first header field only; an unreadable file has just a null one.
-    sized = pieces.select("stamp", "piece_no", "error", "header", F.array_size("records").alias("rows"))
-    fields = sized.select("*", F.posexplode_outer("header").alias("place", "name"))
-    once = F.coalesce("place", F.lit(0)) == 0
-    shapes = fields.groupBy("stamp").agg(
-        F.count_if(once & (F.col("piece_no") == 0)).alias("file_count"),
+    facts = F.struct((F.col("piece_no") == 0).alias("begins_file"), "error", "header")
+    noted = conform_with_notes(parse_csv(parts), [spec for spec in SNAPSHOT_SPECS if spec.name == "fiscal_year"], facts)
+    per_file = noted.groupBy(key, SIDE_NOTE).agg(
+        F.count_if(F.isnull(SIDE_NOTE)).alias("rows"), F.max("fiscal_year").alias("latest")
+    )
+
+    # A file's own figures count at its first header field only; an unreadable file has just a null one.
+    fields = per_file.select("*", f"{SIDE_NOTE}.*").select("*", F.posexplode_outer("header").alias("place", "name"))
+    shapes = fields.groupBy(snapshot_stamp(key).alias("stamp")).agg(
+        F.count_if(F.col("begins_file") & (F.coalesce("place", F.lit(0)) == 0)).alias("file_count"),
         F.count("error").alias("unreadable_files"),
-        sum_or_zero(F.when(once, F.col("rows"))).alias("row_count"),
+        F.sum("rows").alias("row_count"),
         F.count_distinct("name").cast("int").alias("column_count"),
+        F.max("latest").alias("latest_fiscal_date"),
     )
-    dates = conform_pieces(pieces, [spec for spec in SNAPSHOT_SPECS if spec.name == "fiscal_year"], keep=["stamp"])
-    latest = dates.groupBy("stamp").agg(F.max("fiscal_year").alias("latest_fiscal_date"))
 
     published = _finished_stamps(store)
-    described = published.join(shapes, "stamp").join(latest, "stamp", "left")
+    described = published.join(shapes, "stamp")
     return described.withColumn("is_newest", F.col("stamp") == published.agg(F.max("stamp")).scalar())
 
 
