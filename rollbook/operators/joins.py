@@ -37,7 +37,7 @@ def hot_keys(table: DataFrame, share: float = 0.01) -> dict[str, list]:
 
 def counted_hot_keys(table: DataFrame, key: str, share: float = 0.01) -> list:
     """Exactly the values of ``key`` that fill more than ``share`` of the rows, at the price of a second pass."""
-    suspect = F.when(F.col(key).isin(hot_keys(table.select(key), share)[key]), F.col(key))
+    suspect = F.when(_is_among(key, hot_keys(table.select(key), share)[key]), F.col(key))
     counts = dict(table.groupBy(suspect).count().collect())
     return [value for value, rows in counts.items() if value is not None and rows > share * sum(counts.values())]
 
@@ -56,7 +56,7 @@ def salted_join(
 
 def with_every_salt(entries: DataFrame, key: str, hot: Sequence) -> DataFrame:
     """The entries of ``hot`` keys once per salt, and all others once."""
-    last = F.when(F.col(key).isin(list(hot)), _salts(entries) - 1).otherwise(0)
+    last = F.when(_is_among(key, hot), _salts(entries) - 1).otherwise(0)
     return entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
@@ -71,10 +71,17 @@ def shuffled_for_join(rows: DataFrame, key: str, spread_by: str, hot: Sequence)
 
 
 def _with_salt(rows: DataFrame, key: str, spread_by: str, hot: Sequence) -> DataFrame:
-    salt = F.when(F.isnull(key) | F.col(key).isin(list(hot)), F.pmod(F.hash(spread_by), F.lit(_salts(rows))))
+    salt = F.when(F.isnull(key) | _is_among(key, hot), F.pmod(F.hash(spread_by), F.lit(_salts(rows))))
     return rows.withColumn(_SALT, F.coalesce(salt, F.lit(0)))
 
 
+def _is_among(key: str, values: Sequence) -> Column:
+    # Each literal would take its own calls to the JVM, so ids go as one piece of SQL.
+    if values and all(isinstance(value, int) for value in values):
+        return F.expr(f"{quoted(key)} IN ({', '.join(map(str, values))})")
+    return F.col(key).isin(list(values))
+
+
 def _salts(table: DataFrame) -> int:
     """Both sides of a join must get the same number, so it may not depend on how many executors are up."""
     return 8 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -54,18 +54,20 @@ class Consolidation:
         return "\n  ".join([f"Published {shape} as {self.snapshot.uri}:", ", ".join(self.records.columns), *rows])
 
 
-def convert_workbooks(spark: SparkSession, workbook_folder: str | FileSet, store_uri: str) -> DataFrame:
+def convert_workbooks(
+    spark: SparkSession, workbook_folder: str | FileSet, store_uri: str, report_uri: str | None = None
+) -> DataFrame:
     """Write each workbook of a folder as a CSV extract in the store, replacing an earlier one of its name.
 
-    Returns one row per workbook with its ``status`` and, if it was skipped, the ``error``. That report is also kept
-    in the store. A folder without workbooks is no error and leaves no trace; a failed write is an error.
+    Returns one row per workbook with its ``status`` and, if it was skipped, the ``error``. That report is kept at
+    ``report_uri``, by default in the store. A folder without workbooks leaves no trace; a failed write is an error.
     """
     workbooks = workbooks_in(open_files(spark, workbook_folder))
     outcomes = write_as_csv(workbooks, store_uri, EXTRACT_FOLDER)
     if workbooks.table.isEmpty():
         return outcomes
     totals = _counts_by_status("converted", "empty", "failed", "unsupported")
-    return _store_report(outcomes, _new_report_folder(store_uri, "workbooks"), totals)[0]
+    return _store_report(outcomes, report_uri or new_report_folder(store_uri, "workbooks"), totals)[0]
 
 
 def read_extracts(extracts: FileSet) -> DataFrame:
@@ -94,7 +96,7 @@ def consolidate(
     extracts = extracts_in(open_files(spark, extract_folder))
     noted = _noted_records(extracts)
     if has_records(extracts):
-        key, folder = snapshot_key(run_time or datetime.now(timezone.utc)), _new_report_folder(store_uri, "extracts")
+        key, folder = snapshot_key(run_time or datetime.now(timezone.utc)), new_report_folder(store_uri, "extracts")
         uri = markers.qualified(spark, f"{store_uri}/{key}")
         side_notes = write_noted_snapshot(noted, PUBLISHED_SPECS, uri, f"{folder}/draft")
         audit, totals = _store_report(load_report(side_notes), f"{folder}/audit", _load_totals())
@@ -147,7 +149,8 @@ def _noted_records(extracts: FileSet) -> DataFrame:
     return _with_lineage(conform_with_notes(with_facts(parse_csv(extracts)), EXTRACT_SPECS, F.to_json("facts")))
 
 
-def _new_report_folder(store_uri: str, subject: str) -> str:
+def new_report_folder(store_uri: str, subject: str) -> str:
+    """An unused place in a store for the report of a load."""
     return f"{store_uri}/{REPORT_FOLDER}{subject}_{stamp_of(datetime.now(timezone.utc))}_{uuid.uuid4().hex[:8]}"
 
 
@@ -155,19 +158,20 @@ def _store_report(report: DataFrame, uri: str, totals: list[Column]) -> tuple[Da
     """Write a report as Parquet and log its totals and place. Returns the stored report and the totals."""
     observed = Observation()
     report.observe(observed, *totals).write.parquet(uri)
-    _log_totals(observed.get, uri)
-    return report.sparkSession.read.schema(report.schema).parquet(uri), observed.get
+    counts = observed.get
+    _log_totals(counts, uri)
+    return report.sparkSession.read.schema(report.schema).parquet(uri), counts
 
 
 def _counts_by_status(*statuses: str) -> list[Column]:
-    return [F.count_if(F.col("status") == status).alias(status) for status in statuses]
+    return [F.expr(f"count_if(status = '{status}') AS {status}") for status in statuses]
 
 
 def _load_totals() -> list[Column]:
     return [
         *_counts_by_status("loaded", "empty", "failed"),
-        F.count_if(F.col("missing_columns") > 0).alias("with missing columns"),
-        F.count_if(F.col("problem_records") > 0).alias("with malformed records"),
+        F.expr("count_if(missing_columns > 0) AS `with missing columns`"),
+        F.expr("count_if(problem_records > 0) AS `with malformed records`"),
         sum_or_zero("row_count").alias("rows"),
     ]
 

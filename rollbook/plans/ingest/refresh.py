@@ -1,21 +1,24 @@
 """The whole flow in one restartable job: workbooks to extracts, extracts to a snapshot, snapshot to growth."""
 
+import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rollbook.errors import MissingInputError
 from rollbook.plans.apprentices.growth import growth_from_snapshot, regional_growth
 from rollbook.plans.apprentices.layout import DELIVERED_SCHEMA
 from rollbook.plans.apprentices.records import typed_records
-from rollbook.plans.ingest.jobs import consolidate, convert_workbooks
+from rollbook.plans.ingest.jobs import consolidate, convert_workbooks, new_report_folder
 from rollbook.plans.ingest.snapshots import snapshot_key
 from rollbook.sources import markers
 from rollbook.sources.files import FileSet
-from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.workbooks import converted_files
 
 RUN_FOLDER = "refresh_runs/"
+STAGES = ("workbooks", "extracts")
 
 
 @dataclass(frozen=True)
@@ -31,26 +34,41 @@ class Refresh:
 def refresh_growth(spark: SparkSession, workbook_folder: str | FileSet, store_uri: str, run_name: str) -> Refresh:
     """Run all three stages, each on what the one before wrote to the store.
 
-    A stage is done once its report is stored under ``run_name``. Starting the same run again skips the stages
+    A stage is done once a marker under ``run_name`` says so. Starting the same run again skips the stages
     that are done and repeats the one that was stopped: conversion replaces whole files, and consolidation
     publishes under a new stamp while the half-written snapshot stays unreadable.
     """
-    converted = StoredTable(spark, f"{store_uri}/{RUN_FOLDER}{run_name}/workbooks")
-    consolidated = StoredTable(spark, f"{store_uri}/{RUN_FOLDER}{run_name}/extracts")
+    converted, consolidated = (f"{store_uri}/{RUN_FOLDER}{run_name}/{stage}.json" for stage in STAGES)
 
-    if not converted.exists():
-        converted.replace(convert_workbooks(spark, workbook_folder, store_uri))
-    if not consolidated.exists():
-        extracts = converted_files(converted.read(), store_uri)
-        done = consolidate(spark, extracts, store_uri, _unused_run_time(spark, store_uri))
-        consolidated.replace(done.audit, notes={"snapshot_uri": done.snapshot and done.snapshot.uri})
+    if not markers.exists(spark, converted):
+        report_uri = new_report_folder(store_uri, "workbooks")
+        outcomes = convert_workbooks(spark, workbook_folder, store_uri, report_uri)
+        if not markers.exists(spark, report_uri):
+            raise MissingInputError("There is no workbook to refresh from.")
+        _mark_done(converted, outcomes, report_uri)
+    workbooks, _ = _stage_results(spark, converted)
+
+    if not markers.exists(spark, consolidated):
+        done = consolidate(spark, converted_files(workbooks, store_uri), store_uri, _unused_run_time(spark, store_uri))
+        _mark_done(consolidated, done.audit, done.audit_uri, done.snapshot and done.snapshot.uri)
+    extracts, snapshot_uri = _stage_results(spark, consolidated)
 
-    snapshot_uri = consolidated.version().notes["snapshot_uri"]
     if snapshot_uri is None:
         growth = regional_growth(typed_records(spark.createDataFrame([], DELIVERED_SCHEMA)))
     else:
         growth = growth_from_snapshot(spark, snapshot_uri)
-    return Refresh(growth, converted.read(), consolidated.read(), snapshot_uri)
+    return Refresh(growth, workbooks, extracts, snapshot_uri)
+
+
+def _mark_done(marker: str, report: DataFrame, report_uri: str, output_uri: str | None = None) -> None:
+    results = {"report_uri": report_uri, "schema": report.schema.jsonValue(), "output_uri": output_uri}
+    markers.create(report.sparkSession, marker, json.dumps(results))
+
+
+def _stage_results(spark: SparkSession, marker: str) -> tuple[DataFrame, str | None]:
+    results = json.loads(markers.read(spark, marker))
+    report = spark.read.schema(StructType.fromJson(results["schema"])).parquet(results["report_uri"])
+    return report, results["output_uri"]
 
 
 def _unused_run_time(spark: SparkSession, store_uri: str) -> datetime:

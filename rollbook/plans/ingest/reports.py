@@ -1,12 +1,12 @@
 """Reports on the CSV extracts of a load: what loads, what is malformed, and how the headers drift."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.labels import decode
-from rollbook.functions.numbers import sum_or_zero
 from rollbook.functions.paths import file_name, parent_folder
 from rollbook.functions.text import snake_case
 from rollbook.operators.conform import ColumnSpec
@@ -38,7 +38,7 @@ def audit(extracts: FileSet, specs: Sequence[ColumnSpec] = EXTRACT_SPECS) -> Dat
 def parse_problems(extracts: FileSet, per_file: int = PROBLEMS_PER_FILE) -> DataFrame:
     """Each file's first few records with more or fewer fields than the header, and how many such it has in all."""
     pieces = _numbered(with_facts(parse_csv(extracts), per_piece=per_file).select("facts.*"))
-    listed = _per_file(pieces, _first_problems(per_file)).select("*", F.inline("first_problems"))
+    listed = _per_file(pieces, first_problems=_first_problems(per_file)).select("*", F.inline("first_problems"))
     named = listed.withColumnsRenamed({"column_count": "expected_fields", "problem_records": "file_problems"})
     return named.select("object_key", "record_no", "expected_fields", "actual_fields", "file_problems")
 
@@ -46,20 +46,27 @@ def parse_problems(extracts: FileSet, per_file: int = PROBLEMS_PER_FILE) -> Data
 def load_report(side_notes: DataFrame) -> DataFrame:
     """A load's ``audit`` from its side notes, with each file's ``missing_headers`` and ``first_problems``."""
     pieces = side_notes.select(F.from_json(SIDE_NOTE, _PIECE_FACTS).alias("facts")).select("facts.*")
-    return _per_file(_numbered(pieces), _first_problems(PROBLEMS_PER_FILE))
+    return _per_file(_numbered(pieces), first_problems=_first_problems(PROBLEMS_PER_FILE))
 
 
 def with_facts(
     pieces: DataFrame, specs: Sequence[ColumnSpec] = EXTRACT_SPECS, per_piece: int = PROBLEMS_PER_FILE
 ) -> DataFrame:
     """Add ``facts``: the little about each piece of a file that the reports need, and all that they shuffle."""
+    problems, facts = _fact_columns(tuple(spec.source for spec in specs), per_piece)
+    return pieces.withColumn("problems", problems).withColumn("facts", facts).drop("problems")
+
+
+@cache
+def _fact_columns(headers: tuple[str, ...], per_piece: int) -> tuple[Column, Column]:
+    """A piece's ``problems`` and its ``facts``. Cached, as they take many JVM calls to build."""
 
     def measured(record: Column, place: Column) -> Column:
         return F.struct((place + 1).alias("place"), count_fields(record).alias("actual_fields"))
 
     problems = F.filter(F.transform("records", measured), lambda record: record["actual_fields"] != F.size("header"))
-    unmatched = F.filter(F.lit([spec.source for spec in specs]), lambda name: times_in_header(name) != 1)
-    facts = F.struct(
+    unmatched = F.filter(F.lit(list(headers)), lambda name: times_in_header(name) != 1)
+    return problems, F.struct(
         "object_key",
         "piece_no",
         "error",
@@ -69,40 +76,33 @@ def with_facts(
         F.array_size("problems").alias("problem_records"),
         F.slice("problems", 1, per_piece).alias("problems"),
     )
-    return pieces.withColumn("problems", problems).withColumn("facts", facts).drop("problems")
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Number the problems through their file. The window holds one short row per piece."""
-    before = F.sum("records").over(Window.partitionBy("object_key").orderBy("piece_no")) - F.col("records")
+    before = "sum(records) OVER (PARTITION BY object_key ORDER BY piece_no) - records AS before"
+    numbered = "transform(problems, one -> struct(before + one.place AS record_no, one.actual_fields AS actual_fields))"
+    return pieces.selectExpr("*", before).withColumn("problems", F.expr(numbered))
 
-    def through_file(problem: Column) -> Column:
-        record_no = F.col("before") + problem["place"]
-        return F.struct(record_no.alias("record_no"), problem["actual_fields"].alias("actual_fields"))
 
-    return pieces.withColumn("before", before).withColumn("problems", F.transform("problems", through_file))
+def _first_problems(count: int) -> str:
+    return f"slice(sort_array(flatten(collect_list(problems))), 1, {count})"
 
 
-def _first_problems(count: int) -> Column:
-    return F.slice(F.sort_array(F.flatten(F.collect_list("problems"))), 1, count).alias("first_problems")
-
-
-def _per_file(pieces: DataFrame, *more: Column) -> DataFrame:
-    files = pieces.groupBy("object_key", "error", "column_count", "missing_headers").agg(
-        sum_or_zero("records").alias("row_count"), F.sum("problem_records").alias("problem_records"), *more
-    )
-    status = F.when(F.col("error").isNotNull(), "failed").when(F.col("row_count") == 0, "empty").otherwise("loaded")
-    return files.select(
+def _per_file(pieces: DataFrame, **more: str) -> DataFrame:
+    aggregates = {"row_count": "coalesce(sum(records), 0)", "problem_records": "sum(problem_records)", **more}
+    files = pieces.groupBy("object_key", "error", "column_count", "missing_headers")
+    return files.agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items())).select(
         "object_key",
         file_name(F.col("object_key")).alias("source_file"),
-        status.alias("status"),
+        F.expr("CASE WHEN error IS NOT NULL THEN 'failed' WHEN row_count = 0 THEN 'empty' ELSE 'loaded' END AS status"),
         "row_count",
         "column_count",
         F.array_size("missing_headers").alias("missing_columns"),
         "problem_records",
         "error",
         "missing_headers",
-        *files.columns[len(files.columns) - len(more) :],
+        *more,
     )
 
 

@@ -88,13 +88,17 @@ def columns_by_header(pieces: DataFrame, headers: Sequence[str], keep: Sequence[
     A column is null throughout a file that has its header never or more than once, and in a record that
     ends before it. Surplus fields belong to no column. ``keep`` names columns of the pieces, or the ``record``.
     """
+    placed = pieces.withColumn("places", _places(tuple(headers)))
+    values = (f"get(fields, places[{index}]) AS {quoted(header)}" for index, header in enumerate(headers))
+    return placed.select("*", explode_records()).select("*", record_fields()).selectExpr(*values, *keep)
+
 
+@cache
+def _places(headers: tuple[str, ...]) -> Column:
     def place(wanted: Column) -> Column:
         return F.when(times_in_header(wanted) == 1, F.array_position("header", wanted).cast("int") - 1)
 
-    placed = pieces.withColumn("places", F.transform(F.lit(list(headers)), place))
-    values = (f"get(fields, places[{index}]) AS {quoted(header)}" for index, header in enumerate(headers))
-    return placed.select("*", explode_records()).select("*", record_fields()).selectExpr(*values, *keep)
+    return F.transform(F.lit(list(headers)), place)
 
 
 def explode_records() -> Column:

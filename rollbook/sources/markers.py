@@ -91,7 +91,7 @@ def create(spark: SparkSession, uri: str, text: str = "") -> None:
 
 def _locate(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     # Without the slash, Hadoop would take a bare bucket for the working directory in it.
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{uri}/")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{uri}/")
     return path.getFileSystem(_configuration(spark)), path
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 SIDE_NOTE = "_side_note"
 PART, ROWS, NOTES = "part", "rows", "side_notes"
 
+# With a file open for each part, the writer need not sort the rows by part.
+BOTH_PARTS_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def part_of_row() -> Column:
     """The column by which a writer partitions the rows from the notes."""

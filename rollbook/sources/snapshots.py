@@ -18,10 +18,11 @@ from rollbook.functions.dates import STAMP_FORMAT
 from rollbook.functions.paths import file_name
 from rollbook.operators.columns import quoted
 from rollbook.operators.conform import ColumnSpec, conform
+from rollbook.session import borrowed_settings
 from rollbook.sources import markers
 from rollbook.sources.csv_files import conform_pieces, parse_csv, require_readable
 from rollbook.sources.files import FileSet, known_files, list_folder
-from rollbook.sources.side_notes import NOTES, PART, ROWS, SIDE_NOTE, part_of_row, part_uri
+from rollbook.sources.side_notes import BOTH_PARTS_AT_ONCE, NOTES, PART, ROWS, SIDE_NOTE, part_of_row, part_uri
 
 STARTED_MARKER = "_PUBLISH_STARTED"
 FINISHED_MARKER = "_PUBLISH_FINISHED"
@@ -64,7 +65,7 @@ def write_snapshot(table: DataFrame, specs: Sequence[ColumnSpec], uri: str) -> i
     spark, written = table.sparkSession, Observation()
     _require_unused(spark, uri)
     markers.create(spark, f"{uri}/{STARTED_MARKER}")
-    _writer(table.select(*_texts(specs)).observe(written, F.count("*").alias("rows"))).csv(uri, mode="append")
+    _writer(table.selectExpr(*_texts(specs)).observe(written, F.count("*").alias("rows"))).csv(uri, mode="append")
     _finish(spark, uri, specs)
     return written.get["rows"]
 
@@ -76,9 +77,10 @@ def write_noted_snapshot(noted: DataFrame, specs: Sequence[ColumnSpec], uri: str
     """
     spark = noted.sparkSession
     _require_unused(spark, uri)
-    first, *others = _texts(specs)
-    texts = noted.select(F.coalesce(SIDE_NOTE, first).alias(specs[0].source), *others, part_of_row())
-    _writer(texts).partitionBy(PART).csv(draft_uri)
+    first = specs[0].name
+    parted = noted.withColumns({first: F.coalesce(SIDE_NOTE, F.col(quoted(first)).cast("string")), PART: part_of_row()})
+    with borrowed_settings(spark, BOTH_PARTS_AT_ONCE):
+        _writer(parted.selectExpr(*_texts(specs), PART)).partitionBy(PART).csv(draft_uri)
     markers.create(spark, f"{part_uri(draft_uri, ROWS)}/{STARTED_MARKER}")
     markers.move(spark, part_uri(draft_uri, ROWS), uri)
     _finish(spark, uri, specs)
@@ -118,8 +120,8 @@ def _require_unused(spark: SparkSession, uri: str) -> None:
         raise OutputExistsError(f"The snapshot {uri} exists already.")
 
 
-def _texts(specs: Sequence[ColumnSpec]) -> list[Column]:
-    return [F.col(quoted(spec.name)).cast("string").alias(spec.source) for spec in specs]
+def _texts(specs: Sequence[ColumnSpec]) -> list[str]:
+    return [f"CAST({quoted(spec.name)} AS string) AS {quoted(spec.source)}" for spec in specs]
 
 
 def _writer(texts: DataFrame) -> DataFrameWriter:

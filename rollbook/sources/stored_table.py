@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from rollbook.errors import MissingInputError
 from rollbook.operators.conform import stack_by_name
 from rollbook.operators.joins import lookup
+from rollbook.session import borrowed_settings
 from rollbook.sources import markers
-from rollbook.sources.side_notes import NOTES, PART, ROWS, SIDE_NOTE, part_of_row, part_uri
+from rollbook.sources.side_notes import BOTH_PARTS_AT_ONCE, NOTES, PART, ROWS, SIDE_NOTE, part_of_row, part_uri
 
 # Merging begins above this many layers, with a layer that those above it outweigh by the factor.
 UNMERGED_LAYERS = 8
@@ -91,7 +92,8 @@ class StoredTable:
         """Append a table with side notes in one pass, and return those. Each part ``beside`` is made from them."""
         base, folder = self._merged(), uuid.uuid4().hex
         uri = f"{self.uri}/{folder}"
-        noted.select("*", part_of_row()).write.partitionBy(PART, *base.partition_by).parquet(uri)
+        with borrowed_settings(noted.sparkSession, BOTH_PARTS_AT_ONCE):
+            noted.select("*", part_of_row()).write.partitionBy(PART, *base.partition_by).parquet(uri)
         markers.make_folders(self.spark, part_uri(uri, ROWS), part_uri(uri, NOTES))
         side_notes = self.spark.read.schema(f"{SIDE_NOTE} string").parquet(part_uri(uri, NOTES))
         parts = {part: make(side_notes) for part, make in beside.items()}

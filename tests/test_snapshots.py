@@ -181,7 +181,7 @@ def test_a_failed_write_raises_and_leaves_nothing_readable(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "stop_at, snapshots", [("workbooks/_versions", 1), (FINISHED_MARKER, 1), ("extracts/_versions", 2)]
+    "stop_at, snapshots", [("workbooks.json", 1), (FINISHED_MARKER, 1), ("extracts.json", 2)]
 )
 def test_a_stopped_refresh_resumes_with_the_same_result(spark, tmp_path, stop_at, snapshots):
     header = ["Region", "Fiscal Year", "Total_apprentice_num"]
