@@ -4,6 +4,7 @@ Related languages differ in few n-grams, which a model of all languages hardly w
 one-versus-one support vector machines, fitted on its own languages alone.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
 from rollbook.llm.svm import OneVersusOne, fit_one_versus_one
-from rollbook.llm.texts import NOT_ALPHANUMERIC, Columns, annotate, column, owners, utf8, whole_text
+from rollbook.llm.texts import NOT_ALPHANUMERIC, Columns, annotate, bounds_of, column, owners, utf8, whole_text
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -82,13 +83,20 @@ def fit_language_model(
     profiled = annotate(drawn, "text", _packed_profiles, "profile binary").drop("text")
     sample = profiled.orderBy("turn", "label").limit(sample_rows).collect()
 
-    packed = np.frombuffer(b"".join(row.profile for row in sample), np.float16)
-    features = packed.reshape(-1, 1 << _FEATURE_BITS).astype(np.float32)
-    labels = np.array([row.label for row in sample], object)
-    family_of = {language: family for family, languages in families.items() for language in languages}
-    kin = np.array([family_of.get(language, f"{language} alone") for language in labels], object)
-    within = {family: fit_one_versus_one(features[kin == family], labels[kin == family]) for family in set(kin)}
-    return LanguageModel(fit_one_versus_one(features, kin), within)
+    listed = {language: family for family, languages in families.items() for language in languages}
+    family_of = {row.label: listed.get(row.label, f"{row.label} alone") for row in sample}
+    # In this order each family and each language is a slice of one matrix, so no fit needs a copy.
+    sample.sort(key=lambda row: (family_of[row.label], row.label))
+    labels, features = [row.label for row in sample], np.empty((len(sample), 1 << _FEATURE_BITS), np.float32)
+    for row in features[::-1]:
+        row[:] = np.frombuffer(sample.pop().profile, np.float16)
+
+    by_language, by_family = _slices(features, labels), _slices(features, [family_of[name] for name in labels])
+    within = {
+        family: fit_one_versus_one({name: rows for name, rows in by_language.items() if family_of[name] == family})
+        for family in by_family
+    }
+    return LanguageModel(fit_one_versus_one(by_family), within)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -117,6 +125,12 @@ def _even_sample(examples: DataFrame, sample_rows: int) -> DataFrame:
     return in_turn.where("turn < 1").distinct()
 
 
+def _slices(rows: np.ndarray, names: list[str]) -> dict[str, np.ndarray]:
+    """The rows of each name, given that equal names stand together."""
+    counts = Counter(names)
+    return dict(zip(counts, np.split(rows, bounds_of(list(counts.values()))[1:])))
+
+
 def _profiles(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its hashed byte n-grams, which make a row of unit length."""
     content, bounds = utf8(pc.utf8_lower(texts))

@@ -1,7 +1,7 @@
 """One-versus-one linear support vector machines for feature rows of unit length."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ _SLOPES = np.geomspace(0.25, 32, 57)
 
 @dataclass(frozen=True)
 class OneVersusOne:
-    """One machine per pair of ``classes``. A column of ``weights`` gives the log odds of its pair's first class."""
+    """One machine per pair of ``classes``. A row of ``weights`` gives the log odds of its pair's first class."""
 
     classes: tuple[str, ...]
     weights: np.ndarray
@@ -27,7 +27,8 @@ class OneVersusOne:
         wins = np.zeros((len(features), len(self.classes)))
         odds_against = np.zeros_like(wins)
         pairs = itertools.combinations(range(len(self.classes)), 2)
-        for (first, second), log_odds in zip(pairs, np.clip(features @ self.weights, -50, 50).T):
+        duels = self.weights.reshape(-1, features.shape[1]) @ features.T
+        for (first, second), log_odds in zip(pairs, np.clip(duels, -50, 50)):
             wins[:, first] += log_odds > 0
             wins[:, second] += log_odds < 0
             odds_against[:, first] += np.exp(-log_odds)
@@ -37,26 +38,24 @@ class OneVersusOne:
         return np.array(self.classes, object)[best], probability[np.arange(len(best)), best]
 
 
-def fit_one_versus_one(features: np.ndarray, labels: Sequence[str]) -> OneVersusOne:
-    """Fit a machine for each pair of labels on the rows of those two. A single label needs none and always wins."""
-    classes, numbers = np.unique(np.array(labels, object), return_inverse=True)
-    pairs = list(itertools.combinations(range(len(classes)), 2))
-    weights = np.zeros((features.shape[1], len(pairs)))
-    for machine, (first, second) in enumerate(pairs):
-        used = (numbers == first) | (numbers == second)
-        rows, signs = features[used], np.where(numbers[used] == first, 1, -1).astype(features.dtype)
-        normal = _separate(rows, signs)
-        weights[:, machine] = normal * _platt_slope(signs * (rows @ normal))
-    return OneVersusOne(tuple(classes), weights)
+def fit_one_versus_one(examples: Mapping[str, np.ndarray]) -> OneVersusOne:
+    """Fit a machine for each pair of classes on the rows of those two. A single class needs none and always wins."""
+    classes, normals = tuple(sorted(examples)), []
+    for first, second in itertools.combinations(map(examples.get, classes), 2):
+        normal = _separate(first, second)
+        normals.append(normal * _platt_slope(np.concatenate([first @ normal, second @ -normal])))
+    return OneVersusOne(classes, np.array(normals, np.float64))
 
 
-def _separate(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
+def _separate(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Minimise the squared hinge loss by accelerated gradient descent. Both classes weigh the same in total."""
-    shares = (0.5 / np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum())).astype(rows.dtype)
-    normal = ahead = np.zeros(rows.shape[1], rows.dtype)
+
+    def pull(rows: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return np.maximum(0, 1 - rows @ direction) @ rows / len(rows)
+
+    normal = ahead = np.zeros(first.shape[1], first.dtype)
     for step in range(_STEPS):
-        shortfall = np.maximum(0, 1 - signs * (rows @ ahead))
-        gradient = _PENALTY * ahead - 2 * (shares * signs * shortfall) @ rows
+        gradient = _PENALTY * ahead - pull(first, ahead) + pull(second, -ahead)
         # Unit rows bound the curvature by 2 plus the penalty.
         normal, before = ahead - gradient / (2 + _PENALTY), normal
         ahead = normal + step / (step + 3) * (normal - before)
