@@ -117,16 +117,19 @@ def _contested(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings of shingles that occur under several labels, each with the shingle's ``leader``.
 
     The leader is the shingle's most typical node, and names a home for them all. Two nodes that link thus have a
-    home in common. A posting is left out if its reach would not do even for the smallest set with that shingle.
+    home in common. The smaller of them has the reach for a partner of its own size. So a posting is left out if it
+    could not link even with the smallest size and the longest reach among the shingle's postings of that kind.
     """
+    could_be_smaller = similarity.suffices(F.col("reach"), 2 * F.col("size"))
     lists = postings.groupBy("shingle").agg(
         (F.min("label") != F.max("label")).alias("mixed"),
-        F.min("size").alias("smallest"),
+        F.min(F.when(could_be_smaller, F.col("size"))).alias("smallest"),
+        F.max(F.when(could_be_smaller, F.col("reach"))).alias("longest"),
         F.max(F.struct("typicality", "node")).alias("leader"),
     )
-    mixed = lookup(postings, lists.where("mixed"), ["shingle"])
-    in_reach = mixed.where(similarity.suffices(F.col("reach"), F.col("size") + F.col("smallest")))
-    return spill(in_reach.drop("mixed", "smallest"), "contested")
+    mixed = lookup(postings, lists.where("mixed AND smallest IS NOT NULL"), ["shingle"])
+    in_reach = mixed.where(similarity.suffices(F.least("reach", "longest"), F.col("size") + F.col("smallest")))
+    return spill(in_reach.drop("mixed", "smallest", "longest"), "contested")
 
 
 def _home_blocks(contested: DataFrame, block_bytes: int) -> DataFrame:
