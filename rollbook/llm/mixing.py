@@ -89,9 +89,9 @@ def apply_mix(
     and text are one document, taken as often as they are together.
     """
     identity, copies = unused_name(), unused_name()
-    planned = F.struct(column(key).alias("key"), F.col("fingerprint")).alias(identity)
+    planned = F.concat_ws(":", "fingerprint", column(key)).alias(identity)
     totals = plan.where("copies > 0").groupBy(planned).agg(F.sum("copies").alias(copies))
-    own = F.struct(column(key).alias("key"), _fingerprint(key, source, text).alias("fingerprint"))
+    own = F.concat_ws(":", _fingerprint(key, source, text), column(key))
     taken = docs.withColumn(identity, own).dropDuplicates([identity]).join(totals, identity)
     # Counting in runs keeps the arrays short even for a row that is repeated billions of times.
     runs = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_RUN))))
