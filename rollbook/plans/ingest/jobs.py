@@ -25,6 +25,7 @@ from rollbook.sources.readers import ReadFiles, read_utf16_tabs, read_with
 from rollbook.sources.side_notes import SIDE_NOTE
 from rollbook.sources.snapshots import read_snapshot, stamp_of, write_noted_snapshot
 from rollbook.sources.stored_table import StoredTable
+from rollbook.sources.tables import has_rows
 from rollbook.sources.workbooks import workbooks_in, write_as_csv
 from rollbook.workspace import scratch_folder, spill
 
@@ -64,7 +65,7 @@ def convert_workbooks(
     """
     workbooks = workbooks_in(open_files(spark, workbook_folder))
     outcomes = write_as_csv(workbooks, store_uri, EXTRACT_FOLDER)
-    if workbooks.table.isEmpty():
+    if not has_rows(workbooks.table):
         return outcomes
     totals = _counts_by_status("converted", "empty", "failed", "unsupported")
     return _store_report(outcomes, report_uri or new_report_folder(store_uri, "workbooks"), totals)[0]
@@ -101,7 +102,7 @@ def consolidate(
         side_notes = write_noted_snapshot(noted, PUBLISHED_SPECS, uri, f"{folder}/draft")
         audit, totals = _store_report(load_report(side_notes), f"{folder}/audit", _load_totals())
         records, snapshot = read_snapshot(spark, uri, PUBLISHED_SPECS), Snapshot(key, uri, totals["rows"])
-    elif extracts.table.isEmpty():
+    elif not has_rows(extracts.table):
         raise MissingInputError(f"There is no CSV extract in {extracts.location}.")
     else:
         folder = scratch_folder(spark, "extracts")

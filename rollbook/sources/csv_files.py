@@ -17,6 +17,7 @@ from rollbook.operators.conform import ColumnSpec, conform
 from rollbook.sources.csv_syntax import QUOTED_FIELD, QUOTED_TEXT, RECORD, split_records
 from rollbook.sources.files import FileSet
 from rollbook.sources.side_notes import SIDE_NOTE
+from rollbook.sources.tables import has_rows
 
 
 def is_csv(key: Column) -> Column:
@@ -127,7 +128,7 @@ def header_fields(pieces: DataFrame) -> DataFrame:
 
 def has_records(files: FileSet) -> bool:
     """Whether any file has a data record. The search stops at the first that does."""
-    return not parse_csv(files.in_place()).where(F.size("records") > 0).isEmpty()
+    return has_rows(parse_csv(files.in_place()).where(F.size("records") > 0))
 
 
 def require_readable(pieces: DataFrame, what: str) -> DataFrame:

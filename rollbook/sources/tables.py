@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, source: str, schema: str | None = None) -> D
     return (spark.read.schema(schema) if schema else spark.read).parquet(source)
 
 
+def has_rows(table: DataFrame) -> bool:
+    """Whether there is a row. Ever more partitions are tried until one has it; ``isEmpty`` starts a task on each."""
+    return bool(table.selectExpr("1").take(1))
+
+
 def stream_table(spark: SparkSession, uri: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet file, or of those that arrive in a folder, however old their modification times."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")

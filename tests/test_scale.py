@@ -15,6 +15,8 @@ from rollbook.plans.sales.checks import dropped_lines
 from rollbook.plans.sales.report import sales_report
 from rollbook.plans.sales.tables import SalesTables
 from rollbook.queries import inputs
+from rollbook.sources.csv_files import has_records
+from rollbook.sources.files import packed_files
 from rollbook.sources.stored_table import StoredTable
 from rollbook.workspace import scratch_folder, shared_folder, spill
 from tests.support.compare import QUERIES
@@ -69,6 +71,12 @@ def test_each_file_is_split_into_records_once(spark, odd_dir, final_plan):
     assert "StringStartsWith(object_key,raw_excel_data/)" in plan
 
 
+def test_the_search_for_a_first_record_leaves_later_partitions_unread(spark):
+    content = "if(spark_partition_id() = 0, binary('a\\n1'), raise_error('read too far')) AS file_bytes"
+    files = spark.range(0, 64, 1, 1).repartition(8).selectExpr("id || '.csv' AS object_key", content)
+    assert has_records(packed_files(files))
+
+
 def test_the_rank_limit_applies_before_the_shuffle(spark, odd_dir, final_plan):
     assert re.search(
         r"WindowGroupLimit .* Partial", final_plan(QUERIES["top_products_by_territory"](spark, str(odd_dir)))
