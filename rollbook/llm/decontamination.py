@@ -57,13 +57,14 @@ def find_contamination(
     per_doc = spill(_merged(hits), "contamination").select(F.col("doc").alias(doc), F.struct("*").alias(found))
     result = F.col(found)
     added = {
-        "n_words": F.regexp_count(whole_text(text), F.lit(_WORD)).cast("long"),
         "n_hit": F.coalesce(result["n_hit"], F.lit(0)).cast("long"),
         "hit_spans": F.coalesce(result["hit_spans"], F.array()),
         "items": F.coalesce(result["items"], F.array()),
         "contaminated": result.isNotNull(),
     }
-    return docs.join(per_doc, identity == F.col(doc), "left").withColumns(added).drop(doc, found)
+    # All that needs the text comes before the join, so the text is shuffled only for a caller who keeps it.
+    counted = docs.withColumns({doc: identity, "n_words": F.regexp_count(whole_text(text), F.lit(_WORD)).cast("long")})
+    return counted.join(per_doc, doc, "left").withColumns(added).drop(doc, found)
 
 
 def drop_contaminated(found: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
@@ -66,6 +67,16 @@ def test_spans_or_documents_are_removed(spark):
     assert_same_rows(drop_contaminated(found).select("doc_id"), [(2,), (3,)])
 
 
+def test_texts_that_the_caller_drops_are_not_shuffled(spark, configured, capsys):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = find_contamination(documents(spark, [(1, "a b c"), (None, "b"), (2, None)]), benchmark(spark, [(1, "b")]))
+    counts = found.select("doc_id", "n_words", "n_hit")
+    counts.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert_same_rows(counts, [(1, 3, 1), (None, 1, 1), (2, 0, 0)])
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     assert find_contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).first()[-5:] == (1, 0, [], [], False)
