@@ -5,6 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _BITS = 8
+_MOST_MIRRORED_AXES = 12
+_VECTORS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -15,13 +17,34 @@ class Curves:
     projections: np.ndarray
     shifts: np.ndarray
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """By vector and curve, the bytes of the distance along the curve, most significant first."""
+    def __len__(self) -> int:
+        return len(self.shifts)
+
+    def keys(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
+        """By vector and slot, the bytes of the distance along a curve, most significant first.
+
+        Slot ``probe * len(self) + curve`` holds the vector itself for probe 0, and after that its mirror images in
+        the neighbouring cells, nearest first. A space of very few axes has fewer such cells than ``probes``.
+        """
+        step = max(1, _VECTORS_AT_ONCE // probes)
+        return np.concatenate([self._keys(vectors[at : at + step], probes) for at in range(0, len(vectors), step)])
+
+    def _keys(self, vectors: np.ndarray, probes: int) -> np.ndarray:
         projected = np.nan_to_num((vectors - self.centre) @ self.projections + self.shifts[:, None, :])
         # The squashing fits outliers into the grid, and spends most cells where most points are.
-        cells = np.minimum((1 + np.tanh(projected)) * 2 ** (_BITS - 1), 2**_BITS - 1).astype(np.uint8)
-        by_vector = cells.transpose(1, 0, 2)
-        return hilbert_keys(by_vector.reshape(-1, cells.shape[2])).reshape(by_vector.shape)
+        images = _mirror_images(np.tanh(projected), probes).transpose(1, 2, 0, 3)
+        cells = np.minimum((1 + images) * 2 ** (_BITS - 1), 2**_BITS - 1).astype(np.uint8)
+        axes = cells.shape[-1]
+        return hilbert_keys(cells.reshape(-1, axes)).reshape(len(vectors), -1, axes)
+
+
+def _mirror_images(points: np.ndarray, count: int) -> np.ndarray:
+    """Each point, then its reflections in those of the grid's first borders that it lies closest to."""
+    axes = points.shape[-1]
+    mirrored_axes = min(axes, _MOST_MIRRORED_AXES, 2 * (count - 1).bit_length())
+    crossings = np.arange(1 << mirrored_axes)[:, None] >> np.arange(axes) & 1
+    shortest = np.argsort(np.abs(points) @ crossings.T, kind="stable")[..., :count]
+    return points[..., None, :] * (1 - 2 * crossings[shortest])
 
 
 def fit_curves(sample: np.ndarray, curves: int, axes: int, seed: int) -> Curves:

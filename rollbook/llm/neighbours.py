@@ -1,20 +1,22 @@
 """Approximate nearest neighbours by shifted space-filling curves.
 
-Spark sorts all vectors along each of several Hilbert curves. A query's candidates are the rows within a window of
-its own place on any curve. They are ranked by their exact distance, and the curves' results are merged.
+Spark sorts all vectors along each of several Hilbert curves. A query probes each curve at its own place and, since
+near points can lie across a cell border, at its mirror images beyond the closest borders. Its candidates are the rows
+within a window of any probe. Overlapping windows merge, and the candidates are ranked by their exact distance.
 
-How wide the window has to be depends on the data, so it is measured: a bounded sample of the queries is answered by
-brute force, and the window is set to hold the wanted share of their true neighbours. Clustered vectors get narrow
-windows. Vectors spread evenly over many dimensions get wide ones, and then cost about as much as brute force.
+How many probes and how wide a window it takes depends on the data, so it is measured: a bounded sample of the queries
+is answered by brute force, and the search takes the fewest candidates that hold the wanted share of their true
+neighbours. Clustered vectors need very few. Vectors spread evenly over many dimensions need much of the table.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +29,7 @@ from rollbook.workspace import spill
 
 log = logging.getLogger(__name__)
 
-_FOUND = "query_id long, vec_id long, score double, gap long"
+_FOUND = "query_id long, vec_id long, score double"
 _NARROWEST_WINDOW = 64
 _DISTANCES_AT_ONCE = 1 << 21
 
@@ -41,6 +43,7 @@ def nearest_neighbours(
     recall: float = 0.97,
     curves: int = 8,
     axes: int = 16,
+    most_probes: int = 16,
     sample_rows: int = 256,
     block_rows: int = 2048,
     seed: int = 0,
@@ -49,12 +52,15 @@ def nearest_neighbours(
 
     Both tables hold an integer ``key`` and an array ``vector``. The distance is Euclidean, in double precision on the
     original vectors, and ties go to the smaller id. A row with the query's own id is not its neighbour. The curves
-    are fitted on at most ``sample_rows`` vectors and the window on as many queries; every row is indexed.
+    are fitted on at most ``sample_rows`` vectors, and the window and the number of probes per curve, up to
+    ``most_probes``, on as many queries. Every row is indexed.
 
     Rows take no part if their key is null, or their vector is null, zero, holds a null or non-finite component, or
     is not of the most common length. Repeated rows count once, an id with several vectors is as near as the
     nearest, and a query with fewer than ``k`` candidates gets them all. Other columns are ignored.
     """
+    if min(k, curves, axes, most_probes) < 1 or not 0 < recall <= 1:
+        raise ValueError("The search needs a neighbour, a curve, an axis, a probe, and a recall above 0 and at most 1.")
     spark = vectors.sparkSession
     both = _usable(vectors, key, vector, is_query=False).union(_usable(queries, key, vector, is_query=True))
     points = spill(both.distinct().withColumn("point", F.monotonically_increasing_id()), "points")
@@ -64,9 +70,10 @@ def nearest_neighbours(
     points = points.where(F.size("vector") == length)
 
     sample = bounded_sample(points.where("NOT is_query").select("vector"), sample_rows).toArrow()
-    index = spill(_with_places(points, fit_curves(_matrix(sample["vector"]), curves, axes, seed)), "curve-index")
-    window = _window_for(index, k, recall, sample_rows)
-    return _best(_search_windows(index, k, window, block_rows), k).drop("gap")
+    fitted = fit_curves(_matrix(sample["vector"]), curves, axes, seed)
+    index = spill(_with_places(points, fitted, most_probes), "curve-index")
+    probes, window = _cheapest_search(index, k, recall, sample_rows)
+    return _best(_search_windows(_by_curve(index, curves, probes), k, window, block_rows), k)
 
 
 def _usable(table: DataFrame, key: str, vector: str, is_query: bool) -> DataFrame:
@@ -76,41 +83,55 @@ def _usable(table: DataFrame, key: str, vector: str, is_query: bool) -> DataFram
     return rows.where(usable).withColumn("is_query", F.lit(is_query))
 
 
-def _with_places(points: DataFrame, curves: Curves) -> DataFrame:
-    """Add ``places``: per curve, 1 plus the number of indexed rows before the point. Only keys are sorted."""
+def _with_places(points: DataFrame, curves: Curves, probes: int) -> DataFrame:
+    """Add ``places``: per slot of ``Curves.keys``, 1 plus the indexed rows before it. Only keys are sorted."""
+    keyed = _keyed(points.where("NOT is_query"), curves, 1).union(_keyed(points.where("is_query"), curves, probes))
+    # Among very many copies of its vector, a query stands just before those with the smallest ids, which win ties.
+    order = [F.col("curve_key"), F.col("content"), F.desc("is_query"), F.col("id"), F.col("point")]
+    placed = count_through(keyed, ["curve"], order, (~F.col("is_query")).cast("int"), "place")
+    places = F.sort_array(F.collect_list(F.struct("slot", "place")))["place"]
+    return points.join(placed.groupBy("point").agg(places.alias("places")), "point").drop("point")
+
+
+def _keyed(points: DataFrame, curves: Curves, probes: int) -> DataFrame:
+    """One short row per point and ``slot``, with its ``curve`` and ``curve_key``."""
 
     @F.arrow_udf("array<binary>")
     def curve_keys(vectors: pa.Array) -> pa.Array:
-        keys = curves.keys(_matrix(vectors))
+        keys = curves.keys(_matrix(vectors), probes)
         rows, per_row, width = keys.shape
         return list_array(binary_array(keys.tobytes(), np.arange(0, keys.size + 1, width)), [per_row] * rows)
 
-    on_curves = F.posexplode(curve_keys("vector")).alias("curve", "curve_key")
-    keyed = points.select("point", "id", "is_query", F.hash("vector").alias("content"), on_curves)
-    # Among very many copies of its vector, a query stands just before those with the smallest ids, which win ties.
-    order = [F.col("curve_key"), F.col("content"), F.desc("is_query"), F.col("id"), F.col("point")]
-    placed = count_through(keyed, ["curve"], order, (~F.col("is_query")).cast("int"), "place")
-    places = F.sort_array(F.collect_list(F.struct("curve", "place")))["place"]
-    return points.join(placed.groupBy("point").agg(places.alias("places")), "point").drop("point")
+    in_slots = F.posexplode(curve_keys("vector")).alias("slot", "curve_key")
+    keyed = points.select("point", "id", "is_query", F.hash("vector").alias("content"), in_slots)
+    return keyed.withColumn("curve", F.col("slot") % len(curves))
 
 
-def _window_for(index: DataFrame, k: int, recall: float, sample_rows: int) -> int:
-    """How many places to either side hold ``recall`` of the true neighbours of a sample of the queries."""
-    probes = bounded_sample(index.where("is_query"), sample_rows).toArrow()
+def _cheapest_search(index: DataFrame, k: int, recall: float, sample_rows: int) -> tuple[int, int]:
+    """The probes per curve, and places to either side of each, that reach ``recall`` with the fewest candidates."""
+    sample = bounded_sample(index.where("is_query"), sample_rows).toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            yield from map(pa.record_batch, _nearest(probes, pa.table(rows), k))
+            yield from map(pa.record_batch, _nearest(sample, pa.table(rows), k))
+
+    truth = _best(index.where("NOT is_query").mapInArrow(brute_force, f"{_FOUND}, gaps array<long>"), k)
+    gaps = np.minimum.accumulate([row.gaps for row in truth.select("gaps").collect()] or [[0]], axis=1)
+    windows = np.maximum(np.quantile(gaps, recall, axis=0, method="higher"), max(_NARROWEST_WINDOW, k + 1))
+    probes, window = min(enumerate(windows.tolist(), 1), key=math.prod)
+    reached = np.mean(gaps[:, probes - 1] <= window)
+    log.info("%d probes with a window of %d have a recall of %.3f on %d queries.", probes, window, reached, len(sample))
+    return probes, window
+
 
-    truth = _best(index.where("NOT is_query").mapInArrow(brute_force, _FOUND), k)
-    gaps = np.array([row.gap for row in truth.select("gap").collect()] or [0])
-    window = max(_NARROWEST_WINDOW, k + 1, int(np.quantile(gaps, recall, method="higher")))
-    log.info("A window of %d places has a recall of %.3f on %d queries.", window, np.mean(gaps <= window), len(probes))
-    return window
+def _by_curve(index: DataFrame, curves: int, probes: int) -> DataFrame:
+    """Each point once per ``curve``, with only the ``places`` of its first ``probes`` on that curve."""
+    own = F.filter(F.slice("places", 1, probes * curves), lambda _, slot: slot % curves == F.col("curve"))
+    return index.withColumn("curve", F.explode(F.lit(list(range(curves))))).withColumn("places", own)
 
 
-def _search_windows(index: DataFrame, k: int, window: int, block_rows: int) -> DataFrame:
-    """Cut each curve into ranges of ``block_rows`` places, and stream past each the queries whose window touches it."""
+def _search_windows(points: DataFrame, k: int, window: int, block_rows: int) -> DataFrame:
+    """Cut each curve into ranges of ``block_rows`` places, and stream past each the queries whose windows touch it."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held = []
@@ -121,26 +142,37 @@ def _search_windows(index: DataFrame, k: int, window: int, block_rows: int) -> D
             if held:
                 yield from _nearest(pa.table(batch[n_rows:]), pa.Table.from_batches(held), k, window)
 
-    reach = F.when(F.col("is_query"), window).otherwise(0)
-    first, last = F.greatest(F.col("place") - reach, F.lit(0)), F.col("place") + reach
-    blocks = F.sequence(F.floor(first / block_rows), F.floor(last / block_rows))
-    placed = index.select("*", F.posexplode("places").alias("curve", "place")).withColumn("block", F.explode(blocks))
-    return map_groups(placed, ["curve", "block"], ["is_query"], search, StructType.fromDDL(_FOUND))
+    def blocks_around(place: Column) -> Column:
+        reach = F.when(F.col("is_query"), window).otherwise(0)
+        first, last = F.greatest(place - reach, F.lit(0)), place + reach
+        return F.sequence(F.floor(first / block_rows), F.floor(last / block_rows))
+
+    placed = points.withColumn("block", F.explode(F.array_distinct(F.flatten(F.transform("places", blocks_around)))))
+    return map_groups(placed, ["curve", "block"], ["is_query", F.col("places")[0]], search, StructType.fromDDL(_FOUND))
+
+
+def _in_windows(places: np.ndarray, centres: np.ndarray, window: int) -> np.ndarray:
+    """For each row of ``centres``, which of the ascending ``places`` lie within ``window`` of any of them."""
+    edges = np.zeros((len(centres), len(places) + 1), np.int32)
+    row = np.arange(len(centres))[:, None]
+    np.add.at(edges, (row, np.searchsorted(places, centres - window)), 1)
+    np.add.at(edges, (row, np.searchsorted(places, centres + window, "right")), -1)
+    return edges.cumsum(axis=1, dtype=np.int32)[:, :-1] > 0
 
 
 def _nearest(queries: pa.Table, rows: pa.Table, k: int, window: int | None = None) -> Iterator[Columns]:
-    """Each query's ``k`` nearest rows, among those within ``window`` of its ``place`` if one is given.
+    """Each query's ``k`` nearest rows, among those within ``window`` of one of its ``places`` if that is given.
 
-    A matrix product finds the rows that, allowing for its rounding, could be among them. Those are measured
-    exactly. ``gap`` is how far apart the two stand on the curve that has them closest.
+    A matrix product finds the rows that, allowing for its rounding, could be among them. Those are measured exactly.
+    Without a window, ``gaps`` tells per probe how far apart the two stand on the curve that has them closest.
     """
     ids, matrix, places = rows["id"].to_numpy(), _matrix(rows["vector"]), _matrix(rows["places"])
     squares = np.einsum("ij,ij->i", matrix, matrix)
     for part in filter(len, queries.to_batches(max(1, _DISTANCES_AT_ONCE // len(ids)))):
-        query_ids, targets = part["id"].to_numpy(), _matrix(part["vector"])
+        query_ids, targets, probed = part["id"].to_numpy(), _matrix(part["vector"]), _matrix(part["places"])
         allowed = ids != query_ids[:, None]
         if window is not None:
-            allowed &= np.abs(rows["place"].to_numpy() - part["place"].to_numpy()[:, None]) <= window
+            allowed &= _in_windows(places[:, 0], probed, window)
         rough = np.where(allowed, squares - 2 * targets @ matrix.T, np.inf)
         rounding = 1e-12 * (squares.max() + np.einsum("ij,ij->i", targets, targets))
         last = min(k, len(ids)) - 1
@@ -153,16 +185,21 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int, window: int | None = Non
             chosen.append(close[best])
             scores.append(exact[best])
         asker, found = np.repeat(np.arange(len(part)), list(map(len, chosen))), np.concatenate(chosen)
-        gaps = np.abs(places[found] - _matrix(part["places"])[asker]).min(axis=1).astype(np.int64)
-        yield {"query_id": query_ids[asker], "vec_id": ids[found], "score": np.concatenate(scores), "gap": gaps}
+        nearest = {"query_id": query_ids[asker], "vec_id": ids[found], "score": np.concatenate(scores)}
+        if window is None:
+            by_probe = probed.reshape(len(part), -1, places.shape[1])
+            gaps = np.abs(by_probe[asker] - places[found, None]).min(axis=2).astype(np.int64)
+            nearest["gaps"] = list_array(gaps.ravel(), [gaps.shape[1]] * len(gaps))
+        yield nearest
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     """Merge what blocks and curves found. The first rank limit acts in each task, before anything is shuffled."""
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     leading = found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
-    once = leading.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"), F.min("gap").alias("gap"))
-    return once.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score", "gap")
+    measures = found.drop("query_id", "vec_id").columns
+    once = leading.groupBy("query_id", "vec_id").agg(*(F.min(name).alias(name) for name in measures))
+    return once.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", *measures)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

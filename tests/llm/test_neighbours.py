@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rollbook.llm import queries
-from rollbook.llm.hilbert import hilbert_keys
+from rollbook.llm.hilbert import fit_curves, hilbert_keys
 from rollbook.llm.neighbours import nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
 from tests.support.builders import table_of
@@ -40,6 +40,27 @@ def test_a_hilbert_curve_visits_every_cell_by_single_steps(axes, side):
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
+def test_the_first_probe_is_the_vector_itself_and_the_others_lie_in_cells_of_their_own():
+    vectors = np.random.default_rng(0).normal(size=(700, 24))
+    curves = fit_curves(vectors, curves=3, axes=16, seed=0)
+    probed = curves.keys(vectors, probes=16).reshape(700, 16, 3, -1)
+    assert (probed[:, 0] == curves.keys(vectors)).all()
+    assert np.diff(np.sort(probed[..., 0], axis=1), axis=1).all()
+
+
+def test_more_probes_reach_the_recall_with_fewer_candidates(spark, caplog):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(30_000, 48)).tolist()))
+    vectors = embeddings(spark, rows)
+    asked = vectors.where("vec_id % 250 = 0")
+    with caplog.at_level(logging.INFO, "rollbook"):
+        for most_probes in (1, 16):
+            found = nearest_neighbours(vectors, asked, most_probes=most_probes, sample_rows=60)
+            assert recall_of(found, rows, every=250) >= 0.9
+    searches = re.findall(r"(\d+) probes with a window of (\d+)", caplog.text)
+    with_one, with_many = (int(probes) * int(window) for probes, window in searches)
+    assert with_many < 0.75 * with_one
+
+
 def test_clustered_vectors_get_a_narrow_window_that_suits_unseen_queries(spark, caplog):
     random = np.random.default_rng(1)
     matrix = random.normal(size=(100, 32))[random.integers(100, size=6000)] + random.normal(0, 0.1, (6000, 32))
