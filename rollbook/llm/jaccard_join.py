@@ -91,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame, text: str = "text",
 def _roots(candidates: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Each candidate's ``digest``, and a ``root`` that it has in common with exactly those that it can reach."""
     # The fewer rare shingles of its own a text has, the more of its near copies it links with directly.
-    typicality = F.array_max(F.transform("postings", lambda posting: posting.reach / posting["size"]))
+    typicality = F.array_max(F.transform("postings", lambda one: (one.matches + one.unseen) / one["size"]))
     described = {
         "node": F.monotonically_increasing_id(),
         "typicality": typicality,
@@ -119,17 +119,24 @@ def _contested(postings: DataFrame, similarity: Similarity) -> DataFrame:
     The leader is the shingle's most typical node, and names a home for them all. Two nodes that link thus have a
     home in common. The smaller of them has the reach for a partner of its own size. So a posting is left out if it
     could not link even with the smallest size and the longest reach among the shingle's postings of that kind.
+
+    What two sets share is either matched in both prefixes, or unseen in the set whose prefix ends first. So a posting
+    is also left out if its matches suffice neither with its own unseen shingles nor with those of any partner.
     """
     could_be_smaller = similarity.suffices(F.col("reach"), 2 * F.col("size"))
     lists = postings.groupBy("shingle").agg(
         (F.min("label") != F.max("label")).alias("mixed"),
         F.min(F.when(could_be_smaller, F.col("size"))).alias("smallest"),
         F.max(F.when(could_be_smaller, F.col("reach"))).alias("longest"),
+        F.max(similarity.surplus(F.col("unseen"), F.col("size"))).alias("best_unseen"),
         F.max(F.struct("typicality", "node")).alias("leader"),
     )
     mixed = lookup(postings, lists.where("mixed AND smallest IS NOT NULL"), ["shingle"])
     in_reach = mixed.where(similarity.suffices(F.least("reach", "longest"), F.col("size") + F.col("smallest")))
-    return spill(in_reach.drop("mixed", "smallest", "longest"), "contested")
+    with_own = similarity.suffices(F.col("matches") + F.col("unseen"), F.col("size") + F.col("smallest"))
+    with_partners = similarity.surplus(F.col("matches"), F.col("size")) + F.col("best_unseen") >= 0
+    matched = in_reach.where(with_own | with_partners)
+    return spill(matched.drop("mixed", "smallest", "longest", "best_unseen"), "contested")
 
 
 def _home_blocks(contested: DataFrame, block_bytes: int) -> DataFrame:

@@ -12,6 +12,9 @@ from rollbook.llm.sampling import most_frequent
 from rollbook.llm.texts import WHITE_SPACE, Columns, annotate, distinct, hash_words, list_array, split_words
 from rollbook.workspace import spill
 
+# A prefix takes one more shingle for every so many in its set.
+_SHINGLES_PER_EXTRA = 64
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -46,9 +49,26 @@ class Similarity:
         part, whole = self.threshold.as_integer_ratio()
         return size * (whole - part) // whole
 
-    def suffices(self, overlap: Column, sizes_together: Column) -> Column:
+    def prefix_length(self, size: int) -> int:
+        """How many of a set's shingles are looked up: those it can spare, and more than a chance phrase has."""
+        return self.spare(size) + 1 + self.words + size // _SHINGLES_PER_EXTRA
+
+    def sure_matches(self, size: Column) -> Column:
+        """How many of the first shingles that a set has in common with any linked set lie in both prefixes.
+
+        That is what the prefix of the smallest possible partner holds beyond the shingles that it can spare.
+        """
         part, whole = self.threshold.as_integer_ratio()
-        return overlap.cast("long") * (part + whole) >= sizes_together.cast("long") * part
+        smallest = F.ceil(size.cast("long") * part / whole)
+        return F.least(smallest, 1 + self.words + F.floor(smallest / _SHINGLES_PER_EXTRA)).cast("int")
+
+    def surplus(self, overlap: Column, sizes_together: Column) -> Column:
+        """A multiple of how far the overlap is above the required one. The surpluses of parts add up."""
+        part, whole = self.threshold.as_integer_ratio()
+        return overlap.cast("long") * (part + whole) - sizes_together.cast("long") * part
+
+    def suffices(self, overlap: Column, sizes_together: Column) -> Column:
+        return self.surplus(overlap, sizes_together) >= 0
 
 
 def text_digest(text: Column | str) -> Column:
@@ -86,11 +106,14 @@ def frequent_shingles(measured: DataFrame, limit: int) -> tuple[np.ndarray, np.n
 def candidate_texts(docs: DataFrame, similarity: Similarity, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """The distinct texts that may link with another one: ``digest``, ``text`` and the ``postings`` of its prefix.
 
-    All sets are put in one order, rare shingles first. Two linked sets then share a shingle within their prefixes
-    of ``spare + 1``. A posting holds such a ``shingle``, the ``size`` of the set, and its ``reach``: the shingles from
-    this one on, less those found to occur nowhere else. That bounds the overlap with a set that it first meets here.
-    Any order gives the same links. A few shingles beyond the prefix are looked up too, so that a phrase shared by
-    chance falls short in reach.
+    All sets are put in one order, rare shingles first; any order gives the same links. The first few shingles that
+    two linked sets share then lie in both prefixes. A posting holds a ``shingle`` that could be the very first, the
+    ``size`` of the set, how many of its shingles are ``unseen`` beyond the prefix, its ``matches``: the prefix
+    shingles from this one on that another prefix may have, and its ``reach``: an upper bound on the overlap with a
+    linked set that it first meets here.
+
+    A shingle that is in no other prefix may still lie beyond the prefix of a partner. So the reach leaves out such
+    shingles only up to the last of the ``sure_matches``, where no partner's prefix has ended yet.
     """
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -101,7 +124,7 @@ def candidate_texts(docs: DataFrame, similarity: Similarity, frequent: tuple[np.
         for shingles in sets:
             at = np.searchsorted(known, shingles)
             bands = known_bands[at] * (known[at] == shingles)
-            looked_up = similarity.spare(len(shingles)) + 1 + similarity.words + len(shingles) // 64
+            looked_up = similarity.prefix_length(len(shingles))
             rare_counts.append(len(bands) - np.count_nonzero(bands))
             leading.append(shingles[np.argsort(bands, kind="stable")[:looked_up]])
         prefix = list_array(np.concatenate(leading).view(np.int64), list(map(len, leading)))
@@ -128,12 +151,16 @@ def _shared_postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     shared = postings.withColumn("spread", spread).withColumn("shared", in_several).where("shared OR spread > 0")
 
     def posting(found: Column, later: Column) -> Column:
-        return F.struct(found.shingle.alias("shingle"), "size", (F.col("unseen") + later + 1).alias("reach"))
+        # With too few matches left there is no last sure one, and the reach is null.
+        last_sure = F.get("found", later + 1 - F.col("sure"))
+        reach = (F.col("sure") + F.col("size") - last_sure.place - 1).alias("reach")
+        return F.struct(found.shingle.alias("shingle"), "size", "unseen", (later + 1).alias("matches"), reach)
 
     def could_do(one: Column) -> Column:
         return similarity.suffices(one.reach, one.reach + F.col("size"))
 
     last_first = F.sort_array(F.collect_set(F.struct("place", "shingle")), asc=False)
     gathered = shared.groupBy("owner", "size", "unseen").agg(last_first.alias("found"))
+    gathered = gathered.withColumn("sure", similarity.sure_matches(F.col("size")))
     useful = F.filter(F.transform("found", posting), could_do)
     return gathered.select("owner", useful.alias("postings")).where(F.size("postings") > 0)

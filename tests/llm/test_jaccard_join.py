@@ -42,6 +42,11 @@ def hard_texts():
     return texts
 
 
+def own_words(name, count):
+    """Made-up words that occur under no other ``name``."""
+    return " ".join(f"{name}x{number}" for number in range(count))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(st.sets(st.integers(0, 24), min_size=1), st.integers(1, 12), st.booleans()), min_size=1))
 def test_the_search_finds_exactly_the_wanted_sets_with_enough_occurrences(others):
@@ -63,6 +68,18 @@ def test_groups_equal_brute_force(spark, percent, size, options):
     assert_same_rows(found.drop("digest", "is_first"), brute_force(rows, percent, size))
 
 
+def test_a_text_links_with_its_copy_that_has_a_tail(spark):
+    sizes = [(3, 1), (16, 3), (16, 4), (18, 6), (48, 16), (63, 21), (100, 18), (100, 25), (300, 100)] * 20
+    rows = []
+    for pair, (shingles, tail) in enumerate(sizes):
+        text = own_words(f"text{pair}", shingles + 4)
+        rows += [(2 * pair, text), (2 * pair + 1, f"{text} {own_words(f'tail{pair}', tail)}")]
+    expected = brute_force(rows)
+    assert len({group for _, _, group in expected}) == len(sizes)
+    found = near_duplicate_groups(documents(spark, rows), frequent_limit=0)
+    assert_same_rows(found.drop("digest", "is_first"), expected)
+
+
 def test_a_large_group_of_near_copies_is_searched_about_once_per_member(spark, monkeypatch):
     search, searched = jaccard_join._search, []
 
