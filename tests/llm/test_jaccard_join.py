@@ -80,6 +80,18 @@ def test_a_text_links_with_its_copy_that_has_a_tail(spark):
     assert_same_rows(found.drop("digest", "is_first"), expected)
 
 
+def test_long_copies_with_a_common_passage_link_across_partitions(spark):
+    passage = own_words("passage", 624)
+    texts = [f"{passage} {own_words(f'body{pair}', 150)}" for pair in range(20)]
+    copies = [f"{text} {own_words(f'tail{pair}', 230)}" for pair, text in enumerate(texts)]
+    rows = list(enumerate(texts + copies))
+    # No partition holds a body twice, so only the passage counts as frequent.
+    docs = documents(spark, rows[:20]).union(documents(spark, rows[20:]))
+    groups = near_duplicate_groups(docs)
+    assert_same_rows(groups.drop("digest", "is_first"), brute_force(rows))
+    assert_same_rows(drop_near_duplicates(docs, groups).select("doc_id", "text"), rows[:20])
+
+
 def test_a_large_group_of_near_copies_is_searched_about_once_per_member(spark, monkeypatch):
     search, searched = jaccard_join._search, []
 
