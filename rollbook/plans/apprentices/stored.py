@@ -11,6 +11,7 @@ from rollbook.operators.joins import lookup
 from rollbook.plans.apprentices.layout import DELIVERY_COLUMNS, RECORD_COLUMNS
 from rollbook.plans.apprentices.records import report_year, typed_records
 from rollbook.sources.stored_table import StoredTable
+from rollbook.workspace import spill
 
 # Which of an apprentice's records is the current one: the greatest by these columns, in this order.
 CURRENT_RECORD_PRECEDENCE = (
@@ -27,7 +28,7 @@ CURRENT_RECORD_PRECEDENCE = (
 
 def latest_deliveries(delivered: DataFrame) -> DataFrame:
     """The rows of each file's last delivery."""
-    return lookup(delivered, _last_delivery_times(delivered), DELIVERY_COLUMNS, "left_semi")
+    return _rows_of_deliveries(delivered, _last_delivery_times(delivered))
 
 
 def load_by_year(delivered: DataFrame, table: StoredTable) -> None:
@@ -47,7 +48,7 @@ def merge_deliveries(delivered: DataFrame, table: StoredTable) -> None:
     if table.exists():
         stored = _last_delivery_times(table.read()).toDF("source_file", "stored_at")
         newest = newest.join(stored, "source_file", "left").where("stored_at IS NULL OR delivered_at > stored_at")
-    table.upsert(_typed_deliveries(lookup(delivered, newest, DELIVERY_COLUMNS, "left_semi")), ["source_file"])
+    table.upsert(_typed_deliveries(_rows_of_deliveries(delivered, newest)), ["source_file"], list_keys=True)
 
 
 def upsert_current(delivered: DataFrame, table: StoredTable) -> None:
@@ -63,6 +64,12 @@ def upsert_current(delivered: DataFrame, table: StoredTable) -> None:
     table.upsert(winners, key)
 
 
+def _rows_of_deliveries(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Spark takes a list made from the rows to grow with them, and would shuffle them all. So it is measured first."""
+    listed = spill(deliveries.select(*DELIVERY_COLUMNS), "chosen-deliveries")
+    return lookup(delivered, listed, DELIVERY_COLUMNS, "left_semi")
+
+
 def _typed_deliveries(delivered: DataFrame) -> DataFrame:
     return typed_records(delivered, *RECORD_COLUMNS, *DELIVERY_COLUMNS)
 

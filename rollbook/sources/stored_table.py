@@ -37,6 +37,7 @@ class Layer:
     size_bytes: int
     key: Sequence[str] = ()
     hides: Sequence[str] = ()
+    lists_keys: bool = False
 
 
 @dataclass(frozen=True)
@@ -110,16 +111,21 @@ class StoredTable:
         key: Sequence[str],
         cleared: DataFrame | None = None,
         notes: Mapping | None = None,
+        list_keys: bool = False,
         **beside: DataFrame,
     ) -> None:
-        """In each part, put its new rows in place of all with the same ``key``, or with a key listed in ``cleared``."""
+        """In each part, put its new rows in place of all with the same ``key``, or with a key listed in ``cleared``.
+
+        Set ``list_keys`` where many rows share a key. The distinct keys are then stored too, so that a reader sees
+        how few they are and need not shuffle the earlier rows to leave out the replaced ones.
+        """
         base, parts = self._merged(), {ROWS: rows, **beside}
         if any(layer.key and list(layer.key) != list(key) for layer in base.layers):
             raise ValueError(f"The table {self.uri} is kept by another key than {list(key)}.")
         if cleared is not None:
             removals = cleared.select(*key, F.lit(True).alias(_REMOVED))
             parts = {part: stack_by_name([new, removals]) for part, new in parts.items()}
-        self._commit(self._with_layer(base, parts, key=key), notes)
+        self._commit(self._with_layer(base, parts, key=key, lists_keys=list_keys and bool(base.layers)), notes)
 
     def compact(self) -> None:
         """Rewrite the table as a single layer, which reads fastest."""
@@ -142,7 +148,9 @@ class StoredTable:
         below, upper = version.layers[:height], version.layers[height:]
         parts = {part: self._visible(version, height, part) for part in version.schemas}
         hides = sorted({condition for layer in upper for condition in layer.hides}) if below else ()
-        return self._with_layer(replace(version, layers=below), parts, key=upper[-1].key, hides=hides)
+        listed = bool(below) and any(layer.lists_keys for layer in upper)
+        base = replace(version, layers=below)
+        return self._with_layer(base, parts, key=upper[-1].key, hides=hides, lists_keys=listed)
 
     def _visible(self, version: Version, lowest: int, part: str) -> DataFrame:
         """The rows of the layers from ``lowest`` up. Their removals stay as long as there are layers below."""
@@ -150,7 +158,9 @@ class StoredTable:
         reader = self.spark.read.schema(schema)
         folders = [part_uri(f"{self.uri}/{layer.folder}", part) for layer in layers]
         if version.partition_by or any(layer.key or layer.hides for layer in layers[1:]):
-            rows = _without_hidden([reader.parquet(folder).select(*schema.names) for folder in folders], layers)
+            scans = [reader.parquet(folder).select(*schema.names) for folder in folders]
+            key_lists = [reader.parquet(self._keys_uri(layer, part)) if layer.lists_keys else None for layer in layers]
+            rows = _without_hidden(scans, key_lists, layers)
         else:
             rows = reader.parquet(*folders)
         return rows if lowest else rows.where(F.isnull(_REMOVED)).drop(_REMOVED)
@@ -161,6 +171,10 @@ class StoredTable:
         for part, rows in parts.items():
             rows.write.partitionBy(*base.partition_by).parquet(part_uri(uri, part))
         layer = Layer(folder, markers.total_bytes(self.spark, uri), **effect)
+        if layer.lists_keys:
+            for part, rows in parts.items():
+                written = self.spark.read.schema(rows.schema).parquet(part_uri(uri, part))
+                written.select(*layer.key).distinct().write.parquet(self._keys_uri(layer, part))
         schemas = {part: _stored_schema(rows) for part, rows in parts.items()}
         return replace(base, layers=[*base.layers, layer], schemas={**base.schemas, **schemas})
 
@@ -181,21 +195,28 @@ class StoredTable:
     def _version_uri(self, number: int) -> str:
         return f"{self.uri}/_versions/{number:08d}.json"
 
+    def _keys_uri(self, layer: Layer, part: str) -> str:
+        return f"{self.uri}/{layer.folder}/keys/{part}"
+
 
 def _stored_schema(rows: DataFrame) -> dict:
     return rows.drop(_REMOVED, SIDE_NOTE).schema.toNullable().jsonValue()
 
 
-def _without_hidden(scans: list[DataFrame], layers: Sequence[Layer]) -> DataFrame:
+def _without_hidden(scans: list[DataFrame], key_lists: list[DataFrame | None], layers: Sequence[Layer]) -> DataFrame:
     """The layers' rows, less those that a higher layer hides. Only the keys of upserts are gathered."""
     for height, layer in enumerate(layers):
         for condition in layer.hides:
             scans[:height] = [scan.where(f"({condition}) IS NOT TRUE") for scan in scans[:height]]
+            # A condition may hide all the rows of a listed key.
+            key_lists[:height] = [None] * height
     upserts = [height for height, layer in enumerate(layers) if height > 0 and layer.key]
     if not upserts:
         return stack_by_name(scans)
     top, key = upserts[-1], layers[upserts[-1]].key
     marked = [scan.withColumn("_height", F.lit(height)) for height, scan in enumerate(scans)]
-    newest = stack_by_name([marked[height] for height in upserts]).groupBy(*key).agg(F.max("_height").alias("_newest"))
+    keys = [scan if listed is None else listed for scan, listed in zip(scans, key_lists)]
+    upserted = stack_by_name([keys[height].withColumn("_height", F.lit(height)) for height in upserts])
+    newest = upserted.groupBy(*key).agg(F.max("_height").alias("_newest"))
     below = lookup(stack_by_name(marked[:top]), newest, key, "left").where("_newest IS NULL OR _height >= _newest")
     return stack_by_name([below.drop("_newest", "_height"), *scans[top:]])

@@ -10,16 +10,18 @@ from rollbook.errors import RollbookError
 from rollbook.operators import components
 from rollbook.operators.joins import hot_keys, salted_join, with_group_totals
 from rollbook.plans.apprentices import dashboard, stored
+from rollbook.plans.apprentices.layout import RECORD_COLUMNS
 from rollbook.plans.sales.analysis import margin_by_labels, top_products
 from rollbook.plans.sales.checks import dropped_lines
 from rollbook.plans.sales.report import sales_report
 from rollbook.plans.sales.tables import SalesTables
 from rollbook.queries import inputs
+from rollbook.sources import stored_table
 from rollbook.sources.csv_files import has_records
 from rollbook.sources.files import packed_files
 from rollbook.sources.stored_table import StoredTable
 from rollbook.workspace import scratch_folder, shared_folder, spill
-from tests.support.compare import QUERIES
+from tests.support.compare import QUERIES, assert_same_rows
 
 # Adaptive execution as on a cluster, scaled down: nothing is small enough to broadcast, and kilobytes are a lot.
 SCALED_DOWN = {
@@ -175,6 +177,56 @@ def test_adaptive_execution_can_split_the_hot_keys_of_other_joins(skewed_sales,
         assert "Join(skew=true) [sales_order_id" in final_plan(report(skewed_sales)), report.__name__
 
 
+SHUFFLED_BY_FILE = "hashpartitioning(coalesce(source_file"
+
+
+@pytest.fixture
+def deliveries(spark, configured):
+    """Made-up deliveries of 5,000 rows: four files in 2021, and the first again in 2023 with 500 rows corrected.
+
+    A list of the files is small enough to broadcast, and even a hundredth of the rows is not.
+    """
+    configured({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    record = "if(id < 20500, id, id - 20000)"
+    rows = spark.range(0, 25_000, 1, 4).selectExpr(
+        *(f"sha1('{name}' || {record}) AS {name}" for name in RECORD_COLUMNS),
+        "(id DIV 5000 % 4) || '.csv' AS source_file",
+        "make_timestamp_ntz(if(id < 20000, 2021, 2023), 1, 1, 0, 0, 0) AS delivered_at",
+    )
+    return spill(rows, "deliveries")
+
+
+def test_replacing_files_shuffles_neither_delivered_nor_stored_rows(
+    spark, deliveries, tmp_path, final_plan, monkeypatch
+):
+    table = StoredTable(spark, str(tmp_path))
+    upsert, plans = table.upsert, []
+
+    def watched_upsert(rows, key, **options):
+        plans.append(final_plan(rows))
+        upsert(rows, key, **options)
+
+    monkeypatch.setattr(table, "upsert", watched_upsert)
+    for year in (2021, 2023):
+        stored.merge_deliveries(deliveries.where(F.year("delivered_at") == year), table)
+    for rows in (table.read(), stored.latest_deliveries(deliveries)):
+        plans.append(final_plan(rows))
+        assert_same_rows(rows.groupBy(F.year("delivered_at")).count(), [(2021, 15_000), (2023, 5000)])
+    assert [SHUFFLED_BY_FILE in plan for plan in plans] == [False] * 4
+
+
+def test_merged_layers_still_list_their_replaced_and_cleared_keys(spark, deliveries, tmp_path, final_plan, monkeypatch):
+    monkeypatch.setattr(stored_table, "UNMERGED_LAYERS", 2)
+    table, resent = StoredTable(spark, str(tmp_path)), deliveries.where("year(delivered_at) = 2023")
+    table.replace(deliveries)
+    table.upsert(resent.limit(1), ["source_file"], spark.sql("SELECT '1.csv' AS source_file"), list_keys=True)
+    for _ in range(2):
+        table.upsert(resent, ["source_file"], list_keys=True)
+    assert len(table.version().layers) == 3
+    assert SHUFFLED_BY_FILE not in final_plan(table.read())
+    assert_same_rows(table.read().groupBy("source_file").count(), [(f"{file}.csv", 5000) for file in (0, 2, 3)])
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_never_reused(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
