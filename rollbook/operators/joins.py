@@ -9,6 +9,10 @@ from rollbook.operators.columns import quoted
 
 _SALT = "_salt"
 
+# A hash picks one block of a sieve by its low bits, and one bit in each of the block's words by six bits further up.
+_SIEVE_BLOCKS = 1 << 19
+_SIEVE_SHIFTS = (32, 38, 44, 50)
+
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to the single row of ``entries`` with their ``keys``; null matches null.
@@ -29,6 +33,21 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys, "left")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All ``rows`` whose 64-bit hash in ``column`` is among the ``wanted`` ones, and some others. None is shuffled.
+
+    The hashes are folded into a Bloom filter of at most 16 MB of bits, which can be broadcast however many they are.
+    The more they are, the more other rows pass: about one in a hundred at twelve million.
+    """
+    hashed = quoted(column)
+    block = f"({hashed} & {_SIEVE_BLOCKS - 1})"
+    bits = {f"_word_{shift}": f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in _SIEVE_SHIFTS}
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    sieve = wanted.groupBy(F.expr(block).alias("_block")).agg(*words)
+    passes = " AND ".join([f"{block} = _block", *(f"({word} & {bit}) != 0" for word, bit in bits.items())])
+    return rows.join(F.broadcast(sieve), F.expr(passes)).drop(*sieve.columns)
+
+
 def hot_keys(table: DataFrame, share: float = 0.01) -> dict[str, list]:
     """Per column, at most ``1 / share`` values, among them all that fill more than ``share`` of the rows."""
     found = table.freqItems(table.columns, share).first()

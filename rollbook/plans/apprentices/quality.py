@@ -10,7 +10,7 @@ from rollbook.functions.numbers import sum_or_zero
 from rollbook.functions.text import clean_text, plain_spelling
 from rollbook.operators.columns import computed_once
 from rollbook.operators.conform import converted
-from rollbook.operators.joins import lookup, with_group_totals
+from rollbook.operators.joins import lookup, sieved, with_group_totals
 from rollbook.operators.ranking import commonest
 from rollbook.operators.tally import count_records
 from rollbook.plans.apprentices.layout import (
@@ -97,14 +97,16 @@ def repeated_records(delivered: DataFrame) -> DataFrame:
     """The typed records that occur more than once, with their copies, files and first and last delivery.
 
     Copies agree on a hash of a few telling columns. Counting those hashes first rules out most records
-    cheaply, and only the rest are typed and compared in full.
+    where they are read, and only the rest are typed, shuffled and compared in full.
     """
     telling = (
         converted(DELIVERED_SPECS[name], name) for name in ("apprentice_number", "program_number", "fiscal_year")
     )
     marked = delivered.withColumn("fingerprint", F.xxhash64(*telling))
     suspects = marked.groupBy("fingerprint").count().where("count > 1").drop("count")
-    candidates = typed_records(lookup(marked, suspects, ["fingerprint"]), *RECORD_COLUMNS, *DELIVERY_COLUMNS)
+    # Without a generator between them, sieving and typing become one method, too long for the JIT compiler.
+    passed = computed_once(sieved(marked, suspects, "fingerprint").select(*RECORD_COLUMNS, *DELIVERY_COLUMNS))
+    candidates = typed_records(passed, *RECORD_COLUMNS, *DELIVERY_COLUMNS)
     copies = candidates.groupBy(*RECORD_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("file_count"),

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
-from rollbook.operators import components
+from rollbook.operators import components, joins
 from rollbook.operators.joins import hot_keys, salted_join, with_group_totals
-from rollbook.plans.apprentices import dashboard, stored
+from rollbook.plans.apprentices import dashboard, quality, stored
 from rollbook.plans.apprentices.layout import RECORD_COLUMNS
 from rollbook.plans.sales.analysis import margin_by_labels, top_products
 from rollbook.plans.sales.checks import dropped_lines
@@ -227,6 +227,33 @@ def test_merged_layers_still_list_their_replaced_and_cleared_keys(spark, deliver
     assert_same_rows(table.read().groupBy("source_file").count(), [(f"{file}.csv", 5000) for file in (0, 2, 3)])
 
 
+def test_single_records_are_ruled_out_before_any_shuffle_of_records(deliveries, configured, final_plan):
+    configured(SCALED_DOWN)
+    repeated = quality.repeated_records(deliveries)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", final_plan(repeated))
+    assert_same_rows(repeated.groupBy("copies", "file_count").count(), [(2, 1, 4500)])
+
+
+def test_the_search_for_repeats_stays_small_enough_for_the_jit_compiler(deliveries, configured, capsys):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    quality.repeated_records(deliveries).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_a_sieve_keeps_every_wanted_row_once_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_BLOCKS", 256)
+    rows = spark.range(50_000).withColumn("hashed", F.xxhash64("id"))
+    passed = joins.sieved(rows, rows.where("id < 5000").select("hashed"), "hashed")
+    assert_same_rows(passed.where("id < 5000"), rows.where("id < 5000"))
+    assert passed.where("id >= 5000").count() < 450
+
+
+def test_an_overfull_sieve_does_not_change_the_repeated_records(deliveries, monkeypatch):
+    expected = quality.repeated_records(deliveries).collect()
+    monkeypatch.setattr(joins, "_SIEVE_BLOCKS", 1)
+    assert_same_rows(quality.repeated_records(deliveries), expected)
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_never_reused(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
