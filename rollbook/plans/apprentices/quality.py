@@ -22,6 +22,7 @@ from rollbook.plans.apprentices.layout import (
     RECORD_COLUMNS,
 )
 from rollbook.plans.apprentices.records import typed_records, with_parsed_values
+from rollbook.workspace import spill
 
 # What a typed record should never say. Offices write 1900 and 2099 where they have no exit date.
 IMPLAUSIBLE = {
@@ -121,6 +122,8 @@ def redelivery_changes(delivered: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("source_file").orderBy("delivered_at")
     neighbours = {"before": F.lag("delivered_at").over(in_order), "after": F.lead("delivered_at").over(in_order)}
     resent = delivered.select(*DELIVERY_COLUMNS).distinct().withColumns(neighbours).dropna("all", subset=[*neighbours])
+    # Unless it has measured the list, Spark takes it to grow with the rows and shuffles them all for the join.
+    resent = spill(resent, "resent-deliveries")
     records = typed_records(lookup(delivered, resent, DELIVERY_COLUMNS), *RECORD_COLUMNS, *resent.columns)
 
     # A delivery is the new side of its own comparison and the old side of the next one.

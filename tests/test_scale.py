@@ -254,6 +254,12 @@ def test_an_overfull_sieve_does_not_change_the_repeated_records(deliveries, monk
     assert_same_rows(quality.repeated_records(deliveries), expected)
 
 
+def test_comparing_deliveries_does_not_shuffle_files_that_came_once(deliveries, final_plan):
+    changes = quality.redelivery_changes(deliveries)
+    assert SHUFFLED_BY_FILE not in final_plan(changes)
+    assert_same_rows(changes.drop("delivered_at", "replaces"), [("0.csv", 4500, 500, 500)])
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_never_reused(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
