@@ -9,13 +9,14 @@ from rollbook.plans.apprentices.layout import DELIVERED_TABLE
 from rollbook.plans.apprentices.records import filled_values, report_year, stored_total
 from rollbook.plans.ingest.store import STORE_TABLE
 from rollbook.sources.markers import total_bytes
-from rollbook.sources.tables import table_uri
+from rollbook.sources.tables import count_rows, table_uri
 from rollbook.streaming.exports import run_stream
 from rollbook.streaming.sink import StreamOptions
 from rollbook.workspace import scratch_folder
 
 _FEWEST_STATE_PARTITIONS = 8
 _EXPORTED_BYTES_PER_PARTITION = 64 << 20
+_ROWS_PER_PARTITION = 1_000_000
 
 
 def stream_consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,12 @@ def stream_sales_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drain(spark: SparkSession, data_dir: str, stream: str, main_table: str = DELIVERED_TABLE) -> DataFrame:
-    """All that this stream will ever read is there already, so its state is partitioned by the size of that."""
-    partitions = math.ceil(total_bytes(spark, table_uri(data_dir, main_table)) / _EXPORTED_BYTES_PER_PARTITION)
-    options = StreamOptions(max(_FEWEST_STATE_PARTITIONS, partitions))
+    """All that this stream will ever read is there already, so its state is partitioned by the size of that.
+
+    Rows count as well as bytes: repetitive columns take almost no room in Parquet, but their full size in the state.
+    """
+    uri = table_uri(data_dir, main_table)
+    by_bytes = math.ceil(total_bytes(spark, uri) / _EXPORTED_BYTES_PER_PARTITION)
+    by_rows = math.ceil(count_rows(spark, uri) / _ROWS_PER_PARTITION)
+    options = StreamOptions(max(_FEWEST_STATE_PARTITIONS, by_bytes, by_rows))
     return run_stream(spark, stream, data_dir, scratch_folder(spark, stream), options)

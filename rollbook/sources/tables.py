@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -22,6 +23,11 @@ def read_table(spark: SparkSession, source: str, schema: str | None = None) -> D
     return (spark.read.schema(schema) if schema else spark.read).parquet(source)
 
 
+def count_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows in a Parquet file or folder. No column is read."""
+    return spark.read.schema(StructType()).parquet(uri).count()
+
+
 def has_rows(table: DataFrame) -> bool:
     """Whether there is a row. Ever more partitions are tried until one has it; ``isEmpty`` starts a task on each."""
     return bool(table.selectExpr("1").take(1))

@@ -65,6 +65,8 @@ def _state_settings(spark: SparkSession, partitions: int) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Every partition keeps its own write buffer in memory between batches, and an executor may hold many.
+        "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     }
     settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     return {**settings, "spark.sql.shuffle.partitions": str(partitions)}

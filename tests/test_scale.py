@@ -15,7 +15,7 @@ from rollbook.plans.sales.analysis import margin_by_labels, top_products
 from rollbook.plans.sales.checks import dropped_lines
 from rollbook.plans.sales.report import sales_report
 from rollbook.plans.sales.tables import SalesTables
-from rollbook.queries import inputs
+from rollbook.queries import inputs, streams
 from rollbook.sources import stored_table
 from rollbook.sources.csv_files import has_records
 from rollbook.sources.files import packed_files
@@ -260,6 +260,13 @@ def test_comparing_deliveries_does_not_shuffle_files_that_came_once(deliveries,
     assert_same_rows(changes.drop("delivered_at", "replaces"), [("0.csv", 4500, 500, 500)])
 
 
+@pytest.mark.parametrize("rows, partitions", [(0, 8), (10_000_000, 10), (20_000_001, 21)])
+def test_state_partitions_grow_with_rows_that_take_little_room_on_disk(spark, tmp_path, monkeypatch, rows, partitions):
+    spark.range(rows).selectExpr("'a.csv' AS source_file").write.parquet(str(tmp_path / "apprentice_extracts.parquet"))
+    monkeypatch.setattr(streams, "run_stream", lambda *arguments: arguments[-1])
+    assert streams.stream_distinct_records(spark, str(tmp_path)).state_partitions == partitions
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_never_reused(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
