publish_snapshot: decode each field of a snapshot once

Symptom: Reading a published snapshot back took more than twice the CPU of typing and writing it.
Evidence: On 2.4 million records the read-back stage took 45 s of JVM CPU and the write 18 s. The UTF-8 test built each record three times and decoded it apart from its fields, in one generated method too large for the JIT compiler.
Fix: Decode the fields once and let the UTF-8 test and the converters share them. Damage in any column still fails the read and names the part.
Effect: at 1 GB of input CPU 863 -> 633 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4310 -> 2594 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 22.32 -> 22.32 GB, longest task 45 -> 50 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 852 -> 558 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rollbook.errors import DamagedInputError, MissingInputError, OutputExistsError
 from rollbook.functions.dates import STAMP_FORMAT
 from rollbook.functions.paths import file_name
-from rollbook.operators.columns import quoted
+from rollbook.operators.columns import computed_once, quoted
 from rollbook.operators.conform import ColumnSpec, conform
 from rollbook.session import borrowed_settings
 from rollbook.sources import markers
@@ -155,11 +155,12 @@ def _read_as_published(spark: SparkSession, uri: str, specs: Sequence[ColumnSpec
     def decoded(raw: str) -> str:
         return f"if(octet_length({raw}) = length({raw}), {raw}, string(encode({raw}, '{_BYTE_FOR_BYTE}')))"
 
-    record = f"concat_ws(',', {', '.join(map(quoted, schema.names))})"
-    fault = F.concat(F.lit(f"The snapshot {uri} cannot be read: "), "_metadata.file_name", F.lit(" is not UTF-8"))
-    checked = rows.where(F.assert_true(F.expr(f"is_valid_utf8({decoded(record)})"), fault).isNull())
-    texts = (f"{decoded(quoted(name))} AS {quoted(header)}" for header, name in undecoded.items())
-    return conform(checked.selectExpr(*texts), specs)
+    # The check and the converters share the decoded fields. Fused, they are too much code for the JIT compiler.
+    fields = (f"{decoded(quoted(name))} AS {quoted(header)}" for header, name in undecoded.items())
+    texts = computed_once(rows.selectExpr(*fields, "_metadata.file_name AS _file_name"))
+    record = F.concat_ws(",", *map(quoted, contents["headers"]))
+    fault = F.concat(F.lit(f"The snapshot {uri} cannot be read: "), "_file_name", F.lit(" is not UTF-8"))
+    return conform(texts.where(F.assert_true(F.is_valid_utf8(record), fault).isNull()), specs)
 
 
 def _read_by_header(folder: FileSet, specs: Sequence[ColumnSpec]) -> DataFrame:

@@ -10,7 +10,7 @@ from rollbook.errors import RollbookError
 from rollbook.operators import components, joins
 from rollbook.operators.joins import hot_keys, salted_join, with_group_totals
 from rollbook.plans.apprentices import dashboard, quality, stored
-from rollbook.plans.apprentices.layout import RECORD_COLUMNS
+from rollbook.plans.apprentices.layout import RECORD_COLUMNS, SNAPSHOT_SPECS
 from rollbook.plans.sales.analysis import margin_by_labels, top_products
 from rollbook.plans.sales.checks import dropped_lines
 from rollbook.plans.sales.report import sales_report
@@ -100,6 +100,19 @@ def test_typing_stays_small_enough_for_the_jit_compiler(spark, odd_dir, capsys,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_reading_a_snapshot_back_decodes_and_validates_each_field_once(spark, odd_dir, configured, final_plan):
+    configured({"spark.sql.debug.maxToStringFields": "100"})
+    steps, _ = final_plan(QUERIES["sink_csv_snapshot"](spark, str(odd_dir))).split("FileScan csv")
+    assert steps.count("encode(") == len(SNAPSHOT_SPECS)
+    assert steps.count("concat_ws(") == 1
+
+
+def test_reading_a_snapshot_back_stays_small_enough_for_the_jit_compiler(spark, odd_dir, configured, capsys):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    QUERIES["publish_snapshot"](spark, str(odd_dir)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.fixture
 def skewed_sales(spark, odd_dir, configured):
     """One order and one product each hold a third of the lines, and half the orders have no salesperson."""

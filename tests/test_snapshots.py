@@ -38,6 +38,12 @@ def test_any_text_survives_publishing(spark, tmp_path):
     assert_same_rows(read_published(spark, list_folder(spark, snapshot.uri)), records)
 
 
+@pytest.mark.parametrize("rows", [[], [{}, {}, {"occupation": ""}, *[{"occupation": "Bäcker", "region": "1"}] * 2]])
+def test_blank_and_repeated_records_and_an_empty_table_survive_publishing(spark, tmp_path, rows):
+    records = typed_records(delivered(spark, *rows)).withColumn("source_file", F.col("occupation"))
+    assert_same_rows(read_published(spark, publish(records, str(tmp_path)).uri), records)
+
+
 def test_consolidation_publishes_under_a_utc_stamp_and_reports(spark, tmp_path, caplog):
     files = {
         "_a.CSV": b"Fiscal Year,Extra,Region\n9/30/2020,x, 1 \n1/2/2021\n",
@@ -159,6 +165,16 @@ def test_every_reader_refuses_a_damaged_snapshot_and_names_the_part(spark, tmp_p
             read().collect()
 
 
+def test_a_character_split_over_two_unread_fields_is_not_utf8(spark, tmp_path):
+    # The damage is made up: each field gets one byte of a two-byte character.
+    snapshot = publish(typed_records(delivered(spark, {"sex": "1", "race": "2"})).coalesce(1), str(tmp_path))
+    [part] = (tmp_path / snapshot.key).glob("*.csv")
+    part.with_name(f".{part.name}.crc").unlink()
+    part.write_bytes(part.read_bytes().replace(b",1,2,", b",\xc3,\xa4,"))
+    with pytest.raises(Exception, match=f"{part.name} is not UTF-8"):
+        read_published(spark, snapshot.uri, ["region"]).collect()
+
+
 def test_a_snapshot_may_be_a_single_file(spark, tmp_path):
     files = {"one.csv": b"Region,Fiscal Year,Total apprentice number\n7,2020-09-30,3\n", "other.csv": b"Region\n1\n"}
     assert_same_rows(growth_from_snapshot(spark, f"{lay_out(tmp_path, files)}/one.csv"), [("7", 2020, 3, None, None)])
