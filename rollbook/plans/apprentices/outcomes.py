apprentice_status_history: shuffle the records once

Symptom: The status history wrote and read 117 MB of shuffle for 0.04 GB of input.
Evidence: Grouping by apprentice and date shuffled 55 MB and still left 2,172,328 of 2,400,000 rows, which the windows shuffled again by apprentice for another 62 MB.
Fix: Partition by apprentice once for both steps. A scan of the number column first finds placeholders that would crowd a task, and only their records are reduced to one per date before the shuffle.
Effect: at 1 GB of input CPU 348 -> 326 s, shuffle 1.27 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.53 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1265 -> 1126 s, shuffle 7.88 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 3.19 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 357 -> 373 s, shuffle 1.24 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.52 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -1,6 +1,6 @@
 """Following apprentices across the yearly files.
 
-A placeholder number can be shared by very many records, so each report first reduces an apprentice's
+A placeholder number can be shared by very many records, so each report first reduces those
 records with an aggregate, which runs in every task before anything is shuffled.
 """
 
@@ -12,17 +12,41 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.history import greatest_per_key, validity_periods
 from rollbook.operators.joins import lookup, with_group_totals
 from rollbook.operators.ranking import commonest
+from rollbook.operators.sketches import frequent_values
 from rollbook.operators.tally import count_records
 from rollbook.plans.apprentices.records import outcome, report_year
 from rollbook.workspace import materialize
 
+# Rarer numbers are never looked for, which bounds the sketch and the list that it gives.
+_LEAST_CROWDING_SHARE = 0.0002
+
 
 def status_history(records: DataFrame) -> DataFrame:
-    """Each apprentice's periods of unchanged status and program. For one fiscal date the latest delivery counts."""
-    tracked = ["apprentice_status_code", "program_number"]
-    keys = ["apprentice_number", "fiscal_year"]
-    observations = greatest_per_key(computed_once(records).dropna(subset=keys), keys, ["delivered_at", *tracked])
-    return validity_periods(observations, "apprentice_number", "fiscal_year", tracked)
+    """Each apprentice's periods of unchanged status and program. For one fiscal date the latest delivery counts.
+
+    One shuffle by apprentice serves both the choice per date and the periods. A first look at the numbers finds
+    those that would crowd a task, and only their records are reduced to one per date before that shuffle.
+    """
+    number, day, tracked = "apprentice_number", "fiscal_year", ["apprentice_status_code", "program_number"]
+    keys, precedence = [number, day], ["delivered_at", *tracked]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return computed_once(rows.select(*keys, *precedence)).dropna(subset=keys)
+
+    rows = keyed(records)
+    if crowding := _crowding_values(records, number):
+        is_crowding = F.col(number).isin(crowding)
+        reduced = greatest_per_key(keyed(records.where(is_crowding)), keys, precedence)
+        rows = rows.where(~is_crowding).unionByName(reduced)
+    observations = greatest_per_key(rows.repartition(number), keys, precedence)
+    return validity_periods(observations, number, day, tracked)
+
+
+def _crowding_values(records: DataFrame, column: str) -> list[str]:
+    """The values whose records alone would fill about an eighth of a shuffle partition or more."""
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1 / (8 * partitions), _LEAST_CROWDING_SHARE)
+    return [row.frequent_value for row in frequent_values(records, [column], share).collect()]
 
 
 def cohort_outcomes(records: DataFrame) -> DataFrame:

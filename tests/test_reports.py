@@ -1,11 +1,12 @@
 """Cases worked by hand, one for each rule that is easy to get subtly wrong."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from rollbook.plans.apprentices import dashboard, growth, outcomes
+from rollbook.plans.apprentices.layout import RECORD_COLUMNS
 from rollbook.plans.apprentices.records import typed_records, with_labels
 from rollbook.plans.sales.analysis import margin_by_labels
 from rollbook.plans.sales.checks import attribution_gaps
@@ -106,6 +107,39 @@ def test_filtering_before_typing_keeps_the_same_records(spark, odd_dir, selectio
     assert_same_rows(dashboard.filter_delivered(rows, **selection), expected)
 
 
+@pytest.mark.parametrize("other_apprentices", [0, 2000])
+def test_the_status_history_of_a_number_does_not_depend_on_how_common_it_is(spark, other_apprentices):
+    early, late = datetime(2024, 1, 1), datetime(2025, 1, 1)
+    columns = ("apprentice_number", "fiscal_year", "delivered_at", "apprentice_status_code", "program_number")
+    rows = [
+        *[("A", "9/30/2018", early, None, None)] * 2,
+        ("A", "9/30/2019", early, "RE", "1"),
+        (" A", "9/30/2019", late, None, None),
+        ("A", "9/30/2021", early, None, "9"),
+        ("A", "9/30/2021", early, "RE", None),
+        ("A", "9/30/2021", early, "RE", "1"),
+        ("A", "9/30/2021", None, "SU", "2"),
+        ("A", None, late, "CO", "1"),
+        (None, "9/30/2021", late, "CO", "1"),
+        ("NA", "9/30/2021", late, "CO", "1"),
+        *((str(number), "9/30/2020", early, "RE", "1") for number in range(other_apprentices)),
+    ]
+    typed = typed_records(delivered(spark, *(dict(zip(columns, row)) for row in rows)), *columns)
+    assert_same_rows(
+        outcomes.status_history(typed),
+        [
+            ("A", 1, None, None, date(2018, 9, 30), date(2021, 9, 30)),
+            ("A", 2, "RE", "1", date(2021, 9, 30), None),
+            *((str(number), 1, "RE", "1", date(2020, 9, 30), None) for number in range(other_apprentices)),
+        ],
+    )
+
+
+@pytest.mark.parametrize("rows", [[], [{"fiscal_year": "9/30/2020"}] * 3])
+def test_there_is_no_status_history_without_numbered_records(spark, rows):
+    assert outcomes.status_history(typed_records(delivered(spark, *rows), *RECORD_COLUMNS, "delivered_at")).isEmpty()
+
+
 @pytest.fixture
 def catalog_tables(spark):
     """Five made-up orders, registered as catalog tables."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import RollbookError
 from rollbook.operators import components, joins
 from rollbook.operators.joins import hot_keys, salted_join, with_group_totals
-from rollbook.plans.apprentices import dashboard, quality, stored
+from rollbook.plans.apprentices import dashboard, outcomes, quality, stored
 from rollbook.plans.apprentices.layout import RECORD_COLUMNS, SNAPSHOT_SPECS
 from rollbook.plans.sales.analysis import margin_by_labels, top_products
 from rollbook.plans.sales.checks import dropped_lines
@@ -190,6 +190,37 @@ def test_adaptive_execution_can_split_the_hot_keys_of_other_joins(skewed_sales,
         assert "Join(skew=true) [sales_order_id" in final_plan(report(skewed_sales)), report.__name__
 
 
+def yearly_records(spark, number):
+    """Made-up typed records over five years, with ``number`` as the SQL for the apprentice."""
+    return spark.range(0, 20_000, 1, 4).selectExpr(
+        f"{number} AS apprentice_number",
+        "string(id) AS program_number",
+        "'RE' AS apprentice_status_code",
+        "make_date(2020 + int(id % 5), 9, 30) AS fiscal_year",
+        "make_timestamp_ntz(2025, 1, 1, 0, 0, 0) AS delivered_at",
+    )
+
+
+def test_the_status_history_shuffles_records_once(spark, final_plan):
+    plan = final_plan(outcomes.status_history(yearly_records(spark, "string(id DIV 5)")))
+    assert plan.count("Exchange ") == 1
+
+
+def test_a_placeholder_number_does_not_crowd_a_task_of_the_status_history(spark, configured, monkeypatch):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    compared, greatest_per_key = [], outcomes.greatest_per_key
+
+    def watched(rows, *arguments):
+        compared.append(rows)
+        return greatest_per_key(rows, *arguments)
+
+    monkeypatch.setattr(outcomes, "greatest_per_key", watched)
+    history = outcomes.status_history(yearly_records(spark, "if(id DIV 5 % 5 = 0, 'PENDING', string(id DIV 5))"))
+    per_task = [row["count"] for row in compared[-1].groupBy(F.spark_partition_id()).count().collect()]
+    assert history.count() == sum(per_task) == 16_000 + 5
+    assert max(per_task) < 1.5 * sum(per_task) / len(per_task)
+
+
 SHUFFLED_BY_FILE = "hashpartitioning(coalesce(source_file"
 
 
