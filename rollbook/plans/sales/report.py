@@ -1,8 +1,9 @@
 """The sales report: one denormalised row per order line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.labels import decode
 from rollbook.operators.conform import stack_by_name
 from rollbook.operators.joins import hot_keys, salted_join, shuffled_for_join
 from rollbook.plans.sales.tables import PRODUCT_LABELS, SalesTables, order_status, product_label, sales_person_name
@@ -43,6 +44,7 @@ def sales_report(tables: SalesTables) -> DataFrame:
     Lines are shuffled twice: to meet their products, and then by order. Both the totals and the output rows come
     from that second shuffle. A window would put all lines of a huge order in one task, so totals are joined back.
     The rows are wide and all are kept, so a first look at the keys finds the hot ones, and the joins salt them.
+    Rows cross the shuffles with ids and numbers in place of their labels, which are looked up last.
     """
     lines, line_id = tables["order_lines"], "sales_order_detail_id"
     keys = [lines.select("sales_order_id", "product_id"), tables["order_headers"].select("sales_person_id")]
@@ -51,14 +53,31 @@ def sales_report(tables: SalesTables) -> DataFrame:
     def attach(rows: DataFrame, entries: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
         return salted_join(rows, entries, key, spread_by, hot[key], how)
 
-    products = tables.with_hierarchy(tables["products"]).select("*", *map(product_label, PRODUCT_LABELS))
-    lines = attach(lines, products, "product_id", line_id)
-    lines = lines.select(*(name for name in lines.columns if name in REPORT_HEADINGS))
+    numbers = {f"{kind}_label_no": _label_number(kind) for kind in PRODUCT_LABELS}
+    lines = attach(lines, tables.classified_products.withColumns(numbers), "product_id", line_id)
+    lines = _narrowed(lines, "product_subcategory_id", *numbers)
     lines = shuffled_for_join(lines, "sales_order_id", line_id, hot["sales_order_id"])
 
-    totals = lines.groupBy("sales_order_id").agg(F.sum("line_total").alias("sales_order_total"))
-    people = tables.with_places(tables.with_names(tables.sales_people()))
-    orders = tables["order_headers"].join(totals, "sales_order_id")
-    orders = attach(orders, people, "sales_person_id", "sales_order_id", "left")
-    orders = orders.select("*", order_status(), sales_person_name())
-    return attach(lines, orders, "sales_order_id", line_id).select(*REPORT_HEADINGS)
+    # A subcategory or category that is listed twice repeats its lines in the report, and so in the total.
+    totals = tables.with_hierarchy(lines).groupBy("sales_order_id").agg(F.sum("line_total").alias("sales_order_total"))
+    people = tables.with_names(tables.sales_people())
+    orders = _narrowed(tables["order_headers"], "status_code", "sales_person_id").join(totals, "sales_order_id")
+    orders = attach(orders, people, "sales_person_id", "sales_order_id", "left").select("*", sales_person_name())
+
+    report = tables.with_places(tables.with_hierarchy(attach(lines, orders, "sales_order_id", line_id)))
+    return report.select("*", order_status(), *map(_numbered_label, PRODUCT_LABELS)).select(*REPORT_HEADINGS)
+
+
+def _narrowed(rows: DataFrame, *others: str) -> DataFrame:
+    """Only the report's own columns and the ``others``."""
+    return rows.select(*(name for name in rows.columns if name in REPORT_HEADINGS), *others)
+
+
+def _label_number(kind: str) -> Column:
+    """The place of a product's label in its code list, counted from 1; null for an unknown code."""
+    return F.array_position(F.lit(list(PRODUCT_LABELS[kind].values())), product_label(kind))
+
+
+def _numbered_label(kind: str) -> Column:
+    labels = dict(enumerate(PRODUCT_LABELS[kind].values(), start=1))
+    return decode(F.col(f"{kind}_label_no"), labels).alias(f"product_{kind}")

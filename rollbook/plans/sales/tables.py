@@ -1,7 +1,8 @@
 """The order database: its tables, its code lists and the joins that every sales job shares.
 
-No join here carries a broadcast hint. Spark broadcasts a side whose measured size allows it, and otherwise
-splits the partitions of a hot product, order or salesperson adaptively.
+Only subcategories, categories, territories and countries carry a broadcast hint, as they do not grow with the sales.
+Spark broadcasts any other side whose measured size allows it, and otherwise splits the partitions of a hot product,
+order or salesperson adaptively.
 """
 
 from collections.abc import Mapping
@@ -92,10 +93,9 @@ class SalesTables:
 
     def with_hierarchy(self, rows: DataFrame) -> DataFrame:
         """Add the names ``product_subcategory`` and ``product_category``, dropping rows that lack either link."""
-        return (
-            rows.join(self["product_subcategories"], "product_subcategory_id")
-            .join(self["product_categories"], "product_category_id")
-            .withColumnsRenamed({"subcategory_name": "product_subcategory", "category_name": "product_category"})
+        names = self["product_subcategories"].join(F.broadcast(self["product_categories"]), "product_category_id")
+        return rows.join(F.broadcast(names), "product_subcategory_id").withColumnsRenamed(
+            {"subcategory_name": "product_subcategory", "category_name": "product_category"}
         )
 
     def reported_orders(self, *aggregates: Column) -> DataFrame:
@@ -125,4 +125,5 @@ class SalesTables:
         """Add the territory and country of salespeople, with ``has_territory`` and ``has_country``."""
         territories = self["sales_territories"].withColumn("has_territory", F.lit(True))
         countries = self["country_regions"].withColumn("has_country", F.lit(True))
-        return people.join(territories, "territory_id", "left").join(countries, "country_region_code", "left")
+        places = territories.join(F.broadcast(countries), "country_region_code", "left")
+        return people.join(F.broadcast(places), "territory_id", "left")

@@ -185,6 +185,35 @@ def test_the_sales_report_totals_kept_lines_and_keeps_unattributed_orders(catalo
     )
 
 
+@pytest.mark.parametrize(
+    "repeated, total",
+    [("product_subcategories", 60), ("product_categories", 60), ("products", 60), ("sales_territories", 30)],
+)
+def test_a_repeated_id_repeats_lines_and_only_a_products_link_adds_to_the_total(catalog_tables, repeated, total):
+    twice = catalog_tables[repeated].union(catalog_tables[repeated])
+    report = sales_report(catalog_tables.replacing(**{repeated: twice})).where("sales_order_id = 1")
+    assert_same_rows(report.select("line_total", "sales_order_total"), [(10, total), (20, total)] * 2)
+
+
+@pytest.mark.parametrize("emptied, lines", [("order_lines", 0), ("product_categories", 0), ("sales_territories", 5)])
+def test_the_sales_report_with_an_empty_table(catalog_tables, emptied, lines):
+    report = sales_report(catalog_tables.replacing(**{emptied: catalog_tables[emptied].limit(0)}))
+    assert_same_rows(report.select("territory_name", "product_line", "product_class"), [(None, "Road", None)] * lines)
+
+
+def test_lines_with_a_null_order_or_product_are_neither_reported_nor_totalled(spark, catalog_tables):
+    links = [(1, 1), (1, None), (None, 1)]
+    lines = [{"sales_order_id": order, "product_id": product, "line_total": Decimal(7)} for order, product in links]
+    report = sales_report(catalog_tables.replacing(order_lines=table_of(spark, lines, SCHEMAS["order_lines"])))
+    assert_same_rows(report.select("sales_order_id", "sales_order_total"), [(1, 7)])
+
+
+def test_the_territory_is_the_salespersons_even_if_the_order_names_one(catalog_tables):
+    headers = catalog_tables["order_headers"].selectExpr("*", "2L AS territory_id")
+    report = sales_report(catalog_tables.replacing(order_headers=headers))
+    assert_same_rows(report.where("sales_order_id = 1").select("territory_name"), [("North",)] * 2)
+
+
 def test_attribution_gaps_name_the_first_broken_link(catalog_tables):
     assert_same_rows(
         attribution_gaps(catalog_tables).drop("year"),

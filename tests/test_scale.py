@@ -151,6 +151,22 @@ def test_the_sales_report_joins_lines_to_products_once(skewed_sales, final_plan)
     assert re.search(r"ReusedExchange .* hashpartitioning\(sales_order_id#\w+, _salt", plan)
 
 
+def test_the_sales_report_shuffles_no_labels_and_broadcasts_only_code_lists(skewed_sales, configured, capsys):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    as_files = {name: spill(skewed_sales[name], name) for name in ("order_headers", "products")}
+    sales_report(skewed_sales.replacing(**as_files)).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled, broadcast = (
+        set(re.findall(r"(\w+)#", "".join(re.findall(rf"\) {step}\nInput .*", plan))))
+        for step in ("Exchange", "BroadcastExchange")
+    )
+    names = {"subcategory_name", "category_name", "territory_name", "territory_group", "country_region_name"}
+    labels = {f"product_{kind}" for kind in ("subcategory", "category", "line", "class", "style")}
+    assert "line_total" in shuffled
+    assert not shuffled & {*names, *labels, "order_status"}
+    assert broadcast == {*names, "product_subcategory_id", "product_category_id", "territory_id", "country_region_code"}
+
+
 def test_linking_programs_takes_distributed_passes_even_on_a_small_table(spark, odd_dir, configured, monkeypatch):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     files_per_pass = []
